@@ -15,18 +15,13 @@ _INTEGER = rf"\A{SPACE}*+([+-]?[0-9]++){SPACE}*+\z"
 _WIDE_DECIMAL = "decimal(38,19)"
 
 
-def _digits(text: Column) -> Column:
-    return capture(text, _NUMBER)
-
-
-def _is_finite(value: Column) -> Column:
-    return F.abs(value) < float("inf")
+def _is_finite(digits: Column) -> Column:
+    return F.abs(digits.cast("double")) < float("inf")
 
 
 def number_text(text: Column) -> Column:
     """The digits of a finite ASCII decimal as written, sign and exponent included; otherwise null."""
-    digits = _digits(text)
-    return F.when(_is_finite(digits.cast("double")), digits)
+    return capture(text, _NUMBER, lambda digits: F.when(_is_finite(digits), digits))
 
 
 def loose_number_text(text: Column) -> Column:
@@ -53,10 +48,12 @@ def to_decimal(digits: Column, kind: str) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """A whole number in any notation ('17', '17.0', '1.7e1') as a bigint; otherwise null."""
-    digits = _digits(text)
-    exact = to_decimal(digits, _WIDE_DECIMAL)
-    is_whole = (digits.cast("double") % 1 == 0) & (exact % 1 == 0)
-    return F.coalesce(parse_integer(text, "bigint"), F.when(is_whole, exact.try_cast("bigint")))
+
+    def if_whole(digits: Column) -> Column:
+        exact = to_decimal(digits, _WIDE_DECIMAL)
+        return F.when((digits.cast("double") % 1 == 0) & (exact % 1 == 0), exact.try_cast("bigint"))
+
+    return F.coalesce(parse_integer(text, "bigint"), capture(text, _NUMBER, if_whole))
 
 
 def round_half_even(digits: Column) -> Column:

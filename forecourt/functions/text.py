@@ -1,6 +1,6 @@
 """Trimming, missing values and yes-or-no words."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-SPACE = f"[{WHITE_SPACE}]"
-NOT_SPACE = f"[^{WHITE_SPACE}]"
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
 # CSV cells that mean "no value", compared untrimmed and with case kept.
 MISSING_MARKERS = (
@@ -40,9 +40,13 @@ def cell_value(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
-def capture(text: Column | str, pattern: str) -> Column:
-    """The first group of the first match of ``pattern``, or null. ``text`` is evaluated only once."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+def capture(text: Column | str, pattern: str, then: Callable[[Column], Column] | None = None) -> Column:
+    """The first group of the first match of ``pattern``, passed through ``then``; null without a match.
+
+    The pattern is matched once, however often ``then`` uses its argument.
+    """
+    matches = F.regexp_extract_all(text, F.lit(pattern), 1)
+    return F.get(F.transform(matches, then) if then else matches, 0)
 
 
 def parse_boolean(text: Column, true_words: Sequence[str], false_words: Sequence[str]) -> Column:

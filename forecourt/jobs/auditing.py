@@ -4,49 +4,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.clock import AS_OF
-from forecourt.operators.constraints import findings
-from forecourt.operators.frames import union_all
+from forecourt.operators.constraints import orphan_findings, unique_findings, value_findings
+from forecourt.operators.frames import small_frame, union_all
 from forecourt.operators.listings import Tables
-from forecourt.schema import BASE_TABLES, CORE, OF_LISTING
+from forecourt.schema import BASE_TABLES, CHILD_TABLES, CORE, FEATURE, LISTING_FEATURE
 from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import new_folder
+from forecourt.workspace import materialize, new_folder
 
 # The column of the summary that counts each kind of finding.
 COUNTED_KINDS = {"unique": "unique_violations", "check": "check_violations", "orphan": "orphans"}
 
 
-def coverage(tables: Tables) -> DataFrame:
-    """Each table's ``row_count``, and its ``uncovered_listings``: the core rows that it has no row for."""
-
-    def members(name: str) -> DataFrame:
-        rows = tables[name]
-        return rows.select(*{"listing_id"}.intersection(rows.columns), F.lit(1).alias(name))
+def key_census(tables: Tables) -> DataFrame:
+    """How many ``listings`` have each combination of row counts in the tables, from one shuffle of all keys.
 
+    A listing_id that a child table repeats, or holds without core, keeps a row of its own.
+    """
     names = [table.name for table in BASE_TABLES]
-    per_listing = union_all(map(members, names)).groupBy("listing_id").agg(*(F.count(name).alias(name) for name in names))
-    totals = [
-        f"""named_struct(
-            'table_name', '{table.dataset}',
-            'row_count', coalesce(sum({table.name}), 0),
-            'uncovered_listings',
-            coalesce(sum({CORE.name}) FILTER (WHERE {table.name} = 0 AND {OF_LISTING in table.foreign_keys}), 0)
-        )"""
-        for table in BASE_TABLES
-    ]
-    return per_listing.selectExpr(f"inline(array({', '.join(totals)}))")
+    keys = union_all(
+        tables[table.name].selectExpr("listing_id" if table is not FEATURE else "bigint(null) AS listing_id", f"{index} AS origin")
+        for index, table in enumerate(BASE_TABLES)
+    )
+    counts = (F.expr(f"count_if(origin = {index}) AS {name}") for index, name in enumerate(names))
+    most_in_a_child = f"greatest({', '.join(table.name for table in CHILD_TABLES)})"
+    offender = F.expr(f"if({most_in_a_child} > least({CORE.name}, 1), listing_id, null) AS listing_id")
+    return keys.groupBy("listing_id").agg(*counts).groupBy(offender, *names).agg(F.count("*").alias("listings"))
+
+
+def _child_key_findings(census: DataFrame) -> DataFrame:
+    """The repeated keys and orphans of all five child tables, as findings."""
+    held = census.where("listing_id IS NOT NULL").unpivot(
+        ["listing_id", CORE.name], [F.col(table.name).alias(table.dataset) for table in CHILD_TABLES], "table_name", "row_count"
+    )
+    judged = held.selectExpr(
+        "table_name",
+        f"""stack(
+            2, 'unique', array('primary_key'), row_count > 1,
+            'orphan', array('{CORE.name}_foreign_key'), row_count > 0 AND {CORE.name} = 0
+        ) AS (kind, rules, is_broken)""",
+        "to_json(struct(listing_id)) AS key",
+        "row_count",
+    )
+    return judged.where("is_broken").drop("is_broken")
+
+
+def _coverage(census: DataFrame) -> DataFrame:
+    held = census.unpivot(
+        ["listings", CORE.name], [F.col(table.name).alias(table.dataset) for table in BASE_TABLES], "table_name", "rows"
+    )
+    return held.groupBy("table_name").agg(
+        F.expr("sum(listings * rows) AS row_count"),
+        F.expr(f"sum(if(rows = 0 AND table_name != '{FEATURE.dataset}', listings * {CORE.name}, 0)) AS uncovered_listings"),
+    )
 
 
 def audit_store_integrity(
     spark: SparkSession, source: Source, output: str | None = None, current_year: int = AS_OF.year
 ) -> DataFrame:
-    """Count each table's violations and gaps, and write the offending rows to the table ``violations``."""
+    """Count each table's violations, and the core rows that it has no row for.
+
+    The offending rows are written to the table ``violations``, even if there are none.
+    """
     opened = open_tables(spark, source)
     tables = {table.name: opened[table.name] for table in BASE_TABLES}
-    found = union_all(findings(tables[table.name], table, current_year, tables) for table in BASE_TABLES)
-    written = write_parquet(found, f"{output or new_folder(spark, 'audit')}/violations")
+    census = materialize(key_census(tables))
+    found = [_child_key_findings(census)]
+    for table in BASE_TABLES:
+        rows = tables[table.name]
+        found.append(value_findings(rows, table, current_year))
+        if table not in CHILD_TABLES:
+            found.append(unique_findings(rows, table))
+    found.append(orphan_findings(tables[LISTING_FEATURE.name], LISTING_FEATURE, tables))
+    written = write_parquet(union_all(found), f"{output or new_folder(spark, 'audit')}/violations")
+
     counts = written.groupBy("table_name").agg(
-        *(F.sum(F.when(F.col("kind") == kind, F.col("row_count"))).alias(name) for kind, name in COUNTED_KINDS.items())
+        *(F.expr(f"sum(if(kind = '{kind}', row_count, 0)) AS {name}") for kind, name in COUNTED_KINDS.items())
     )
-    summary = coverage(tables).join(counts, "table_name", "left").fillna(0)
+    names = small_frame(spark, [(table.dataset,) for table in BASE_TABLES], "table_name string")
+    summary = names.join(_coverage(census), "table_name", "left").join(counts, "table_name", "left").fillna(0)
     return summary.select("table_name", "row_count", *COUNTED_KINDS.values(), "uncovered_listings")

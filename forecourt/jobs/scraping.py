@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.urls import SITE
 from forecourt.operators.extraction import extract_cards, extract_records
-from forecourt.operators.records import FAILURE_COLUMNS, failed_records, judge_records, split_judged
+from forecourt.operators.frames import select_where
+from forecourt.operators.records import FAILURE_COLUMNS, judge_records, split_judged
 from forecourt.sources.feeds import FORMATS, read_feed, write_feed
 from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, open_tables
@@ -75,6 +76,6 @@ def clean_advert_records(
 
 def rejected_records(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the table ``rejected``: each record that cleaning loses, with the field and value at fault."""
-    failed = failed_records(open_tables(spark, source)["raw_adverts"])
-    rejected = failed.select("record_id", "url", *FAILURE_COLUMNS).distinct()
+    judged = judge_records(open_tables(spark, source)["raw_adverts"])
+    rejected = select_where(judged, F.col("field").isNotNull(), "record_id", "url", *FAILURE_COLUMNS).distinct()
     return write_parquet(rejected, f"{output or new_folder(spark, 'feed')}/rejected")

@@ -6,34 +6,34 @@ writes its held-out result to the table ``evaluation``.
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, SQLTransformer
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.clock import AS_OF
 from forecourt.learning.evaluation import area_under_curve, report
-from forecourt.learning.features import described_listings, fit_encoder, save_and_reload, with_held_out
+from forecourt.learning.features import described_listings, fit_encoder, save_and_reload, sql_stage, with_held_out
 from forecourt.operators.dedupe import keep_first
 from forecourt.operators.records import SIGHTING_ORDER, sightings
-from forecourt.schema import FIELDS
+from forecourt.operators.skew import spread
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import materialize, materialize_measured, new_folder
+from forecourt.workspace import cached, materialize, new_folder
 
 # The body types that can be predicted, commonest first. Rarer ones are free text.
 BODY_TYPES = 64
 BODY_VOCABULARY = 30_000
-RISK_VOCABULARY = 48
-
-
-def _constant(column: str) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")])
+RISK_ATTRIBUTES = (
+    "price", "year", "mileage", "engine_size", "make", "body_type", "engine_type", "transmission",
+    "steering_wheel", "cleared_customs", "condition",
+)
+RISK_VOCABULARY = 32
 
 
 def fit_body_type(training: DataFrame, body_types: list[str], current_year: int) -> PipelineModel:
     """Stages that add ``predicted_body_type``, one of ``body_types``, by naive Bayes on a listing's tokens."""
     if not body_types:
-        return _constant("string(null) AS predicted_body_type")
+        return PipelineModel([sql_stage("string(null) AS predicted_body_type")])
     encoder = fit_encoder(training, ("body_type", "make"), BODY_VOCABULARY, current_year)
     examples = encoder.transform(training).withColumn("label", F.array_position(F.lit(body_types), F.col("body_type")) - 1)
     bayes = NaiveBayes(featuresCol="token_vector", smoothing=0.1, probabilityCol="", rawPredictionCol="")
@@ -64,31 +64,30 @@ def impute_body_type(
 
 def first_sightings(raw: DataFrame) -> DataFrame:
     """Each listing as first seen, with ``was_cut``: whether a later price was lower; null if seen only once."""
-    seen = sightings(raw, *(name for name in FIELDS if name != "url"))
+    seen = sightings(raw, *RISK_ATTRIBUTES)
     later = (F.min("price").alias("lowest_price"), (F.min("record_id") < F.max("record_id")).alias("seen_again"))
     firsts = keep_first(seen, ["listing_id"], SIGHTING_ORDER, *later)
     return firsts.select(*seen.columns, F.expr("if(seen_again, lowest_price < price, null) AS was_cut"))
 
 
+def fit_cut_risk(training: DataFrame, current_year: int) -> PipelineModel:
+    """Stages that add ``cut_probability``: a logistic regression, or the smoothed rate if only one outcome is known."""
+    cut, known = training.agg(F.count_if("was_cut"), F.count("*")).first()
+    if cut in (0, known):
+        return PipelineModel([sql_stage(f"{(cut + 1) / (known + 2)}D AS cut_probability")])
+    encoder = fit_encoder(training, (), RISK_VOCABULARY, current_year)
+    logistic = GeneralizedLinearRegression(family="binomial", predictionCol="cut_probability", regParam=0.02, tol=1e-3)
+    with cached(encoder.transform(spread(training)).selectExpr("features", "double(was_cut) AS label")) as examples:
+        return PipelineModel([*encoder.stages, logistic.fit(examples)])
+
+
 def learn_price_cut_risk(
     spark: SparkSession, source: Source, output: str | None = None, current_year: int = AS_OF.year
 ) -> DataFrame:
     """For every sighted listing the probability, judged from its first sighting alone, that its price is cut."""
-    output, learnable = output or new_folder(spark, "cut-risk"), "NOT held_out AND was_cut IS NOT NULL"
-    listings, labels = materialize_measured(
-        with_held_out(first_sightings(open_tables(spark, source)["raw_adverts"])),
-        cut=F.expr(f"count_if({learnable} AND was_cut)"),
-        known=F.expr(f"count_if({learnable})"),
-    )
-    if 0 < labels["cut"] < labels["known"]:
-        training = listings.where(learnable)
-        encoder = fit_encoder(training, ("model", "color"), RISK_VOCABULARY, current_year)
-        logistic = GeneralizedLinearRegression(family="binomial", predictionCol="cut_probability", regParam=0.02, tol=1e-3)
-        examples = encoder.transform(training).select("features", F.col("was_cut").cast("double").alias("label"))
-        fitted = PipelineModel([*encoder.stages, logistic.fit(materialize(examples))])
-    else:
-        fitted = _constant(f"{(labels['cut'] + 1) / (labels['known'] + 2)}D AS cut_probability")
-
+    output = output or new_folder(spark, "cut-risk")
+    listings = materialize(with_held_out(first_sightings(open_tables(spark, source)["raw_adverts"])))
+    fitted = fit_cut_risk(listings.where("NOT held_out AND was_cut IS NOT NULL"), current_year)
     model = save_and_reload(fitted, path=f"{output}/model")
     scored = materialize(model.transform(listings).select("listing_id", "held_out", "was_cut", "cut_probability"))
     report(area_under_curve(scored.where("held_out"), "was_cut", "cut_probability"), output)

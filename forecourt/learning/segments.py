@@ -6,7 +6,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.learning.features import save_and_reload
+from forecourt.learning.features import save_and_reload, sql_stage
 from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, open_tables
 from forecourt.workspace import materialize, new_folder
@@ -26,7 +26,7 @@ def fit_scaler(cars: DataFrame) -> SQLTransformer:
         f"({value} - {mean!r}D) / {deviation!r}D AS {name}" if deviation else f"0D AS {name}"
         for (name, value), (mean, deviation) in zip(COORDINATES.items(), moments)
     )
-    return SQLTransformer(statement=f"SELECT *, {', '.join(scores)} FROM __THIS__")
+    return sql_stage(*scores)
 
 
 def fit_segments(cars: DataFrame, segments: int) -> PipelineModel:
@@ -39,7 +39,7 @@ def fit_segments(cars: DataFrame, segments: int) -> PipelineModel:
     cells = scaler.transform(cars).groupBy(*cell).agg(*(F.avg(name).alias(name) for name in COORDINATES), F.count("*").alias("cars"))
     cells = materialize(assembler.transform(cells.orderBy(*cells.columns[: len(cell)])))
     if cells.isEmpty():
-        return PipelineModel([scaler, SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")])
+        return PipelineModel([scaler, sql_stage("0 AS segment")])
     k_means = KMeans(k=segments, weightCol="cars", predictionCol="segment", seed=1, maxIter=60, tol=5e-3)
     return PipelineModel([scaler, assembler, k_means.fit(cells)])
 

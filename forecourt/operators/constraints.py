@@ -3,6 +3,9 @@
 Parquet enforces none of them. Every function returns findings with the same columns:
 ``table_name``, ``kind``, ``rules`` (all rules of that kind that the row breaks), ``key`` as JSON,
 and ``row_count``, the number of rows that the finding stands for.
+
+Aggregates are rebalanced before they are joined. That shows adaptive execution their true size,
+so that it broadcasts a small one, and leaves it free to split a value that very many rows share.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,10 +31,12 @@ def _findings(rows: DataFrame, table: Table, kind: str, broken: Mapping[str, Col
     )
 
 
-def null_findings(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows with a null in their key or in a unique column."""
-    broken = {f"{name}_not_null": F.col(name).isNull() for name in (*table.key, *table.unique)}
-    return _findings(rows, table, "not_null", broken, F.lit(1))
+def value_findings(rows: DataFrame, table: Table, current_year: int) -> DataFrame:
+    """Rows with a null in their key or in a unique column, and rows with a number outside its range."""
+    nulls = {f"{name}_not_null": F.col(name).isNull() for name in (*table.key, *table.unique)}
+    checks = {f"{name}_check": ~check.holds(F.col(name), current_year) for name, check in table.checks.items()}
+    kinds = {"not_null": nulls, "check": checks}
+    return union_all(_findings(rows, table, kind, broken, F.lit(1)) for kind, broken in kinds.items() if broken)
 
 
 def unique_findings(rows: DataFrame, table: Table) -> DataFrame:
@@ -45,44 +50,24 @@ def unique_findings(rows: DataFrame, table: Table) -> DataFrame:
     rules = {"primary_key": table.key, **{f"{name}_unique": (name,) for name in table.unique}}
     flagged = rows
     for rule, columns in rules.items():
-        # Rebalancing shows adaptive execution the true size of this side, which is normally empty,
-        # and leaves it free to split a value that very many rows share.
         shared = repeated(columns).select(*columns, F.lit(True).alias(rule)).hint("rebalance")
         flagged = flagged.join(shared, list(columns), "left")
     return _findings(flagged, table, "unique", {rule: F.col(rule) for rule in rules}, F.lit(1))
 
 
-def check_findings(rows: DataFrame, table: Table, current_year: int) -> DataFrame:
-    """Rows with a number outside its range."""
-    broken = {f"{name}_check": ~check.holds(F.col(name), current_year) for name, check in table.checks.items()}
-    return _findings(rows, table, "check", broken, F.lit(1))
-
-
 def orphan_findings(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Rows that refer to a key that its table in ``parents`` lacks. A null passes."""
     broken = {}
     for link in table.foreign_keys:
         found = f"_in_{link.parent}"
         keys = parents[link.parent].select(link.column).distinct().withColumn(found, F.lit(True))
-        rows = rows.join(keys, link.column, "left")
+        rows = rows.join(keys.hint("rebalance"), link.column, "left")
         broken[f"{link.parent}_foreign_key"] = F.col(link.column).isNotNull() & F.col(found).isNull()
     return _findings(rows, table, "orphan", broken, F.lit(1))
 
 
-def findings(
-    rows: DataFrame, table: Table, current_year: int, parents: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """Everything in ``rows`` that breaks a constraint of ``table``; foreign keys only if ``parents`` is given."""
-    found = [null_findings(rows, table), unique_findings(rows, table)]
-    if table.checks:
-        found.append(check_findings(rows, table, current_year))
-    if table.foreign_keys and parents is not None:
-        found.append(orphan_findings(rows, table, parents))
-    return union_all(found)
-
-
 def require_valid(rows: DataFrame, table: Table, current_year: int) -> None:
     """Raise ``IntegrityError``, with examples, if ``rows`` break a key or check of ``table``."""
-    examples = findings(rows, table, current_year).orderBy("key").take(EXAMPLES_IN_ERROR)
-    if examples:
+    found = value_findings(rows, table, current_year).union(unique_findings(rows, table))
+    if examples := found.orderBy("key").take(EXAMPLES_IN_ERROR):
         raise IntegrityError("; ".join(f"{row.key} breaks {', '.join(row.rules)}" for row in examples))

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def select_where(rows: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """``rows.where(condition).select(*columns)``, for columns that were expensive to compute.
+
+    Spark moves a filter below the projection that feeds it and then computes those columns twice.
+    Neither this condition nor any later filter can move past the generator used here.
+    """
+    return rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,8 +4,7 @@ A record is lost at its first failing field. It is a 'drop' if the advert is not
 stands (not priced in dollars, no mileage, no condition) and an 'error' if a value can't be read.
 """
 
-from functools import cache, reduce
-from operator import and_
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +13,31 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import parse_integer, parse_number
 from forecourt.functions.text import NOT_SPACE, SPACE, capture, is_missing
 from forecourt.functions.urls import listing_id_of
+from forecourt.operators.frames import select_where
 
 KM_PER_MILE = 1.60934
 # The exact text that makes each flag true.
 TRUE_TEXT = {"condition": "Car is not damaged", "steering_wheel": "Left", "cleared_customs": "Yes"}
 
+
+class Rule(NamedTuple):
+    """A way for a record to be lost. In the SQL of ``fails``, ``_price`` is the number read from ``price``."""
+
+    field: str
+    outcome: str
+    fails: str
+
+
+RULES = (
+    Rule("price", "drop", "price IS NULL OR NOT startswith(price, '$')"),
+    Rule("price", "error", "_price IS NULL"),
+    Rule("engine_size", "error", "engine_size != '' AND _engine_size IS NULL"),
+    Rule("mileage", "drop", "mileage IS NULL OR mileage = ''"),
+    Rule("mileage", "error", "_mileage IS NULL"),
+    Rule("condition", "drop", "condition IS NULL OR condition = ''"),
+    Rule("wheel_size", "error", "_wheel_size IS NULL"),
+    Rule("year", "error", "_year IS NULL"),
+)
 FAILURE_COLUMNS = ("field", "outcome", "raw_value")
 SIGHTING_ORDER = ("scraped_at", "record_id")
 
@@ -35,8 +54,8 @@ def engine_litres(text: Column) -> Column:
 
 def kilometres(text: Column) -> Column:
     """'95,000 miles' or '80,000 km' in whole kilometres. Any unit but 'miles' counts as kilometres."""
-    amount = capture(text, rf"\A{SPACE}*+({NOT_SPACE}++){SPACE}++{NOT_SPACE}++{SPACE}*+\z")
-    number = parse_integer(F.replace(amount, F.lit(",")), "bigint")
+    amount = capture(text, rf"\A{SPACE}*+([0-9,+-]++){SPACE}++{NOT_SPACE}++{SPACE}*+\z")
+    number = F.replace(amount, F.lit(",")).try_cast("bigint")
     in_miles = text.contains("miles") & text.rlike(rf"{SPACE}miles{SPACE}*+\z")
     return F.when(in_miles, (number * KM_PER_MILE).try_cast("bigint")).otherwise(number)
 
@@ -51,46 +70,27 @@ def comfort_count(text: Column) -> Column:
     return F.when(is_missing(text), 0).otherwise(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1)
 
 
-class Rule(NamedTuple):
-    """When a field passes, and when its failure is a drop rather than an error."""
-
-    field: str
-    passes: Column
-    is_drop: Column
+@cache
+def _parsed_fields() -> dict[str, Column]:
+    """The numbers that the rules depend on, each under its field's name with an underscore in front."""
+    return {
+        "_price": dollar_price(F.col("price")),
+        "_engine_size": engine_litres(F.col("engine_size")),
+        "_mileage": kilometres(F.col("mileage")),
+        "_wheel_size": wheel_inches(F.col("wheel_size")),
+        "_year": parse_integer(F.col("year"), "int"),
+    }
 
 
 @cache
 def _typed_fields() -> dict[str, Column]:
     return {
-        "price": dollar_price(F.col("price")),
-        "engine_size": engine_litres(F.col("engine_size")),
-        "mileage": kilometres(F.col("mileage")),
-        "wheel_size": wheel_inches(F.col("wheel_size")),
-        "year": parse_integer(F.col("year"), "int"),
-        "comfort": comfort_count(F.col("comfort")),
+        **{name.removeprefix("_"): F.col(name) for name in _parsed_fields()},
         **{name: F.col(name).eqNullSafe(text) for name, text in TRUE_TEXT.items()},
+        "comfort": comfort_count(F.col("comfort")),
     }
 
 
-@cache
-def _rules() -> list[Rule]:
-    readable = {name: value.isNotNull() for name, value in _typed_fields().items()}
-    missing = {name: is_missing(F.col(name)) for name in ("price", "engine_size", "mileage", "condition")}
-    never = F.lit(False)
-    return [
-        Rule("price", readable["price"], missing["price"] | ~F.col("price").startswith("$")),
-        Rule("engine_size", missing["engine_size"] | readable["engine_size"], never),
-        Rule("mileage", readable["mileage"], missing["mileage"]),
-        Rule("condition", ~missing["condition"], missing["condition"]),
-        Rule("wheel_size", readable["wheel_size"], never),
-        Rule("year", readable["year"], never),
-    ]
-
-
-def _passes() -> Column:
-    return reduce(and_, (rule.passes for rule in _rules()))
-
-
 def failure_of(field: str, outcome: Column | str) -> Column:
     """A struct of ``FAILURE_COLUMNS``: the field's name, what became of the record, and the field's text."""
     values = (F.lit(field), F.lit(outcome), F.col(field).cast("string"))
@@ -99,39 +99,30 @@ def failure_of(field: str, outcome: Column | str) -> Column:
 
 @cache
 def _first_failure() -> Column:
-    return F.coalesce(
-        *(
-            F.when(~rule.passes, failure_of(rule.field, F.when(rule.is_drop, "drop").otherwise("error")))
-            for rule in _rules()
-        )
-    )
+    return F.coalesce(*(F.when(F.expr(rule.fails), failure_of(rule.field, rule.outcome)) for rule in RULES))
 
 
 def judge_records(raw: DataFrame) -> DataFrame:
     """Every record with typed fields, and ``field``, ``outcome`` and ``raw_value`` of its first failure, if any."""
-    return raw.withColumns({**_typed_fields(), "_failure": _first_failure()}).select(*raw.columns, "_failure.*")
+    judged = raw.withColumns(_parsed_fields()).withColumns({**_typed_fields(), "_failure": _first_failure()})
+    return judged.select(*raw.columns, "_failure.*")
 
 
 def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The kept and the rejected rows of a result of ``judge_records``."""
+    """The kept and the rejected rows of a materialised result of ``judge_records``."""
     is_kept = F.col("field").isNull()
     return judged.where(is_kept).drop(*FAILURE_COLUMNS), judged.where(~is_kept)
 
 
-def kept_records(raw: DataFrame) -> DataFrame:
-    """The records that pass every rule, with typed fields."""
-    return raw.where(_passes()).withColumns(_typed_fields())
-
-
-def failed_records(raw: DataFrame) -> DataFrame:
-    """The records that fail a rule, as ``judge_records`` describes them."""
-    return judge_records(raw.where(~_passes()))
+def kept_listings(raw: DataFrame, *columns: Column | str) -> DataFrame:
+    """``listing_id`` and ``columns`` of the records that pass every rule and whose url names a listing."""
+    judged = judge_records(raw).withColumn("listing_id", listing_id_of("url"))
+    return select_where(judged, F.expr("field IS NULL AND listing_id IS NOT NULL"), "listing_id", *columns)
 
 
 def sightings(raw: DataFrame, *columns: Column | str) -> DataFrame:
-    """The kept records whose url names a listing: listing_id, scraped_at, record_id and ``columns``.
+    """The clean scrapes of listings: listing_id, scraped_at, record_id and ``columns``.
 
     A record that was delivered twice appears twice; callers that count sightings remove the copies.
     """
-    identified = kept_records(raw).withColumn("listing_id", listing_id_of("url"))
-    return identified.where(F.col("listing_id").isNotNull()).select("listing_id", *SIGHTING_ORDER, *columns)
+    return kept_listings(raw, *SIGHTING_ORDER, *columns)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import HOUR, period_number
-from forecourt.functions.urls import SITE_URL, listing_id_of
+from forecourt.functions.urls import SITE_URL
 from forecourt.operators import extraction
 from forecourt.operators.dedupe import keep_last
 from forecourt.operators.frames import union_all
-from forecourt.operators.records import dollar_price, kept_records
+from forecourt.operators.records import dollar_price, kept_listings
 from forecourt.operators.sequences import with_earlier_max
 from forecourt.operators.walks import walk
 from forecourt.sources.files import write_parquet
@@ -81,11 +81,7 @@ def card_detail_price_check(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("price").isNotNull())
         .select("listing_id", "fetched_at", card.alias("card"))
     )
-    details = (
-        kept_records(extraction.extract_records(pages))
-        .select(listing_id_of("url").alias("listing_id"), "fetched_at", "fetch_id", "price")
-        .where(F.col("listing_id").isNotNull())
-    )
+    details = kept_listings(extraction.extract_records(pages), "fetched_at", "fetch_id", "price")
     timeline = with_earlier_max(
         materialize(union_all([cards, details])),
         "last_card",

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One promoted advert or one make can fill a partition; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a load has more distinct stages than the default cache holds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column operation makes building the cleaning plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

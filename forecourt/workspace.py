@@ -81,6 +81,15 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return materialize(rows), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block passes over them. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
