@@ -51,7 +51,8 @@ def parse_whole(text: Column) -> Column:
 
     def if_whole(digits: Column) -> Column:
         exact = to_decimal(digits, _WIDE_DECIMAL)
-        return F.when((digits.cast("double") % 1 == 0) & (exact % 1 == 0), exact.try_cast("bigint"))
+        is_tiny = (exact == 0) & digits.rlike("^[^eE]*[1-9]")
+        return F.when((exact % 1 == 0) & ~is_tiny, exact.try_cast("bigint"))
 
     return F.coalesce(parse_integer(text, "bigint"), capture(text, _NUMBER, if_whole))
 

@@ -19,6 +19,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute a named entity needs its semicolon, so that '?a=1&copy=2' stays a query string.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+_LONG_NUMERIC_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _CLASS = re.compile(r"\S+", re.ASCII)
 
@@ -32,6 +33,11 @@ CARD_FIELDS = {"l": "name", "p": "price", "at": "address"}
 PRICE_MARK = "xprice"
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Eight digits are already out of range, and Python refuses to read thousands."""
+    return unescape(_LONG_NUMERIC_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 class Element:
     """An element that knows its parent. Attributes are parsed only when asked for."""
 
@@ -44,7 +50,7 @@ class Element:
         """The value of an attribute, or None."""
         for found, *values in _ATTRIBUTE.findall(self.markup):
             if found.lower() == name:
-                return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(values))
+                return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), "".join(values))
         return None
 
     def div_classes(self) -> list[str]:
@@ -66,7 +72,7 @@ class Page:
             elif code:
                 self.texts.append((Element(code_tag.lower(), "", current), code))
             if text:
-                self.texts.append((current, unescape(text)))
+                self.texts.append((current, _decode(text)))
 
     def _step(self, current: Element, tag: str, markup: str) -> Element:
         """The innermost open element after a start or end tag."""

@@ -13,6 +13,7 @@ from forecourt.operators.records import SIGHTING_ORDER, sightings
 from forecourt.operators.table_files import in_range, stored_value
 from forecourt.plans.reports import build_partitioned_fact
 from forecourt.schema import PRICING
+from forecourt.sources import files
 from forecourt.sources.fact import clear_year, read_fact, write_fact, year_band
 from forecourt.sources.store import ParquetStore, Source, copy_store, open_tables
 from forecourt.workspace import materialize, new_folder, run_together
@@ -72,7 +73,8 @@ def refresh_fact(spark: SparkSession, tables: Tables, fact_path: str) -> DataFra
     whatever a stop left. Returns each year with ``rows_before`` and whether it ``changed``.
     """
     wanted = fact_rows(tables)
-    compared = _fingerprints(read_fact(spark, fact_path), "before").join(_fingerprints(wanted, "after"), "year", "full")
+    current = read_fact(spark, fact_path) if files.exists(spark, fact_path) else wanted.limit(0)
+    compared = _fingerprints(current, "before").join(_fingerprints(wanted, "after"), "year", "full")
     years = materialize(compared.withColumn("changed", ~F.col("before").eqNullSafe(F.col("after"))))
     stale = years.where("changed").select("year", year_band(F.col("year")).alias("band"), "after").collect()
     if rewritten := [partition.year for partition in stale if partition.after]:

@@ -13,18 +13,22 @@ from forecourt.sources.store import Source, open_tables
 from forecourt.workspace import new_folder
 
 
-def set_up_store(
-    spark: SparkSession, namespace: str, location: str, buckets: int, tables: Tables | None = None
-) -> CatalogStore:
-    """Create whatever is absent of the store, and copy in the rows of ``tables`` whose keys it lacks."""
-    store = CatalogStore(spark, namespace, location, buckets).create()
+def fill_store(store: CatalogStore, tables: Tables) -> None:
+    """Copy in the rows of ``tables`` whose keys the store lacks, and then the fact rows that it lacks."""
 
     def lacking(table: Table, rows: DataFrame) -> DataFrame:
         return rows.join(store[table.name], list(table.key), "left_anti")
 
-    if tables is not None:
-        store.insert({table.name: lacking(table, tables[table.name]) for table in BASE_TABLES})
-        store.append(FACT.name, lacking(FACT, fact_rows(store)))
+    store.insert({table.name: lacking(table, tables[table.name]) for table in BASE_TABLES})
+    store.append(FACT.name, lacking(FACT, fact_rows(store)))
+
+
+def set_up_store(
+    spark: SparkSession, namespace: str, location: str, tables: Tables, buckets: int | None = None
+) -> CatalogStore:
+    """Create whatever is absent of the store, and fill it from ``tables``."""
+    store = CatalogStore(spark, namespace, location, buckets).create()
+    fill_store(store, tables)
     return store
 
 
@@ -54,7 +58,6 @@ def create_listing_store(
     """Set up a store from the tables of ``source``, and describe it after a second set-up has confirmed it."""
     namespace = namespace or f"forecourt_{uuid.uuid4().hex}"
     location = location or new_folder(spark, "warehouse")
-    buckets = buckets or spark.sparkContext.defaultParallelism
     tables = open_tables(spark, source)
-    set_up_store(spark, namespace, location, buckets, tables)
-    return describe_store(set_up_store(spark, namespace, location, buckets, tables))
+    set_up_store(spark, namespace, location, tables, buckets)
+    return describe_store(set_up_store(spark, namespace, location, tables, buckets))

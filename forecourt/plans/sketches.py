@@ -74,7 +74,8 @@ def approx_frequent_models(spark: SparkSession, source: Source, min_share: float
         F.expr(f"approx_top_k_accumulate(pair, {TRACKED_MODELS}) AS sketch"), F.count("*").alias("total")
     )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_MODELS}) AS sketch", "sum(total) AS total")
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_MODELS}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))")
         .where(F.col("count") >= min_share * F.col("total"))
         .select(F.from_json("item", "make string, model string").alias("pair"), F.col("count").alias("records"))

@@ -6,10 +6,11 @@ Tables with a listing_id are bucketed on it, so joins between them need no shuff
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.errors import ConfigurationError
 from forecourt.schema import FACT, FULL_COLUMNS, STORE_TABLES, TABLES, Table
 from forecourt.sources import fact, files
 from forecourt.sources.folders import WHOLE, TableFolder
-from forecourt.sources.store import ParquetStore
+from forecourt.sources.store import BUCKETS_FOLDER, ParquetStore
 from forecourt.workspace import materialize
 
 VIEWS = {
@@ -54,17 +55,22 @@ def constraint_properties(table: Table) -> dict[str, str]:
 class CatalogStore(ParquetStore):
     """The store in ``namespace``, with its files under ``location``.
 
-    ``buckets`` must stay the same for as long as the location holds data; aim at about 1 GB each.
+    ``buckets`` applies to a new location, which remembers it; aim at about 1 GB of the largest
+    table in each. The default is one per core.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str, buckets: int):
+    def __init__(self, spark: SparkSession, namespace: str, location: str, buckets: int | None = None):
         if not (namespace.isascii() and namespace.isidentifier()):
-            raise ValueError(f"A namespace may hold only letters, digits and underscores: {namespace!r}")
-        self.spark, self.namespace, self.buckets = spark, namespace, buckets
-        self.location = files.qualified(spark, location)
+            raise ConfigurationError(f"A namespace may hold only letters, digits and underscores: {namespace!r}")
+        self.spark, self.namespace, self.location = spark, namespace, files.qualified(spark, str(location))
+        recorded = files.children(spark, f"{self.location}/{BUCKETS_FOLDER}")
+        if not recorded and any(files.exists(spark, f"{self.location}/{table.dataset}") for table in STORE_TABLES):
+            raise ConfigurationError(f"{location} holds a store that isn't in a catalog; copy it to a new location")
+        self.buckets = int(recorded[0]) if recorded else buckets or spark.sparkContext.defaultParallelism
 
     def create(self) -> "CatalogStore":
         """Create the namespace and the tables that are absent, and create or replace the views."""
+        files.make_folder(self.spark, f"{self.location}/{BUCKETS_FOLDER}/{self.buckets}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.location)}")
         for table in STORE_TABLES:
             if not self.spark.catalog.tableExists(self._identifier(table.name)):

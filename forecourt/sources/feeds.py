@@ -1,10 +1,11 @@
 """Feeds: typed records as UTF-8 JSON or headed CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.schema import FEED_COLUMNS, ddl
-from forecourt.sources.csv_files import read_typed_csv, write_csv
+from forecourt.sources.csv_files import read_lines, write_csv
 
 FORMATS = ("json", "csv")
 FEED_SCHEMA = ddl(FEED_COLUMNS)
@@ -29,5 +30,7 @@ def read_feed(
     if feed_format in ("json", "json-array"):
         return spark.read.schema(schema).json(path, multiLine=feed_format == "json-array", mode="FAILFAST")
     if feed_format == "csv":
-        return read_typed_csv(spark, path, schema)
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        cells = read_lines(spark, path, fields.names, required=fields.names)
+        return cells.select(*(F.col(field.name).cast(field.dataType) for field in fields))
     raise ValueError(f"Unknown feed format {feed_format!r}; use 'json-array' or one of {FORMATS}")

@@ -23,6 +23,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and its parents, unless it exists."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
     file_system, location = locate(spark, path)

@@ -6,7 +6,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.errors import InputError
+from forecourt.errors import ConfigurationError, InputError
 from forecourt.schema import TABLES
 from forecourt.sources import files
 from forecourt.sources.folders import TableFolder
@@ -14,6 +14,8 @@ from forecourt.workspace import new_folder, run_together
 
 # Where a query finds its tables: a folder, a store, or DataFrames by table name.
 Source = str | PathLike | Mapping[str, DataFrame]
+# A store in the catalog records its number of buckets as the name of the one entry in this folder.
+BUCKETS_FOLDER = "_buckets"
 
 
 class Store(Mapping[str, DataFrame]):
@@ -64,10 +66,10 @@ class FolderStore(ParquetStore):
         return self.folder(name).read()
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self.folder(name).append(rows.select(*TABLES[name].columns))
+        self._writable(name).append(rows.select(*TABLES[name].columns))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.folder(name).replace(rows.select(*TABLES[name].columns))
+        self._writable(name).replace(rows.select(*TABLES[name].columns))
 
     def folder(self, name: str) -> TableFolder:
         """The files of one table."""
@@ -79,6 +81,11 @@ class FolderStore(ParquetStore):
             seed = [f"{path}.parquet"] if files.exists(self.spark, f"{path}.parquet") else []
         return TableFolder(self.spark, path, table.ddl, seed)
 
+    def _writable(self, name: str) -> TableFolder:
+        if files.exists(self.spark, f"{self.root}/{BUCKETS_FOLDER}"):
+            raise ConfigurationError(f"{self.root} holds catalog tables; change them through their namespace")
+        return self.folder(name)
+
 
 def open_tables(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     """The tables of ``source``, each read with its declared schema."""

@@ -17,7 +17,7 @@ from forecourt.sources.folders import TableFolder
 from forecourt.sources.store import Source, Store, copy_store
 from forecourt.streaming.inbox import Inbox, replay
 from forecourt.streaming.state import RunningTable
-from forecourt.workspace import run_together
+from forecourt.workspace import materialize, run_together
 
 
 def ingest_arriving_pages(
@@ -100,7 +100,8 @@ def match_links(spark: SparkSession, inbox: Inbox, output: str, within_seconds:
         arrived = events.add(batch, number)
         # A link can match a fetch in its own period or the next, and a fetch a link in its own or the one before.
         around = arrived.selectExpr("listing_id", "explode(array(period, period + if(is_link, 1, -1))) AS period")
-        matches.add(_first_fetches(arrived.unionByName(events.lookup(around, before=number)), within_seconds), number)
+        earlier = materialize(events.lookup(around, before=number))
+        matches.add(_first_fetches(arrived.unionByName(earlier), within_seconds), number)
 
     pages, event = inbox.read(spark, CRAWL_PAGES), ("listing_id", "fetched_at", "fetch_id")
     links = listing_cards(pages).selectExpr(*event, "true AS is_link")

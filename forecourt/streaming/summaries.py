@@ -108,7 +108,7 @@ def track_make_year_prices(spark: SparkSession, inbox: Inbox, output: str) -> Da
 
     def upsert(batch: DataFrame, number: int) -> None:
         arrived = latest.add(batch, number)
-        known = latest.lookup(arrived.select("listing_id"), before=number)
+        known = materialize(latest.lookup(arrived.select("listing_id"), before=number))
         current = newest(arrived.unionByName(known))
         moves = current.withColumn("listings", F.lit(1)).unionByName(known.withColumn("listings", F.lit(-1)))
         changed = prices.add(moves, number).select(*group).distinct()

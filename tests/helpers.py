@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from forecourt.schema import ARCHIVE_TABLES, BASE_TABLES, TABLES
 
@@ -121,3 +122,22 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping(owner, method, should_stop):
+    """Within the block, calls of a method raise ``Stopped`` instead if ``should_stop`` accepts their arguments."""
+    original = getattr(owner, method)
+
+    def guarded(*arguments):
+        if should_stop(*arguments):
+            raise Stopped("stopped on purpose")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, guarded)
+        yield
