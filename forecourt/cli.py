@@ -56,7 +56,9 @@ OPTIONS = {
     "checkpoint": {"help": "where the stream records its progress (default: in the output folder)"},
     "site_prefix": {"help": "what to put in front of each card's link"},
     "formats": {"help": "the feed formats", "nargs": "+", "choices": FORMATS},
-    "single_line": {"help": "no cell holds a line break, so large files can be read in parallel", "action": "store_true"},
+    "single_line": {
+        "help": "no cell holds a line break, so large files can be read in parallel", "action": "store_true"
+    },
     "current_year": {"help": "the latest possible model year (default: this year)", "type": int},
     "as_of": {"help": "the refresh stamp, in UTC unless it has an offset (default: now)", "type": _moment},
     "feature_ids": {"help": "the features to delete", "nargs": "+", "type": int},
@@ -214,7 +216,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         if parameter.annotation is Store:
             where.add_argument("--database", action="store_true", help=f"use the database that {URL_VARIABLE} names")
         in_catalog = parameter.annotation is CatalogStore
-        parser.add_argument("--namespace", required=in_catalog, help="keep the store as catalog tables in this namespace")
+        parser.add_argument(
+            "--namespace", required=in_catalog, help="keep the store as catalog tables in this namespace"
+        )
         parser.add_argument("--buckets", type=int, help="the number of buckets of a new store in the catalog")
     elif parameter.name == "inbox":
         parser.add_argument("--inbox", required=True, help="the folder that Parquet files arrive in")
@@ -230,7 +234,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description="Used-car adverts on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        own = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        own = subparsers.add_parser(
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         own.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters.values():
             _add_option(own, parameter)

@@ -1,10 +1,9 @@
 """Array routines for the nearest-neighbour search, run inside tasks on one cell's points."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
-LEAF_POINTS = 48
+LEAF_POINTS = 12
+QUERIES_AT_A_TIME = 2048
 
 
 def choose_cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,42 +33,53 @@ def cells_touched(
     return box, node
 
 
-def _halves(points: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
-    values = points[chosen, np.ptp(points[chosen], axis=0).argmax()]
-    return np.array_split(chosen[np.argsort(values)], 2)
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(left[:, axis], right[:, axis]) ** 2 for axis in range(left.shape[1]))
-
-
-def reach_bounds(points: np.ndarray, count: int) -> np.ndarray:
-    """For each point a distance within which ``count`` others lie; infinite if there are too few."""
-    reach, pending = np.full(len(points), np.inf), [np.arange(len(points))]
-    while pending:
-        chosen = pending.pop()
-        if len(chosen) > 2 * max(LEAF_POINTS, count + 1):
-            pending += _halves(points, chosen)
-        elif len(chosen) > count:
-            squares = _squared_distances(points[chosen], points[chosen])
-            reach[chosen] = np.sqrt(np.partition(squares, count, axis=1)[:, count])
-    return reach
-
-
-def nearest(
-    queries: np.ndarray, reach: np.ndarray, points: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of a query and a point, among them each query's ``count`` nearest within its ``reach``."""
-    # The margin keeps a point that lies exactly at the reach from being lost to rounding.
-    margin = reach[:, None] * (1 + 1e-9)
-    low, high = queries - margin, queries + margin
-    pending = [(np.arange(len(queries)), np.arange(len(points)))]
-    while pending:
-        asking, near = pending.pop()
-        candidates = points[near]
-        near = near[((candidates >= low[asking].min(axis=0)) & (candidates <= high[asking].max(axis=0))).all(axis=1)]
-        if len(asking) > 1 and len(asking) * len(near) > 8 * LEAF_POINTS**2:
-            pending += [(half, near) for half in _halves(queries, asking)]
-        elif kept := min(count, len(near)):
-            best = np.argpartition(_squared_distances(queries[asking], points[near]), kept - 1, axis=1)[:, :kept]
-            yield np.repeat(asking, kept), near[best].ravel()
+def _nested_boxes(points: np.ndarray, leaf_size: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Halve the points level by level: each level's bounding boxes, and each leaf's points, padded with -1."""
+    order, levels = np.arange(len(points)), []
+    while True:
+        edges = (np.arange((1 << len(levels)) + 1) * len(points)) >> len(levels)
+        low, high = (extreme.reduceat(points[order], edges[:-1]) for extreme in (np.minimum, np.maximum))
+        levels.append((low, high))
+        sizes = np.diff(edges)
+        if sizes.min() < 2 * leaf_size:
+            places = edges[:-1, None] + np.arange(sizes.max())
+            return levels, np.where(places < edges[1:, None], order.take(places, mode="clip"), -1)
+        box = np.repeat(np.arange(len(sizes)), sizes)
+        order = order[np.lexsort((points[order, (high - low).argmax(axis=1)[box]], box))]
+
+
+def _squared_length(vectors: np.ndarray) -> np.ndarray:
+    return sum(vectors[..., axis] ** 2 for axis in range(vectors.shape[-1]))
+
+
+def _gap(spots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return _squared_length(np.clip(spots, low, high) - spots)
+
+
+def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """One row per query: the indices of its ``count`` nearest points, or of all if there are fewer."""
+    count = min(count, len(points))
+    levels, leaves = _nested_boxes(points, max(LEAF_POINTS, count))
+    padded = np.vstack([points, np.full(points.shape[1], np.inf)])[leaves]
+
+    def search(spots: np.ndarray) -> np.ndarray:
+        # The most promising leaf bounds the distance; then every box within that bound is opened.
+        box = np.zeros(len(spots), int)
+        for low, high in levels[1:]:
+            box = 2 * box + (
+                _gap(spots, low[2 * box + 1], high[2 * box + 1]) < _gap(spots, low[2 * box], high[2 * box])
+            )
+        bound = np.sort(_squared_length(padded[box] - spots[:, None]))[:, count - 1]
+        query, box = np.arange(len(spots)), np.zeros(len(spots), int)
+        for low, high in levels[1:]:
+            query, box = np.repeat(query, 2), (2 * box[:, None] + [0, 1]).ravel()
+            at, low, high = spots.take(query, 0), low.take(box, 0), high.take(box, 0)
+            np.minimum.at(bound, query, _squared_length(np.maximum(at - low, high - at)))
+            is_near = _gap(at, low, high) <= bound[query]
+            query, box = query[is_near], box[is_near]
+        squares = _squared_length(padded[box] - spots[query, None])
+        pair, place = np.nonzero(squares <= bound[query, None])
+        ranked = leaves[box[pair], place][np.lexsort((squares[pair, place], query[pair]))]
+        return ranked[np.searchsorted(query[pair], np.arange(len(spots)))[:, None] + np.arange(count)]
+
+    return np.vstack([search(queries[at : at + QUERIES_AT_A_TIME]) for at in range(0, len(queries), QUERIES_AT_A_TIME)])

@@ -126,11 +126,12 @@ class Page:
     def labelled_values(self, labels: Sequence[str]) -> dict[str, str]:
         """For each label in a div's first text: the first text directly inside a later sibling div."""
         values, seen, waiting = {}, set(), {}
+        any_label = re.compile("|".join(map(re.escape, labels))).search
         for element, text in self.texts:
             if element.tag != "div" or element in seen:
                 continue
             seen.add(element)
             for label in waiting.get(element.parent, ()):
                 values.setdefault(label, text)
-            waiting[element.parent] = [label for label in labels if label in text]
+            waiting[element.parent] = [label for label in labels if label in text] if any_label(text) else ()
         return values

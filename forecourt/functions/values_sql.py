@@ -50,4 +50,5 @@ def utc_day(moment: str) -> str:
 def rounded_mean(value: str) -> str:
     """The exact mean of numbers with at most two places, rounded to two places, half away from zero."""
     total = f"sum(({value})::DECIMAL(30,2) * 100)::HUGEINT"
-    return f"((sign({total}) * ((2 * abs({total}) + count({value})) // (2 * nullif(count({value}), 0))))::DECIMAL(30,0) * 0.01)::DECIMAL(14,2)"
+    cents = f"sign({total}) * ((2 * abs({total}) + count({value})) // (2 * nullif(count({value}), 0)))"
+    return f"(({cents})::DECIMAL(30,0) * 0.01)::DECIMAL(14,2)"

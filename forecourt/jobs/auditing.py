@@ -23,7 +23,9 @@ def key_census(tables: Tables) -> DataFrame:
     """
     names = [table.name for table in BASE_TABLES]
     keys = union_all(
-        tables[table.name].selectExpr("listing_id" if table is not FEATURE else "bigint(null) AS listing_id", f"{index} AS origin")
+        tables[table.name].selectExpr(
+            "listing_id" if table is not FEATURE else "bigint(null) AS listing_id", f"{index} AS origin"
+        )
         for index, table in enumerate(BASE_TABLES)
     )
     counts = (F.expr(f"count_if(origin = {index}) AS {name}") for index, name in enumerate(names))
@@ -35,7 +37,9 @@ def key_census(tables: Tables) -> DataFrame:
 def _child_key_findings(census: DataFrame) -> DataFrame:
     """The repeated keys and orphans of all five child tables, as findings."""
     held = census.where("listing_id IS NOT NULL").unpivot(
-        ["listing_id", CORE.name], [F.col(table.name).alias(table.dataset) for table in CHILD_TABLES], "table_name", "row_count"
+        ["listing_id", CORE.name], [
+            F.col(table.name).alias(table.dataset) for table in CHILD_TABLES
+        ], "table_name", "row_count"
     )
     judged = held.selectExpr(
         "table_name",
@@ -55,7 +59,9 @@ def _coverage(census: DataFrame) -> DataFrame:
     )
     return held.groupBy("table_name").agg(
         F.expr("sum(listings * rows) AS row_count"),
-        F.expr(f"sum(if(rows = 0 AND table_name != '{FEATURE.dataset}', listings * {CORE.name}, 0)) AS uncovered_listings"),
+        F.expr(
+            f"sum(if(rows = 0 AND table_name != '{FEATURE.dataset}', listings * {CORE.name}, 0)) AS uncovered_listings"
+        ),
     )
 
 

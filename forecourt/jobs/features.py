@@ -28,7 +28,9 @@ def listing_features(raw: DataFrame, features: DataFrame) -> DataFrame:
     """The distinct features in each listing's first clean record, with their ids from ``features``."""
     listed = sightings(raw.withColumn("comfort_list", F.col("comfort")), "comfort_list")
     names = F.array_distinct(F.array_remove(F.transform(F.split("comfort_list", ","), strip), ""))
-    pairs = keep_first(listed, ["listing_id"], ["record_id"]).select("listing_id", F.explode(names).alias("feature_name"))
+    pairs = keep_first(listed, ["listing_id"], ["record_id"]).select(
+        "listing_id", F.explode(names).alias("feature_name")
+    )
     ids = Lookup(features.groupBy("feature_name").agg(F.min("feature_id").alias("feature_id")), ["feature_name"])
     return ids.join(pairs, spread_by="listing_id").select("listing_id", "feature_id", "feature_name")
 

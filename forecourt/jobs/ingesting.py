@@ -17,13 +17,13 @@ from forecourt.functions.urls import listing_id_of
 from forecourt.operators.constraints import require_valid
 from forecourt.operators.dedupe import keep_first
 from forecourt.operators.extraction import extract_records
-from forecourt.operators.inserts import held_by, with_holders
+from forecourt.operators.inserts import Incoming, held_by, with_holders
 from forecourt.operators.listings import stored_values
 from forecourt.operators.records import FAILURE_COLUMNS, failure_of, judge_records
 from forecourt.operators.skew import join_groups
 from forecourt.operators.table_files import clean_values, conform
 from forecourt.operators.wide import as_cells, normalize_wide, retype_cells
-from forecourt.schema import CORE, LISTING, LISTING_TABLES
+from forecourt.schema import LISTING, LISTING_TABLES
 from forecourt.sources.csv_files import read_wide_csv
 from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, Store, copy_store, read_table
@@ -51,12 +51,14 @@ class Intake:
         log.info("Rows per stage: %s; rows inserted: %s", self.stages, self.additions)
 
 
-def _fail_taken_urls(candidates: DataFrame, core: DataFrame, origin: str) -> DataFrame:
-    """Set ``failure`` where a candidate's url is stored under another listing_id."""
+def _fail_taken_urls(candidates: DataFrame, url_owners: DataFrame, origin: str) -> DataFrame:
+    """Set ``failure`` where a candidate's url is stored under another listing_id than the one it names."""
+    misplaced = url_owners.where(F.col("listing_id") != listing_id_of("url"))
+    if misplaced.isEmpty():
+        return candidates
     sound, failed = candidates.where("failure IS NULL"), candidates.where("failure IS NOT NULL")
-    claims = sound.groupBy("url", "listing_id").agg(F.count("*").alias("claims"))
-    owners = core.withColumnRenamed("listing_id", "owner").join(claims, "url").where("owner != listing_id")
-    urls = claims.join(owners.groupBy("url").agg(F.min("owner").alias("owner")), "url", "left").drop("listing_id")
+    owners = misplaced.groupBy("url").agg(F.min("listing_id").alias("owner"))
+    urls = sound.groupBy("url").agg(F.count("*").alias("claims")).join(owners, "url", "left")
     owned = join_groups(sound, urls, ["url"], size="claims", spread_by=origin, how="left", only="owner IS NOT NULL")
     judged = owned.withColumn("failure", F.when(F.col("owner").isNotNull(), failure_of("url", "url_taken")))
     return judged.drop("claims", "owner").unionByName(failed)
@@ -67,11 +69,12 @@ def _intake(store: Store, candidates: DataFrame, origin: str, current_year: int)
     candidates, stages = materialize_measured(
         candidates, candidates=F.count("*"), valid=F.count_if(F.col("failure").isNull())
     )
-    judged = _fail_taken_urls(candidates, store[CORE.name], origin)
+    holders, url_owners = Incoming(candidates, stages["candidates"]).look_up(store)
+    judged = _fail_taken_urls(candidates, url_owners, origin)
     winners = keep_first(judged.where("failure IS NULL").drop("failure"), ["listing_id"], [origin])
     lacks = {table.name: ~held_by(table.name) for table in LISTING_TABLES}
     listings, additions = materialize_measured(
-        with_holders(winners, store, among=candidates),
+        with_holders(winners, holders),
         listings=F.count("*"),
         **{name: F.count_if(is_lacking) for name, is_lacking in lacks.items()},
     )
@@ -91,7 +94,9 @@ def page_intake(store: Store, pages: DataFrame, current_year: int) -> Intake:
         F.when(F.col("listing_id").isNull(), failure_of("url", "no_listing_id")),
         "misfit",
     )
-    return _intake(store, typed.select("fetch_id", *LISTING.columns, failure.alias("failure")), "fetch_id", current_year)
+    return _intake(
+        store, typed.select("fetch_id", *LISTING.columns, failure.alias("failure")), "fetch_id", current_year
+    )
 
 
 def wide_intake(store: Store, lines: DataFrame, current_year: int) -> Intake:

@@ -37,7 +37,8 @@ def _deliveries_in_turn(keeps_stored_rows: bool) -> str:
     """Common table expressions that end in ``inserted``. Each step of the recursion loads one delivery."""
     return f"""
         WITH RECURSIVE days AS (
-            SELECT delivered_on, row_number() OVER (ORDER BY delivered_on) AS step FROM staged_rows GROUP BY delivered_on
+            SELECT delivered_on, row_number() OVER (ORDER BY delivered_on) AS step
+            FROM staged_rows GROUP BY delivered_on
         ), cleaned AS MATERIALIZED (
             SELECT * FROM ({conformed(CLEANED_LINES)}) JOIN days USING (delivered_on)
         ), progress(step, line_id, failed_step) AS (

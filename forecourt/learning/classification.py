@@ -35,7 +35,9 @@ def fit_body_type(training: DataFrame, body_types: list[str], current_year: int)
     if not body_types:
         return PipelineModel([sql_stage("string(null) AS predicted_body_type")])
     encoder = fit_encoder(training, ("body_type", "make"), BODY_VOCABULARY, current_year)
-    examples = encoder.transform(training).withColumn("label", F.array_position(F.lit(body_types), F.col("body_type")) - 1)
+    examples = encoder.transform(training).withColumn(
+        "label", F.array_position(F.lit(body_types), F.col("body_type")) - 1
+    )
     bayes = NaiveBayes(featuresCol="token_vector", smoothing=0.1, probabilityCol="", rawPredictionCol="")
     name = IndexToString(inputCol="prediction", outputCol="predicted_body_type", labels=body_types)
     return PipelineModel([*encoder.stages, bayes.fit(examples.where(F.col("label") >= 0)), name])

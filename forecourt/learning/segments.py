@@ -21,7 +21,10 @@ ENOUGH_CELLS = 500
 def fit_scaler(cars: DataFrame) -> SQLTransformer:
     """A stage that adds the coordinates with mean 0 and standard deviation 1 over ``cars``, or 0 if constant."""
     moments = cars.selectExpr(
-        *(f"struct(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0))" for value in COORDINATES.values())
+        *(
+            f"struct(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0))"
+            for value in COORDINATES.values()
+        )
     ).first()
     scores = (
         f"({value} - {mean!r}D) / {deviation!r}D AS {name}" if deviation else f"0D AS {name}"
@@ -55,7 +58,9 @@ def fit_segments(cars: DataFrame, segments: int) -> PipelineModel:
     return PipelineModel([scaler, assembler, k_means.fit(assembler.transform(cells))])
 
 
-def learn_market_segments(spark: SparkSession, source: Source, output: str | None = None, segments: int = 8) -> DataFrame:
+def learn_market_segments(
+    spark: SparkSession, source: Source, output: str | None = None, segments: int = 8
+) -> DataFrame:
     """Each listing's segment and its distance from the segment's centre.
 
     Saves the scaling and the clustering as ``model``, which assigns new listings, and writes each

@@ -3,9 +3,6 @@
 Parquet enforces none of them. Every function returns findings with the same columns:
 ``table_name``, ``kind``, ``rules`` (all rules of that kind that the row breaks), ``key`` as JSON,
 and ``row_count``, the number of rows that the finding stands for.
-
-Aggregates are rebalanced before they are joined. That shows adaptive execution their true size,
-so that it broadcasts a small one, and leaves it free to split a value that very many rows share.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +12,8 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import IntegrityError
 from forecourt.operators.frames import union_all
-from forecourt.schema import Table
+from forecourt.operators.skew import Lookup, join_groups
+from forecourt.schema import OF_LISTING, Table
 
 EXAMPLES_IN_ERROR = 5
 
@@ -39,20 +37,25 @@ def value_findings(rows: DataFrame, table: Table, current_year: int) -> DataFram
     return union_all(_findings(rows, table, kind, broken, F.lit(1)) for kind, broken in kinds.items() if broken)
 
 
-def unique_findings(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows that share their key, or the value of a unique column, with another row."""
+def _unique_rules(table: Table) -> dict[str, tuple[str, ...]]:
+    return {"primary_key": table.key, **{f"{name}_unique": (name,) for name in table.unique}}
+
 
-    def repeated(columns: Sequence[str]) -> DataFrame:
-        return rows.dropna(subset=list(columns)).groupBy(*columns).count().where(F.col("count") > 1)
+def _repeated(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    counted = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias(name))
+    return counted.where(F.col(name) > 1)
 
+
+def unique_findings(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows that share their key, or the value of a unique column, with another row."""
     if not table.unique:
-        return _findings(repeated(table.key), table, "unique", {"primary_key": F.lit(True)}, F.col("count"))
-    rules = {"primary_key": table.key, **{f"{name}_unique": (name,) for name in table.unique}}
-    flagged = rows
+        return _findings(
+            _repeated(rows, table.key, "rows"), table, "unique", {"primary_key": F.lit(True)}, F.col("rows")
+        )
+    flagged, rules = rows.withColumn("_row", F.hash(*rows.columns)), _unique_rules(table)
     for rule, columns in rules.items():
-        shared = repeated(columns).select(*columns, F.lit(True).alias(rule)).hint("rebalance")
-        flagged = flagged.join(shared, list(columns), "left")
-    return _findings(flagged, table, "unique", {rule: F.col(rule) for rule in rules}, F.lit(1))
+        flagged = join_groups(flagged, _repeated(rows, columns, rule), columns, size=rule, spread_by="_row", how="left")
+    return _findings(flagged, table, "unique", {rule: F.col(rule).isNotNull() for rule in rules}, F.lit(1))
 
 
 def orphan_findings(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,13 +64,19 @@ def orphan_findings(rows: DataFrame, table: Table, parents: Mapping[str, DataFra
     for link in table.foreign_keys:
         found = f"_in_{link.parent}"
         keys = parents[link.parent].select(link.column).distinct().withColumn(found, F.lit(True))
-        rows = rows.join(keys.hint("rebalance"), link.column, "left")
+        if link is OF_LISTING:
+            rows = rows.join(keys, link.column, "left")
+        else:
+            rows = Lookup(keys, [link.column]).join(rows, spread_by=table.key[0], how="left")
         broken[f"{link.parent}_foreign_key"] = F.col(link.column).isNotNull() & F.col(found).isNull()
     return _findings(rows, table, "orphan", broken, F.lit(1))
 
 
 def require_valid(rows: DataFrame, table: Table, current_year: int) -> None:
     """Raise ``IntegrityError``, with examples, if ``rows`` break a key or check of ``table``."""
-    found = value_findings(rows, table, current_year).union(unique_findings(rows, table))
-    if examples := found.orderBy("key").take(EXAMPLES_IN_ERROR):
+    found = [value_findings(rows, table, current_year).select("key", "rules")]
+    for rule, columns in _unique_rules(table).items():
+        value = F.to_json(F.struct(*columns))
+        found.append(_repeated(rows, columns, "rows").select(value.alias("key"), F.lit([rule]).alias("rules")))
+    if examples := union_all(found).orderBy("key").take(EXAMPLES_IN_ERROR):
         raise IntegrityError("; ".join(f"{row.key} breaks {', '.join(row.rules)}" for row in examples))

@@ -34,7 +34,9 @@ def _period_sums(cells: DataFrame, column: str) -> np.ndarray:
 
 
 def _solve_dense(cells: DataFrame, periods: np.ndarray, weights: np.ndarray, target: np.ndarray) -> np.ndarray:
-    units = cells.groupBy("unit").agg(F.collect_list(F.struct("period", "weight")).alias("own"), F.sum("weight").alias("total"))
+    units = cells.groupBy("unit").agg(
+        F.collect_list(F.struct("period", "weight")).alias("own"), F.sum("weight").alias("total")
+    )
     shares = units.selectExpr("own", "total", "inline(own) AS (row, row_weight)").selectExpr("*", "inline(own)")
     overlaps = shares.groupBy("row", "period").agg(F.expr("sum(row_weight / total * weight)")).collect()
     rows, columns, values = np.array(overlaps, float).reshape(-1, 3).T
@@ -61,7 +63,7 @@ def _solve_by_gradients(cells: DataFrame, periods: np.ndarray, weights: np.ndarr
 
 
 def fit_two_way(cells: DataFrame) -> DataFrame:
-    """Add ``fitted`` to ``cells``, which has one row per ``unit`` and ``period`` with a ``weight`` and a mean ``value``."""
+    """Add ``fitted`` to ``cells``: one row per ``unit`` and ``period`` with a ``weight`` and a mean ``value``."""
     cells = materialize(cells)
     periods, weights, target = _period_sums(cells, "value").T
     periods = periods.astype(int)

@@ -6,16 +6,16 @@ closer to a border than to those neighbours then visit the cells beyond it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import geometry
-from forecourt.operators.skew import spread
+from forecourt.operators.frames import union_all
 from forecourt.workspace import materialize, materialize_measured
 
 cloudpickle.register_pickle_by_value(geometry)
@@ -26,44 +26,25 @@ SAMPLE_PER_CELL = 32
 MAX_DEPTH = 17
 # Points are searched this far off their true place at most, so that identical ones can be cut apart.
 JITTER = 1e-7
+PAIR_SCHEMA = "id bigint, neighbour bigint, distance double"
 
 
-def _cells(points: DataFrame, axes: list[str], total: int) -> tuple[np.ndarray, np.ndarray]:
+def _choose_cells(points: DataFrame, axes: list[str], total: int) -> tuple[np.ndarray, np.ndarray]:
     wanted = max(total / CELL_POINTS, min(4 * points.sparkSession.sparkContext.defaultParallelism, total / 1000), 1)
     depth = min(math.ceil(math.log2(wanted)), MAX_DEPTH)
-    sample = points.select(*axes).sample(min(1.0, (SAMPLE_PER_CELL << depth) / max(total, 1)), seed=0)
-    return geometry.choose_cuts(np.array(sample.collect(), float).reshape(-1, len(axes)), depth)
+    sample = points.select(*axes).sample(min(1.0, (SAMPLE_PER_CELL << depth) / max(total, 1)), seed=0).toArrow()
+    return geometry.choose_cuts(np.column_stack([axis.to_numpy() for axis in sample.columns]), depth)
 
 
-def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int) -> DataFrame:
-    """For each ``id`` its ``count`` nearest others of the same ``group``: ``rank``, ``neighbour`` and ``distance``.
-
-    Distances are true Euclidean ones. Among neighbours that are equally near to within a few
-    times ``JITTER``, any may be chosen.
-    """
-    true = list(coordinates)
-    shaken = [f"shaken_{name}" for name in true]
-    # The first axis keeps groups apart: it is far wider than the others, so it is cut first.
-    axes = ["group_axis", *shaken]
-    placed = points.select(
-        "id",
-        "group",
-        *true,
-        F.xxhash64("group").cast("double").alias("group_axis"),
-        *((F.col(name) + F.xxhash64("id", F.lit(name)) * (JITTER / 2**64)).alias(f"shaken_{name}") for name in true),
-    )
-    placed, measured = materialize_measured(placed, total=F.count("*"))
-    cells = points.sparkSession.sparkContext.broadcast(_cells(placed, axes, measured["total"]))
-
+def _search_among(true: list[str], shaken: list[str], count: int) -> Callable:
     def search(asking: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
-        """The nearest hosts of each asking point, as positions in the two frames."""
-        queries, targets, by_group = asking[shaken].to_numpy(), hosts[shaken].to_numpy(), hosts.groupby("group").indices
-        found = [np.empty((2, 0), int)]
+        """Each asking point's nearest hosts of its group. ``reach`` is the distance between their shaken places."""
+        queries, targets = asking[shaken].to_numpy(), hosts[shaken].to_numpy()
+        found, hosts_of = [np.empty((2, 0), int)], hosts.groupby("group").indices
         for group, own in asking.groupby("group").indices.items():
-            if (peers := by_group.get(group)) is not None:
-                known = "reach" in asking
-                reach = asking["reach"].to_numpy()[own] if known else geometry.reach_bounds(queries[own], count)
-                found += [(own[q], peers[p]) for q, p in geometry.nearest(queries[own], reach, targets[peers], count + 1)]
+            if (peers := hosts_of.get(group)) is not None:
+                best = geometry.nearest(queries[own], targets[peers], count + 1)
+                found.append((np.repeat(own, best.shape[1]), peers[best].ravel()))
         query, host = np.concatenate(found, axis=1)
         pairs = pd.DataFrame(
             {
@@ -75,29 +56,58 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
         )
         return pairs[pairs["id"] != pairs["neighbour"]]
 
+    return search
+
+
+def _search_at_home(search: Callable, cells: Broadcast, axes: list[str], count: int) -> Callable:
+    def search_at_home(residents: pd.DataFrame) -> pd.DataFrame:
+        """The pairs within one cell, and a row with ``visit`` for each other cell that may hold a nearer point.
+
+        ``rank`` is final for the points that need no visit, and 0 for the others.
+        """
+        pairs = search(residents, residents).sort_values(["distance", "neighbour"])
+        reach = pairs.groupby("id")["reach"].max(min_count=count).reindex(residents["id"]).fillna(np.inf)
+        spots = residents[axes].to_numpy()
+        margin = np.column_stack([np.zeros(len(spots)), *[reach] * (len(axes) - 1)])
+        point, cell = geometry.cells_touched(*cells.value, spots - margin, spots + margin)
+        visits = pd.DataFrame({"id": residents["id"].to_numpy()[point], "visit": cell})
+        visits = visits[cell != residents["cell"].iloc[0]].assign(neighbour=0, distance=0.0, rank=0)
+        rank = (pairs.groupby("id").cumcount() + 1).mask(pairs["id"].isin(visits["id"]), 0)
+        return pd.concat([pairs.drop(columns="reach").assign(rank=rank, visit=0), visits])
+
+    return search_at_home
+
+
+def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int) -> DataFrame:
+    """For each ``id`` its ``count`` nearest others of the same ``group``: ``rank``, ``neighbour`` and ``distance``.
+
+    Distances are true Euclidean ones. Among neighbours that are equally near to within a few
+    times ``JITTER``, any may be chosen.
+    """
+    shaken = {f"shaken_{name}": F.col(name) + F.xxhash64("id", F.lit(name)) * (JITTER / 2**64) for name in coordinates}
+    # The first axis keeps groups apart: it is far wider than the others, so it is cut first.
+    axes = {"group_axis": F.xxhash64("group").cast("double"), **shaken}
+    placed, measured = materialize_measured(points.withColumns(axes), total=F.count("*"))
+    cells = points.sparkSession.sparkContext.broadcast(_choose_cells(placed, list(axes), measured["total"]))
+
+    @F.pandas_udf("bigint")
     def home_cell(*columns: pd.Series) -> pd.Series:
         spots = np.column_stack(columns)
         point, cell = geometry.cells_touched(*cells.value, spots, spots)
         return pd.Series(cell, index=point).sort_index()
 
-    def search_at_home(residents: pd.DataFrame) -> pd.DataFrame:
-        """Pairs within the cell, and a request with ``visit`` set for each other cell that may hold a nearer point."""
-        pairs = search(residents, residents)
-        farthest = pairs.groupby("id")["reach"].max(min_count=count)
-        reach = farthest.reindex(residents["id"]).fillna(np.inf).to_numpy()
-        margin = np.column_stack([np.zeros(len(reach)), *[reach] * len(shaken)])
-        spots = residents[axes].to_numpy()
-        point, cell = geometry.cells_touched(*cells.value, spots - margin, spots + margin)
-        ids = residents["id"].to_numpy()[point]
-        requests = pd.DataFrame({"id": ids, "neighbour": ids, "distance": 0.0, "reach": reach[point], "visit": cell})
-        return pd.concat([pairs.assign(visit=0), requests[cell != residents["cell"].iloc[0]]])
-
-    pair_schema = "id bigint, neighbour bigint, distance double, reach double"
-    housed = materialize(spread(placed).withColumn("cell", F.pandas_udf(home_cell, "bigint")(*axes)))
-    at_home = materialize(housed.groupBy("cell").applyInPandas(search_at_home, f"{pair_schema}, visit bigint"))
-    requests = at_home.where("visit != 0").selectExpr("id", "reach", "visit AS cell")
-    visitors = housed.drop("cell").join(requests, "id")
-    abroad = visitors.groupBy("cell").cogroup(housed.toDF(*housed.columns).groupBy("cell")).applyInPandas(search, pair_schema)
-    pairs = at_home.where("visit = 0").drop("visit").unionByName(abroad)
+    search = _search_among(list(coordinates), list(shaken), count)
+    housed = materialize(placed.withColumn("cell", home_cell(*axes)))
+    at_home = materialize(
+        housed.groupBy("cell").applyInPandas(
+            _search_at_home(search, cells, list(axes), count), f"{PAIR_SCHEMA}, rank int, visit bigint"
+        )
+    )
+    visitors = housed.drop("cell").join(at_home.where("visit != 0").selectExpr("id", "visit AS cell"), "id")
+    hosts = housed.toDF(*housed.columns).groupBy("cell")
+    abroad = visitors.groupBy("cell").cogroup(hosts).applyInPandas(search, f"{PAIR_SCHEMA}, reach double")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    return pairs.select("id", rank.alias("rank"), "neighbour", "distance").where(F.col("rank") <= count)
+    reranked = union_all([at_home.where("visit = 0 AND rank = 0"), abroad]).withColumn("rank", rank)
+    return union_all([at_home, reranked]).where(F.col("rank").between(1, count)).select(
+        "id", "rank", "neighbour", "distance"
+    )

@@ -14,6 +14,7 @@ MAX_SHARDS = 2000
 # A lookup table is broadcast up to this size; beyond it, it is copied to this many shards.
 BROADCAST_BYTES = 64 << 20
 LOOKUP_SHARDS = 32
+BYTES_PER_ID = 16
 
 
 def join_groups(
@@ -71,6 +72,11 @@ def _join_salted(
     return salted.join(copies, [*keys, "_shard"], how).drop("_shard")
 
 
+def distinct_ids(ids: DataFrame, at_most: int) -> DataFrame:
+    """The distinct rows of a frame of one bigint column, to be broadcast if ``at_most`` that many are few enough."""
+    return F.broadcast(ids.distinct()) if at_most * BYTES_PER_ID <= BROADCAST_BYTES else ids.distinct()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give a scan of a few small files enough partitions to use every core. Larger scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

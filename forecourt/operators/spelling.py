@@ -15,7 +15,8 @@ from forecourt.operators.skew import join_groups
 
 def _patterns(swaps: bool) -> Column:
     def masked(width: int, mask: str) -> str:
-        return f"transform(sequence(0, length(text)), i -> md5(concat(i, {mask}, left(text, i), substr(text, i + {width + 1}))))"
+        pattern = f"md5(concat(i, {mask}, left(text, i), substr(text, i + {width + 1})))"
+        return f"transform(sequence(0, length(text)), i -> {pattern})"
 
     patterns = [masked(0, "':'"), masked(1, "':'")]
     if swaps:

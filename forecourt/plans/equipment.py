@@ -41,7 +41,9 @@ def feature_price_premium(spark: SparkSession, source: Source) -> DataFrame:
 
 def _equipment(pairs: DataFrame) -> DataFrame:
     """One row per listing: the sorted array ``features``, no longer than the feature dictionary."""
-    return pairs.groupBy("listing_id").agg(F.sort_array(F.collect_list("feature_id")).alias("features")).drop("listing_id")
+    return pairs.groupBy("listing_id").agg(
+        F.sort_array(F.collect_list("feature_id")).alias("features")
+    ).drop("listing_id")
 
 
 def feature_pairs(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,8 +5,9 @@ from forecourt.operators.records_sql import SIGHTINGS
 _IN_ORDER = "WINDOW in_order AS (PARTITION BY listing_id ORDER BY scraped_at, record_id)"
 
 PRICE_HISTORY = f"""
-    WITH marked AS (SELECT *, price IS DISTINCT FROM lag(price) OVER in_order AS changed FROM ({SIGHTINGS}) {_IN_ORDER}),
-    numbered AS (SELECT *, (sum(changed::INTEGER) OVER in_order)::INTEGER AS version FROM marked {_IN_ORDER})
+    WITH marked AS (
+        SELECT *, price IS DISTINCT FROM lag(price) OVER in_order AS changed FROM ({SIGHTINGS}) {_IN_ORDER}
+    ), numbered AS (SELECT *, (sum(changed::INTEGER) OVER in_order)::INTEGER AS version FROM marked {_IN_ORDER})
     SELECT listing_id, version, min(price) AS price, min(scraped_at) AS valid_from,
         lead(min(scraped_at)) OVER (PARTITION BY listing_id ORDER BY version) AS valid_to, count(*) AS sightings
     FROM numbered GROUP BY listing_id, version
@@ -29,7 +30,8 @@ WEEKLY_LISTING_TURNOVER = f"""
         count(*) FILTER (earlier = week_start - 7) AS carried_over,
         count(*) FILTER (earlier < week_start - 7) AS returned,
         (
-            SELECT count(*) FROM linked p WHERE p.week_start = l.week_start - 7 AND p.later IS DISTINCT FROM l.week_start
+            SELECT count(*) FROM linked p
+            WHERE p.week_start = l.week_start - 7 AND p.later IS DISTINCT FROM l.week_start
         ) AS gone
     FROM linked l GROUP BY week_start
 """

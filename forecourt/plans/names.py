@@ -28,7 +28,9 @@ ENGINE_TOLERANCE = 0.15
 
 def make_spelling_map(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored make with the far commoner spelling that it is a case variant or a typo of, or else itself."""
-    counts = open_tables(spark, source)["vehicle"].groupBy(F.col("make").alias("label")).agg(F.count("*").alias("weight"))
+    counts = open_tables(spark, source)["vehicle"].groupBy(
+        F.col("make").alias("label")
+    ).agg(F.count("*").alias("weight"))
     makes = materialize(counts.withColumn("text", F.lower(strip("label"))).where("text != ''"))
     return makes.join(best_close_text(makes, [], DOMINANCE), "text", "left").selectExpr(
         "label AS make",
@@ -71,8 +73,12 @@ def _with_canonical_make(spellings: DataFrame) -> DataFrame:
 
 def _typos(names: DataFrame) -> DataFrame:
     """Names within one typo of a far commoner name that has the same digits, with that name as ``target``."""
-    close = best_close_text(names.withColumn("label", F.col("text")), ["canonical_make"], MIN_MODEL_LISTINGS, swaps=True)
-    digits, target_digits = (F.sort_array(F.regexp_extract_all(name, F.lit("([0-9])"))) for name in ("text", "best.label"))
+    close = best_close_text(
+        names.withColumn("label", F.col("text")), ["canonical_make"], MIN_MODEL_LISTINGS, swaps=True
+    )
+    digits, target_digits = (
+        F.sort_array(F.regexp_extract_all(name, F.lit("([0-9])"))) for name in ("text", "best.label")
+    )
     return (
         names.join(close, ["canonical_make", "text"])
         .where(f"best.weight >= {MODEL_DOMINANCE} * weight")
@@ -88,11 +94,12 @@ def _trims(names: DataFrame, max_words: int) -> DataFrame:
     stems = names.where(F.col("weight") >= MIN_MODEL_LISTINGS).selectExpr(
         "canonical_make", "text AS target", "struct(weight, body_type, engine_size) AS stem"
     )
-    beginnings = names.selectExpr(
-        "*", f"explode(array_distinct(transform(sequence(1, {max_words}), n -> substring_index(text, ' ', n)))) AS target"
-    )
-    is_other_car = f"""weight >= {MIN_MODEL_LISTINGS} AND {DOMINANCE} * weight > stem.weight
-        AND (body_type != stem.body_type OR abs(engine_size - stem.engine_size) > {ENGINE_TOLERANCE} * stem.engine_size)"""
+    first_words = f"transform(sequence(1, {max_words}), n -> substring_index(text, ' ', n))"
+    beginnings = names.selectExpr("*", f"explode(array_distinct({first_words})) AS target")
+    is_other_car = f"""
+        weight >= {MIN_MODEL_LISTINGS} AND {DOMINANCE} * weight > stem.weight
+        AND (body_type != stem.body_type OR abs(engine_size - stem.engine_size) > {ENGINE_TOLERANCE} * stem.engine_size)
+    """
     return (
         Lookup(stems, ["canonical_make", "target"])
         .join(beginnings, spread_by="text")
@@ -118,10 +125,13 @@ def unify_model_names(spark: SparkSession, source: Source) -> DataFrame:
         max_words=F.expr(f"max(if(weight >= {MIN_MODEL_LISTINGS}, size(split(text, ' ')), 1))"),
     )
     links = keep_last(_trims(names, measured["max_words"] or 1).unionByName(_typos(names)), key, ["method"])
-    links = materialize(links.selectExpr("struct(canonical_make, text) AS node", "struct(canonical_make, target AS text) AS successor", "method"))
+    ends_of_link = ("struct(canonical_make, text) AS node", "struct(canonical_make, target AS text) AS successor")
+    links = materialize(links.selectExpr(*ends_of_link, "method"))
 
     # Every link leads to a commoner name, so a typo of a trim ends at the model.
-    ends = walk(links.selectExpr("node AS start"), links).groupBy("start").agg(F.max_by("node.text", "hops").alias("target"))
+    ends = walk(links.selectExpr("node AS start"), links).groupBy("start").agg(
+        F.max_by("node.text", "hops").alias("target")
+    )
     resolved = ends.join(links.selectExpr("node AS start", "method"), "start").select("start.*", "target", "method")
     labels = Lookup(names.selectExpr("canonical_make", "text AS target", "label"), ["canonical_make", "target"])
     written = spellings.groupBy("make", "model", *key).agg(F.sum("listings").alias("listings"))

@@ -13,7 +13,9 @@ from forecourt.sources.store import Source, open_tables
 from forecourt.workspace import materialize
 
 # Reposts of one car agree in all of these.
-CAR_COLUMNS = (*PEERS, "color", "body_type", "interior_material", "engine_type", "engine_size", "transmission", "drive_type")
+CAR_COLUMNS = (
+    *PEERS, "color", "body_type", "interior_material", "engine_type", "engine_size", "transmission", "drive_type"
+)
 CELL = ["car", "strip", "band"]
 MAX_CENTS = 10**14
 # With some 600 price bands, neither a tile nor all tile borders of one kind of car exceed two million cells.
@@ -38,7 +40,8 @@ def _linked_cells(cells: DataFrame, within_km: int, min_percent: int) -> DataFra
         "stack(4, strip, band + 1, strip + 1, band - 1, strip + 1, band, strip + 1, band + 1) AS (strip, band)",
     )
     is_linked = f"""exists(left_spots, a -> exists(spots, b ->
-        abs(a.mileage - b.mileage) <= {within_km} AND 100 * least(a.high, b.high) >= {min_percent} * greatest(a.low, b.low)
+        abs(a.mileage - b.mileage) <= {within_km}
+        AND 100 * least(a.high, b.high) >= {min_percent} * greatest(a.low, b.low)
     ))"""
     return reaching.join(cells, CELL).where(is_linked).selectExpr(
         "left",
@@ -68,7 +71,9 @@ def repost_clusters(spark: SparkSession, source: Source, within_km: int = 1000,
     cars = materialize(banded.withColumn("band", F.col("band").cast("int")))
 
     spots = cars.groupBy(*CELL, "mileage").agg(
-        F.min("listing_id").alias("cell_id"), F.count("*").alias("cars"), F.min("cents").alias("low"), F.max("cents").alias("high")
+        F.min(
+            "listing_id"
+        ).alias("cell_id"), F.count("*").alias("cars"), F.min("cents").alias("low"), F.max("cents").alias("high")
     )
     cells = materialize(
         spots.groupBy(*CELL).agg(
@@ -79,7 +84,9 @@ def repost_clusters(spark: SparkSession, source: Source, within_km: int = 1000,
     )
     components = connected_components(_linked_cells(cells, within_km, min_percent)).toDF("cell_id", "component")
     labelled = materialize(
-        cells.join(components, "cell_id", "left").select(*CELL, "cars", F.coalesce("component", "cell_id").alias("cluster_id"))
+        cells.join(components, "cell_id", "left").select(
+            *CELL, "cars", F.coalesce("component", "cell_id").alias("cluster_id")
+        )
     )
     clusters = labelled.groupBy("cluster_id").agg(F.sum("cars").alias("cluster_size"), F.count("*").alias("cells"))
     # Most listings stand alone, and need neither of the two joins to learn that.

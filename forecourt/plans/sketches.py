@@ -34,7 +34,9 @@ def approx_distinct_listings(
     )
     daily = ids.groupBy("day").agg(F.hll_sketch_agg("listing_id", HLL_BITS).alias("sketch"))
     daily = daily.where(F.hll_sketch_estimate("sketch") > 0)
-    return distinct_in_windows(write_parquet(daily, f"{output or new_folder(spark, 'sketches')}/daily_listings"), windows)
+    return distinct_in_windows(
+        write_parquet(daily, f"{output or new_folder(spark, 'sketches')}/daily_listings"), windows
+    )
 
 
 def distinct_in_windows(daily: DataFrame, windows: Sequence[int]) -> DataFrame:
@@ -87,6 +89,8 @@ def approx_known_url_filter(spark: SparkSession, source: Source, output: str | N
     """Write ``known_urls``, a filter of about 2.5 bytes per stored url, and ask it about every scraped url."""
     tables = open_tables(spark, source)
     blocks = bloom.blocks_for(tables["core"].count())
-    summary = bloom.build_filter(tables["core"], "url", blocks).repartition(math.ceil(blocks / BLOCKS_PER_FILE), "block")
+    summary = bloom.build_filter(tables["core"], "url", blocks).repartition(
+        math.ceil(blocks / BLOCKS_PER_FILE), "block"
+    )
     written = write_parquet(summary, f"{output or new_folder(spark, 'sketches')}/known_urls")
     return bloom.probe_filter(tables["raw_adverts"].select("url").dropna().distinct(), "url", written, "maybe_known")

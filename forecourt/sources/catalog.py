@@ -131,7 +131,9 @@ class CatalogStore(ParquetStore):
             layout = f"PARTITIONED BY ({', '.join(fact.PARTITIONS)})"
         elif _is_bucketed(table):
             layout = f"CLUSTERED BY (listing_id) SORTED BY (listing_id) INTO {self.buckets} BUCKETS"
-        properties = ", ".join(f"{_quoted(key)} = {_quoted(text)}" for key, text in constraint_properties(table).items())
+        properties = ", ".join(
+            f"{_quoted(key)} = {_quoted(text)}" for key, text in constraint_properties(table).items()
+        )
         # With the default commit algorithm, an append would also publish the files that a killed one left behind.
         self.spark.sql(
             f"""

@@ -21,7 +21,9 @@ from forecourt.streaming.state import RunningTable
 from forecourt.workspace import materialize, run_together
 
 # Each hourly count, and the outcome of cleaning that it counts.
-OUTCOME_COUNTS = {"records": "true", "kept": "outcome IS NULL", "dropped": "outcome = 'drop'", "errors": "outcome = 'error'"}
+OUTCOME_COUNTS = {
+    "records": "true", "kept": "outcome IS NULL", "dropped": "outcome = 'drop'", "errors": "outcome = 'error'"
+}
 
 
 def count_outcomes(spark: SparkSession, inbox: Inbox, output: str) -> DataFrame:
@@ -63,7 +65,9 @@ def merge_spells(spells: DataFrame, silence_hours: int) -> DataFrame:
     few = combine(spells.withColumn("spell", period_number("started_at", silence_hours * HOUR)))
     in_order = Window.partitionBy("listing_id").orderBy("started_at")
     seen_until = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = few.withColumn("resumes", F.unix_micros("started_at") - F.unix_micros(seen_until) > silence_hours * HOUR * MICROS)
+    marked = few.withColumn(
+        "resumes", F.unix_micros("started_at") - F.unix_micros(seen_until) > silence_hours * HOUR * MICROS
+    )
     return combine(marked.withColumn("spell", F.count_if("resumes").over(in_order)))
 
 
@@ -103,8 +107,12 @@ def track_make_year_prices(spark: SparkSession, inbox: Inbox, output: str) -> Da
         newest,
     )
     # Counts per price can be taken back exactly. A running sum would never recover from one absurd price.
-    prices = RunningTable(spark, f"{output}/price_counts", "make string, year int, price double, listings bigint", _net_counts)
-    summary = TableFolder(spark, f"{output}/make_year_prices", "make string, year int, listings bigint, avg_price double")
+    prices = RunningTable(
+        spark, f"{output}/price_counts", "make string, year int, price double, listings bigint", _net_counts
+    )
+    summary = TableFolder(
+        spark, f"{output}/make_year_prices", "make string, year int, listings bigint, avg_price double"
+    )
 
     def upsert(batch: DataFrame, number: int) -> None:
         arrived = latest.add(batch, number)

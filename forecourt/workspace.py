@@ -45,7 +45,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/forecourt/{purpose}-{uuid.uuid4().hex}"
 
 
-def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """``rows`` and named aggregates over them that the next action computes on its way."""
     observation = Observation()
     return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
@@ -75,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialise ``rows`` and compute named aggregates over them in the same pass."""
     rows, observation = observed(rows, **aggregates)
     return materialize(rows), observation.get

@@ -19,7 +19,21 @@ PADDING = [" ", "\t", "\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE} ", "\N{
 MAKES = ["Toyota", "Toyota", "Kia", "Kia", "BMW", "ГАЗ", "Արագիլ"]
 ODD_MAKES = [None, "", " ", "TOYOTA", "toyota ", "Toyta", "Toyotaa", "Toyoat", "Kia.", "Kya", "ГАС", "K😀a", "ｚ", "😀"]
 MODELS = ["Corolla", "Corolla", "RIO X", "Priora", "3"]
-ODD_TEXTS = [None, "", " ", " NA", 'a, "b"', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "cr\ronly", "#1", '"', "é" * 3000]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    " NA",
+    'a, "b"',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "dos\r\nline",
+    "cr\ronly",
+    "#1",
+    '"',
+    "é" * 3000,
+]
 ODD_NUMBERS = [
     "0", "-0", "-1", "+7", "17.0", "2.5", "3.5", ".5", "5.", "1.005", "2.675", "1.2E1", "1e-3", "2d", "0x1p3", "inf",
     "Infinity", "1e999", "$5", "2,5", "1 2", "1-2", "1.2.3", "-.", "٣", "1_0", "1949", "1950", "2026", "2027", " ",
@@ -27,7 +41,23 @@ ODD_NUMBERS = [
 MISFITS = ["0.004", "999.995", "1000", "1e13", "999999999999.995", "2147483648", "9223372036854775808", "1e300"]
 FLAGS = ["True", "FALSE", "1", "0", "Yes", "no", "y", "N", "ԱՅՈ", "ոչ", "t", "1.0", "Glass Roof"]
 ODD_RAW = {
-    "price": [None, "", "$", "€9", " $5", "$ 5,500\n", "$0", "$-0", "$-500", "$1.005", "$1e300", "$1e999", "$2d", "$NaN", "$1.2e7"],
+    "price": [
+        None,
+        "",
+        "$",
+        "€9",
+        " $5",
+        "$ 5,500\n",
+        "$0",
+        "$-0",
+        "$-500",
+        "$1.005",
+        "$1e300",
+        "$1e999",
+        "$2d",
+        "$NaN",
+        "$1.2e7",
+    ],
     "engine_size": [None, "", "L", "1.6L", " 2.0 L", "3,0 L", "0.004 L", "1000 L", "-2 L", "2😀😀"],
     "mileage": [
         None, "", " ", "80000", "80 000 km", "1.5 km", "0 km", "-40 miles", "10 Miles", "5 nautical_miles",
@@ -38,7 +68,9 @@ ODD_RAW = {
     "year": [None, "", " 2015 ", "2015.0", "1949", "2027", "+2018", "-5", "3000000000"],
     "make": ODD_MAKES,
     "model": [*ODD_TEXTS, " Corolla\t", "NA"],
-    "url": [None, "", "/item/x", "/ITEM/3", "/item/x/item/4", "/item/99999999999999999999", "/item/0000000000000000000005"],
+    "url": [
+        None, "", "/item/x", "/ITEM/3", "/item/x/item/4", "/item/99999999999999999999", "/item/0000000000000000000005"
+    ],
 }
 FEATURES = ["Air conditioner", "Heated seats", "Navigation", "Tow bar", "Heated seats", "Unused", ""]
 
@@ -57,7 +89,11 @@ class Dice(random.Random):
         return self.mostly([url_of(listing_id)], forms, 0.3)
 
     def moment(self, days):
-        return at(days=self.choice(days), minutes=self.choice([0, 0, 30, 60, 61, 1439]), microseconds=self.choice([0, 0, 1, -1]))
+        return at(
+            days=self.choice(days),
+            minutes=self.choice([0, 0, 30, 60, 61, 1439]),
+            microseconds=self.choice([0, 0, 1, -1]),
+        )
 
     def cell(self, usual, odd):
         value = self.mostly(usual, [*odd, *self.sample(MISSING_MARKERS, 3), None], 0.3)
@@ -82,7 +118,9 @@ def _store(dice):
         return dice.mostly([50_000, dice.randrange(40_000, 70_000, 500)], [None, 0, -1, 51_001, 60_001, 2**31 - 1])
 
     def year():
-        return dice.mostly([2016, 2016, 2016, 2019, 2020], [None, -5, 1949, 1950, 2009, 2010, 2022, 2026, 2027, 2030], 0.2)
+        return dice.mostly(
+            [2016, 2016, 2016, 2019, 2020], [None, -5, 1949, 1950, 2009, 2010, 2022, 2026, 2027, 2030], 0.2
+        )
 
     def size(usual):
         return amount(dice.mostly([usual], [None, 0, -1], 0.05))
@@ -94,11 +132,17 @@ def _store(dice):
         "core": [(key, dice.mostly([url_of(key)], [url_of(dice.randrange(0, 1400, 7))], 0.03)) for key in ids()],
         "pricing": [(key, amount(prices()), year(), mileage()) for key in ids()],
         "vehicle": [(key, dice.mostly(MAKES, ODD_MAKES), dice.mostly(MODELS, ODD_TEXTS)) for key in ids()],
-        "specs": [(key, size("1.6"), text("Petrol"), text("Auto"), text("Front"), "True", size(16), "3") for key in ids()],
-        "appearance": [(key, text("Saloon"), text("Red"), text("Cloth"), dice.choice([True, False, None])) for key in ids()],
+        "specs": [
+            (key, size("1.6"), text("Petrol"), text("Auto"), text("Front"), "True", size(16), "3") for key in ids()
+        ],
+        "appearance": [
+            (key, text("Saloon"), text("Red"), text("Cloth"), dice.choice([True, False, None])) for key in ids()
+        ],
         "status": [(key, dice.choice([True, False, None]), text("True")) for key in ids()],
         "feature": [(3 * index - 3, name) for index, name in enumerate(FEATURES)],
-        "listing_feature": sorted({(dice.randrange(1100), dice.choice([-3, -3, -3, 0, 3, 6, 9, 100])) for _ in range(2000)}),
+        "listing_feature": sorted(
+            {(dice.randrange(1100), dice.choice([-3, -3, -3, 0, 3, 6, 9, 100])) for _ in range(2000)}
+        ),
     }
 
 
@@ -115,7 +159,9 @@ def _raw_record(dice, record_id):
         steering_wheel=dice.choice(["Left", "left", None]),
         cleared_customs=dice.choice(["Yes", "No", None]),
         sunroof=dice.choice(FLAGS),
-        comfort=dice.mostly([",".join(dice.choices([*FEATURES, " Fog lamps\t", "fog lamps", "😀", "ｚ"], k=3))], [None, ""]),
+        comfort=dice.mostly(
+            [",".join(dice.choices([*FEATURES, " Fog lamps\t", "fog lamps", "😀", "ｚ"], k=3))], [None, ""]
+        ),
     )
     record |= {name: dice.choice(odd) for name, odd in ODD_RAW.items() if dice.random() < 0.08}
     return record | {"color": dice.choice(["Red", " ", None]) if record["scraped_at"] < at(days=8) else ""}
@@ -147,7 +193,9 @@ def _delivery(dice, day, flaw):
     lines = [{"file_name": "core", "listing_id": str(key), "url": url_of(key)} for key in ids]
 
     def line(file_name, listing_id):
-        written = dice.mostly([str(listing_id)], [f"{listing_id}.0", f" {listing_id}\t", f"{listing_id}0e-1", "1.5", "abc", None], 0.2)
+        written = dice.mostly(
+            [str(listing_id)], [f"{listing_id}.0", f" {listing_id}\t", f"{listing_id}0e-1", "1.5", "abc", None], 0.2
+        )
         return _cells(dice, 0.05 * (flaw == "misfits")) | {
             "file_name": file_name,
             "listing_id": written,
@@ -165,26 +213,38 @@ def _delivery(dice, day, flaw):
 def detail_html(record):
     """A detail page that shows the fields of a raw record."""
     shown = [(label, record[name]) for name, label in LABELS.items() if record.get(name) is not None]
-    rows = "".join(f"<div class=c><DIV>{label}</DIV><div></div><div>{escape(value)}</div></div>" for label, value in shown)
+    rows = "".join(
+        f"<div class=c><DIV>{label}</DIV><div></div><div>{escape(value)}</div></div>" for label, value in shown
+    )
     price = f'<span id="xprice" class="xprice"><span>{escape(record.get("price") or "")}</span></span>'
     return f"<html><script>'<div>Make</div><div>x</div>'</script><body>{price}<br>{rows}"
 
 
 def index_html(cards, next_href=None, marker="Next"):
     """An index page with a card for each link and price."""
-    shown = "".join(f'<a href="{escape(href)}"><div class=p>{price}</div><div class=l>Kia</div></a>' for href, price in cards)
+    shown = "".join(
+        f'<a href="{escape(href)}"><div class=p>{price}</div><div class=l>Kia</div></a>' for href, price in cards
+    )
     pager = f'<a href="{next_href}">{marker} &gt;</a>' if next_href else ""
     return f'<div class="dl"><div class="wide gl">{shown}</div></div>{pager}'
 
 
 def _page(dice, fetch_id):
     def category():
-        return f"{dice.choice(['/en', '/en', ''])}/category/{dice.randrange(4)}{dice.choice(['', '/2', '/3', '/4', '/5'])}"
+        language, page_number = dice.choice(["/en", "/en", ""]), dice.choice(["", "/2", "/3", "/4", "/5"])
+        return f"{language}/category/{dice.randrange(4)}{page_number}"
 
-    page = {"fetch_id": fetch_id, "fetched_at": dice.moment([0, 1]), "http_status": dice.mostly([200], [404, 410, 429, 503], 0.2)}
+    page = {
+        "fetch_id": fetch_id,
+        "fetched_at": dice.moment([0, 1]),
+        "http_status": dice.mostly([200], [404, 410, 429, 503], 0.2),
+    }
     if dice.random() < 0.25:
         url = "https://cars.example" + category()
-        cards = [(f"/item/{dice.mostly([dice.listing()], ['x'])}?s=1&t=2", dice.choice(["$9,400", "$8,000", "€7"])) for _ in range(5)]
+        cards = [
+            (f"/item/{dice.mostly([dice.listing()], ['x'])}?s=1&t=2", dice.choice(["$9,400", "$8,000", "€7"]))
+            for _ in range(5)
+        ]
         html = index_html(cards, dice.mostly([category()], [None]), "Next" if "/en/" in url else "Հաջորդը")
         page |= {"page_kind": "index", "url": url}
     else:

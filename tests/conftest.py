@@ -5,11 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.operators import quantiles, skew
-from forecourt.plans import similarity
 from forecourt.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import large_table_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -56,11 +56,6 @@ def tables(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the paths meant for large ones: salted joins, no broadcasts, many bands and tiles."""
-    monkeypatch.setattr(skew, "HEAVY_ROWS", 3)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(quantiles, "BAND_BITS", 8)
-    monkeypatch.setattr(similarity, "STRIPS_PER_TILE", 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield

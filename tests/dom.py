@@ -67,7 +67,9 @@ class Document(HTMLParser):
 
     def price(self):
         marked = [s for s in self.root.below("span") if s.attributes.get("class") == s.attributes.get("id") == "xprice"]
-        return first([text for s in marked for child in s.children if child.tag == "span" for text in child.own_texts()])
+        return first(
+            [text for s in marked for child in s.children if child.tag == "span" for text in child.own_texts()]
+        )
 
     def labelled_values(self, labels):
         texts = {}

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.operators import quantiles, skew
+from forecourt.plans import similarity
 from forecourt.schema import ARCHIVE_TABLES, BASE_TABLES, TABLES
 
 ARROW_TYPES = {
@@ -100,7 +102,11 @@ def assert_rows(actual, expected, ordered=False):
     actual, expected = tuples(actual), tuples(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
-    differing = [(left, right) for left, right in zip(actual, expected) if len(left) != len(right) or not all(map(_alike, left, right))]
+    differing = [
+        (left, right)
+        for left, right in zip(actual, expected)
+        if len(left) != len(right) or not all(map(_alike, left, right))
+    ]
     assert not differing, f"{len(differing)} rows differ, first: {differing[0][0]} != {differing[0][1]}"
     assert len(actual) == len(expected)
 
@@ -124,6 +130,17 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_table_paths(spark):
+    """Send small tables down the paths meant for large ones: salted joins, no broadcasts, many bands and tiles."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(skew, "HEAVY_ROWS", 3)
+        patch.setattr(skew, "BROADCAST_BYTES", 0)
+        patch.setattr(quantiles, "BAND_BITS", 8)
+        patch.setattr(similarity, "STRIPS_PER_TILE", 2)
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

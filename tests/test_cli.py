@@ -11,9 +11,17 @@ from tests.helpers import advert, assert_rows, at, url_of
 
 @pytest.mark.parametrize("catalog", ["", "--namespace from_the_command_line --buckets 2"], ids=["folder", "catalog"])
 def test_from_pages_to_reports(spark, tables, tmp_path, catalog):
-    records = [advert(1, 1, comfort="Tow bar"), advert(2, 2, price="$12,000,000", make="ГАЗ"), advert(3, 3, price="€5"), advert(4, 4)]
+    records = [
+        advert(1, 1, comfort="Tow bar"),
+        advert(2, 2, price="$12,000,000", make="ГАЗ"),
+        advert(3, 3, price="€5"),
+        advert(4, 4),
+    ]
     fetches = [(record["record_id"], at(), "detail", 200, record["url"], detail_html(record)) for record in records]
-    fetches += [(5, at(days=1), "detail", 410, url_of(4), None), (6, at(), "index", 200, "/en/", index_html([("/item/1", "$5")]))]
+    fetches += [
+        (5, at(days=1), "detail", 410, url_of(4), None),
+        (6, at(), "index", 200, "/en/", index_html([("/item/1", "$5")])),
+    ]
     source = tables(crawl_pages=fetches, raw_adverts=[records[0], advert(9, 1, at(days=2), price="$4,000")])
     pages, raw = f"--pages {source}/crawl_pages.parquet", f"--records {source}/raw_adverts.parquet"
     store, output = f"--store {tmp_path}/store {catalog}", f"--output {tmp_path}/out"

@@ -79,7 +79,12 @@ def awkward_as_if_large(request, archive, awkward):
 
 def test_cards(spark, archive):
     expected = [
-        (card["fetch_id"], card["position"], *map(card.get, ("name", "price", "address")), "cars.example" + card["href"])
+        (
+            card["fetch_id"],
+            card["position"],
+            *map(card.get, ("name", "price", "address")),
+            "cars.example" + card["href"],
+        )
         for card in archive.cards
     ]
     assert_rows(scraping.scrape_index_cards(spark, archive.folder), expected)
@@ -114,7 +119,9 @@ def test_page_attributes(spark, archive):
 
 
 def test_advert_feed(spark, archive, tmp_path):
-    assert_rows(scraping.scrape_advert_feed(spark, archive.folder, str(tmp_path)), archive.feed.drop_columns("scraped_at"))
+    assert_rows(
+        scraping.scrape_advert_feed(spark, archive.folder, str(tmp_path)), archive.feed.drop_columns("scraped_at")
+    )
     assert spark.read.parquet(f"{tmp_path}/rejected").count() == len(archive.detail) - archive.feed.num_rows
 
 
@@ -122,7 +129,9 @@ def test_frontier(spark, archive):
     stored, expected = {row["listing_id"] for row in read_rows(archive.folder, "core")}, []
     for listing_id in {card["listing_id"] for card in archive.cards} - stored - {None}:
         shown = [card["fetched_at"] for card in archive.cards if card["listing_id"] == listing_id]
-        statuses = [p["http_status"] for p in archive.fetches if (p["page_kind"], p["listing_id"]) == ("detail", listing_id)]
+        statuses = [
+            p["http_status"] for p in archive.fetches if (p["page_kind"], p["listing_id"]) == ("detail", listing_id)
+        ]
         if not {200, 404, 410}.intersection(statuses):
             expected.append((listing_id, len(shown), min(shown), max(shown), len(statuses)))
     assert_rows(crawl.crawl_frontier(spark, archive.folder), expected)
@@ -160,10 +169,18 @@ def test_pagination(spark, archive):
 def test_link_delays(spark, archive):
     expected = []
     for fetch_id, listing_id, shown_at in {(c["fetch_id"], c["listing_id"], c["fetched_at"]) for c in archive.cards}:
-        delays = [(page["fetched_at"] - shown_at, page["fetch_id"]) for page in archive.detail if page["listing_id"] == listing_id]
-        delay, match = min((pair for pair in delays if timedelta(0) <= pair[0] <= timedelta(hours=1)), default=(None, None))
+        delays = [
+            (page["fetched_at"] - shown_at, page["fetch_id"])
+            for page in archive.detail
+            if page["listing_id"] == listing_id
+        ]
+        delay, match = min(
+            (pair for pair in delays if timedelta(0) <= pair[0] <= timedelta(hours=1)), default=(None, None)
+        )
         if listing_id is not None:
-            expected.append((fetch_id, listing_id, match, None if delay is None else delay // timedelta(milliseconds=1)))
+            expected.append(
+                (fetch_id, listing_id, match, None if delay is None else delay // timedelta(milliseconds=1))
+            )
     assert_rows(pages.stream_link_fetch_delay(spark, archive.folder), expected)
 
 

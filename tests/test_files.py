@@ -46,7 +46,8 @@ def test_the_splitter_trims_headers_fills_absent_columns_and_overwrites(spark, t
     wide.write_text(f"url\n{url_of(9)}\n")
     split_csv(spark, str(wide), output)
     wide.write_text(
-        f'\N{ZERO WIDTH NO-BREAK SPACE} make ,notes.1,\turl,sunroof\r\n"K,""a""",x,{url_of(1)},Glass\r\nBMW,,{url_of(1, "ru")},no\r\n'
+        "\N{ZERO WIDTH NO-BREAK SPACE} make ,notes.1,\turl,sunroof\r\n"
+        f'"K,""a""",x,{url_of(1)},Glass\r\nBMW,,{url_of(1, "ru")},no\r\n'
     )
     written = split_csv(spark, str(wide), output, true_words=["glass"])
     assert tuples(written["core"]) == [(1, url_of(1))]
@@ -91,7 +92,9 @@ def test_years_fall_into_their_ranges_and_a_filter_reads_only_its_own(spark, tab
     bands = {2009: "other", 2010: "2010s", 2019: "2010s", 2020: "2020s", 2029: "2020s", 2030: "other"}
     reports.build_partitioned_fact(spark, tables(pricing=[(0, None, 1999, None)]), str(tmp_path))
     source = tables(pricing=[(year, Decimal(9000), year, None) for year in bands])
-    assert dict(tuples(reports.build_partitioned_fact(spark, source, str(tmp_path)).select("year", "year_band"))) == bands
+    assert dict(
+        tuples(reports.build_partitioned_fact(spark, source, str(tmp_path)).select("year", "year_band"))
+    ) == bands
 
     # Corrupted on purpose: the summary fails if it opens any of these.
     for file in tmp_path.glob("*/*/*.parquet"):
@@ -111,7 +114,9 @@ def test_a_refresh_rewrites_only_changed_years_and_repairs_a_stop(spark, tables,
 
     kept = (1, Decimal(1), 2011, 1)
     before = tables(pricing=[kept, (2, None, 2012, 5), (3, None, 2013, 5), (4, None, 2014, 5), (5, None, None, 5)])
-    after = tables(pricing=[kept, (2, Decimal("0.05"), 2012, None), (3, None, 2023, 5), (4, None, None, 5), (5, None, 1999, 5)])
+    after = tables(
+        pricing=[kept, (2, Decimal("0.05"), 2012, None), (3, None, 2023, 5), (4, None, None, 5), (5, None, 1999, 5)]
+    )
     reports.build_partitioned_fact(spark, before, str(tmp_path))
     untouched = files_of(2011)
     assert refresh() == {2012, 2013, 2023, 2014, 1999}
@@ -136,7 +141,12 @@ def test_layouts_keep_every_row_in_files_that_overlap_only_at_their_ends(spark,
 
 def test_lookups_reach_the_parquet_reader(spark, awkward):
     plan = plan_of(indexing.write_lookup_layouts(spark, awkward))
-    for pushed in ("LessThanOrEqual(year,2022)", "LessThanOrEqual(price,20000", "EqualTo(model,Corolla)", "LessThanOrEqual(feature_id,"):
+    for pushed in (
+        "LessThanOrEqual(year,2022)",
+        "LessThanOrEqual(price,20000",
+        "EqualTo(model,Corolla)",
+        "LessThanOrEqual(feature_id,",
+    ):
         assert pushed in plan
 
 

@@ -42,7 +42,9 @@ def test_price_range(spark, sample, tmp_path):
     coverage = held.price.between(held.low_price, held.high_price).mean()
     width = np.log(held.high_price / held.low_price).median()
     assert 0.77 < coverage < 0.83 and width < 0.3 * math.log(high / low)
-    assert tuple(evaluation(spark, tmp_path)) == pytest.approx((len(held), coverage, width, math.log(high / low)), rel=0.02)
+    assert tuple(evaluation(spark, tmp_path)) == pytest.approx(
+        (len(held), coverage, width, math.log(high / low)), rel=0.02
+    )
 
 
 def test_mileage(spark, sample):
@@ -63,7 +65,8 @@ def test_body_type(spark, sample):
 def test_price_cut_risk(spark, sample, tmp_path):
     result = classification.learn_price_cut_risk(spark, sample, str(tmp_path))
     labels = f"""
-        SELECT listing_id, listing_id % 5 = 0, if(count(*) > 1, min(price) < first(price ORDER BY scraped_at, record_id), NULL)
+        SELECT listing_id, listing_id % 5 = 0,
+            if(count(*) > 1, min(price) < first(price ORDER BY scraped_at, record_id), NULL)
         FROM ({records_sql.SIGHTINGS}) GROUP BY listing_id
     """
     assert_rows(result.drop("cut_probability"), run_sql(sample, labels))
@@ -74,7 +77,10 @@ def test_price_cut_risk(spark, sample, tmp_path):
 
 
 def test_segments(spark, sample, tmp_path):
-    query = "SELECT listing_id, ln(price), year, ln(mileage) FROM listing_pricing WHERE price > 0 AND mileage > 0 AND year > 0"
+    query = """
+        SELECT listing_id, ln(price), year, ln(mileage)
+        FROM listing_pricing WHERE price > 0 AND mileage > 0 AND year IS NOT NULL
+    """
     ids, *axes = np.array(sorted(tuples(run_sql(sample, query)))).T
     points = np.column_stack([(axis - axis.mean()) / axis.std() for axis in axes])
     result = segments.learn_market_segments(spark, sample, str(tmp_path))
@@ -86,7 +92,9 @@ def test_segments(spark, sample, tmp_path):
     assert (to_means.argmin(axis=1) == segment).mean() > 0.97
     assert (distance**2).sum() < 0.22 * (points**2).sum()
     assert dict(tuples(spark.read.parquet(f"{tmp_path}/segments").select("segment", "listings"))) == Counter(segment)
-    again = PipelineModel.load(f"{tmp_path}/model").transform(open_tables(spark, sample)["pricing"].join(result, "listing_id", "semi"))
+    again = PipelineModel.load(f"{tmp_path}/model").transform(
+        open_tables(spark, sample)["pricing"].join(result, "listing_id", "semi")
+    )
     assert_rows(again.select("listing_id", "segment"), result.drop("distance"))
 
 
@@ -98,7 +106,9 @@ SUPERVISED = [
 ]
 
 
-@pytest.mark.parametrize(("learn", "table", "target", "other"), SUPERVISED, ids=[case[0].__name__ for case in SUPERVISED])
+@pytest.mark.parametrize(
+    ("learn", "table", "target", "other"), SUPERVISED, ids=[case[0].__name__ for case in SUPERVISED]
+)
 def test_every_listing_gets_an_answer_that_held_out_values_do_not_change(spark, tables, learn, table, target, other):
     rows = awkward_tables(seed=7)
     source = tables(**rows)
@@ -108,7 +118,9 @@ def test_every_listing_gets_an_answer_that_held_out_values_do_not_change(spark,
     listed = f"SELECT listing_id, listing_id % 5 = 0 FROM ({reports_sql.LISTINGS_FULL})"
     assert_rows(answers.select("listing_id", "held_out"), run_sql(source, listed))
     for _, _, *values in tuples(answers):
-        assert all(value and (isinstance(value, str) or 0 < value < math.inf) for value in values) and values == sorted(values)
+        assert all(
+            value and (isinstance(value, str) or 0 < value < math.inf) for value in values
+        ) and values == sorted(values)
 
 
 @pytest.mark.parametrize("listings", [[], [5], [1], [1, 2, 5]], ids=["none", "held out", "one", "equal"])
@@ -117,10 +129,14 @@ def test_models_cope_with_almost_no_listings(spark, tables, listings):
         core=[(key, url_of(key)) for key in listings],
         pricing=[(key, Decimal(9000), 2017, 1000) for key in listings],
         appearance=[(key, "Saloon") for key in listings],
-        raw_adverts=[advert(10 * key + step, key, price=f"${9 - step * (key % 2)}") for key in listings for step in (0, 1)],
+        raw_adverts=[
+            advert(10 * key + step, key, price=f"${9 - step * (key % 2)}") for key in listings for step in (0, 1)
+        ],
     )
     others = [classification.learn_price_cut_risk, segments.learn_market_segments, suspicion.score_suspicious_listings]
-    results = run_together(spark, lambda learn: tuples(learn(spark, source)), [*(case[0] for case in SUPERVISED), *others])
+    results = run_together(
+        spark, lambda learn: tuples(learn(spark, source)), [*(case[0] for case in SUPERVISED), *others]
+    )
     for rows in results:
         assert sorted(row[0] for row in rows) == listings
         assert not any(isinstance(value, float) and not math.isfinite(value) for row in rows for value in row)

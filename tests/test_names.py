@@ -31,14 +31,18 @@ SPELLINGS = [
 def test_spellings_resolve_to_their_true_model(spark, tables):
     cars = list(enumerate(spelling for spelling in SPELLINGS for _ in range(spelling[2])))
     source = tables(
-        vehicle=[(key, *car[:2]) for key, car in cars] + [(-1, None, "Corolla"), (-2, "Toyota", " "), (-3, "Kia", "Corola")],
+        vehicle=[(key, *car[:2]) for key, car in cars] + [
+            (-1, None, "Corolla"), (-2, "Toyota", " "), (-3, "Kia", "Corola")
+        ],
         appearance=[(key, car[3]) for key, car in cars],
         specs=[(key, Decimal("1.6")) for key, _ in cars],
         # However often one advert is scraped, its spelling counts once.
         raw_adverts=[advert(number, 9999, make="Toyota", model="Corrolla") for number in range(5000)],
     )
     expected = [(make, model, listings, "Toyota", *outcome) for make, model, listings, _, *outcome in SPELLINGS]
-    expected += [("Toyota", "Corrolla", 1, "Toyota", "Corolla", "typo"), ("Kia", "Corola", 1, "Kia", "Corola", "canonical")]
+    expected += [
+        ("Toyota", "Corrolla", 1, "Toyota", "Corolla", "typo"), ("Kia", "Corola", 1, "Kia", "Corola", "canonical")
+    ]
     assert_rows(unify_model_names(spark, source), expected)
 
 

@@ -20,9 +20,14 @@ from tests.helpers import assert_rows, plan_of, run_sql, settings, tuples
 
 def test_the_earlier_maximum_crosses_slices_and_empty_ones(spark):
     dice = random.Random(1)
-    rows = [(dice.choice([0, 0, 1, None]), time, dice.choice([None, None, time + dice.randrange(30)])) for time in range(400)]
+    rows = [
+        (dice.choice([0, 0, 1, None]), time, dice.choice([None, None, time + dice.randrange(30)]))
+        for time in range(400)
+    ]
     frame = small_frame(spark, rows, "key int, time int, value int").repartition(5)
-    result = with_earlier_max(frame, "seen", F.col("value"), keys=["key"], slice_by=F.expr("time div 6"), order=["time"])
+    result = with_earlier_max(
+        frame, "seen", F.col("value"), keys=["key"], slice_by=F.expr("time div 6"), order=["time"]
+    )
     expected = [
         (key, time, value, max((v for k, t, v in rows if k == key and t < time and v is not None), default=None))
         for key, time, value in rows
@@ -35,14 +40,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, monkeypa
     monkeypatch.setattr(skew, "HEAVY_ROWS", 100)
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        joined = skew.join_groups(rows, rows.groupBy("key").count(), ["key"], size="count", spread_by="id", how="left", only=only)
+        joined = skew.join_groups(
+            rows, rows.groupBy("key").count(), ["key"], size="count", spread_by="id", how="left", only=only
+        )
         per_task = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 30_000
     assert max(per_task) < 30_000 / 5
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
-    rows, table = spark.range(100).selectExpr("id", "id % 3 AS key"), spark.range(2).selectExpr("id AS key", "-id AS value")
+    rows, table = spark.range(100).selectExpr("id", "id % 3 AS key"), spark.range(2).selectExpr(
+        "id AS key", "-id AS value"
+    )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small = skew.Lookup(table, ["key"]).join(rows, spread_by="id", how="left")
         monkeypatch.setattr(skew, "BROADCAST_BYTES", 10)
@@ -59,7 +68,9 @@ def test_rows_are_numbered_through_across_partitions(spark):
 
 def test_walks_follow_long_chains_into_loops(spark):
     links = [*((node, node + 1) for node in range(300)), (300, 250), (500, 500), (600, None)]
-    visits = walk(small_frame(spark, zip([0, 270, 500, 600]), "start int"), small_frame(spark, links, "node int, successor int"))
+    visits = walk(
+        small_frame(spark, zip([0, 270, 500, 600]), "start int"), small_frame(spark, links, "node int, successor int")
+    )
     paths = {0: range(301), 270: [*range(270, 301), *range(250, 270)], 500: [500], 600: [600]}
     assert_rows(visits, [(start, node, hops) for start, path in paths.items() for hops, node in enumerate(path)])
 
@@ -112,19 +123,29 @@ def test_neighbours_are_found_across_many_cells_and_piles_of_equal_points(spark,
     monkeypatch.setattr(neighbours, "CELL_POINTS", 20)
     dice = random.Random(4)
     places = [("a", 1000.5, 3.0)] * 500 + [("a", 1000 + dice.random(), dice.randrange(50) / 10) for _ in range(900)]
-    places += [(f"rare {dice.randrange(40)}", dice.gauss(0, 1e4), dice.random()) for _ in range(100)] + [("a", -1e6, 0.0)]
-    frame = small_frame(spark, [(key, *place) for key, place in enumerate(places)], "id bigint, group string, x double, y double")
+    places += [
+        (f"rare {dice.randrange(40)}", dice.gauss(0, 1e4), dice.random()) for _ in range(100)
+    ] + [("a", -1e6, 0.0)]
+    frame = small_frame(
+        spark, [(key, *place) for key, place in enumerate(places)], "id bigint, group string, x double, y double"
+    )
     assert_true_neighbours(tuples(neighbours.nearest_neighbours(frame, ["x", "y"], 5)), dict(enumerate(places)))
 
 
-@pytest.mark.parametrize(("folder", "dense_periods"), [("sample", 1000), ("awkward", 1000), ("awkward", 0), ("empty", 1000)])
+@pytest.mark.parametrize(
+    ("folder", "dense_periods"), [("sample", 1000), ("awkward", 1000), ("awkward", 0), ("empty", 1000)]
+)
 def test_model_and_year_effects_are_the_least_squares_fit(spark, request, monkeypatch, folder, dense_periods):
     monkeypatch.setattr(effects, "DENSE_PERIODS", dense_periods)
     source = request.getfixturevalue(folder)
     query = f"SELECT make, model, year, count(*), avg(ln(price)) FROM ({pricing_sql.IDENTIFIED_CARS}) GROUP BY ALL"
     cells = tuples(run_sql(source, query))
     terms = list({cell[:2] for cell in cells} | {cell[2] for cell in cells})
-    design = np.array([[term in (cell[:2], cell[2]) for term in terms] for cell in cells], float).reshape(len(cells), len(terms))
+    design = np.array(
+        [[term in (cell[:2], cell[2]) for term in terms] for cell in cells], float
+    ).reshape(len(cells), len(terms))
     scale, values = np.sqrt([cell[3] for cell in cells]), np.array([cell[4] for cell in cells])
     fitted = np.exp(design @ np.linalg.lstsq(design * scale[:, None], values * scale)[0])
-    assert_rows(pricing.model_year_price_effects(spark, source), [(*cell[:4], price) for cell, price in zip(cells, fitted)])
+    assert_rows(
+        pricing.model_year_price_effects(spark, source), [(*cell[:4], price) for cell, price in zip(cells, fitted)]
+    )

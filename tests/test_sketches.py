@@ -33,7 +33,10 @@ def source(request):
 
 
 def test_distinct_listings(spark, source):
-    query = f"SELECT {values_sql.utc_day('scraped_at')}, {values_sql.listing_id('url')} AS id FROM raw_adverts WHERE id IS NOT NULL"
+    query = f"""
+        SELECT {values_sql.utc_day("scraped_at")}, {values_sql.listing_id("url")} AS id
+        FROM raw_adverts WHERE id IS NOT NULL
+    """
     per_day = defaultdict(set)
     for day, listing_id in tuples(run_sql(source, query)):
         per_day[day].add(listing_id)
@@ -46,7 +49,9 @@ def test_distinct_listings(spark, source):
 
 def test_price_quantiles(spark, source):
     prices = defaultdict(list)
-    for make, price in tuples(run_sql(source, f"SELECT make, price FROM ({reports_sql.PRICED_LISTINGS}) ORDER BY price")):
+    for make, price in tuples(
+        run_sql(source, f"SELECT make, price FROM ({reports_sql.PRICED_LISTINGS}) ORDER BY price")
+    ):
         prices["make", make].append(price)
         prices["all", None].append(price)
     estimates = tuples(sketches.approx_price_quantiles(spark, source))
@@ -62,7 +67,9 @@ def test_frequent_models(spark, source):
     pairs = [((row["make"] or "").strip(), (row["model"] or "").strip()) for row in read_rows(source, "raw_adverts")]
     counts = Counter(filter(all, pairs))
     total = sum(counts.values())
-    estimates = {(make, model): records for make, model, records in tuples(sketches.approx_frequent_models(spark, source))}
+    estimates = {
+        (make, model): records for make, model, records in tuples(sketches.approx_frequent_models(spark, source))
+    }
     assert {pair for pair, count in counts.items() if count >= 0.005 * total} <= set(estimates)
     for pair, records in estimates.items():
         assert counts[pair] >= 0.004 * total
@@ -72,7 +79,9 @@ def test_frequent_models(spark, source):
 def test_known_urls(spark, source, tmp_path):
     stored = {row["url"] for row in read_rows(source, "core")}
     answers = tuples(sketches.approx_known_url_filter(spark, source, str(tmp_path)))
-    assert sorted(url for url, _ in answers) == sorted({row["url"] for row in read_rows(source, "raw_adverts")} - {None})
+    assert sorted(url for url, _ in answers) == sorted(
+        {row["url"] for row in read_rows(source, "raw_adverts")} - {None}
+    )
     assert all(known for url, known in answers if url in stored)
     strangers = [known for url, known in answers if url not in stored]
     assert sum(strangers) <= 0.004 * len(strangers) + 3

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt.errors import ConfigurationError, InputError, IntegrityError
 from forecourt.jobs import auditing, deleting, features, ingesting, loading, refreshing, setup
+from forecourt.operators.constraints import require_valid
 from forecourt.operators.frames import small_frame
 from forecourt.plans import reports, reports_sql
-from forecourt.schema import LISTING_TABLES, TABLES
+from forecourt.schema import LISTING, LISTING_TABLES, TABLES
 from forecourt.sources import database
 from forecourt.sources.catalog import CatalogStore
 from forecourt.sources.store import FolderStore, copy_store, open_tables
@@ -123,7 +124,9 @@ def test_a_rerun_completes_a_stopped_load(store, delivery):
 def test_loading_good_rows_again_inserts_nothing(spark, awkward, tmp_path):
     store = copy_store(spark, awkward)
     before = sum(sizes(store))
-    outcomes = dict(tuples(loading.load_good_rows(store, store["staged_rows"], str(tmp_path), YEAR).groupBy("outcome").count()))
+    outcomes = dict(
+        tuples(loading.load_good_rows(store, store["staged_rows"], str(tmp_path), YEAR).groupBy("outcome").count())
+    )
     quarantined = dict(tuples(spark.read.parquet(f"{tmp_path}/quarantine").groupBy("outcome").count()))
     assert quarantined == {outcome: outcomes[outcome] for outcome in ("invalid", "url_taken", "orphan")}
     loading.load_good_rows(store, store["staged_rows"], str(tmp_path), YEAR)
@@ -143,7 +146,9 @@ def test_an_ingest_of_pages_explains_what_it_sets_aside(store, tables, tmp_path)
     ]
     fetches = [(record["record_id"], at(), "detail", 200, record["url"], detail_html(record)) for record in records]
     pages = f"{tables(crawl_pages=fetches)}/crawl_pages.parquet"
-    assert ingesting.ingest_pages(store, pages, str(tmp_path), YEAR).stages == {"candidates": 6, "valid": 3, "listings": 1}
+    assert ingesting.ingest_pages(store, pages, str(tmp_path), YEAR).stages == {
+        "candidates": 6, "valid": 3, "listings": 1
+    }
     assert not any(ingesting.ingest_pages(store, pages, str(tmp_path), YEAR).additions.values())
     assert_rows(store["pricing"], [(1, Decimal(12_000_000), 2017, 80_000)])
     assert_rows(store["specs"].select("steering_wheel", "comfort"), [("True", "3")])
@@ -153,6 +158,14 @@ def test_an_ingest_of_pages_explains_what_it_sets_aside(store, tables, tmp_path)
     )
 
 
+def test_validation_names_the_rules_that_are_broken(spark):
+    listings = small_frame(spark, [(1, "a", Decimal(-1)), (1, "b"), (2, "b"), (3, None)], LISTING.ddl)
+    require_valid(listings.where("listing_id = 2"), LISTING, YEAR)
+    with pytest.raises(IntegrityError) as error:
+        require_valid(listings, LISTING, YEAR)
+    assert all(rule in str(error.value) for rule in ("price_check", "primary_key", "url_unique", "url_not_null"))
+
+
 def test_a_later_wide_line_does_not_replace_an_unstorable_first_one(store, tmp_path):
     (tmp_path / "wide.csv").write_text("url,engine_size\n/item/1,1600 cc\n/item/1,1.6\n/item/2,2\nnone,2\n")
     intake = ingesting.ingest_wide(store, f"{tmp_path}/wide.csv", str(tmp_path), YEAR)
@@ -164,7 +177,9 @@ def test_a_later_wide_line_does_not_replace_an_unstorable_first_one(store, tmp_p
 @on_parquet_stores
 def test_a_failed_write_leaves_the_old_table(store):
     put(store, core=[(1, "a")])
-    failing = store.spark.range(100, numPartitions=4).selectExpr("id AS listing_id", "if(id < 99, 'b', raise_error('lost')) AS url")
+    failing = store.spark.range(100, numPartitions=4).selectExpr(
+        "id AS listing_id", "if(id < 99, 'b', raise_error('lost')) AS url"
+    )
     with pytest.raises(Exception, match="lost"):
         store.replace("core", failing)
     assert_rows(store["core"], [(1, "a")])
@@ -175,7 +190,9 @@ def test_a_failed_write_leaves_the_old_table(store):
 
 @on_parquet_stores
 def test_a_stopped_delete_leaves_no_orphans_and_a_rerun_finishes_it(store):
-    put(store, core=[(1, "a"), (2, "b")], vehicle=[(1, "Kia", None), (2, "BMW", None)], listing_feature=[(1, 5), (1, 6)])
+    put(
+        store, core=[(1, "a"), (2, "b")], vehicle=[(1, "Kia", None), (2, "BMW", None)], listing_feature=[(1, 5), (1, 6)]
+    )
     doomed = small_frame(store.spark, zip([1, 1, 99]), "listing_id bigint")
     with stopping(store, "replace", lambda name, _: name == "vehicle"), pytest.raises(Stopped):
         deleting.delete_listings(store, doomed)
@@ -231,7 +248,9 @@ def test_the_catalog_store_joins_without_a_shuffle_and_can_be_registered_again(s
         view = spark.sql(f"SELECT * FROM {store.namespace}.vw_listings_full")
         assert "Exchange" not in plan_of(view)
         assert_rows(view, run_sql(awkward, reports_sql.LISTINGS_FULL))
-    assert_rows(spark.table(f"{store.namespace}.vw_avg_price_make_year"), run_sql(awkward, reports_sql.AVG_PRICE_MAKE_YEAR))
+    assert_rows(
+        spark.table(f"{store.namespace}.vw_avg_price_make_year"), run_sql(awkward, reports_sql.AVG_PRICE_MAKE_YEAR)
+    )
     properties = dict(tuples(spark.sql(f"SHOW TBLPROPERTIES {store.namespace}.status")))
     assert properties["constraint.default.cleared_customs"] == "false"
     assert properties["constraint.foreign_key.listing_id"] == "core ON DELETE CASCADE"

@@ -55,7 +55,9 @@ CASES = {
         {"/en/item/101?x=2": 101, "/item/007": 7, "/item/x/item/4": 4}
         | dict.fromkeys(["/item/abc", "/ITEM/3", "/item/9223372036854775808/item/1", None]),
     ),
-    "name key": (name_key, {' COROLLA-X, "Sport"': "corolla x sport", "Škarna": "skarna", "Вема": "vema", "Ռիո": "rio"}),
+    "name key": (
+        name_key, {' COROLLA-X, "Sport"': "corolla x sport", "Škarna": "skarna", "Вема": "vema", "Ռիո": "rio"}
+    ),
 }
 
 
