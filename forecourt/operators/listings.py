@@ -45,6 +45,12 @@ def identified_cars(tables: Tables) -> DataFrame:
     return priced_listings(tables).where("price > 0 AND make IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL")
 
 
+def listing_equipment(tables: Tables) -> DataFrame:
+    """Per listing with features, ``equipment``: their distinct ids in order, so at most the feature dictionary."""
+    features = F.sort_array(F.collect_set("feature_id"))
+    return tables["listing_feature"].groupBy("listing_id").agg(features.alias("equipment"))
+
+
 def fact_rows(tables: Tables) -> DataFrame:
     """The rows of the fact table: pricing rows that have a year, with the make where it is known."""
     dated = tables["pricing"].where(F.col("year").isNotNull())

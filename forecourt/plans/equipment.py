@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import join_all, of_listings
-from forecourt.operators.listings import PEERS, identified_cars
+from forecourt.operators.listings import PEERS, identified_cars, listing_equipment
 from forecourt.operators.skew import Lookup, spread
 from forecourt.plans.reports import MID_PRICES
 from forecourt.schema import OWNER
@@ -24,7 +24,8 @@ def feature_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     cars = identified_cars(tables).select("listing_id", *PEERS, F.ln("price").alias("log_price"))
     peers = cars.groupBy(*PEERS).agg(F.count("*").alias("peers"), F.sum("log_price").alias("peer_total"))
     owners = (
-        cars.join(tables["listing_feature"], "listing_id")
+        cars.join(listing_equipment(tables), "listing_id")
+        .withColumn("feature_id", F.explode("equipment"))
         .groupBy(*PEERS, "feature_id")
         .agg(F.count("*").alias("owners"), F.sum("log_price").alias("owner_total"))
     )
@@ -39,19 +40,12 @@ def feature_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     return tables["feature"].join(premiums, "feature_id", "left").fillna({"compared": 0})
 
 
-def _equipment(pairs: DataFrame) -> DataFrame:
-    """One row per listing: the sorted array ``features``, no longer than the feature dictionary."""
-    return pairs.groupBy("listing_id").agg(
-        F.sort_array(F.collect_list("feature_id")).alias("features")
-    ).drop("listing_id")
-
-
 def feature_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """For each two features that occur together: how often, and the lift over what chance would give."""
     # Listings with the same equipment are counted first, so each distinct set is expanded only once.
-    sets = _equipment(open_tables(spark, source)["listing_feature"]).groupBy("features").count()
-    firsts = sets.selectExpr("*", "posexplode(features) AS (place, feature_a)")
-    combined = firsts.selectExpr("*", "explode(slice(features, place + 1, size(features))) AS feature_b")
+    sets = listing_equipment(open_tables(spark, source)).groupBy("equipment").count()
+    firsts = sets.selectExpr("*", "posexplode(equipment) AS (place, feature_a)")
+    combined = firsts.selectExpr("*", "explode(slice(equipment, place + 1, size(equipment))) AS feature_b")
     # A feature combined with itself gives its own total, and a set's first such entry counts its listings.
     counted = combined.groupBy("feature_a", "feature_b").agg(
         F.sum("count").alias("listings_both"),
@@ -73,12 +67,12 @@ def frequent_feature_sets(
 ) -> DataFrame:
     """Equipment packages: every set of features that at least ``min_percent`` of the equipped listings have."""
     equipment, measured = materialize_measured(
-        _equipment(open_tables(spark, source)["listing_feature"]), listings=F.count("*")
+        listing_equipment(open_tables(spark, source)).select("equipment"), listings=F.count("*")
     )
     needed = max(math.ceil(measured["listings"] * min_percent / 100), min_listings)
     # Half a listing of slack keeps the rounding of this share from moving the threshold.
     support = min(1.0, (needed - 0.5) / max(measured["listings"], 1))
-    packages = FPGrowth(itemsCol="features", minSupport=support).fit(spread(equipment)).freqItemsets
+    packages = FPGrowth(itemsCol="equipment", minSupport=support).fit(spread(equipment)).freqItemsets
     return packages.where(F.col("freq") >= needed).selectExpr(
         "array_join(sort_array(items), ',') AS feature_ids", "size(items) AS set_size", "freq AS listings"
     )

@@ -3,20 +3,22 @@
 from forecourt.plans.pricing_sql import IDENTIFIED_CARS
 from forecourt.plans.reports_sql import LISTINGS_FULL
 
+_OWNED = "(SELECT DISTINCT * FROM listing_feature)"
+
 FEATURE_PRICE_PREMIUM = f"""
     WITH offered AS (
         SELECT *, unnest((SELECT list(feature_id) FROM comfort_feature)) AS feature_id FROM ({IDENTIFIED_CARS})
     ), quotients AS (
         SELECT feature_id, owned,
             price / exp(avg(if(owned, NULL, ln(price))) OVER (PARTITION BY make, model, year, feature_id)) AS quotient
-        FROM offered LEFT JOIN (SELECT *, true AS owned FROM listing_feature) USING (listing_id, feature_id)
+        FROM offered LEFT JOIN (SELECT *, true AS owned FROM {_OWNED}) USING (listing_id, feature_id)
     )
     SELECT feature_id, feature_name, count(quotient) AS compared, geomean(quotient) AS price_ratio
     FROM comfort_feature LEFT JOIN (SELECT * FROM quotients WHERE owned) USING (feature_id) GROUP BY ALL
 """
 
-FEATURE_PAIRS = """
-    WITH owned AS (SELECT *, count(*) OVER (PARTITION BY feature_id) AS listings FROM listing_feature)
+FEATURE_PAIRS = f"""
+    WITH owned AS (SELECT *, count(*) OVER (PARTITION BY feature_id) AS listings FROM {_OWNED})
     SELECT a.feature_id AS feature_a, b.feature_id AS feature_b, count(*) AS listings_both,
         a.listings AS listings_a, b.listings AS listings_b,
         count(*) / a.listings * (SELECT count(DISTINCT listing_id) FROM owned) / b.listings AS lift
@@ -24,12 +26,12 @@ FEATURE_PAIRS = """
     GROUP BY a.feature_id, b.feature_id, a.listings, b.listings
 """
 
-FREQUENT_FEATURE_SETS = """
+FREQUENT_FEATURE_SETS = f"""
     WITH RECURSIVE holders(features, listing_id) AS (
         SELECT DISTINCT []::BIGINT[], listing_id FROM listing_feature
         UNION ALL
         SELECT list_append(features, feature_id), listing_id
-        FROM holders JOIN listing_feature USING (listing_id)
+        FROM holders JOIN {_OWNED} USING (listing_id)
         WHERE coalesce(feature_id > features[-1], true)
         QUALIFY 100 * count(*) OVER (PARTITION BY features, feature_id)
             >= (SELECT greatest(count(DISTINCT listing_id), 500) FROM listing_feature)

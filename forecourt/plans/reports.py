@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt import clock
 from forecourt.functions.dates import DAY, period_start, utc_day
 from forecourt.functions.numbers import exact_mean, mean, rounded_mean
 from forecourt.operators.frames import join_all, of_listings
@@ -233,3 +234,8 @@ def refresh_stamp(moment: datetime) -> list[Column]:
         F.year(utc_day(at)).alias("current_year"),
         F.month(utc_day(at)).alias("current_month"),
     ]
+
+
+def refresh_metadata(spark: SparkSession, as_of: datetime | None = None) -> DataFrame:
+    """The refresh stamp as one row, for ``as_of`` or else for now."""
+    return spark.range(1, numPartitions=1).select(*refresh_stamp(as_of or clock.now()))

@@ -80,6 +80,10 @@ class CatalogStore(ParquetStore):
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._identifier(name)} AS {body}")
         return self
 
+    def use(self) -> None:
+        """Make this the session's current namespace, so that SQL can name its tables and views unqualified."""
+        self.spark.catalog.setCurrentDatabase(self.namespace)
+
     def __getitem__(self, name: str) -> DataFrame:
         self.spark.catalog.refreshTable(self._identifier(name))
         return self.spark.table(self._identifier(name))

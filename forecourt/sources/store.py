@@ -7,7 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import ConfigurationError, InputError
-from forecourt.schema import TABLES
+from forecourt.schema import ARCHIVE_TABLES, TABLES
 from forecourt.sources import files
 from forecourt.sources.folders import TableFolder
 from forecourt.workspace import new_folder, run_together
@@ -63,7 +63,10 @@ class FolderStore(ParquetStore):
         self.spark, self.root, self.base = spark, str(root).rstrip("/"), base
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.folder(name).read()
+        folder = self.folder(name)
+        if TABLES[name] in ARCHIVE_TABLES and not folder.paths():
+            raise InputError(f"There is no table {name} in {(self.base or self).root}")
+        return folder.read()
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._writable(name).append(rows.select(*TABLES[name].columns))
@@ -91,7 +94,8 @@ def open_tables(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     """The tables of ``source``, each read with its declared schema."""
     if isinstance(source, Mapping):
         return source
-    if not files.exists(spark, str(source)):
+    datasets = {name.removesuffix(".parquet") for name in files.children(spark, str(source))}
+    if not any(table.dataset in datasets for table in TABLES.values()):
         raise InputError(f"There is no folder of tables at {source}")
     return FolderStore(spark, source)
 

@@ -17,7 +17,7 @@ from forecourt.schema import FEED_COLUMNS, RAW_ADVERTS, ddl
 from forecourt.sources.folders import TableFolder
 from forecourt.sources.store import Source
 from forecourt.streaming.inbox import Inbox, replay
-from forecourt.streaming.state import RunningTable
+from forecourt.streaming.state import RunningTable, each_record_once
 from forecourt.workspace import materialize, run_together
 
 # Each hourly count, and the outcome of cleaning that it counts.
@@ -49,7 +49,7 @@ def count_outcomes(spark: SparkSession, inbox: Inbox, output: str) -> DataFrame:
         ]
         run_together(spark, call, writes)
 
-    records = inbox.read(spark, RAW_ADVERTS).dropDuplicates(["record_id"])
+    records = each_record_once(inbox.read(spark, RAW_ADVERTS))
     inbox.run(records, count, f"{output}/checkpoints/hourly_outcomes")
     return hourly.read()
 
@@ -80,7 +80,7 @@ def track_spells(spark: SparkSession, inbox: Inbox, output: str, silence_hours:
         "sightings bigint, min_price double, max_price double",
         partial(merge_spells, silence_hours=silence_hours),
     )
-    moments = sightings(inbox.read(spark, RAW_ADVERTS), "price").dropDuplicates(["record_id"]).selectExpr(
+    moments = each_record_once(sightings(inbox.read(spark, RAW_ADVERTS), "price")).selectExpr(
         "listing_id",
         "scraped_at AS started_at",
         "scraped_at AS last_seen_at",

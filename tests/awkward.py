@@ -1,7 +1,7 @@
 """Random small tables drawn from awkward values. All of it, the corrupted text too, is made up for the tests.
 
 One listing, url, make or feature holds about a third of each table, times and prices tie often,
-and the stored tables break every constraint but their primary keys.
+and the stored tables break their checks, unique columns and foreign keys.
 """
 
 import random
@@ -140,9 +140,7 @@ def _store(dice):
         ],
         "status": [(key, dice.choice([True, False, None]), text("True")) for key in ids()],
         "feature": [(3 * index - 3, name) for index, name in enumerate(FEATURES)],
-        "listing_feature": sorted(
-            {(dice.randrange(1100), dice.choice([-3, -3, -3, 0, 3, 6, 9, 100])) for _ in range(2000)}
-        ),
+        "listing_feature": [(dice.randrange(1100), dice.choice([-3, -3, -3, 0, 3, 6, 9, 100])) for _ in range(2000)],
     }
 
 

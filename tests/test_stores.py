@@ -245,7 +245,9 @@ def test_the_audit_counts_a_row_once_per_kind_and_lists_all_its_rules(store, tmp
 def test_the_catalog_store_joins_without_a_shuffle_and_can_be_registered_again(spark, awkward, tmp_path):
     store = setup.set_up_store(spark, new_namespace(), str(tmp_path), open_tables(spark, awkward), buckets=3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        view = spark.sql(f"SELECT * FROM {store.namespace}.vw_listings_full")
+        store.use()
+        view = spark.sql("SELECT * FROM vw_listings_full")
+        spark.catalog.setCurrentDatabase("default")
         assert "Exchange" not in plan_of(view)
         assert_rows(view, run_sql(awkward, reports_sql.LISTINGS_FULL))
     assert_rows(
