@@ -26,6 +26,7 @@ from forecourt.jobs import (
 )
 from forecourt.operators.frames import small_frame
 from forecourt.queries import QUERIES
+from forecourt.schema import BASE_TABLES
 from forecourt.session import build_session
 from forecourt.sources import files
 from forecourt.sources.catalog import CatalogStore
@@ -35,6 +36,7 @@ from forecourt.sources.store import FolderStore, ParquetStore, Store, open_table
 from forecourt.streaming import alerts, summaries
 from forecourt.streaming import pages as page_streams
 from forecourt.streaming.inbox import Inbox
+from forecourt.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +54,6 @@ OPTIONS = {
     "wide": {"help": "the wide CSV file, or a folder of them"},
     "deliveries": {"help": "folders of six table files each, oldest first", "nargs": "+"},
     "output": {"help": "the folder to write to"},
-    "fact": {"help": "the folder of the fact table"},
     "checkpoint": {"help": "where the stream records its progress (default: in the output folder)"},
     "site_prefix": {"help": "what to put in front of each card's link"},
     "formats": {"help": "the feed formats", "nargs": "+", "choices": FORMATS},
@@ -130,9 +131,15 @@ def upsert_pricing(spark, store: ParquetStore, records, current_year=None):
     refreshing.upsert_pricing(store, read_table(spark, "raw_adverts", records), _year(current_year))
 
 
-def refresh_fact(spark, store: Store, fact):
-    """Build the partitioned fact table, or rewrite those of its years that have changed."""
-    refreshing.refresh_fact(spark, store, fact)
+def refresh_fact(spark, store: ParquetStore):
+    """Build the store's partitioned fact table, or rewrite those of its years that have changed."""
+    refreshing.refresh_fact(spark, store, store.fact_path)
+    store.register_fact_partitions()
+
+
+def compact(spark, store: ParquetStore):
+    """Rewrite each table in one piece, after many small loads."""
+    run_together(spark, lambda table: store.replace(table.name, store[table.name]), BASE_TABLES)
 
 
 def link_features(spark, store: ParquetStore, records):

@@ -62,10 +62,10 @@ def delete_removed_listings(spark: SparkSession, source: Source) -> DataFrame:
     The fact table has no foreign key, so it keeps the deleted listings until it is refreshed.
     """
     store = copy_store(spark, source)
-    fact = build_partitioned_fact(spark, store)
+    fact = build_partitioned_fact(spark, store, store.fact_path)
     counts = {FACT.name: (fact.count(), 0), **delete_listings(store, removed_listings(store["crawl_pages"]))}
     return union_all(
-        (fact if name == FACT.name else store[name]).agg(
+        store[name].agg(
             F.lit(TABLES[name].dataset).alias("table_name"),
             F.lit(before).cast("bigint").alias("rows_before"),
             F.lit(deleted).cast("bigint").alias("rows_deleted"),

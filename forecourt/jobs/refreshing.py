@@ -16,7 +16,7 @@ from forecourt.schema import PRICING
 from forecourt.sources import files
 from forecourt.sources.fact import clear_year, read_fact, write_fact, year_band
 from forecourt.sources.store import ParquetStore, Source, copy_store, open_tables
-from forecourt.workspace import materialize, new_folder, run_together
+from forecourt.workspace import materialize, materialize_measured, new_folder, run_together
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,10 @@ def merged_pricing(pricing: DataFrame, changes: DataFrame) -> DataFrame:
 
 def upsert_pricing(store: ParquetStore, raw: DataFrame, current_year: int) -> DataFrame:
     """Merge the latest sightings in ``raw`` into the store's pricing in one step; returns the changes."""
-    changes = materialize(pricing_changes(store, raw, current_year))
-    store.replace(PRICING.name, merged_pricing(store[PRICING.name], changes))
+    changes, measured = materialize_measured(pricing_changes(store, raw, current_year), rows=F.count("*"))
+    if measured["rows"]:
+        store.replace(PRICING.name, merged_pricing(store[PRICING.name], changes))
+    log.info("%d pricing rows inserted or updated", measured["rows"])
     return changes
 
 

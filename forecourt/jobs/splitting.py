@@ -12,7 +12,7 @@ from forecourt.operators.wide import TRUE_WORDS, normalize_wide, split_tables
 from forecourt.schema import FIELDS
 from forecourt.sources.csv_files import read_typed_csv, read_wide_csv, table_path, write_lines, write_table_csvs
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import materialize_measured, new_folder
+from forecourt.workspace import materialize_measured, new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,6 @@ def split_csv(
 
 def split_wide_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Restore the archived wide rows as CSV files, split those, and return the six written tables joined."""
-    wide_csv = table_path(new_folder(spark, "wide"), "wide")
+    wide_csv = table_path(scratch_folder(spark), "wide")
     write_lines(open_tables(spark, source)["wide_rows"], FIELDS, wide_csv)
     return join_all(split_csv(spark, wide_csv, output or new_folder(spark, "tables")).values(), "inner")

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import join_all, of_listings
@@ -21,18 +21,21 @@ FACETS = ("make", "body_type", "engine_type", "transmission", "color")
 def feature_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     """Per feature, how prices with it compare to those of the same make, model and year without it."""
     tables = open_tables(spark, source)
-    cars = identified_cars(tables).select("listing_id", *PEERS, F.ln("price").alias("log_price"))
-    peers = cars.groupBy(*PEERS).agg(F.count("*").alias("peers"), F.sum("log_price").alias("peer_total"))
+    cars = identified_cars(tables).join(listing_equipment(tables), "listing_id", "left")
+    # Every car also counts under a null feature, which gives the totals of all peers in the same pass.
     owners = (
-        cars.join(listing_equipment(tables), "listing_id")
-        .withColumn("feature_id", F.explode("equipment"))
+        cars.selectExpr(*PEERS, "price", "explode(concat(array(null), coalesce(equipment, array()))) AS feature_id")
         .groupBy(*PEERS, "feature_id")
-        .agg(F.count("*").alias("owners"), F.sum("log_price").alias("owner_total"))
+        .agg(F.count("*").alias("owners"), F.sum(F.ln("price")).alias("owner_total"))
     )
+    of_peers = {
+        name: F.max(F.when(F.col("feature_id").isNull(), F.col(own))).over(Window.partitionBy(*PEERS))
+        for name, own in (("peers", "owners"), ("peer_total", "owner_total"))
+    }
     # The peers without a feature are all peers less its owners, so they are never listed.
     excess = F.expr("owner_total - owners * (peer_total - owner_total) / (peers - owners)")
     premiums = (
-        owners.join(peers, PEERS)
+        owners.withColumns(of_peers)
         .where("owners < peers")
         .groupBy("feature_id")
         .agg(F.sum("owners").alias("compared"), F.exp(F.sum(excess) / F.sum("owners")).alias("price_ratio"))

@@ -14,6 +14,8 @@ SETTINGS = {
     # The JVM never compiles a longer method, and a load has more distinct stages than the default cache holds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a restarted stream reuse generated code instead of compiling it again for its own class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every Column operation makes building the cleaning plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

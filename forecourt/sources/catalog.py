@@ -11,7 +11,6 @@ from forecourt.schema import FACT, FULL_COLUMNS, STORE_TABLES, TABLES, Table
 from forecourt.sources import fact, files
 from forecourt.sources.folders import WHOLE, TableFolder
 from forecourt.sources.store import BUCKETS_FOLDER, ParquetStore
-from forecourt.workspace import materialize
 
 VIEWS = {
     "vw_listings_full": f"""
@@ -67,6 +66,7 @@ class CatalogStore(ParquetStore):
         if not recorded and any(files.exists(spark, f"{self.location}/{table.dataset}") for table in STORE_TABLES):
             raise ConfigurationError(f"{location} holds a store that isn't in a catalog; copy it to a new location")
         self.buckets = int(recorded[0]) if recorded else buckets or spark.sparkContext.defaultParallelism
+        self.fact_path = f"{self.location}/{FACT.dataset}"
 
     def create(self) -> "CatalogStore":
         """Create the namespace and the tables that are absent, and create or replace the views."""
@@ -97,9 +97,7 @@ class CatalogStore(ParquetStore):
     def replace(self, name: str, rows: DataFrame) -> None:
         table, identifier = TABLES[name], self._identifier(name)
         if table is FACT:
-            # Partitions can't be swapped in one step, but this table is derived and a rerun rebuilds it.
-            self._arranged(table, materialize(rows)).write.insertInto(identifier, overwrite=True)
-            return
+            raise ValueError("The fact table is refreshed year by year, not replaced")
         path = self._table_location(table, following=True)
         writer = self._arranged(table, rows).write.mode("overwrite").option("path", path)
         if _is_bucketed(table):
@@ -108,13 +106,16 @@ class CatalogStore(ParquetStore):
         self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {_quoted(path)}")
         self.spark.sql(f"DROP TABLE {identifier}_next")
 
+    def register_fact_partitions(self) -> None:
+        self.spark.catalog.recoverPartitions(self._identifier(FACT.name))
+
     def _identifier(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
     def _table_location(self, table: Table, following: bool = False) -> str:
-        folder = TableFolder(self.spark, f"{self.location}/{table.dataset}", table.ddl)
         if table is FACT:
-            return folder.path
+            return self.fact_path
+        folder = TableFolder(self.spark, f"{self.location}/{table.dataset}", table.ddl)
         return f"{folder.path}/{WHOLE}={max(folder.last_number(), 0) + following}"
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -147,4 +148,4 @@ class CatalogStore(ParquetStore):
             """
         )
         if table is FACT and files.children(self.spark, location):
-            self.spark.catalog.recoverPartitions(self._identifier(table.name))
+            self.register_fact_partitions()

@@ -7,8 +7,9 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import ConfigurationError, InputError
-from forecourt.schema import ARCHIVE_TABLES, TABLES
+from forecourt.schema import ARCHIVE_TABLES, FACT, TABLES
 from forecourt.sources import files
+from forecourt.sources.fact import read_fact
 from forecourt.sources.folders import TableFolder
 from forecourt.workspace import new_folder, run_together
 
@@ -35,7 +36,12 @@ class Store(Mapping[str, DataFrame]):
 
 
 class ParquetStore(Store):
-    """A store without transactions, whose tables change one at a time."""
+    """A store without transactions, whose tables change one at a time. Its fact table lies at ``fact_path``."""
+
+    fact_path: str
+
+    def register_fact_partitions(self) -> None:
+        """Take note of the years that were written straight to ``fact_path``, if the store keeps a list of them."""
 
     @abstractmethod
     def append(self, name: str, rows: DataFrame) -> None:
@@ -61,8 +67,11 @@ class FolderStore(ParquetStore):
 
     def __init__(self, spark: SparkSession, root: str | PathLike, base: "FolderStore | None" = None):
         self.spark, self.root, self.base = spark, str(root).rstrip("/"), base
+        self.fact_path = f"{self.root}/{FACT.dataset}"
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == FACT.name and files.exists(self.spark, self.fact_path):
+            return read_fact(self.spark, self.fact_path)
         folder = self.folder(name)
         if TABLES[name] in ARCHIVE_TABLES and not folder.paths():
             raise InputError(f"There is no table {name} in {(self.base or self).root}")
@@ -106,7 +115,7 @@ def copy_store(spark: SparkSession, source: Source) -> FolderStore:
     if isinstance(tables, FolderStore):
         return FolderStore(spark, root, base=tables)
     copy = FolderStore(spark, root)
-    copy.insert(tables)
+    copy.insert({name: tables[name] for name in tables if name != FACT.name})
     return copy
 
 

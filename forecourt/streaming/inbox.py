@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.schema import Table
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import new_folder, scratch_scope
+from forecourt.workspace import new_folder, scratch_folder, scratch_scope
 
 # Listings are never forgotten, so state belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -85,9 +85,8 @@ def replay(
     shares = [(number + 1) / deliveries for number in range(deliveries)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0]
     delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    folder = new_folder(spark, "replay")
-    inbox = Inbox(f"{folder}/inbox")
+    inbox, output = Inbox(scratch_folder(spark)), new_folder(spark, "replay")
     for number in range(len(ends)):
         rows.where(delivery == number).write.mode("append").parquet(inbox.path)
-        result = job(spark, inbox, f"{folder}/output")
+        result = job(spark, inbox, output)
     return result

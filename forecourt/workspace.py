@@ -21,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -64,15 +65,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(scratch, True)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path whose content lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    return f"{_scope.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
+
+
+def _application_scratch(spark: SparkSession) -> str:
+    key = (spark.sparkContext.applicationId, shared_root(spark))
+    if key not in _application_folders:
+        own_folder = new_folder(spark, "scratch")
+        file_system, scratch = files.locate(spark, own_folder)
+        file_system.mkdirs(scratch)
+        file_system.deleteOnExit(scratch)
+        _application_folders[key] = own_folder
+    return _application_folders[key]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a new folder that lasts until the enclosing scope or the application ends."""
-    if scope := _scope.get():
-        return files.write_parquet(rows, f"{scope}/{uuid.uuid4().hex}")
-    own_folder = new_folder(rows.sparkSession, "scratch")
-    written = files.write_parquet(rows, own_folder)
-    file_system, scratch = files.locate(rows.sparkSession, own_folder)
-    file_system.deleteOnExit(scratch)
-    return written
+    """Compute ``rows`` once, into a ``scratch_folder``, and read them back."""
+    return files.write_parquet(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -5,6 +5,8 @@ from decimal import Decimal
 import pytest
 
 from forecourt import cli
+from forecourt.sources.catalog import CatalogStore
+from forecourt.sources.store import FolderStore
 from tests.awkward import detail_html, index_html
 from tests.helpers import advert, assert_rows, at, url_of
 
@@ -34,7 +36,8 @@ def test_from_pages_to_reports(spark, tables, tmp_path, catalog):
         f"link-features {store} {raw}",
         f"upsert-pricing {store} {raw}",
         f"delete-removed {store} {pages}",
-        f"refresh-fact {store} --fact {tmp_path}/fact",
+        f"refresh-fact {store}",
+        f"compact {store}",
         f"audit {store} {output}",
         f"publish {store} {output} --as-of 2025-10-06T00:00",
     ):
@@ -44,7 +47,9 @@ def test_from_pages_to_reports(spark, tables, tmp_path, catalog):
     expected = [("Kia", "Rio", 2017, Decimal(4000)), ("ГАЗ", "Rio", 2017, Decimal(12_000_000))]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/top_per_make"), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/out/refresh_stamp"), [(at(), at(), 2025, 10)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/fact").select("listing_id"), [(1,), (2,)])
+    location = f"{tmp_path}/store"
+    opened = CatalogStore(spark, "from_the_command_line", location) if catalog else FolderStore(spark, location)
+    assert_rows(opened["listing_fact_part"].select("listing_id"), [(1,), (2,)])
     assert_rows(spark.read.json(f"{tmp_path}/out/cards.json").select("url"), [("site/item/1",)])
 
 
