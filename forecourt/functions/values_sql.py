@@ -21,6 +21,12 @@ def digits(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{NUMBER}') AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN {text} END"
 
 
+def loose_digits(text: str) -> str:
+    """Like ``digits``, but falls back on the digits, points and minus signs in ``text``."""
+    filtered = f"regexp_replace({text}, '[^0-9.-]', '', 'g')"
+    return f"coalesce({digits(text)}, {digits(filtered)})"
+
+
 def integer(text: str, kind: str) -> str:
     """Trimmed ``text`` as an integer type, if it has no point or exponent."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {kind}) END"

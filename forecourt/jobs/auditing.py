@@ -1,5 +1,7 @@
 """Audit the stored tables against the constraints that file storage doesn't enforce."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from forecourt.clock import AS_OF
 from forecourt.operators.constraints import orphan_findings, unique_findings, value_findings
 from forecourt.operators.frames import small_frame, union_all
 from forecourt.operators.listings import Tables
-from forecourt.schema import BASE_TABLES, CHILD_TABLES, CORE, FEATURE, LISTING_FEATURE
+from forecourt.schema import BASE_TABLES, CHILD_TABLES, CORE, FEATURE, LISTING_FEATURE, Table
 from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import materialize, new_folder
+from forecourt.workspace import materialize, new_folder, run_together
 
 # The column of the summary that counts each kind of finding.
 COUNTED_KINDS = {"unique": "unique_violations", "check": "check_violations", "orphan": "orphans"}
@@ -34,13 +36,15 @@ def key_census(tables: Tables) -> DataFrame:
     return keys.groupBy("listing_id").agg(*counts).groupBy(offender, *names).agg(F.count("*").alias("listings"))
 
 
+def _per_table(census: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The census with one row for each of ``tables``: its ``table_name`` and ``row_count``, beside core's count."""
+    counts = [F.col(table.name).alias(table.dataset) for table in tables]
+    return census.unpivot(["listing_id", "listings", CORE.name], counts, "table_name", "row_count")
+
+
 def _child_key_findings(census: DataFrame) -> DataFrame:
     """The repeated keys and orphans of all five child tables, as findings."""
-    held = census.where("listing_id IS NOT NULL").unpivot(
-        ["listing_id", CORE.name], [
-            F.col(table.name).alias(table.dataset) for table in CHILD_TABLES
-        ], "table_name", "row_count"
-    )
+    held = _per_table(census.where("listing_id IS NOT NULL"), CHILD_TABLES)
     judged = held.selectExpr(
         "table_name",
         f"""stack(
@@ -54,14 +58,10 @@ def _child_key_findings(census: DataFrame) -> DataFrame:
 
 
 def _coverage(census: DataFrame) -> DataFrame:
-    held = census.unpivot(
-        ["listings", CORE.name], [F.col(table.name).alias(table.dataset) for table in BASE_TABLES], "table_name", "rows"
-    )
-    return held.groupBy("table_name").agg(
-        F.expr("sum(listings * rows) AS row_count"),
-        F.expr(
-            f"sum(if(rows = 0 AND table_name != '{FEATURE.dataset}', listings * {CORE.name}, 0)) AS uncovered_listings"
-        ),
+    is_uncovered = f"row_count = 0 AND table_name != '{FEATURE.dataset}'"
+    return _per_table(census, BASE_TABLES).groupBy("table_name").agg(
+        F.expr("sum(listings * row_count) AS row_count"),
+        F.expr(f"sum(if({is_uncovered}, listings * {CORE.name}, 0)) AS uncovered_listings"),
     )
 
 
@@ -75,13 +75,18 @@ def audit_store_integrity(
     opened = open_tables(spark, source)
     tables = {table.name: opened[table.name] for table in BASE_TABLES}
     census = materialize(key_census(tables))
-    found = [_child_key_findings(census)]
-    for table in BASE_TABLES:
+
+    def examine(table: Table) -> DataFrame:
+        """What the census doesn't show about a table."""
         rows = tables[table.name]
-        found.append(value_findings(rows, table, current_year))
+        found = [value_findings(rows, table, current_year)]
         if table not in CHILD_TABLES:
             found.append(unique_findings(rows, table))
-    found.append(orphan_findings(tables[LISTING_FEATURE.name], LISTING_FEATURE, tables))
+        if table is LISTING_FEATURE:
+            found.append(orphan_findings(rows, table, tables))
+        return union_all(found)
+
+    found = [_child_key_findings(census), *run_together(spark, examine, BASE_TABLES)]
     written = write_parquet(union_all(found), f"{output or new_folder(spark, 'audit')}/violations")
 
     counts = written.groupBy("table_name").agg(

@@ -1,8 +1,8 @@
 """The ingest of the wide CSV in DuckDB SQL, for the tests to compare with."""
 
-from forecourt.jobs.loading_sql import STORED_KEYS, conformed, final_store
+from forecourt.jobs.loading_sql import STORED_KEYS, final_store
 from forecourt.jobs.splitting_sql import WIDE_LISTINGS
-from forecourt.plans.deliveries_sql import cleaned_values
+from forecourt.plans.deliveries_sql import cleaned_values, conformed
 from forecourt.schema import LISTING_TABLES
 
 WIDE_LISTING_CELLS = f"SELECT listing_id, COLUMNS(* EXCLUDE (listing_id))::VARCHAR FROM ({WIDE_LISTINGS})"

@@ -1,8 +1,7 @@
 """The loaders in DuckDB SQL, for the tests to compare with."""
 
-from forecourt.functions.values_sql import decimal
-from forecourt.plans.deliveries_sql import CLEANED_LINES
-from forecourt.schema import CHECKS, LISTING, LISTING_TABLES
+from forecourt.plans.deliveries_sql import CLEANED_LINES, conformed
+from forecourt.schema import LISTING_TABLES
 
 STORED_KEYS = " UNION ALL ".join(
     f"SELECT '{table.name}' AS file_name, listing_id, {'url' if table.unique else 'NULL'} AS url FROM {table.dataset}"
@@ -10,17 +9,6 @@ STORED_KEYS = " UNION ALL ".join(
 )
 
 
-def conformed(cleaned: str) -> str:
-    """The rows of the query ``cleaned`` in the stored types, with ``invalid`` true for those that don't fit."""
-    stored = {name: decimal(f"{name}::VARCHAR", LISTING.columns[name]) for name in CHECKS}
-    overflows = " OR ".join(f"({name} IS NOT NULL AND {value} IS NULL)" for name, value in stored.items())
-    return f"""
-        SELECT * REPLACE ({", ".join(f"{value} AS {name}" for name, value in stored.items())}),
-            coalesce({overflows} OR {stored["engine_size"]} = 0 OR {stored["wheel_size"]} = 0, false) AS invalid
-        FROM ({cleaned})
-    """
-
-
 def final_store(keeps_stored_rows: bool = True) -> str:
     """The six tables side by side, after each has gained its rows of a relation named ``inserted``."""
     first, *others = (

@@ -1,14 +1,9 @@
 """The splitter in DuckDB SQL, for the tests to compare with."""
 
-from forecourt.functions.values_sql import cell, digits, listing_id
+from forecourt.functions.values_sql import cell, listing_id, loose_digits
 from forecourt.schema import OWNER
 
 
-def _number(name: str) -> str:
-    filtered = f"regexp_replace({name}, '[^0-9.-]', '', 'g')"
-    return f"coalesce({digits(name)}, {digits(filtered)})"
-
-
 def _flag(name: str) -> str:
     return f"""CASE WHEN lower({name}) IN ('true', '1', 'yes', 'y', 'այո') THEN true
         WHEN lower({name}) IN ('false', '0', 'no', 'n', 'ոչ') THEN false END"""
@@ -16,9 +11,9 @@ def _flag(name: str) -> str:
 
 WIDE_LISTINGS = f"""
     SELECT * REPLACE (
-        {", ".join(f"{_number(name)} AS {name}" for name in ("price", "engine_size", "wheel_size"))},
-        TRY_CAST(round_even({_number("year")}::DOUBLE, 0) AS BIGINT) AS year,
-        TRY_CAST(round_even({_number("mileage")}::DOUBLE, 0) AS BIGINT) AS mileage,
+        {", ".join(f"{loose_digits(name)} AS {name}" for name in ("price", "engine_size", "wheel_size"))},
+        TRY_CAST(round_even({loose_digits("year")}::DOUBLE, 0) AS BIGINT) AS year,
+        TRY_CAST(round_even({loose_digits("mileage")}::DOUBLE, 0) AS BIGINT) AS mileage,
         {_flag("sunroof")} AS sunroof, {_flag("cleared_customs")} AS cleared_customs
     )
     FROM (

@@ -9,19 +9,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Order = Sequence[Column | str]
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Order, *aggregates: Column) -> DataFrame:
     """The lowest row of each key in ``order``, followed by any ``aggregates`` over all the key's rows."""
     return _keep(F.min_by, rows, keys, order, aggregates)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Order, *aggregates: Column) -> DataFrame:
     """The highest row of each key in ``order``, followed by any ``aggregates`` over all the key's rows."""
     return _keep(F.max_by, rows, keys, order, aggregates)
 
 
 def _keep(
-    choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Sequence[Column]
+    choose: Callable, rows: DataFrame, keys: Sequence[str], order: Order, aggregates: Sequence[Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_kept"), *aggregates)

@@ -5,7 +5,7 @@ what is left, one equation per period, and the application solves that small sys
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import small_frame
@@ -16,7 +16,7 @@ DENSE_PERIODS = 1000
 TOLERANCE = 1e-11
 
 
-def _centred(column: str):
+def _centred(column: str) -> Column:
     """``column`` less its weighted mean over the unit, which has at most one row per period."""
     unit = Window.partitionBy("unit")
     return F.col(column) - F.sum(F.col("weight") * F.col(column)).over(unit) / F.sum("weight").over(unit)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import HOUR, period_number
+from forecourt.functions.dates import HOUR, period_number, utc_day
+from forecourt.functions.text import strip_to_null
 from forecourt.functions.urls import SITE_URL
 from forecourt.operators import extraction
 from forecourt.operators.dedupe import keep_last
@@ -114,3 +115,29 @@ def follow_pagination(spark: SparkSession, source: Source, site_url: str = SITE_
     reasons = ends.join(pages, "node").select("start", "hops", reason.alias("end_reason"))
     explained = visits.join(reasons, ["start", "hops"], "left")
     return explained.selectExpr("start AS start_url", "node AS page_url", "hops", "end_reason")
+
+
+def card_prices_by_address(spark: SparkSession, source: Source) -> DataFrame:
+    """Listings and mean dollar price per place, by each listing's latest card. Only cards show an address."""
+    cards = extraction.listing_cards(_pages(spark, source)).drop("page_url", "name", "url")
+    latest = keep_last(cards, ["listing_id"], ["fetched_at", "fetch_id", -F.col("position")])
+    return (
+        latest.withColumn("price", dollar_price(F.col("price")))
+        .groupBy(strip_to_null("address").alias("address"))
+        .agg(F.count("*").alias("listings"), F.count("price").alias("priced"), F.avg("price").alias("avg_price"))
+    )
+
+
+def crawl_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Per day and kind of page, the fetches that were served, found the page gone, or failed. No HTML is read."""
+    fetches = _pages(spark, source).select(
+        "fetch_id", utc_day("fetched_at").alias("fetch_day"), "page_kind", "http_status"
+    )
+    is_served, is_final = F.col("http_status") == extraction.OK, F.col("http_status").isin(*extraction.FINAL_STATUSES)
+    counted = fetches.distinct().groupBy("fetch_day", "page_kind").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(is_served).alias("served"),
+        F.count_if(is_final & ~is_served).alias("gone"),
+        F.count_if(~is_final).alias("failed"),
+    )
+    return counted.withColumn("failure_rate", F.col("failed") / F.col("fetches"))

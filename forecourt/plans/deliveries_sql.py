@@ -1,7 +1,7 @@
 """The cleaning and checking of delivered table files in DuckDB SQL, for the tests to compare with."""
 
 from forecourt.functions.values_sql import cell, decimal, digits, whole
-from forecourt.schema import LISTING, OWNER
+from forecourt.schema import CHECKS, LISTING, OWNER
 
 
 def cleaned_values(cells: str) -> str:
@@ -24,6 +24,17 @@ def cleaned_values(cells: str) -> str:
     """
 
 
+def conformed(cleaned: str) -> str:
+    """The rows of the query ``cleaned`` in the stored types, with ``invalid`` true for those that don't fit."""
+    stored = {name: decimal(f"{name}::VARCHAR", LISTING.columns[name]) for name in CHECKS}
+    overflows = " OR ".join(f"({name} IS NOT NULL AND {value} IS NULL)" for name, value in stored.items())
+    return f"""
+        SELECT * REPLACE ({", ".join(f"{value} AS {name}" for name, value in stored.items())}),
+            coalesce({overflows} OR {stored["engine_size"]} = 0 OR {stored["wheel_size"]} = 0, false) AS invalid
+        FROM ({cleaned})
+    """
+
+
 LINE_KEYS = f"""
     SELECT * REPLACE ({whole("listing_id")} AS listing_id, {whole("feature_id")} AS feature_id)
     FROM (
@@ -112,3 +123,14 @@ ORPHAN_ROWS = f"""
     WHERE file_name = 'listing_feature'
         AND feature_id IS NOT NULL AND feature_id NOT IN (SELECT feature_id FROM comfort_feature)
 """
+
+IGNORED_CHANGES = f"WITH delivered AS MATERIALIZED ({conformed(CLEANED_LINES)})" + " UNION ALL ".join(
+    f"""
+    SELECT delivered_on, '{name}' AS column_name, count(*) AS known_rows,
+        count(*) FILTER (d.{name} <> s.{name}) AS changed,
+        count(d.{name}) FILTER (s.{name} IS NULL) AS added, count(s.{name}) FILTER (d.{name} IS NULL) AS removed
+    FROM delivered d JOIN listing_{table} s USING (listing_id)
+    WHERE file_name = '{table}' AND NOT invalid GROUP BY delivered_on
+    """
+    for name, table in OWNER.items()
+)

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_day
-from forecourt.functions.text import cell_value, strip_to_null
-from forecourt.operators.frames import small_frame
+from forecourt.functions.numbers import loose_number_text
+from forecourt.functions.text import capture, cell_value, strip_to_null
+from forecourt.functions.urls import listing_id_of
+from forecourt.operators.dedupe import keep_last
+from forecourt.operators.frames import select_where, small_frame
+from forecourt.operators.records import SIGHTING_ORDER
 from forecourt.schema import FIELDS
 from forecourt.sources.store import Source, open_tables
 
@@ -50,3 +54,29 @@ def wide_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         (-commonest["order"]).alias("top_count"),
         F.max(F.length("value")).alias("max_length"),
     )
+
+
+def currency_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """What keeping only dollar prices costs: per currency sign, its listings and those never priced in dollars.
+
+    ``units_per_dollar`` is the rate that sellers imply: the geometric mean, over the listings seen in
+    both, of the latest amount in the currency divided by the latest in dollars.
+    """
+    prices = open_tables(spark, source)["raw_adverts"].select(
+        listing_id_of("url").alias("listing_id"),
+        capture("price", r"(\p{Sc})").alias("currency"),
+        loose_number_text(F.col("price")).cast("double").alias("amount"),
+        *SIGHTING_ORDER,
+    )
+    priced = select_where(prices, F.expr("listing_id IS NOT NULL AND currency IS NOT NULL AND amount > 0"), "*")
+    dollars = F.max(F.when(F.col("currency") == "$", F.col("amount"))).over(Window.partitionBy("listing_id"))
+    return (
+        keep_last(priced, ["listing_id", "currency"], SIGHTING_ORDER)
+        .withColumn("dollars", dollars)
+        .groupBy("currency")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(F.col("dollars").isNull()).alias("never_in_dollars"),
+            F.exp(F.avg(F.ln("amount") - F.ln("dollars"))).alias("units_per_dollar"),
+        )
+    )

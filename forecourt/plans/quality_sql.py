@@ -1,6 +1,6 @@
 """The input profiles in DuckDB SQL, for the tests to compare with."""
 
-from forecourt.functions.values_sql import cell, utc_day
+from forecourt.functions.values_sql import cell, listing_id, loose_digits, strip, utc_day
 from forecourt.schema import FIELDS
 
 _CELLS = f"unnest({list(FIELDS)}) AS field, unnest([{', '.join(FIELDS)}]) AS text"
@@ -28,3 +28,18 @@ WIDE_COLUMN_PROFILE = f"""
     FROM (SELECT unnest({list(FIELDS)}) AS field) LEFT JOIN counts USING (field)
     GROUP BY field
 """
+
+CURRENCY_MIX = rf"""
+    WITH prices AS (
+        SELECT {listing_id("url")} AS listing_id, regexp_extract(price, '\p{{Sc}}') AS currency,
+            {strip("price")} AS text, {loose_digits("text")}::DOUBLE AS amount, scraped_at, record_id
+        FROM raw_adverts
+    ), latest AS (
+        SELECT listing_id, currency, last(amount ORDER BY scraped_at, record_id) AS amount
+        FROM prices WHERE listing_id IS NOT NULL AND currency <> '' AND amount > 0 GROUP BY ALL
+    )
+    SELECT l.currency, count(*) AS listings, count(*) - count(d.amount) AS never_in_dollars,
+        geomean(l.amount / d.amount) AS units_per_dollar
+    FROM latest l LEFT JOIN latest d ON d.listing_id = l.listing_id AND d.currency = '$'
+    GROUP BY l.currency
+"""

@@ -71,10 +71,12 @@ def repost_clusters(spark: SparkSession, source: Source, within_km: int = 1000,
     cars = materialize(banded.withColumn("band", F.col("band").cast("int")))
 
     spots = cars.groupBy(*CELL, "mileage").agg(
-        F.min(
-            "listing_id"
-        ).alias("cell_id"), F.count("*").alias("cars"), F.min("cents").alias("low"), F.max("cents").alias("high")
+        F.min("listing_id").alias("cell_id"),
+        F.count("*").alias("cars"),
+        F.min("cents").alias("low"),
+        F.max("cents").alias("high"),
     )
+    # A cell lists one spot per kilometre of its strip at most, however many cars it holds.
     cells = materialize(
         spots.groupBy(*CELL).agg(
             F.min("cell_id").alias("cell_id"),
@@ -89,7 +91,7 @@ def repost_clusters(spark: SparkSession, source: Source, within_km: int = 1000,
         )
     )
     clusters = labelled.groupBy("cluster_id").agg(F.sum("cars").alias("cluster_size"), F.count("*").alias("cells"))
-    # Most listings stand alone, and need neither of the two joins to learn that.
+    # Most listings stand alone; only the cells of real clusters are joined back.
     shared = join_groups(labelled, clusters, ["cluster_id"], size="cells", spread_by="strip", only="cluster_size > 1")
     return join_groups(cars, shared, CELL, size="cars", spread_by="listing_id", how="left").selectExpr(
         "listing_id", "coalesce(cluster_id, listing_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"

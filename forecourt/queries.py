@@ -72,12 +72,16 @@ QUERIES = {
         crawl.crawl_frontier,
         crawl.card_detail_price_check,
         crawl.follow_pagination,
+        crawl.card_prices_by_address,
+        crawl.crawl_health,
         deliveries.clean_table_csvs,
         deliveries.key_violations,
         deliveries.check_violations,
         deliveries.orphan_rows,
+        deliveries.ignored_changes,
         quality.field_fill_by_day,
         quality.wide_column_profile,
+        quality.currency_mix,
         history.price_history,
         history.mileage_rollbacks,
         history.weekly_listing_turnover,

@@ -19,6 +19,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 REPLAY_DELIVERIES = 3
+LAST_ID = 2**63 - 1
 
 
 @contextmanager
@@ -83,10 +84,10 @@ def replay(
     """
     rows, arrival = open_tables(spark, source)[table.name], F.col(table.key[0])
     shares = [(number + 1) / deliveries for number in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0]
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    estimates = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    ends = [*estimates[:-1], LAST_ID]
     inbox, output = Inbox(scratch_folder(spark)), new_folder(spark, "replay")
-    for number in range(len(ends)):
-        rows.where(delivery == number).write.mode("append").parquet(inbox.path)
-        result = job(spark, inbox, output)
+    for end in ends:
+        rows.where(arrival <= end).write.mode("append").parquet(inbox.path)
+        rows, result = rows.where(arrival > end), job(spark, inbox, output)
     return result

@@ -24,6 +24,12 @@ def listing_of(url):
     return int(found[1]) if found and int(found[1]) < 2**63 else None
 
 
+def dollars(card):
+    if re.fullmatch(r"\$\s*-?[0-9][0-9,]*(\.[0-9]+)?\s*", card.get("price", "")):
+        return float(card["price"].strip("$").replace(",", ""))
+    return None
+
+
 class Archive:
     """The distinct fetches in a folder of tables, and what they show."""
 
@@ -143,10 +149,10 @@ def test_card_prices(spark, archive):
         if (listing_id := listing_of(record["url"])) is None:
             continue
         candidates = [
-            (card["fetched_at"], card["fetch_id"], -card["position"], float(card["price"][1:].replace(",", "")))
+            (card["fetched_at"], card["fetch_id"], -card["position"], dollars(card))
             for card in archive.cards
             if card["listing_id"] == listing_id and card["fetched_at"] <= record["scraped_at"]
-            if re.fullmatch(r"\$\s*-?[0-9][0-9,]*(\.[0-9]+)?\s*", card.get("price", ""))
+            if dollars(card) is not None
         ]
         _, fetch_id, _, price = max(candidates, default=[None] * 4)
         differs = price != record["price"] if candidates else None
@@ -154,6 +160,17 @@ def test_card_prices(spark, archive):
     assert_rows(crawl.card_detail_price_check(spark, archive.folder), expected)
 
 
+def test_prices_by_address(spark, archive):
+    in_order = sorted(archive.cards, key=lambda card: (card["fetched_at"], card["fetch_id"], -card["position"]))
+    places, expected = defaultdict(list), []
+    for card in {card["listing_id"]: card for card in in_order if card["listing_id"] is not None}.values():
+        places[card.get("address", "").strip() or None].append(dollars(card))
+    for address, shown in places.items():
+        prices = [price for price in shown if price is not None]
+        expected.append((address, len(shown), len(prices), sum(prices) / len(prices) if prices else None))
+    assert_rows(crawl.card_prices_by_address(spark, archive.folder), expected)
+
+
 def test_pagination(spark, archive):
     in_order = sorted(archive.index, key=lambda page: (page["fetched_at"], page["fetch_id"]))
     links, expected = {page["url"]: page["next_url"] for page in in_order}, []

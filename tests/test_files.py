@@ -92,9 +92,8 @@ def test_years_fall_into_their_ranges_and_a_filter_reads_only_its_own(spark, tab
     bands = {2009: "other", 2010: "2010s", 2019: "2010s", 2020: "2020s", 2029: "2020s", 2030: "other"}
     reports.build_partitioned_fact(spark, tables(pricing=[(0, None, 1999, None)]), str(tmp_path))
     source = tables(pricing=[(year, Decimal(9000), year, None) for year in bands])
-    assert dict(
-        tuples(reports.build_partitioned_fact(spark, source, str(tmp_path)).select("year", "year_band"))
-    ) == bands
+    fact = reports.build_partitioned_fact(spark, source, str(tmp_path))
+    assert dict(tuples(fact.select("year", "year_band"))) == bands
 
     # Corrupted on purpose: the summary fails if it opens any of these.
     for file in tmp_path.glob("*/*/*.parquet"):

@@ -118,9 +118,8 @@ def test_every_listing_gets_an_answer_that_held_out_values_do_not_change(spark,
     listed = f"SELECT listing_id, listing_id % 5 = 0 FROM ({reports_sql.LISTINGS_FULL})"
     assert_rows(answers.select("listing_id", "held_out"), run_sql(source, listed))
     for _, _, *values in tuples(answers):
-        assert all(
-            value and (isinstance(value, str) or 0 < value < math.inf) for value in values
-        ) and values == sorted(values)
+        assert all(value and (isinstance(value, str) or 0 < value < math.inf) for value in values)
+        assert values == sorted(values)
 
 
 @pytest.mark.parametrize("listings", [[], [5], [1], [1, 2, 5]], ids=["none", "held out", "one", "equal"])

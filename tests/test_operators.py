@@ -123,9 +123,8 @@ def test_neighbours_are_found_across_many_cells_and_piles_of_equal_points(spark,
     monkeypatch.setattr(neighbours, "CELL_POINTS", 20)
     dice = random.Random(4)
     places = [("a", 1000.5, 3.0)] * 500 + [("a", 1000 + dice.random(), dice.randrange(50) / 10) for _ in range(900)]
-    places += [
-        (f"rare {dice.randrange(40)}", dice.gauss(0, 1e4), dice.random()) for _ in range(100)
-    ] + [("a", -1e6, 0.0)]
+    places += [(f"rare {dice.randrange(40)}", dice.gauss(0, 1e4), dice.random()) for _ in range(100)]
+    places.append(("a", -1e6, 0.0))
     frame = small_frame(
         spark, [(key, *place) for key, place in enumerate(places)], "id bigint, group string, x double, y double"
     )
