@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -64,12 +64,20 @@ OPTIONS = {
     "as_of": {"help": "the refresh stamp, in UTC unless it has an offset (default: now)", "type": _moment},
     "feature_ids": {"help": "the features to delete", "nargs": "+", "type": int},
 }
+COMMANDS: dict[str, Callable] = {}
+
+
+def command(function: Callable) -> Callable:
+    """Offer ``function`` on the command line."""
+    COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
 
 
 def _year(current_year: int | None) -> int:
     return current_year or clock.now().year
 
 
+@command
 def query(spark, name, source, output=None):
     """Run a named query, and write its result or show its first rows."""
     result = QUERIES[name](spark, source)
@@ -79,143 +87,160 @@ def query(spark, name, source, output=None):
         result.show()
 
 
+@command
 def scrape_cards(spark, pages, output, site_prefix=SITE):
     """Turn stored index pages into a feed of advert cards."""
     scraping.scrape_index_cards(spark, {"crawl_pages": read_table(spark, "crawl_pages", pages)}, output, site_prefix)
 
 
+@command
 def scrape_feed(spark, pages, output, formats=FORMATS):
     """Turn stored detail pages into a typed feed of adverts."""
     scraping.scrape_advert_feed(spark, {"crawl_pages": read_table(spark, "crawl_pages", pages)}, output, formats)
 
 
+@command
 def clean_records(spark, records, output, formats=FORMATS):
     """Turn raw scraped records into a typed feed of adverts."""
     scraping.clean_advert_records(spark, {"raw_adverts": read_table(spark, "raw_adverts", records)}, output, formats)
 
 
+@command
 def split(spark, wide, output, single_line=False):
     """Split the wide CSV into a delivery of six table files."""
     splitting.split_csv(spark, wide, output, multiline=not single_line)
 
 
+@command
 def create_store(spark, store: CatalogStore, source=None):
     """Create the namespace, its tables and its views, and fill the tables from a source if one is given."""
     if source:
         setup.fill_store(store, open_tables(spark, source))
 
 
+@command
 def load(spark, store: Store, deliveries, current_year=None, single_line=False):
     """Load deliveries into the store, each all or nothing."""
     reports = loading.load_deliveries(store, deliveries, _year(current_year), multiline=not single_line)
     return not all(report.committed for report in reports)
 
 
+@command
 def ingest_pages(spark, store: Store, pages, output, current_year=None):
     """Add the adverts on stored pages to the store."""
     ingesting.ingest_pages(store, pages, output, _year(current_year))
 
 
+@command
 def ingest_wide(spark, store: Store, wide, output, current_year=None, single_line=False):
     """Add the listings of the wide CSV to the store."""
     ingesting.ingest_wide(store, wide, output, _year(current_year), multiline=not single_line)
 
 
+@command
 def publish(spark, store: ParquetStore, output, as_of=None):
     """Write the ten market reports and their refresh stamp."""
     publishing.publish_reports(spark, store, output, as_of).show(truncate=False)
 
 
+@command
 def upsert_pricing(spark, store: ParquetStore, records, current_year=None):
     """Merge the latest scraped prices, years and mileages into the store."""
     refreshing.upsert_pricing(store, read_table(spark, "raw_adverts", records), _year(current_year))
 
 
+@command
 def refresh_fact(spark, store: ParquetStore):
     """Build the store's partitioned fact table, or rewrite those of its years that have changed."""
     refreshing.refresh_fact(spark, store, store.fact_path)
     store.register_fact_partitions()
 
 
+@command
 def compact(spark, store: ParquetStore):
     """Rewrite each table in one piece, after many small loads."""
     run_together(spark, lambda table: store.replace(table.name, store[table.name]), BASE_TABLES)
 
 
+@command
 def link_features(spark, store: ParquetStore, records):
     """Add newly scraped comfort features, and the stored listings' links to them, to the store."""
     features.link_features(store, read_table(spark, "raw_adverts", records))
 
 
+@command
 def delete_removed(spark, store: ParquetStore, pages):
     """Delete the adverts that the site has taken down."""
     deleting.delete_listings(store, deleting.removed_listings(read_table(spark, "crawl_pages", pages)))
 
 
+@command
 def delete_features(spark, store: ParquetStore, feature_ids):
     """Delete comfort features, unless a listing still has one of them."""
     deleting.delete_unless_used(store, small_frame(spark, zip(feature_ids), "feature_id bigint"))
 
 
+@command
 def audit(spark, store: ParquetStore, output, current_year=None):
     """Check the store against its constraints."""
     auditing.audit_store_integrity(spark, store, output, _year(current_year)).show(truncate=False)
     return not spark.read.parquet(f"{output}/violations").isEmpty()
 
 
+@command
 def write_layouts(spark, store: ParquetStore, output):
     """Write the sorted copies that serve the five common lookups."""
     indexing.write_layouts(spark, store, output)
 
 
+@command
 def stream_pages(spark, inbox, store: Store, output, checkpoint=None, current_year=None):
     """Keep the store current as pages arrive."""
     page_streams.ingest_arriving_pages(spark, inbox, output, store, checkpoint, current_year)
 
 
+@command
 def stream_link_delays(spark, inbox, output):
     """Match arriving links with the fetches that follow them."""
     page_streams.match_links(spark, inbox, output)
 
 
+@command
 def stream_new_listings(spark, inbox, store: Store, output):
     """Announce each arriving advert that the store doesn't know."""
     alerts.announce_new_listings(spark, inbox, output, store)
 
 
+@command
 def stream_bargains(spark, inbox, store: Store, output):
     """Announce each arriving advert that is cheap for its make, model and year."""
     alerts.announce_bargains(spark, inbox, output, alerts.bargain_guide(store))
 
 
+@command
 def stream_price_drops(spark, inbox, output):
     """Announce each lowered price."""
     alerts.announce_price_drops(spark, inbox, output)
 
 
+@command
 def stream_outcomes(spark, inbox, output):
     """Clean arriving records and count the outcomes per hour."""
     summaries.count_outcomes(spark, inbox, output)
 
 
+@command
 def stream_spells(spark, inbox, output):
     """Track each advert's spells online."""
     summaries.track_spells(spark, inbox, output)
 
 
+@command
 def stream_prices(spark, inbox, output):
     """Keep mean prices per make and model year current."""
     summaries.track_make_year_prices(spark, inbox, output)
 
 
-COMMANDS = (
-    query, scrape_cards, scrape_feed, clean_records, split, create_store, load, ingest_pages, ingest_wide, publish,
-    upsert_pricing, refresh_fact, link_features, delete_removed, delete_features, audit, write_layouts, stream_pages,
-    stream_link_delays, stream_new_listings, stream_bargains, stream_price_drops, stream_outcomes, stream_spells,
-    stream_prices,
-)
-
-
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "store":
         where = parser.add_mutually_exclusive_group(required=True)
@@ -240,12 +265,10 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="forecourt", description="Used-car adverts on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        own = subparsers.add_parser(
-            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
-        )
-        own.set_defaults(command=command)
-        for parameter in inspect.signature(command).parameters.values():
+    for name, function in COMMANDS.items():
+        own = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        own.set_defaults(command=function)
+        for parameter in inspect.signature(function).parameters.values():
             _add_option(own, parameter)
     return parser
 

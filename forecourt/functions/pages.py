@@ -8,14 +8,20 @@ and scripts hold no elements, stray end tags are ignored and open elements end w
 import re
 from collections.abc import Sequence
 from html import unescape
+from typing import NamedTuple
 
+# Everything after a '<' that isn't text: a tag, a whole script or style sheet, a comment, a declaration.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>])[^>]*>? (.*?) (?:</\1(?=[\s/>])[^>]*>?|\Z)
-           | (/?[a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+) (>?)
-           | [!?/][^>]*>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""<( /[a-z]+>
+         | (?i: script(?=[\s/>]) .*? (?:</script(?=[\s/>])[^>]*>?|\Z)
+              | style(?=[\s/>]) .*? (?:</style(?=[\s/>])[^>]*>?|\Z) )
+         | /?[a-zA-Z] [^>=]* (?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*)*+ >?
+         | !--.*?(?:-->|\Z)
+         | [!?/][^>]*>? )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(r"(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.ASCII | re.DOTALL)
+_CODE = re.compile(r"(script|style)(?=[\s/>])[^>]*>?(.*(?=</\1)|.*)", re.ASCII | re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute a named entity needs its semicolon, so that '?a=1&copy=2' stays a query string.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
@@ -24,7 +30,7 @@ _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _CLASS = re.compile(r"\S+", re.ASCII)
 
 # Elements without content, and for some start tags the open element that they end.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDS = {"a": "a", "li": "li", "p": "p", "div": "p"}
 
 # The class of the div that holds each field of a card.
@@ -35,27 +41,51 @@ PRICE_MARK = "xprice"
 
 def _decode(text: str) -> str:
     """Decode entities. Eight digits are already out of range, and Python refuses to read thousands."""
-    return unescape(_LONG_NUMERIC_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+    return unescape(_LONG_NUMERIC_ENTITY.sub(r"&#\1", text))
 
 
-class Element:
-    """An element that knows its parent. Attributes are parsed only when asked for."""
+class Tag(NamedTuple):
+    """A start or end tag. Only a div has ``classes``, and only a script or style sheet ``code``."""
 
-    __slots__ = ("tag", "markup", "parent")
+    name: str
+    is_end: bool
+    is_empty: bool
+    attributes: dict[str, str]
+    classes: Sequence[str] = ()
+    code: str = ""
 
-    def __init__(self, tag: str, markup: str, parent: "Element | None"):
-        self.tag, self.markup, self.parent = tag, markup, parent
 
-    def get(self, name: str) -> str | None:
-        """The value of an attribute, or None."""
-        for found, *values in _ATTRIBUTE.findall(self.markup):
-            if found.lower() == name:
-                return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), "".join(values))
+def _read_tag(markup: str) -> Tag | None:
+    if found := _CODE.match(markup):
+        return Tag(found[1].lower(), False, True, {}, code=found[2])
+    if not (found := _TAG.fullmatch(markup)):
         return None
+    name, attributes = found[2].lower(), {}
+    for key, *values in _ATTRIBUTE.findall(found[3]):
+        attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), "".join(values)))
+    classes = _CLASS.findall(attributes.get("class", "")) if name == "div" else ()
+    return Tag(name, bool(found[1]), name in _EMPTY or bool(_SELF_CLOSING.search(found[3])), attributes, classes)
+
+
+class _KnownTags(dict):
+    """A site uses the same few tags over and over. Unlike ``lru_cache``, this can be shipped with a task."""
+
+    def __missing__(self, markup: str) -> Tag | None:
+        if len(self) > 10_000:
+            self.clear()
+        return self.setdefault(markup, _read_tag(markup)) if len(markup) < 200 else _read_tag(markup)
+
+
+_TAGS = _KnownTags()
+
+
+class Element:
+    """An element that knows its parent."""
+
+    __slots__ = ("name", "tag", "parent")
 
-    def div_classes(self) -> list[str]:
-        """The classes of a div; none for another element."""
-        return _CLASS.findall(self.get("class") or "") if self.tag == "div" else []
+    def __init__(self, name: str, tag: Tag | None, parent: "Element | None"):
+        self.name, self.tag, self.parent = name, tag, parent
 
 
 class Page:
@@ -64,44 +94,37 @@ class Page:
     def __init__(self, html: str | None):
         self.elements: list[Element] = []
         self.texts: list[tuple[Element, str]] = []
-        current = Element("", "", None)
-        pieces = iter([None] * _MARKUP.groups + _MARKUP.split(html or ""))
-        for code_tag, code, tag, markup, complete, text in zip(*[pieces] * (_MARKUP.groups + 1)):
-            if complete:
-                current = self._step(current, tag.lower(), markup)
-            elif code:
-                self.texts.append((Element(code_tag.lower(), "", current), code))
+        current, pieces = Element("", None, None), _MARKUP.split(html or "")
+        for tag, text in zip([None, *map(_TAGS.__getitem__, pieces[1::2])], pieces[::2]):
+            if tag and tag.is_end:
+                ended = current
+                while ended and ended.name != tag.name:
+                    ended = ended.parent
+                current = ended.parent if ended else current
+            elif tag:
+                element = Element(tag.name, tag, current.parent if _ENDS.get(tag.name) == current.name else current)
+                self.elements.append(element)
+                current = element.parent if tag.is_empty else element
+                if tag.code:
+                    self.texts.append((element, tag.code))
             if text:
-                self.texts.append((current, _decode(text)))
-
-    def _step(self, current: Element, tag: str, markup: str) -> Element:
-        """The innermost open element after a start or end tag."""
-        if tag[0] == "/":
-            name, ended = tag[1:], current
-            while ended and ended.tag != name:
-                ended = ended.parent
-            return ended.parent if ended else current
-        parent = current.parent if _ENDS.get(tag) == current.tag else current
-        element = Element(tag, markup, parent)
-        self.elements.append(element)
-        is_empty = tag in _VOID or (markup[-1:] == "/" and _SELF_CLOSING.search(markup))
-        return parent if is_empty else element
+                self.texts.append((current, _decode(text) if "&" in text else text))
 
     def cards(self) -> list[dict[str, str]]:
         """For each link in a 'gl' div within a 'dl' div: its href and the first text of each field."""
-        classes, in_list, in_grid, cards = {}, set(), set(), {}
+        in_list, in_grid, cards = set(), set(), {}
         for element in self.elements:
-            classes[element] = own = element.div_classes()
+            own = element.tag.classes
             if element.parent in in_list or "dl" in own:
                 in_list.add(element)
             if element.parent in in_grid or (element.parent in in_list and "gl" in own):
                 in_grid.add(element)
-                if element.tag == "a" and (href := element.get("href")) is not None:
+                if element.name == "a" and (href := element.tag.attributes.get("href")) is not None:
                     cards[element] = {"href": href}
         for element, text in self.texts:
             fields = []
             while element.parent in in_grid:
-                fields += [CARD_FIELDS[name] for name in classes.get(element, ()) if name in CARD_FIELDS]
+                fields += [CARD_FIELDS[name] for name in element.tag.classes if name in CARD_FIELDS]
                 if element in cards:
                     cards[element] = dict.fromkeys(fields, text) | cards[element]
                 element = element.parent
@@ -111,15 +134,16 @@ class Page:
         """The href of the first anchor whose own first text contains ``marker``."""
         first_text = dict(reversed(self.texts))
         for element in self.elements:
-            if element.tag == "a" and marker in first_text.get(element, ""):
-                return element.get("href")
+            if element.name == "a" and marker in first_text.get(element, ""):
+                return element.tag.attributes.get("href")
         return None
 
     def price(self) -> str | None:
         """The first text directly inside a child span of the price span."""
         for element, text in self.texts:
-            if element.tag == "span" == element.parent.tag:
-                if element.parent.get("class") == PRICE_MARK == element.parent.get("id"):
+            if element.name == "span" == element.parent.name:
+                outer = element.parent.tag.attributes
+                if outer.get("class") == PRICE_MARK == outer.get("id"):
                     return text
         return None
 
@@ -128,7 +152,7 @@ class Page:
         values, seen, waiting = {}, set(), {}
         any_label = re.compile("|".join(map(re.escape, labels))).search
         for element, text in self.texts:
-            if element.tag != "div" or element in seen:
+            if element.name != "div" or element in seen:
                 continue
             seen.add(element)
             for label in waiting.get(element.parent, ()):

@@ -39,17 +39,17 @@ def _listings() -> Column:
 
 
 def listings_full(spark: SparkSession, source: Source) -> DataFrame:
-    """Every listing with its attributes from all six tables; also offered as the view ``vw_listings_full``."""
+    """Every listing with its attributes from all six tables; also offered as a temporary view of this name."""
     view = full_listings(open_tables(spark, source)).select(*FULL_COLUMNS)
-    view.createOrReplaceTempView("vw_listings_full")
+    view.createOrReplaceTempView("listings_full")
     return view
 
 
 def avg_price_make_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Listings and mean price per make and model year; also offered as the view ``vw_avg_price_make_year``."""
+    """Listings and mean price per make and model year; also offered as a temporary view of this name."""
     dated = priced_listings(open_tables(spark, source)).where(F.col("year").isNotNull())
     view = dated.groupBy("make", "year").agg(_listings(), mean("price").alias("avg_price"))
-    view.createOrReplaceTempView("vw_avg_price_make_year")
+    view.createOrReplaceTempView("avg_price_make_year")
     return view
 
 

@@ -139,6 +139,7 @@ class CatalogStore(ParquetStore):
         properties = ", ".join(
             f"{_quoted(key)} = {_quoted(text)}" for key, text in constraint_properties(table).items()
         )
+        files.make_folder(self.spark, location)
         # With the default commit algorithm, an append would also publish the files that a killed one left behind.
         self.spark.sql(
             f"""

@@ -1,10 +1,15 @@
 """Reading single pages. The broken markup is made up for the tests."""
 
+import subprocess
+import sys
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from forecourt.functions.pages import Page
+from forecourt.operators import extraction
 from tests.dom import Document
 
 LABELS = ["Make", "Model", "Color"]
@@ -68,3 +73,9 @@ def test_a_card_takes_only_the_first_text_of_a_field():
 def test_a_value_at_the_end_of_a_huge_page_is_found():
     html = "<div>filler" * 50_000 + "<div>Make</div><div>Kia</div>"
     assert Page(html).labelled_values(LABELS) == {"Make": "Kia"}
+
+
+def test_the_reader_runs_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)('<a href=/2>Next').link('Next'))"
+    shipped = cloudpickle.dumps(extraction.Page)
+    assert subprocess.check_output([sys.executable, "-I", "-c", script], input=shipped, cwd=tmp_path) == b"/2\n"
