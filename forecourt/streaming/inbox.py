@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.schema import Table
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import new_folder, scratch_folder, scratch_scope
+from forecourt.workspace import is_local, new_folder, scratch_folder, scratch_scope
 
 # Listings are never forgotten, so state belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -23,7 +23,12 @@ LAST_ID = 2**63 - 1
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply, for a stream that starts in the block, those settings that the session doesn't make itself."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and one machine gains nothing from Spark's default of 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -62,7 +67,7 @@ class Inbox:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope).trigger(**trigger)
-        with _where_unset(stream.sparkSession, STATE_SETTINGS):
+        with _state_settings(stream.sparkSession):
             query = writer.option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()

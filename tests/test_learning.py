@@ -41,6 +41,8 @@ def test_price_range(spark, sample, tmp_path):
     held, (low, high) = rows[rows.held_out], rows[~rows.held_out].price.quantile([0.1, 0.9])
     coverage = held.price.between(held.low_price, held.high_price).mean()
     width = np.log(held.high_price / held.low_price).median()
+    undated = [row["listing_id"] for row in read_rows(sample, "pricing") if row["year"] is None]
+    assert np.log(rows.high_price / rows.low_price)[rows.listing_id.isin(undated)].median() > 1.5 * width
     assert 0.77 < coverage < 0.83 and width < 0.3 * math.log(high / low)
     assert tuple(evaluation(spark, tmp_path)) == pytest.approx(
         (len(held), coverage, width, math.log(high / low)), rel=0.02
