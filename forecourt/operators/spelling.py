@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_groups
+from forecourt.workspace import materialize
 
 
 def _patterns(swaps: bool) -> Column:
@@ -25,20 +26,43 @@ def _patterns(swaps: bool) -> Column:
     return F.expr(f"array_distinct(concat({', '.join(patterns)}))")
 
 
+def _with_possible_match(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The texts that share a half with an offered text. Patterns cost the square of a length, so few should need any.
+
+    One typo leaves either the first or the last half untouched, measured on the longer of the two texts.
+    """
+    halves = texts.selectExpr("*", "explode(array(length(text), length(text) + 1)) AS longer").selectExpr(
+        *keys,
+        "text_id",
+        "offer",
+        "explode(array(xxhash64(longer, left(text, (longer - 1) div 2)), "
+        "xxhash64(-longer, right(text, (longer - 1) div 2)))) AS half",
+    )
+    shared = halves.groupBy(*keys, "half").agg(F.expr("count(*) > 1 AND count(offer) > 0 AS is_shared"))
+    # Rebalancing gives this side a shuffle of its own, without which Spark couldn't split a common half.
+    matching = halves.join(shared.where("is_shared").hint("rebalance"), [*keys, "half"])
+    return texts.join(matching, [*keys, "text_id"], "left_semi")
+
+
 def best_close_text(texts: DataFrame, keys: Sequence[str], min_weight: int, swaps: bool = False) -> DataFrame:
     """For each distinct ``text`` within ``keys``, ``best``: the ``label`` and ``weight`` of the heaviest close row.
 
     Only rows of at least ``min_weight`` are offered, a text's own among them; ties go to the lowest
-    label. With ``swaps``, exchanging two neighbouring characters also counts as one typo. Texts
-    without a close row are left out.
+    label. With ``swaps``, exchanging two neighbouring characters also counts as one typo. ``best``
+    is null without a close row.
     """
     offer = F.when(F.col("weight") >= min_weight, F.struct((-F.col("weight")).alias("order"), "label", "weight"))
-    distinct = texts.groupBy(*keys, "text").agg(F.min(offer).alias("best")).withColumn("length", F.length("text"))
-    # Patterns cost the square of a text's length, and only lengths next to an offered text's can match.
-    lengths = distinct.where("best IS NOT NULL").selectExpr("explode(sequence(length - 1, length + 1)) AS length")
-    patterns = distinct.join(lengths.distinct(), "length").withColumn("pattern", F.explode(_patterns(swaps)))
-    per_pattern = patterns.groupBy(*keys, "pattern").agg(F.min("best").alias("best"), F.count("*").alias("texts"))
+    distinct = texts.groupBy(*keys, "text").agg(F.min(offer).alias("offer")).withColumn("text_id", F.md5("text"))
+    distinct = materialize(distinct)
+    patterns = materialize(
+        _with_possible_match(distinct, keys).select(
+            *keys, "text_id", "offer", F.explode(_patterns(swaps)).alias("pattern")
+        )
+    )
+    per_pattern = patterns.groupBy(*keys, "pattern").agg(F.min("offer").alias("best"), F.count("*").alias("texts"))
     matched = join_groups(
-        patterns.drop("best"), per_pattern, [*keys, "pattern"], size="texts", spread_by="text", only="best IS NOT NULL"
+        patterns, per_pattern, [*keys, "pattern"], size="texts", spread_by="text_id", only="texts > 1"
     )
-    return matched.groupBy(*keys, "text").agg(F.min("best").dropFields("order").alias("best"))
+    neighbours = matched.groupBy(*keys, "text_id").agg(F.min("best").alias("best"))
+    best = F.coalesce("best", "offer").dropFields("order")
+    return distinct.join(neighbours, [*keys, "text_id"], "left").select(*keys, "text", best.alias("best"))

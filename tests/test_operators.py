@@ -13,6 +13,7 @@ from forecourt.operators import effects, neighbours, skew
 from forecourt.operators.frames import small_frame
 from forecourt.operators.numbering import with_row_number
 from forecourt.operators.sequences import with_earlier_max
+from forecourt.operators.spelling import best_close_text
 from forecourt.operators.walks import walk
 from forecourt.plans import pricing, pricing_sql, similarity
 from tests.helpers import assert_rows, plan_of, run_sql, settings, tuples
@@ -66,6 +67,27 @@ def test_rows_are_numbered_through_across_partitions(spark):
     assert_rows(numbered, [(number, 1000 - number) for number in range(1000)])
 
 
+@pytest.mark.parametrize("swaps", [False, True])
+def test_the_best_close_text_among_all_short_texts(spark, swaps):
+    def edits(text):
+        for at in range(len(text) + 1):
+            head, tail = text[:at], text[at:]
+            yield from (head + char + rest for char in ("", *"aб😀") for rest in (tail, tail[1:]))
+            if swaps:
+                yield head + tail[:2][::-1] + tail[2:]
+
+    dice = random.Random(6)
+    weights = {"".join(dice.choices("aб😀", k=dice.randint(1, 8))): dice.randrange(20) for _ in range(400)}
+    texts = small_frame(
+        spark, [(text, text, weight) for text, weight in weights.items()], "text string, label string, weight int"
+    )
+    expected = [
+        (text, min((e for e in edits(text) if weights.get(e, 0) >= 18), key=lambda e: (-weights[e], e), default=None))
+        for text in weights
+    ]
+    assert_rows(best_close_text(texts, [], 18, swaps).select("text", "best.label"), expected)
+
+
 def test_walks_follow_long_chains_into_loops(spark):
     links = [*((node, node + 1) for node in range(300)), (300, 250), (500, 500), (600, None)]
     visits = walk(
