@@ -28,9 +28,8 @@ ENGINE_TOLERANCE = 0.15
 
 def make_spelling_map(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored make with the far commoner spelling that it is a case variant or a typo of, or else itself."""
-    counts = open_tables(spark, source)["vehicle"].groupBy(
-        F.col("make").alias("label")
-    ).agg(F.count("*").alias("weight"))
+    vehicles = open_tables(spark, source)["vehicle"]
+    counts = vehicles.groupBy(F.col("make").alias("label")).agg(F.count("*").alias("weight"))
     makes = materialize(counts.withColumn("text", F.lower(strip("label"))).where("text != ''"))
     return makes.join(best_close_text(makes, [], DOMINANCE), "text", "left").selectExpr(
         "label AS make",
@@ -115,6 +114,7 @@ def unify_model_names(spark: SparkSession, source: Source) -> DataFrame:
     Names that differ only in case, punctuation, accents or alphabet are one name ('spelling'). A name
     joins a commoner one that it is a 'typo' of, or that it continues with a 'trim' level, unless it is
     common itself and its usual body or engine shows another car. The rest are 'canonical'.
+    Rows without a letter or digit in their make or model name nothing and are left out.
     """
     key = ["canonical_make", "text"]
     spellings = materialize(_with_canonical_make(_spellings(open_tables(spark, source))))
