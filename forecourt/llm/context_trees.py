@@ -8,25 +8,29 @@ A *gram* is a byte with its context as one integer, the byte lowest and the fart
 is written alike, with a leading 1 and the bits decided so far in place of the byte. So masking the top byte of a
 node gives its parent.
 
-The subtrees below the two nearest context bytes are independent, and tasks weigh them apart. Only the crown
-above them, at most 65,535 nodes whatever the corpus, is shared.
+The two deepest levels hold most nodes. Tasks weigh them, in subtrees that the number of byte values bounds whatever
+the corpus. The levels above are tables: each is summed from the one below, and then mixed by a join to the one
+above. A node has at most 256 children, so neither step has a hot key.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Batches, map_batches, whole_groups
+from forecourt.llm.tables import settle
 
-SUBTREE_DEPTH, MAX_DEPTH = 2, 6
+TASK_LEVELS, MAX_DEPTH = 2, 6
 GRAMS_PER_BATCH = 20_000
-STIRLING_FROM = 64
-LOG_GAMMA_OF_HALVES = np.array([math.inf, *(math.lgamma(halves / 2) for halves in range(1, 2 * STIRLING_FROM))])
+# Stirling's series is taken this far up, where it is exact to ten digits.
+STIRLING_SHIFT = 10
+
+Numbers = np.ndarray | Column
 
 
 class Nodes(NamedTuple):
@@ -46,19 +50,17 @@ class Level(NamedTuple):
     estimates: np.ndarray
 
 
-def _log_gamma(halves: np.ndarray) -> np.ndarray:
-    """The log of the gamma function at ``halves / 2``."""
-    result = LOG_GAMMA_OF_HALVES[np.minimum(halves, 2 * STIRLING_FROM - 1).astype(np.int64)]
-    large = np.flatnonzero(halves >= 2 * STIRLING_FROM)
-    x = halves[large] / 2
-    result[large] = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
-    return result
+def _log_gamma(x: Numbers, log: Callable) -> Numbers:
+    y = x + STIRLING_SHIFT
+    series = (1 / 12 - (1 / 360 - 1 / 1260 / (y * y)) / (y * y)) / y
+    skipped = math.prod(x + step for step in range(STIRLING_SHIFT))
+    return (y - 0.5) * log(y) - y + math.log(2 * math.pi) / 2 + series - log(skipped)
 
 
-def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def _log_estimate(zeros: Numbers, ones: Numbers, log: Callable) -> Numbers:
     """The log of the Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
-    of_counts = _log_gamma(2 * zeros + 1) + _log_gamma(2 * ones + 1)
-    return of_counts - _log_gamma(2 * (zeros + ones) + 2) - math.log(math.pi)
+    of_counts = _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log)
+    return of_counts - _log_gamma(zeros + ones + 1, log) - math.log(math.pi)
 
 
 def _climb(nodes: Nodes, depths: range) -> tuple[list[Level], Nodes]:
@@ -67,7 +69,7 @@ def _climb(nodes: Nodes, depths: range) -> tuple[list[Level], Nodes]:
     for depth in depths:
         keys, parent = np.unique(nodes.keys & (256 ** (depth + 1) - 1), return_inverse=True)
         zeros, ones = np.bincount(parent, nodes.zeros), np.bincount(parent, nodes.ones)
-        own = _log_estimate(zeros, ones)
+        own = _log_estimate(zeros, ones, np.log)
         deeper = own if nodes.log_weighted is None else np.bincount(parent, nodes.log_weighted)
         both = np.logaddexp(own, deeper)
         weight = np.ones_like(own) if nodes.log_weighted is None else np.exp(own - both)
@@ -92,39 +94,57 @@ def _decisions(batch: pa.RecordBatch) -> Iterator[tuple[Nodes, np.ndarray]]:
         yield Nodes((grams & ~0xFF) | ((grams & 0xFF | 0x100) >> shift), counts * (1 - bit), counts * bit, None), bit
 
 
+def _upper_mixture(children: DataFrame, depth: int) -> DataFrame:
+    """``_mixture`` as a table: ``of_zero``, ``of_one`` and ``rest`` for the parents of ``children``, at ``depth``."""
+    sums = (F.sum(name).alias(name) for name in ("zeros", "ones", "log_weighted"))
+    level = children.groupBy((F.col("node") % 256 ** (depth + 1)).alias("node")).agg(*sums)
+    level = level.withColumn("own", _log_estimate(F.col("zeros"), F.col("ones"), F.ln))
+    level = level.selectExpr("*", "greatest(own, log_weighted) + log1p(exp(-abs(own - log_weighted))) AS total")
+    level = settle(level.selectExpr("node", "zeros", "ones", "exp(own - total) weight", "total - ln(2) log_weighted"))
+    if depth:
+        above = _upper_mixture(level, depth - 1).withColumnRenamed("node", "parent")
+        level = level.withColumn("parent", F.col("node") % 256**depth).join(above, "parent")
+    else:
+        level = level.selectExpr("*", "0D AS of_zero", "0D AS of_one", "1D AS rest")
+    return level.selectExpr(
+        "node",
+        "of_zero + rest * weight * (zeros + 0.5) / (zeros + ones + 1) AS of_zero",
+        "of_one + rest * weight * (ones + 0.5) / (zeros + ones + 1) AS of_one",
+        "rest * (1 - weight) AS rest",
+    )
+
+
 def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     """For each distinct ``gram`` with its training ``count``, which may be 0, the ``log10`` probability of its byte.
 
     The column ``seen`` is handed through.
     """
-    if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"The depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH} bytes")
-    subtree_depths, crown_depths = range(depth, SUBTREE_DEPTH - 1, -1), range(SUBTREE_DEPTH - 1, -1, -1)
-    crown_size = 256**SUBTREE_DEPTH
-    subtrees = grams.withColumn("subtree", F.shiftright("gram", 8) % crown_size)
-    subtrees = subtrees.repartition("subtree").sortWithinPartitions("subtree")
-
-    def weigh_subtrees(batches: Batches) -> Iterator[tuple]:
+    if not TASK_LEVELS <= depth <= MAX_DEPTH:
+        raise ValueError(f"The depth must be from {TASK_LEVELS} to {MAX_DEPTH} bytes")
+    upper_depth = depth - TASK_LEVELS
+    task_depths, upper_nodes = range(depth, upper_depth, -1), 256 ** (upper_depth + 1)
+
+    def by_subtree(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("subtree", F.shiftright(F.col("gram") % upper_nodes, 8))
+        return rows.repartition("subtree").sortWithinPartitions("subtree")
+
+    def weigh_subtrees(batches: Batches) -> Iterator[Nodes]:
         for batch in whole_groups(batches, "subtree", GRAMS_PER_BATCH):
             for leaves, _ in _decisions(batch):
-                keys, *evidence = _climb(leaves, subtree_depths)[1]
-                yield keys % crown_size, *evidence
-
-    measures = Nodes._fields[1:]
-    tops = map_batches(subtrees, weigh_subtrees, "node bigint, zeros double, ones double, log_weighted double")
-    tops = tops.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures)).toArrow()
-    evidence = (np.bincount(tops["node"].to_numpy(), tops[name].to_numpy(), crown_size) for name in measures)
-    crown = _mixture(_climb(Nodes(np.arange(crown_size), *evidence), crown_depths)[0])
-    crown = grams.sparkSession.sparkContext.broadcast(crown)
+                yield _climb(leaves, task_depths)[1]
 
     def mix_depths(batches: Batches) -> Iterator[tuple]:
-        crown_estimates, rest = crown.value
         for batch in whole_groups(batches, "subtree", GRAMS_PER_BATCH):
-            probability = 1.0
+            above, batch = batch.filter(batch["rest"].is_valid()).sort_by("gram"), batch.filter(batch["rest"].is_null())
+            nodes, rest, *estimates = (above[name].to_numpy() for name in ("gram", "rest", "of_zero", "of_one"))
+            probability, estimates = 1.0, np.array(estimates)
             for leaves, bit in _decisions(batch):
-                of_zero, of_one = _mixture(_climb(leaves, subtree_depths)[0])[0]
-                node = leaves.keys % crown_size
-                probability *= crown_estimates[bit, node] + rest[node] * np.where(bit, of_one, of_zero)
+                of_zero, of_one = _mixture(_climb(leaves, task_depths)[0])[0]
+                node = np.searchsorted(nodes, leaves.keys % upper_nodes)
+                probability *= estimates[bit, node] + rest[node] * np.where(bit, of_one, of_zero)
             yield batch["gram"], batch["seen"], np.log10(probability)
 
-    return map_batches(subtrees, mix_depths, "gram bigint, seen bigint, log10 double")
+    tops = map_batches(by_subtree(grams), weigh_subtrees, "node bigint, zeros double, ones double, log_weighted double")
+    above = _upper_mixture(tops, upper_depth).withColumnRenamed("node", "gram")
+    together = by_subtree(grams.unionByName(above, allowMissingColumns=True))
+    return map_batches(together, mix_depths, "gram bigint, seen bigint, log10 double")
