@@ -131,24 +131,25 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _undecided(leaves: DataFrame, components: DataFrame) -> DataFrame:
-    """The leaves, with their ``component``, of the roots that hold more than one component."""
+    """The leaves, with their ``component``, of the roots that hold several; ``stray`` if not of the root's largest."""
     leaves = leaves.join(components.toDF("doc_id", "component"), "doc_id", "left")
     leaves = settle(leaves.drop("branch", "size").withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = (F.min("component") != F.max("component")).alias("mixed")
-    roots = leaves.groupBy("root").agg(F.count("*").alias("size"), mixed)
-    return join_groups(leaves, roots, ["root"], size="size", spread_by="doc_id", only="mixed").drop("size", "mixed")
+    roots = leaves.groupBy("root", "component").count().groupBy("root").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest")
+    )
+    mixed = join_groups(leaves, roots, ["root"], size="size", spread_by="doc_id", only="largest.count < size")
+    return mixed.select(*leaves.columns, (F.col("component") != F.col("largest.component")).alias("stray"))
 
 
 def _blocks(leaves: DataFrame, block_weight: int) -> DataFrame:
     """Deal documents into units of like ones and units into blocks of about ``block_weight``.
 
-    Documents are alike if the first document under any of their roots is the same. Those linked to it and
-    those that aren't form different units, so that a family's units needn't meet one another.
+    Documents are alike if the first document under any of their roots is the same. Strays form units of their
+    own, so that they lie in few blocks.
     """
-    docs = leaves.groupBy("doc_id", "component", "n_shingles").agg(F.min("first").alias("first"))
-    home = F.xxhash64("first", F.col("component") <= F.col("first")).alias("home")
-    weight = (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
-    docs, measured = settle_measured(docs.select("doc_id", "component", home, weight), weight=F.sum("weight"))
+    home = F.xxhash64(F.min("first"), F.bool_or("stray")).alias("home")
+    docs = leaves.groupBy("doc_id", "component", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")).agg(home)
+    docs, measured = settle_measured(docs, weight=F.sum("weight"))
     units = F.ceil(UNITS_PER_BLOCK * F.sum("weight") / block_weight).alias("units")
     homes = docs.groupBy("home").agg(F.count("*").alias("size"), units)
     docs = join_groups(docs, homes, ["home"], size="size", spread_by="doc_id", how="left", only="units > 1")
@@ -167,12 +168,11 @@ def _remaining_links(leaves: DataFrame, texts: DataFrame, similarity: Similarity
         return pa.table(dict(zip(("left", "right"), np.array(links, np.int64).reshape(-1, 2).T)))
 
     docs = _blocks(leaves, block_weight)
-    placed = leaves.select("root", "doc_id").join(docs, "doc_id").groupBy("root", "unit", "block")
-    units = settle(placed.agg(F.min("component").alias("low"), F.max("component").alias("high")))
-    hosts = units.groupBy("root", F.col("block").alias("host")).agg(
-        F.min("low").alias("host_low"), F.max("high").alias("host_high")
-    )
-    visits = units.join(hosts, "root").where(F.least("low", "host_low") != F.greatest("high", "host_high"))
+    placed = leaves.select("root", "doc_id", "stray").join(docs, "doc_id").groupBy("root", "unit", "block")
+    units = settle(placed.agg(F.bool_or("stray").alias("stray")))
+    hosts = settle(units.groupBy("root", F.col("block").alias("host")).agg(F.bool_or("stray").alias("stray")))
+    # Two documents of different components can't both be of the largest, so a family never meets itself.
+    visits = units.where("stray").join(hosts, "root").union(units.join(hosts.where("stray"), "root"))
     visitors = docs.join(texts, "doc_id").join(visits.select("unit", "host").distinct(), "unit")
     meetings = visitors.withColumns({"lower": F.least("block", "host"), "upper": F.greatest("block", "host")})
     return meetings.groupBy("lower", "upper").applyInArrow(compare_blocks, "left bigint, right bigint")
