@@ -25,6 +25,8 @@ FURNITURE_WORDS = frozenset("""
 """.split())
 HEADER_WORDS = frozenset("header head masthead".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Names such as 'has-sidebar' say what is near an element, not what it is.
+MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 NAME_PART = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+|\d\w*")
 # Elements that are parts of running text rather than places for it.
 PROSE_TAGS = {GROUP, *"p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption".split()}
@@ -32,15 +34,16 @@ LIST_TAGS = frozenset("ul ol dl div section table".split())
 
 # A slot is part of the template if at least this many pages fill it, all alike.
 TEMPLATE_PAGES = 3
-TEMPLATE_WEIGHT, RECORD_WEIGHT, NAMED_WEIGHT, HEADLINE_WEIGHT = 0.05, 0.2, 2.0, 4.0
+# What text counts for in the template, in a record, in an element named as content, and under a headline.
+TEMPLATE_WEIGHT, RECORD_WEIGHT, NAMED_WEIGHT, HEADLINE_WEIGHT = 0.001, 0.2, 2.0, 4.0
 LINK_LIST_SHARE = 0.7
 
 
 class Slot(NamedTuple):
-    """A slot of a page: the elements around it from the outside in, its texts' numbers, and the site's evidence."""
+    """A slot: its number in page order, the elements around it from the outside in, and the site's evidence."""
 
+    number: int
     path: tuple[Pattern, ...]
-    texts: list[int]
     evidence: Evidence
 
     @property
@@ -54,6 +57,11 @@ class Slot(NamedTuple):
         """Whether this is a first-level heading."""
         return self.path[-1].tag == "h1"
 
+    @property
+    def is_running_text(self) -> bool:
+        """Whether this is a run of paragraphs that changes from page to page."""
+        return self.path[-1].tag == "p" and bool(self.path[-1].repeated) and not self.is_template
+
     @property
     def weight(self) -> float:
         """The characters outside links that a page of the site has here."""
@@ -71,7 +79,7 @@ def observe(texts: list[Text]) -> Evidence:
 def _words(element: Pattern) -> set[str]:
     if element.tag in (GROUP, element.label):
         return {element.tag}
-    return {part.lower().rstrip("0123456789") for part in NAME_PART.findall(element.label)}
+    return {part.lower().rstrip("0123456789") for part in NAME_PART.findall(MODIFIER.sub("", element.label))}
 
 
 def _by_element(slots: list[Slot]) -> dict[Pattern, list[Slot]]:
@@ -90,6 +98,7 @@ def _without_furniture(slots: list[Slot]) -> list[Slot]:
         is_furniture = element.tag in FURNITURE_TAGS or words & FURNITURE_WORDS or HIDDEN in element.label.split()
         if is_furniture or words & HEADER_WORDS:
             marked = any(slot.is_headline or any(outer.tag == "main" for outer in slot.path) for slot in inside)
+            marked |= element.tag == "form" and any(slot.is_running_text for slot in inside)
             if not marked or 2 * sum(slot.weight for slot in inside if not slot.is_headline) <= total:
                 (furniture if is_furniture else headers).add(element)
     return [s for s in slots if furniture.isdisjoint(s.path) and (s.is_headline or headers.isdisjoint(s.path))]
@@ -129,10 +138,13 @@ def _article_slots(slots: list[Slot]) -> list[Slot]:
     for parent, element in zip(path[-3:], path[-3:][1:]):
         if element.tag == "section" or (element is path[-1] and _words(element) & CONTENT_WORDS - {"article"}):
             containers.update(part for part in parent.parts if part.label == element.label or part.tag in PROSE_TAGS)
+    if path[-1].label != path[-1].tag:
+        continued = (_holder_path(slot) for slot in slots if slot.is_running_text)
+        containers.update(each[-1] for each in continued if each[:-1] == path[:-1] and each[-1].label == path[-1].label)
     others = records.difference(path)
     chosen = [slot for slot in slots if not containers.isdisjoint(slot.path) and others.isdisjoint(slot.path)]
     if not any(slot.is_headline for slot in chosen):
-        above = [slot for slot in headlines if slot.texts[0] < chosen[0].texts[0]]
+        above = [slot for slot in headlines if slot.number < chosen[0].number]
         in_site_header = above and len(above[-1].path) > 1 and _words(above[-1].path[1]) & HEADER_WORDS
         chosen += [] if in_site_header else above[-1:]
     return chosen
@@ -154,19 +166,42 @@ def _without_inserts(slots: list[Slot]) -> list[Slot]:
     return [slot for slot in slots if slot.is_headline or (link_lists.isdisjoint(slot.path) and not is_insert(slot))]
 
 
-def article_text(page: Pattern, texts: list[Text], wrapper: Pattern | None) -> str:
-    """The article's blocks in page order, one per line. A slot that ``wrapper`` lacks is judged by this page alone."""
-    known, slots = dict(matching_slots(wrapper, page)) if wrapper else {}, []
+def _article(pattern: Pattern, evidence: list[Evidence]) -> list[Slot]:
+    """The slots of ``pattern`` that are its article, given the evidence for all its slots in order."""
+    slots = []
 
     def collect(path: tuple[Pattern, ...]) -> None:
         for part in path[-1].parts:
             if part.tag == SLOT:
-                slots.append(Slot(path, part.filling, known.get(part) or observe([texts[n] for n in part.filling])))
+                slots.append(Slot(len(slots), path, evidence[len(slots)]))
             else:
                 collect((*path, part))
 
-    collect((page,))
-    if not (slots := _without_furniture(slots)):
-        return ""
-    numbers = sorted(number for slot in _without_inserts(_article_slots(slots)) for number in slot.texts)
-    return "\n".join(texts[number].text for number in numbers)
+    collect((pattern,))
+    slots = _without_furniture(slots)
+    return slots and _without_inserts(_article_slots(slots))
+
+
+class Site:
+    """A ``wrapper`` that was inferred from so many ``pages``."""
+
+    def __init__(self, wrapper: Pattern, pages: int):
+        self.wrapper = wrapper
+        self.usual_article = {slot.evidence for slot in _article(wrapper, [slot.filling for slot in wrapper.slots()])}
+        self.pages_without = pages - max((evidence.pages for evidence in self.usual_article), default=0)
+
+    def stands_beside_articles(self, slot: Slot) -> bool:
+        """Whether most pages with this slot must also have the site's usual article."""
+        return slot.evidence.pages >= max(2 * self.pages_without + 1, TEMPLATE_PAGES)
+
+
+def article_text(page: Pattern, texts: list[Text], site: Site | None) -> str:
+    """The article's blocks in page order, one per line. A slot that ``site`` lacks is judged by this page alone.
+
+    On a page that lacks the site's usual article, what stands beside it on other pages doesn't take its place.
+    """
+    known, own = dict(matching_slots(site.wrapper, page)) if site else {}, page.slots()
+    article = _article(page, [known.get(slot) or observe([texts[n] for n in slot.filling]) for slot in own])
+    if site and site.usual_article.isdisjoint(known.values()):
+        article = [slot for slot in article if not site.stands_beside_articles(slot)]
+    return "\n".join(texts[n].text for n in sorted(n for slot in article for n in own[slot.number].filling))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Batches, map_batches, slices
-from forecourt.llm.articles import article_text, observe
+from forecourt.llm.articles import Site, article_text, observe
 from forecourt.llm.html_tokens import tokenize
 from forecourt.llm.tables import one_per_id
 from forecourt.llm.wrappers import Evidence, Pattern, absorb, page_pattern, trimmed
@@ -105,12 +105,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     def extract(batches: Batches) -> Iterator[tuple]:
-        unpack = lru_cache(WRAPPERS_PER_TASK)(lambda packed: packed and Pattern.loads(zlib.decompress(packed)))
+        @lru_cache(WRAPPERS_PER_TASK)
+        def site_of(packed: bytes | None, count: int | None) -> Site | None:
+            return packed and Site(Pattern.loads(zlib.decompress(packed)), count)
+
         for batch in slices(batches, "html"):
-            rows = zip(batch["html"].to_pylist(), batch["pattern"].to_pylist())
-            texts = [article_text(*page_pattern(tokenize(html)), unpack(wrapper)) for html, wrapper in rows]
+            rows = zip(*(batch[name].to_pylist() for name in ("html", "pattern", "pages")))
+            texts = [article_text(*page_pattern(tokenize(html)), site_of(*wrapper)) for html, *wrapper in rows]
             yield batch["page_id"], batch["url"], texts, list(map(len, texts))
 
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    paired = Lookup(wrappers.select("host", "pattern"), ["host"]).join(_hosted(pages), spread_by="page_id", how="left")
+    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "pattern", "pages")
+    paired = Lookup(wrappers, ["host"]).join(_hosted(pages), spread_by="page_id", how="left")
     return map_batches(paired, extract, "page_id bigint, url string, text string, n_chars bigint")
