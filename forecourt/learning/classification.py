@@ -4,61 +4,46 @@ Each job saves its model under ``output``, scores every listing with the reloade
 writes its held-out result to the table ``evaluation``.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.clock import AS_OF
+from forecourt.learning.additive import AdditiveModel, Logistic, fit_additive
+from forecourt.learning.decisions import decide, fit_decisions
 from forecourt.learning.evaluation import area_under_curve, report
-from forecourt.learning.features import described_listings, fit_encoder, save_and_reload, sql_stage, with_held_out
+from forecourt.learning.features import Description, car_names, described_listings, folded, with_held_out
 from forecourt.operators.dedupe import keep_first
 from forecourt.operators.records import SIGHTING_ORDER, sightings
 from forecourt.operators.skew import spread
+from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import cached, materialize, new_folder
+from forecourt.workspace import materialize, new_folder
 
-# The body types that can be predicted, commonest first. Rarer ones are free text.
-BODY_TYPES = 64
-BODY_VOCABULARY = 30_000
+# What may tell a body type: a car's name, or where that says little, how it is built.
+NAMES = car_names(["make", "model"])
+BUILD = [folded(name) for name in ("drive_type", "wheel_size", "engine_size")]
+BODY_CONTEXTS = [*([name] for name in NAMES), [NAMES[0], *BUILD], [NAMES[0], BUILD[0]], BUILD[:2]]
 RISK_ATTRIBUTES = (
     "price", "year", "mileage", "engine_size", "make", "body_type", "engine_type", "transmission",
     "steering_wheel", "cleared_customs", "condition",
 )
-RISK_VOCABULARY = 32
 
 
-def fit_body_type(training: DataFrame, body_types: list[str], current_year: int) -> PipelineModel:
-    """Stages that add ``predicted_body_type``, one of ``body_types``, by naive Bayes on a listing's tokens."""
-    if not body_types:
-        return PipelineModel([sql_stage("string(null) AS predicted_body_type")])
-    encoder = fit_encoder(training, ("body_type", "make"), BODY_VOCABULARY, current_year)
-    examples = encoder.transform(training).withColumn(
-        "label", F.array_position(F.lit(body_types), F.col("body_type")) - 1
-    )
-    bayes = NaiveBayes(featuresCol="token_vector", smoothing=0.1, probabilityCol="", rawPredictionCol="")
-    name = IndexToString(inputCol="prediction", outputCol="predicted_body_type", labels=body_types)
-    return PipelineModel([*encoder.stages, bayes.fit(examples.where(F.col("label") >= 0)), name])
-
+def impute_body_type(spark: SparkSession, source: Source, output: str | None = None, doubt: float = 0.5) -> DataFrame:
+    """A predicted body type for every listing, so that searches and facets can cover those that lack one.
 
-def impute_body_type(
-    spark: SparkSession, source: Source, output: str | None = None, current_year: int = AS_OF.year
-) -> DataFrame:
-    """A predicted body type for every listing, so that searches and facets can cover those that lack one."""
+    Every body type of the training rows can be predicted. ``doubt`` is that of ``fit_decisions``.
+    """
     output = output or new_folder(spark, "body-type")
     listings = described_listings(open_tables(spark, source))
     training = listings.where("NOT held_out AND body_type != ''")
-    commonest = training.groupBy("body_type").count().orderBy(F.desc("count"), "body_type").take(BODY_TYPES)
-    body_types = [row.body_type for row in commonest]
-
-    model = save_and_reload(fit_body_type(training, body_types, current_year), path=f"{output}/model")
-    scored = materialize(model.transform(listings).select("listing_id", "held_out", "body_type", "predicted_body_type"))
-    accuracy = scored.where("held_out AND body_type != ''").agg(
+    model = write_parquet(fit_decisions(training, "body_type", BODY_CONTEXTS, doubt), f"{output}/model")
+    predicted = decide(listings, model, BODY_CONTEXTS).withColumnRenamed("decision", "predicted_body_type")
+    scored = materialize(listings.select("listing_id", "held_out", "body_type").join(predicted, "listing_id", "left"))
+    commonest = training.groupBy("body_type").count().agg(F.expr("min_by(body_type, struct(-count, body_type))"))
+    accuracy = scored.where("held_out AND body_type != ''").withColumn("baseline", commonest.scalar()).agg(
         F.count("*").alias("held_out"),
         F.expr("avg(int(body_type = predicted_body_type)) AS accuracy"),
-        F.avg(F.col("body_type").isin(body_types[:1]).cast("int")).alias("baseline_accuracy"),
+        F.expr("avg(int(body_type = baseline)) AS baseline_accuracy"),
     )
     report(accuracy, output)
     return scored
@@ -72,25 +57,20 @@ def first_sightings(raw: DataFrame) -> DataFrame:
     return firsts.select(*seen.columns, F.expr("if(seen_again, lowest_price < price, null) AS was_cut"))
 
 
-def fit_cut_risk(training: DataFrame, current_year: int) -> PipelineModel:
-    """Stages that add ``cut_probability``: a logistic regression, or the smoothed rate if only one outcome is known."""
-    cut, known = training.agg(F.count_if("was_cut"), F.count("*")).first()
-    if cut in (0, known):
-        return PipelineModel([sql_stage(f"{(cut + 1) / (known + 2)}D AS cut_probability")])
-    encoder = fit_encoder(training, (), RISK_VOCABULARY, current_year)
-    logistic = GeneralizedLinearRegression(family="binomial", predictionCol="cut_probability", regParam=0.02, tol=1e-3)
-    with cached(encoder.transform(spread(training)).selectExpr("features", "double(was_cut) AS label")) as examples:
-        return PipelineModel([*encoder.stages, logistic.fit(examples)])
-
-
 def learn_price_cut_risk(
-    spark: SparkSession, source: Source, output: str | None = None, current_year: int = AS_OF.year
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loss: Logistic = Logistic(),
+    description: Description = Description(),
 ) -> DataFrame:
     """For every sighted listing the probability, judged from its first sighting alone, that its price is cut."""
     output = output or new_folder(spark, "cut-risk")
     listings = materialize(with_held_out(first_sightings(open_tables(spark, source)["raw_adverts"])))
-    fitted = fit_cut_risk(listings.where("NOT held_out AND was_cut IS NOT NULL"), current_year)
-    model = save_and_reload(fitted, path=f"{output}/model")
-    scored = materialize(model.transform(listings).select("listing_id", "held_out", "was_cut", "cut_probability"))
+    training = spread(listings.where("NOT held_out AND was_cut IS NOT NULL"))
+    fit_additive(training.selectExpr("*", "double(was_cut) AS label"), loss, description, 0).save(f"{output}/model")
+    estimated = AdditiveModel.load(spark, f"{output}/model").transform(listings, "log_odds")
+    chance = F.expr("1 / (1 + exp(-log_odds)) AS cut_probability")
+    scored = materialize(estimated.select("listing_id", "held_out", "was_cut", chance))
     report(area_under_curve(scored.where("held_out"), "was_cut", "cut_probability"), output)
     return scored

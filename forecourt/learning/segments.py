@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from forecourt.learning.features import save_and_reload, sql_stage
 from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import materialize, materialize_measured, new_folder
+from forecourt.workspace import materialize, new_folder
 
 # Each standardised coordinate, and the value that it is made from.
 COORDINATES = {"price_score": "ln(price)", "year_score": "double(year)", "mileage_score": "ln(mileage)"}
-# Points are pooled in cells, so many to a standard deviation: the first of these that gives enough cells.
-CELLS_PER_UNIT = (8, 256, 2**20)
-ENOUGH_CELLS = 500
 
 
 def fit_scaler(cars: DataFrame) -> SQLTransformer:
@@ -33,42 +30,28 @@ def fit_scaler(cars: DataFrame) -> SQLTransformer:
     return sql_stage(*scores)
 
 
-def _pooled(points: DataFrame) -> tuple[DataFrame, int]:
-    """The mean point and number of ``cars`` of each occupied cell, in a fixed order, and the number of cells."""
-    for per_unit in CELLS_PER_UNIT:
-        cell = {f"{name}_cell": F.floor(F.col(name) * per_unit) for name in COORDINATES}
-        means = (F.avg(name).alias(name) for name in COORDINATES)
-        pooled = points.withColumns(cell).groupBy(*cell).agg(*means, F.count("*").alias("cars"))
-        cells, measured = materialize_measured(pooled.orderBy(*cell), cells=F.count("*"))
-        if measured["cells"] >= ENOUGH_CELLS:
-            break
-    return cells, measured["cells"]
-
-
-def fit_segments(cars: DataFrame, segments: int) -> PipelineModel:
-    """Stages that add the coordinates and ``segment``.
-
-    K-means runs on the weighted means of small cells, so its iterations don't rescan the listings.
-    """
+def fit_segments(cars: DataFrame, segments: int, tolerance: float) -> PipelineModel:
+    """Stages that add the coordinates and ``segment``, by k-means over all ``cars``."""
     scaler, assembler = fit_scaler(cars), VectorAssembler(inputCols=list(COORDINATES), outputCol="features")
-    cells, cell_count = _pooled(scaler.transform(cars))
-    if cell_count < 2:
+    point = F.struct("price", "year", "mileage")
+    if not cars.agg(F.min(point) < F.max(point)).first()[0]:
         return PipelineModel([scaler, sql_stage("0 AS segment")])
-    k_means = KMeans(k=segments, weightCol="cars", predictionCol="segment", seed=1, maxIter=60, tol=5e-3)
-    return PipelineModel([scaler, assembler, k_means.fit(assembler.transform(cells))])
+    k_means = KMeans(k=segments, predictionCol="segment", seed=1, initSteps=5, maxIter=100, tol=tolerance)
+    return PipelineModel([scaler, assembler, k_means.fit(assembler.transform(scaler.transform(cars)))])
 
 
 def learn_market_segments(
-    spark: SparkSession, source: Source, output: str | None = None, segments: int = 8
+    spark: SparkSession, source: Source, output: str | None = None, segments: int = 8, tolerance: float = 5e-3
 ) -> DataFrame:
     """Each listing's segment and its distance from the segment's centre.
 
+    The fit ends when no centre moves by more than ``tolerance`` standard deviations.
     Saves the scaling and the clustering as ``model``, which assigns new listings, and writes each
     segment's centre and size to the table ``segments``.
     """
     output = output or new_folder(spark, "segments")
     cars = open_tables(spark, source)["pricing"].where("price > 0 AND mileage > 0 AND year IS NOT NULL")
-    model = save_and_reload(fit_segments(cars, segments), path=f"{output}/model")
+    model = save_and_reload(fit_segments(cars, segments, tolerance), f"{output}/model")
     assigned = materialize(model.transform(cars).drop("features"))
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("listings"),

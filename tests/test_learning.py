@@ -16,7 +16,7 @@ from forecourt.plans import reports_sql
 from forecourt.sources.store import open_tables
 from forecourt.workspace import run_together
 from tests.awkward import awkward_tables
-from tests.helpers import advert, assert_rows, read_rows, run_sql, tuples, url_of
+from tests.helpers import advert, assert_rows, read_rows, run_sql, tuples, url_of, write_tables
 
 
 def frame_of(result):
@@ -75,7 +75,7 @@ def test_price_cut_risk(spark, sample, tmp_path):
     cut, uncut = (np.array(tuples(result.where(f"held_out AND was_cut = {label}")))[:, 3] for label in (True, False))
     area = (np.sign(cut[:, None] - uncut).mean() + 1) / 2
     assert area > 0.7
-    assert evaluation(spark, tmp_path).area_under_curve == pytest.approx(area, abs=1e-3)
+    assert evaluation(spark, tmp_path).area_under_curve == pytest.approx(area, abs=1e-12)
 
 
 def test_segments(spark, sample, tmp_path):
@@ -100,6 +100,40 @@ def test_segments(spark, sample, tmp_path):
     assert_rows(again.select("listing_id", "segment"), result.drop("distance"))
 
 
+@pytest.fixture(scope="module")
+def varied(tmp_path_factory):
+    """40,000 listings of 3,001 models, each with a price level, a yearly distance and one of 151 body types."""
+    dice, rows = random.Random(1), {name: [] for name in ("core", "vehicle", "pricing", "appearance")}
+    models = [(dice.lognormvariate(10, 0.8), dice.lognormvariate(9, 0.7)) for _ in range(3001)]
+    for key in range(40_000):
+        model, age = key % 3001, dice.randrange(1, 15)
+        price = 1 if dice.random() < 0.01 else models[model][0] * 0.93**age * dice.lognormvariate(0, 0.1)
+        mileage = models[model][1] * age * dice.lognormvariate(0, 0.1)
+        rows["core"].append((key, url_of(key)))
+        rows["vehicle"].append((key, f"Make {model % 40}", f"M{model}"))
+        rows["pricing"].append((key, Decimal(round(price)), 2026 - age, round(mileage)))
+        rows["appearance"].append((key, f"Body {model % 151}"))
+    return write_tables(tmp_path_factory.mktemp("varied"), **rows)
+
+
+def test_thousands_of_models_and_many_body_types_are_all_learned(spark, varied):
+    jobs = [regression.learn_asking_price, regression.learn_price_range, regression.impute_mileage]
+    jobs.append(classification.impute_body_type)
+    held_out = run_together(spark, lambda job: frame_of(job(spark, varied).where("held_out")), jobs)
+    prices, ranges, mileages, bodies = held_out
+
+    def log_error(guess):
+        return np.log(guess / prices.price).abs().median()
+
+    assert log_error(prices.predicted_price) < 0.2 * log_error(prices.price.median())
+    low, high = ranges.price.quantile([0.1, 0.9])
+    assert 0.77 < ranges.price.between(ranges.low_price, ranges.high_price).mean() < 0.83
+    assert np.log(ranges.high_price / ranges.low_price).median() < 0.25 * math.log(high / low)
+    driven = mileages.mileage
+    assert (mileages.predicted_mileage - driven).abs().median() < 0.25 * (driven.median() - driven).abs().median()
+    assert (bodies.predicted_body_type == bodies.body_type).all() and bodies.body_type.nunique() == 151
+
+
 SUPERVISED = [
     (regression.learn_asking_price, "pricing", "price", Decimal(77)),
     (regression.learn_price_range, "pricing", "price", Decimal(77)),
