@@ -30,6 +30,11 @@ class TableFolder:
         """Add ``rows`` and read them back. Giving the same ``number`` again repeats nothing."""
         return self._write(PART, rows, number)
 
+    def append_once(self, rows: DataFrame, number: int) -> None:
+        """Add ``rows`` unless change ``number`` is complete, for rows that would come out differently by now."""
+        if not self.has(number):
+            self.append(rows, number)
+
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from this table, its whole content, and read them back."""
         return self._write(WHOLE, rows, number)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.schema import Table
 from forecourt.sources.store import Source, open_tables
+from forecourt.streaming.state import Layout
 from forecourt.workspace import is_local, new_folder, scratch_folder, scratch_scope
 
 # Listings are never forgotten, so state belongs on disk rather than on the executors' heaps.
@@ -44,12 +45,14 @@ class Inbox:
     """The folder ``path``, and the pace at which a job takes its files, oldest first.
 
     Without an ``interval`` such as '5 minutes', a job works off what has arrived and stops, to be
-    started again by a scheduler. ``files_per_batch`` bounds the batches after a long pause.
+    started again by a scheduler. ``files_per_batch`` bounds the batches after a long pause, and
+    ``layout`` should suit the size of a batch.
     """
 
     path: str
     interval: str | None = None
     files_per_batch: int | None = None
+    layout: Layout = Layout()
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving rows as a stream with the declared schema of ``table``."""

@@ -16,8 +16,8 @@ from forecourt.schema import CRAWL_PAGES
 from forecourt.sources.folders import TableFolder
 from forecourt.sources.store import Source, Store, copy_store
 from forecourt.streaming.inbox import Inbox, replay
-from forecourt.streaming.state import RunningTable
-from forecourt.workspace import materialize, run_together
+from forecourt.streaming.state import CurrentTable, commit
+from forecourt.workspace import materialize, materialize_measured, run_together
 
 
 def ingest_arriving_pages(
@@ -38,10 +38,11 @@ def ingest_arriving_pages(
     def ingest(pages: DataFrame, number: int) -> None:
         intake = page_intake(store, pages, current_year or clock.now().year)
         quarantine = TableFolder(spark, f"{output}/quarantine", intake.quarantined.schema)
-        records = [partial(quarantine.append, intake.quarantined, number)]
-        # A batch that comes again finds some of its listings stored, so its first list is the true one.
-        if not gained.has(number):
-            records.append(partial(gained.append, intake.listings.select("listing_id"), number))
+        records = [
+            partial(quarantine.append, intake.quarantined, number),
+            # A batch that comes again finds some of its listings stored, so its first list is the true one.
+            partial(gained.append_once, intake.listings.select("listing_id"), number),
+        ]
         run_together(spark, call, records)
         intake.insert_into(store)
 
@@ -65,6 +66,7 @@ def _first_fetches(events: DataFrame, within_seconds: int) -> DataFrame:
     return followed.where("is_link").selectExpr(
         "fetch_id",
         "listing_id",
+        "fetched_at",
         f"if({in_time}, next.fetch_id, null) AS detail_fetch_id",
         f"if({in_time}, until - next.until, null) AS delay_micros",
     )
@@ -72,8 +74,7 @@ def _first_fetches(events: DataFrame, within_seconds: int) -> DataFrame:
 
 def _best_matches(matches: DataFrame) -> DataFrame:
     best = F.expr("min(struct(delay_micros, detail_fetch_id)) FILTER (WHERE detail_fetch_id IS NOT NULL) AS best")
-    links = matches.groupBy("fetch_id", "listing_id").agg(best)
-    return links.select("fetch_id", "listing_id", "best.detail_fetch_id", "best.delay_micros")
+    return matches.groupBy("fetch_id", "listing_id", "fetched_at").agg(best).select("*", "best.*")
 
 
 def match_links(spark: SparkSession, inbox: Inbox, output: str, within_seconds: int = HOUR) -> DataFrame:
@@ -83,32 +84,31 @@ def match_links(spark: SparkSession, inbox: Inbox, output: str, within_seconds:
     Instead each batch is matched in order with the earlier events around it, and a match is
     replaced when a late page brings a better one.
     """
-    events = RunningTable(
-        spark,
-        f"{output}/link_events",
-        "listing_id bigint, fetched_at timestamp, fetch_id bigint, is_link boolean, period bigint",
-        lambda rows: rows.distinct(),
-    )
-    matches = RunningTable(
-        spark,
-        f"{output}/link_fetches",
-        "fetch_id bigint, listing_id bigint, detail_fetch_id bigint, delay_micros bigint",
-        _best_matches,
-    )
+    when, timed = inbox.layout.by_time("fetched_at"), "listing_id bigint, fetched_at timestamp, fetch_id bigint"
+    events = CurrentTable(spark, output, "link_events", f"{timed}, is_link boolean, period bigint", when)
+    matches = CurrentTable(spark, output, "link_fetches", f"{timed}, detail_fetch_id bigint, delay_micros bigint", when)
 
     def match(batch: DataFrame, number: int) -> None:
-        arrived = events.add(batch, number)
-        # A link can match a fetch in its own period or the next, and a fetch a link in its own or the one before.
+        # A link reaches forward to the fetches that it may match, and a fetch back to the links.
+        reach = F.expr(f"timestamp_seconds(unix_seconds(fetched_at) + if(is_link, 1, -1) * {within_seconds})")
+        spans = F.collect_set(F.sequence(when, inbox.layout.by_time(reach)))
+        arrived, measured = materialize_measured(batch.distinct(), spans=spans)
+        touched = {partition for span in measured["spans"] for partition in span}
         around = arrived.selectExpr("listing_id", "explode(array(period, period + if(is_link, 1, -1))) AS period")
-        earlier = materialize(events.lookup(around, before=number))
-        matches.add(_first_fetches(arrived.unionByName(earlier), within_seconds), number)
+        nearby = materialize(events.read(touched).join(around.distinct(), around.columns, "left_semi"))
+        found = _first_fetches(arrived.unionByName(nearby), within_seconds)
+        contents = {
+            events: events.read(touched).unionByName(arrived).distinct(),
+            matches: _best_matches(matches.read(touched).unionByName(found)),
+        }
+        commit(number, contents)
 
     pages, event = inbox.read(spark, CRAWL_PAGES), ("listing_id", "fetched_at", "fetch_id")
     links = listing_cards(pages).selectExpr(*event, "true AS is_link")
     fetches = detail_fetches(served(pages, "detail")).selectExpr(*event, "false AS is_link")
     stream = links.union(fetches).withColumn("period", period_number("fetched_at", within_seconds))
     inbox.run(stream, match, f"{output}/checkpoints/link_fetches")
-    return matches.fold().withColumn("delay_ms", F.expr("delay_micros div 1000")).drop("delay_micros")
+    return matches.read().selectExpr("fetch_id", "listing_id", "detail_fetch_id", "delay_micros div 1000 AS delay_ms")
 
 
 def stream_pages_to_store(spark: SparkSession, source: Source, current_year: int = clock.AS_OF.year) -> DataFrame:

@@ -4,21 +4,20 @@ Each job keeps its tables and its checkpoint in ``output``, and returns its summ
 """
 
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import HOUR, MICROS, period_number, period_start
+from forecourt.functions.dates import DAY, HOUR, MICROS, period_number, period_start
 from forecourt.functions.text import strip_to_null
 from forecourt.operators.dedupe import keep_last
+from forecourt.operators.frames import of_listings
 from forecourt.operators.records import FAILURE_COLUMNS, SIGHTING_ORDER, judge_records, sightings, split_judged
 from forecourt.schema import FEED_COLUMNS, RAW_ADVERTS, ddl
 from forecourt.sources.folders import TableFolder
 from forecourt.sources.store import Source
 from forecourt.streaming.inbox import Inbox, replay
-from forecourt.streaming.state import RunningTable, each_record_once
-from forecourt.workspace import materialize, run_together
+from forecourt.streaming.state import CurrentTable, commit
 
 # Each hourly count, and the outcome of cleaning that it counts.
 OUTCOME_COUNTS = {
@@ -26,31 +25,41 @@ OUTCOME_COUNTS = {
 }
 
 
+def _seen_records(spark: SparkSession, inbox: Inbox, output: str, job: str) -> CurrentTable:
+    # Copies of a record share its time, so they need looking for only among the records of that time.
+    schema = "record_id bigint, scraped_at timestamp"
+    return CurrentTable(spark, output, f"{job}_record_ids", schema, inbox.layout.by_time("scraped_at"))
+
+
+def _unseen(batch: DataFrame, seen: CurrentTable) -> tuple[DataFrame, DataFrame]:
+    """The records of ``batch`` that are new, once each, and the new content of the partitions of ``seen``."""
+    records, earlier = seen.meet(batch.distinct())
+    return records.join(earlier, "record_id", "left_anti"), earlier.union(records.select(*earlier.columns)).distinct()
+
+
 def count_outcomes(spark: SparkSession, inbox: Inbox, output: str) -> DataFrame:
     """Clean each record once into ``feed`` or ``quarantine``, and count them per hour in ``hourly_outcomes``."""
     feed = TableFolder(spark, f"{output}/feed", ddl(RAW_ADVERTS.columns | FEED_COLUMNS))
     rejects = {"record_id": "bigint", "url": "string"} | dict.fromkeys(FAILURE_COLUMNS, "string")
     quarantine = TableFolder(spark, f"{output}/quarantine", ddl(rejects))
-    hourly = TableFolder(
-        spark, f"{output}/hourly_outcomes", ddl({"hour_start": "timestamp"} | dict.fromkeys(OUTCOME_COUNTS, "bigint"))
-    )
+    counts = ddl({"hour_start": "timestamp"} | dict.fromkeys(OUTCOME_COUNTS, "bigint"))
+    hourly = CurrentTable(spark, output, "hourly_outcomes", counts, period_number("hour_start", 365 * DAY))
+    seen = _seen_records(spark, inbox, output, "outcomes")
 
     def count(batch: DataFrame, number: int) -> None:
-        judged = materialize(judge_records(batch))
-        kept, rejected = split_judged(judged)
-        added = judged.groupBy(period_start("scraped_at", HOUR).alias("hour_start")).agg(
-            *(F.count_if(F.expr(condition)).alias(name) for name, condition in OUTCOME_COUNTS.items())
+        records, ids = _unseen(batch, seen)
+        judged, earlier = hourly.meet(judge_records(records).withColumn("hour_start", period_start("scraped_at", HOUR)))
+        kept, rejected = split_judged(judged.drop("hour_start"))
+        ones = (F.coalesce(F.expr(f"bigint({test})"), F.lit(0)).alias(name) for name, test in OUTCOME_COUNTS.items())
+        hours = judged.select("hour_start", *ones).unionByName(earlier).groupBy("hour_start")
+        commit(
+            number,
+            {seen: ids, hourly: hours.agg(*(F.sum(name).alias(name) for name in OUTCOME_COUNTS))},
+            partial(feed.append_once, kept, number),
+            partial(quarantine.append_once, rejected.select(*rejects), number),
         )
-        totals = added.unionByName(hourly.read(before=number)).groupBy("hour_start")
-        writes = [
-            partial(feed.append, kept, number),
-            partial(quarantine.append, rejected.select(*rejects), number),
-            partial(hourly.replace, totals.agg(*(F.sum(name).alias(name) for name in OUTCOME_COUNTS)), number),
-        ]
-        run_together(spark, call, writes)
-
-    records = each_record_once(inbox.read(spark, RAW_ADVERTS))
-    inbox.run(records, count, f"{output}/checkpoints/hourly_outcomes")
+
+    inbox.run(inbox.read(spark, RAW_ADVERTS), count, f"{output}/checkpoints/hourly_outcomes")
     return hourly.read()
 
 
@@ -73,59 +82,52 @@ def merge_spells(spells: DataFrame, silence_hours: int) -> DataFrame:
 
 def track_spells(spark: SparkSession, inbox: Inbox, output: str, silence_hours: int = 168) -> DataFrame:
     """Keep each listing's spells online in ``spells``. A late record may lengthen a spell or join two."""
-    spells = RunningTable(
-        spark,
-        f"{output}/spells",
+    schema = (
         "listing_id bigint, started_at timestamp, last_seen_at timestamp, "
-        "sightings bigint, min_price double, max_price double",
-        partial(merge_spells, silence_hours=silence_hours),
+        "sightings bigint, min_price double, max_price double"
     )
-    moments = each_record_once(sightings(inbox.read(spark, RAW_ADVERTS), "price")).selectExpr(
-        "listing_id",
-        "scraped_at AS started_at",
-        "scraped_at AS last_seen_at",
-        "1L AS sightings",
-        "price AS min_price",
-        "price AS max_price",
-    )
-    inbox.run(moments, spells.add, f"{output}/checkpoints/spells")
-    return spells.fold()
+    spells = CurrentTable(spark, output, "spells", schema, inbox.layout.by_listing())
+    seen = _seen_records(spark, inbox, output, "spells")
+
+    def extend(batch: DataFrame, number: int) -> None:
+        records, ids = _unseen(batch, seen)
+        records, earlier = spells.meet(records)
+        moments = records.selectExpr("listing_id", "scraped_at", "scraped_at", "1L", "price", "price")
+        commit(number, {seen: ids, spells: merge_spells(earlier.union(moments), silence_hours)})
+
+    inbox.run(sightings(inbox.read(spark, RAW_ADVERTS), "price"), extend, f"{output}/checkpoints/spells")
+    return spells.read()
 
 
 def _net_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("make", "year", "price").agg(F.sum("listings").alias("listings")).where("listings != 0")
+    return counts.groupBy("make", "year", "price").agg(F.sum("listings").alias("listings"))
 
 
 def track_make_year_prices(spark: SparkSession, inbox: Inbox, output: str) -> DataFrame:
     """Keep listings and mean price per make and year in ``make_year_prices``, by each listing's latest sighting."""
-    group = ["make", "year"]
-    newest = partial(keep_last, keys=["listing_id"], order=SIGHTING_ORDER)
-    latest = RunningTable(
-        spark,
-        f"{output}/latest_sightings",
-        "listing_id bigint, scraped_at timestamp, record_id bigint, make string, year int, price double",
-        newest,
-    )
+    group, decade = ["make", "year"], F.expr("pmod(year div 10, 16)")
+    sighting = "listing_id bigint, scraped_at timestamp, record_id bigint, make string, year int, price double"
+    latest = CurrentTable(spark, output, "latest_sightings", sighting, inbox.layout.by_listing())
     # Counts per price can be taken back exactly. A running sum would never recover from one absurd price.
-    prices = RunningTable(
-        spark, f"{output}/price_counts", "make string, year int, price double, listings bigint", _net_counts
-    )
-    summary = TableFolder(
-        spark, f"{output}/make_year_prices", "make string, year int, listings bigint, avg_price double"
-    )
+    prices = CurrentTable(spark, output, "price_counts", "make string, year int, price double, listings bigint", decade)
+    means = "make string, year int, listings bigint, avg_price double"
+    summary = CurrentTable(spark, output, "make_year_prices", means, F.lit(0))
 
     def upsert(batch: DataFrame, number: int) -> None:
-        arrived = latest.add(batch, number)
-        known = materialize(latest.lookup(arrived.select("listing_id"), before=number))
-        current = newest(arrived.unionByName(known))
+        arrived, earlier = latest.meet(keep_last(batch, ["listing_id"], SIGHTING_ORDER))
+        known = of_listings(earlier, arrived)
+        current = keep_last(arrived.unionByName(known), ["listing_id"], SIGHTING_ORDER)
         moves = current.withColumn("listings", F.lit(1)).unionByName(known.withColumn("listings", F.lit(-1)))
-        changed = prices.add(moves, number).select(*group).distinct()
-        refreshed = prices.lookup(changed).groupBy(*group).agg(
+        moves, counts = prices.meet(_net_counts(moves))
+        # A count that falls to 0 stays for one batch, so that its partition is rewritten even if it has no other.
+        counts = _net_counts(counts.where("listings != 0").union(moves))
+        refreshed = counts.where("listings != 0").groupBy(*group).agg(
             F.sum("listings").alias("listings"), F.expr("sum(price * listings) / sum(listings) AS avg_price")
         )
-        earlier = summary.read(before=number)
-        untouched = earlier.join(changed, [earlier[name].eqNullSafe(changed[name]) for name in group], "left_anti")
-        summary.replace(untouched.unionByName(refreshed), number)
+        before, changed = summary.read(), counts.select(F.struct(*group).alias("changed")).distinct()
+        untouched = before.join(changed, F.struct(*group) == F.col("changed"), "left_anti")
+        others = earlier.join(arrived, "listing_id", "left_anti")
+        commit(number, {latest: others.unionByName(current), prices: counts, summary: untouched.union(refreshed)})
 
     seen = sightings(inbox.read(spark, RAW_ADVERTS), strip_to_null("make").alias("make"), "year", "price")
     inbox.run(seen, upsert, f"{output}/checkpoints/make_year_prices")
