@@ -6,6 +6,7 @@ and scripts hold no elements, stray end tags are ignored and open elements end w
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
@@ -95,16 +96,23 @@ class Page:
         self.elements: list[Element] = []
         self.texts: list[tuple[Element, str]] = []
         current, pieces = Element("", None, None), _MARKUP.split(html or "")
+        # Counting the open elements by name spares a stray end tag the search through all of them.
+        open_count = defaultdict(int)
         for tag, text in zip([None, *map(_TAGS.__getitem__, pieces[1::2])], pieces[::2]):
             if tag and tag.is_end:
-                ended = current
-                while ended and ended.name != tag.name:
-                    ended = ended.parent
-                current = ended.parent if ended else current
+                staying = open_count[tag.name] - 1
+                while 0 <= staying < open_count[tag.name]:
+                    open_count[current.name] -= 1
+                    current = current.parent
             elif tag:
-                element = Element(tag.name, tag, current.parent if _ENDS.get(tag.name) == current.name else current)
+                if _ENDS.get(tag.name) == current.name:
+                    open_count[current.name] -= 1
+                    current = current.parent
+                element = Element(tag.name, tag, current)
                 self.elements.append(element)
-                current = element.parent if tag.is_empty else element
+                if not tag.is_empty:
+                    open_count[tag.name] += 1
+                    current = element
                 if tag.code:
                     self.texts.append((element, tag.code))
             if text:
@@ -121,12 +129,17 @@ class Page:
                 in_grid.add(element)
                 if element.name == "a" and (href := element.tag.attributes.get("href")) is not None:
                     cards[element] = {"href": href}
+        # A text climbs towards its cards only as far as no earlier text has come with the same field, or with none.
+        climbed = set()
         for element, text in self.texts:
-            fields = []
-            while element.parent in in_grid:
-                fields += [CARD_FIELDS[name] for name in element.tag.classes if name in CARD_FIELDS]
+            fields = {None}
+            while fields and element.parent in in_grid:
+                if None in fields:
+                    fields.update(CARD_FIELDS[name] for name in element.tag.classes if name in CARD_FIELDS)
+                fields = {field for field in fields if (element, field) not in climbed}
+                climbed.update((element, field) for field in fields)
                 if element in cards:
-                    cards[element] = dict.fromkeys(fields, text) | cards[element]
+                    cards[element] |= dict.fromkeys(fields - {None}, text)
                 element = element.parent
         return list(cards.values())
 

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -75,6 +76,21 @@ def test_a_value_at_the_end_of_a_huge_page_is_found():
     assert Page(html).labelled_values(LABELS) == {"Make": "Kia"}
 
 
+@pytest.mark.parametrize(
+    ("html", "cards"),
+    [
+        ("<div>x" * 20_000 + "</b>" * 20_000, 0),
+        ("<div class=dl><div class=gl><a href=/1>" + "<div class=l>x" * 15_000, 1),
+        ("<div class=dl><div class=gl>" + "<a href=/1><div class=l>x" * 8_000, 8_000),
+    ],
+    ids=["stray end tags", "a deep card", "nested cards"],
+)
+def test_deep_pages_take_linear_time(html, cards):
+    started = time.process_time()
+    assert Page(html).cards() == [{"href": "/1", "name": "x"}] * cards
+    assert time.process_time() - started < 1
+
+
 def test_the_reader_runs_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)('<a href=/2>Next').link('Next'))"
     shipped = cloudpickle.dumps(extraction.Page)
