@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
 from forecourt.operators.listings import Tables
+from forecourt.operators.skew import Lookup
 from forecourt.plans.reports import MID_PRICES
 from forecourt.sources.layouts import write_clustered
 from forecourt.sources.store import Source, open_tables
@@ -50,11 +51,12 @@ def write_lookup_layouts(
     # Only literal bounds reach the Parquet reader, so the id is looked up first.
     lowest_id, highest_id = named.agg(F.min("feature_id"), F.max("feature_id")).first()
     with_feature = by["feature_id"].where(F.col("feature_id").between(lowest_id, highest_id))
+    wanted = Lookup(named.select("feature_id").distinct(), ["feature_id"])
     answers = {
         "year": by["year"].where(F.col("year").between(*years)),
         "price": by["price"].where(F.col("price").between(*prices)),
         "make_model": by["make_model"].where((F.col("make") == make) & (F.col("model") == model)),
         "engine_type": by["engine_type"].where(F.col("engine_type") == engine_type),
-        "feature_id": with_feature.join(named, "feature_id", "left_semi").select("listing_id").distinct(),
+        "feature_id": wanted.join(with_feature, spread_by="listing_id").select("listing_id").distinct(),
     }
     return union_all(found.select(F.lit(lookup).alias("lookup"), "listing_id") for lookup, found in answers.items())

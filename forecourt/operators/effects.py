@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import small_frame
+from forecourt.operators.skew import Lookup
 from forecourt.workspace import materialize
 
 # Up to this many periods the system is fetched whole. Beyond it Spark applies it to one vector at a time.
 DENSE_PERIODS = 1000
 TOLERANCE = 1e-11
+STEPS_PER_PERIOD = 10
 
 
 def _centred(column: str) -> Column:
@@ -24,7 +26,7 @@ def _centred(column: str) -> Column:
 
 def _with_effects(cells: DataFrame, periods: np.ndarray, effects: np.ndarray) -> DataFrame:
     table = small_frame(cells.sparkSession, zip(periods.tolist(), effects.tolist()), "period int, effect double")
-    return cells.join(table, "period")
+    return Lookup(table, ["period"]).join(cells, spread_by="unit")
 
 
 def _period_sums(cells: DataFrame, column: str) -> np.ndarray:
@@ -50,16 +52,20 @@ def _solve_dense(cells: DataFrame, periods: np.ndarray, weights: np.ndarray, tar
 
 
 def _solve_by_gradients(cells: DataFrame, periods: np.ndarray, weights: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Preconditioned conjugate gradients."""
+    """Preconditioned conjugate gradients, which would end after one step per period but for rounding."""
     effects, residual = np.zeros(len(periods)), target
     direction = residual / weights
-    while np.abs(residual / weights).max() > TOLERANCE:
+    for _ in range(STEPS_PER_PERIOD * len(periods)):
+        if np.abs(residual / weights).max() <= TOLERANCE:
+            return effects
+        if not np.isfinite(residual).all():
+            break
         applied = _period_sums(_with_effects(cells, periods, direction), "effect")[:, 2]
         size = residual @ (residual / weights)
         step = size / (direction @ applied)
         effects, residual = effects + step * direction, residual - step * applied
         direction = residual / weights + direction * (residual @ (residual / weights)) / size
-    return effects
+    raise ArithmeticError("The period effects did not converge")
 
 
 def fit_two_way(cells: DataFrame) -> DataFrame:

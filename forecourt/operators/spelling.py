@@ -38,9 +38,9 @@ def _with_possible_match(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "explode(array(xxhash64(longer, left(text, (longer - 1) div 2)), "
         "xxhash64(-longer, right(text, (longer - 1) div 2)))) AS half",
     )
-    shared = halves.groupBy(*keys, "half").agg(F.expr("count(*) > 1 AND count(offer) > 0 AS is_shared"))
-    # Rebalancing gives this side a shuffle of its own, without which Spark couldn't split a common half.
-    matching = halves.join(shared.where("is_shared").hint("rebalance"), [*keys, "half"])
+    counted = halves.groupBy(*keys, "half").agg(F.count("*").alias("texts"), F.count("offer").alias("offers"))
+    is_shared = "texts > 1 AND offers > 0"
+    matching = join_groups(halves, counted, [*keys, "half"], size="texts", spread_by="text_id", only=is_shared)
     return texts.join(matching, [*keys, "text_id"], "left_semi")
 
 

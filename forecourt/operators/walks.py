@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.frames import union_all
+from forecourt.operators.skew import join_groups
 from forecourt.workspace import materialize_measured
 
 
@@ -26,3 +28,21 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
         )
         stride, longest = 2 * stride, measured["longest"]
     return paths.where("is_visit").selectExpr("origin AS start", "node", "hops")
+
+
+def chain_ends(links: DataFrame) -> DataFrame:
+    """Each ``node`` of ``links``, which must have no loops, with the end of its chain as its ``successor``.
+
+    Very many chains may meet in one node. A chain that has ended is set aside, and the others are split if heavy.
+    """
+    going, ended = links.select("node", "successor"), []
+    jumps = going.toDF("successor", "further")
+    while True:
+        stops = going.groupBy("successor").count().join(jumps, "successor", "left")
+        moved = join_groups(going, stops, ["successor"], size="count", spread_by="node")
+        moved, measured = materialize_measured(moved, going=F.count("further"))
+        ended.append(moved.where("further IS NULL").select("node", "successor"))
+        if not measured["going"]:
+            return union_all(ended)
+        going = moved.where("further IS NOT NULL").selectExpr("node", "further AS successor")
+        jumps = union_all([going, *ended]).toDF("successor", "further")

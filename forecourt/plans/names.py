@@ -11,7 +11,7 @@ from forecourt.operators.frames import join_all, union_all
 from forecourt.operators.listings import Tables
 from forecourt.operators.skew import Lookup
 from forecourt.operators.spelling import best_close_text
-from forecourt.operators.walks import walk
+from forecourt.operators.walks import chain_ends
 from forecourt.sources.store import Source, open_tables
 from forecourt.workspace import materialize, materialize_measured
 
@@ -93,7 +93,8 @@ def _trims(names: DataFrame, max_words: int) -> DataFrame:
     stems = names.where(F.col("weight") >= MIN_MODEL_LISTINGS).selectExpr(
         "canonical_make", "text AS target", "struct(weight, body_type, engine_size) AS stem"
     )
-    first_words = f"transform(sequence(1, {max_words}), n -> substring_index(text, ' ', n))"
+    lengths = f"sequence(1, least(size(split(text, ' ')), {max_words}))"
+    first_words = f"transform({lengths}, n -> substring_index(text, ' ', n))"
     beginnings = names.selectExpr("*", f"explode(array_distinct({first_words})) AS target")
     is_other_car = f"""
         weight >= {MIN_MODEL_LISTINGS} AND {DOMINANCE} * weight > stem.weight
@@ -129,10 +130,8 @@ def unify_model_names(spark: SparkSession, source: Source) -> DataFrame:
     links = materialize(links.selectExpr(*ends_of_link, "method"))
 
     # Every link leads to a commoner name, so a typo of a trim ends at the model.
-    ends = walk(links.selectExpr("node AS start"), links).groupBy("start").agg(
-        F.max_by("node.text", "hops").alias("target")
-    )
-    resolved = ends.join(links.selectExpr("node AS start", "method"), "start").select("start.*", "target", "method")
+    ends = chain_ends(links).join(links.select("node", "method"), "node")
+    resolved = ends.selectExpr("node.*", "successor.text AS target", "method")
     labels = Lookup(names.selectExpr("canonical_make", "text AS target", "label"), ["canonical_make", "target"])
     written = spellings.groupBy("make", "model", *key).agg(F.sum("listings").alias("listings"))
     targeted = written.join(resolved, key, "left").withColumn("target", F.coalesce("target", "text"))

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.jobs import indexing
 from forecourt.operators import effects, neighbours, skew
 from forecourt.operators.frames import small_frame
 from forecourt.operators.numbering import with_row_number
 from forecourt.operators.sequences import with_earlier_max
 from forecourt.operators.spelling import best_close_text
-from forecourt.operators.walks import walk
+from forecourt.operators.walks import chain_ends, walk
 from forecourt.plans import pricing, pricing_sql, similarity
 from tests.helpers import assert_rows, plan_of, run_sql, settings, tuples
 
@@ -170,3 +171,21 @@ def test_model_and_year_effects_are_the_least_squares_fit(spark, request, monkey
     assert_rows(
         pricing.model_year_price_effects(spark, source), [(*cell[:4], price) for cell, price in zip(cells, fitted)]
     )
+
+
+def test_chains_that_meet_in_one_node_find_their_end(spark, as_if_large):
+    links = [(node, node - 1) for node in range(1, 8)] + [(node, 5) for node in range(100, 140)] + [(-1, -2)]
+    ends = chain_ends(small_frame(spark, links, "node int, successor int"))
+    assert_rows(ends, [(node, 0 if node > 0 else -2) for node, _ in links])
+
+
+def test_effects_split_a_crowded_period_and_fail_loudly_on_values_that_are_no_numbers(spark, as_if_large, monkeypatch):
+    cells = small_frame(spark, [(1, 1, 1, 2.0), (1, 2, 1, 3.0)], "unit int, period int, weight bigint, value double")
+    assert "_shard" in plan_of(effects.fit_two_way(cells))
+    monkeypatch.setattr(effects, "DENSE_PERIODS", 0)
+    with pytest.raises(ArithmeticError, match="converge"):
+        effects.fit_two_way(cells.withColumn("value", F.lit(math.nan)))
+
+
+def test_the_lookup_of_one_feature_is_split(spark, awkward, as_if_large):
+    assert "_shard" in plan_of(indexing.write_lookup_layouts(spark, awkward))
