@@ -23,6 +23,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if it doesn't exist."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, and its parents, unless it exists."""
     file_system, location = locate(spark, path)

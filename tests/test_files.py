@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -32,11 +33,28 @@ def test_any_text_survives_csv_files_in_order(spark, tmp_path):
     assert tuples(read.select("url", "make")) == list(zip(texts, texts))
 
 
-def test_lines_keep_their_order_when_one_file_is_read_in_parallel(spark, tmp_path):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_one_file_with_quoted_line_breaks_is_read_in_blocks_as_it_is_read_whole(spark, tmp_path, ending):
+    dice, path = random.Random(1), tmp_path / "wide.csv"
+    cells = ["Kia", "", '17" wheels', '"a,b"', '"two\nlines"', '"""\n"",\n\n"', '""', '"\n"', " é ", '"a\rb"']
+    records = [f"/item/{number % 500},{dice.choice(cells)},{dice.choice(cells)}" for number in range(1500)]
+    records[700:700] = ["", '/item/900,"' + "/item/1,not,a record\n" * 400 + '",x']
+    path.write_text("\n".join(["url, make,model", *records]), encoding="utf-8-sig", newline=ending)
+    whole = tuples(read_wide_csv(spark, str(path)).orderBy("line_id").drop("line_id"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = read_wide_csv(spark, str(path))
+        assert lines.select("line_id.file_block_start").distinct().count() > 15
+        assert len(whole) == 1501 and tuples(lines.orderBy("line_id").drop("line_id")) == whole
+        vehicles = split_csv(spark, str(path), f"{tmp_path}/in_blocks")["vehicle"]
+    assert_rows(vehicles, split_csv(spark, str(path), f"{tmp_path}/whole")["vehicle"])
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_lines_keep_their_order_when_one_file_is_read_in_parallel(spark, tmp_path, multiline):
     urls = [url_of(number) for number in range(3000, 0, -1)]
     (tmp_path / "wide.csv").write_text("\n".join(["url", *urls]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
-        lines = read_wide_csv(spark, f"{tmp_path}/wide.csv", multiline=False)
+        lines = read_wide_csv(spark, f"{tmp_path}/wide.csv", multiline)
         assert lines.rdd.getNumPartitions() > 8
         assert tuples(lines.orderBy("line_id").select("url")) == list(zip(urls))
 
