@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import SPACE, capture
 
-_NUMBER = rf"\A{SPACE}*+([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACE}*+\z"
-_INTEGER = rf"\A{SPACE}*+([+-]?[0-9]++){SPACE}*+\z"
+_DECIMAL = r"([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+_NUMBER = rf"\A{SPACE}*+{_DECIMAL}{SPACE}*+\z"
+# A scraped number may be padded with Unicode white space, but not with the ASCII separators that cells lose too.
+_SCRAPED_NUMBER = rf"\A\p{{IsWhite_Space}}*+{_DECIMAL}\p{{IsWhite_Space}}*+\z"
+_INTEGER = r"\A\p{IsWhite_Space}*+([+-]?[0-9]++)\p{IsWhite_Space}*+\z"
 # Room for every bigint, with as many places again behind the point.
 _WIDE_DECIMAL = "decimal(38,19)"
 
@@ -19,9 +22,9 @@ def _is_finite(digits: Column) -> Column:
     return F.abs(digits.cast("double")) < float("inf")
 
 
-def number_text(text: Column) -> Column:
+def number_text(text: Column, pattern: str = _NUMBER) -> Column:
     """The digits of a finite ASCII decimal as written, sign and exponent included; otherwise null."""
-    return capture(text, _NUMBER, lambda digits: F.when(_is_finite(digits), digits))
+    return capture(text, pattern, lambda digits: F.when(_is_finite(digits), digits))
 
 
 def loose_number_text(text: Column) -> Column:
@@ -31,7 +34,7 @@ def loose_number_text(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite ASCII decimal as a double; otherwise null."""
-    return number_text(text).cast("double")
+    return number_text(text, _SCRAPED_NUMBER).cast("double")
 
 
 def parse_integer(text: Column, kind: str) -> Column:

@@ -3,12 +3,13 @@
 from forecourt.functions.text import MISSING_MARKERS
 
 SPACE = r"[\t-\r\x1c-\x1f\x85\pZ]"
+PADDING = r"[\t-\r\x85\pZ]"
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
-def strip(text: str) -> str:
+def strip(text: str, space: str = SPACE) -> str:
     """``text`` without Unicode white space at either end."""
-    return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
+    return f"regexp_replace({text}, '^{space}+|{space}+$', '', 'g')"
 
 
 def cell(text: str) -> str:

@@ -1,15 +1,15 @@
 """Record cleaning in DuckDB SQL, for the tests to compare with."""
 
-from forecourt.functions.values_sql import SPACE, digits, integer, listing_id, strip, utc_day
+from forecourt.functions.values_sql import PADDING, SPACE, digits, integer, listing_id, strip, utc_day
 
 JUDGED_RECORDS = f"""
     WITH pieces AS (
         SELECT DISTINCT *,
-            {strip("replace(price[2:], ',', '')")} AS price_text,
-            {strip("left(engine_size, -2)")} AS engine_text,
+            {strip("replace(price[2:], ',', '')", PADDING)} AS price_text,
+            {strip("left(engine_size, -2)", PADDING)} AS engine_text,
             regexp_split_to_array({strip("mileage")}, '{SPACE}+') AS tokens,
-            {strip("wheel_size[2:]")} AS wheel_text,
-            {strip("year")} AS year_text
+            {strip("wheel_size[2:]", PADDING)} AS wheel_text,
+            {strip("year", PADDING)} AS year_text
         FROM raw_adverts
     ), parsed AS (
         SELECT *,
