@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -13,7 +14,9 @@ from forecourt.errors import ConfigurationError, InputError, IntegrityError
 from forecourt.functions.urls import SITE
 from forecourt.jobs import (
     auditing,
+    curating,
     deleting,
+    exporting,
     features,
     indexing,
     ingesting,
@@ -26,13 +29,13 @@ from forecourt.jobs import (
 )
 from forecourt.operators.frames import small_frame
 from forecourt.queries import QUERIES
-from forecourt.schema import BASE_TABLES
+from forecourt.schema import BASE_TABLES, STORE_TABLES
 from forecourt.session import build_session
 from forecourt.sources import files
-from forecourt.sources.catalog import CatalogStore
-from forecourt.sources.database import URL_VARIABLE, Database, DatabaseStore
+from forecourt.sources.catalog import CatalogStore, buckets_for
+from forecourt.sources.database import CONNECTIONS, URL_VARIABLE, Database, DatabaseStore
 from forecourt.sources.feeds import FORMATS
-from forecourt.sources.store import FolderStore, ParquetStore, Store, open_tables, read_table
+from forecourt.sources.store import FolderStore, ParquetStore, Source, Store, open_tables, read_table
 from forecourt.streaming import alerts, summaries
 from forecourt.streaming import pages as page_streams
 from forecourt.streaming.inbox import Inbox
@@ -46,6 +49,14 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 OPTIONS = {
     "name": {"help": "the query", "choices": sorted(QUERIES), "metavar": "NAME"},
     "source": {"help": "a folder of Parquet tables"},
@@ -57,9 +68,15 @@ OPTIONS = {
     "checkpoint": {"help": "where the stream records its progress (default: in the output folder)"},
     "site_prefix": {"help": "what to put in front of each card's link"},
     "formats": {"help": "the feed formats", "nargs": "+", "choices": FORMATS},
-    "single_line": {
-        "help": "no cell holds a line break, so large files can be read in parallel", "action": "store_true"
+    "single_line": {"help": "no cell holds a line break, which saves a scan of large files", "action": "store_true"},
+    "reports": {"help": "the reports to run (default: all)", "nargs": "+", "choices": publishing.REPORTS},
+    "parameters": {
+        "help": "values, as JSON or plain text, such as offset=50; for a report, segment_search.offset=50",
+        "nargs": "+",
+        "type": _parameter,
+        "metavar": "NAME=VALUE",
     },
+    "connections": {"help": "the most connections to the database per table", "type": int},
     "current_year": {"help": "the latest possible model year (default: this year)", "type": int},
     "as_of": {"help": "the refresh stamp, in UTC unless it has an offset (default: now)", "type": _moment},
     "feature_ids": {"help": "the features to delete", "nargs": "+", "type": int},
@@ -77,10 +94,17 @@ def _year(current_year: int | None) -> int:
     return current_year or clock.now().year
 
 
+def _checked(function: Callable, parameters: dict) -> dict:
+    """``parameters``, if they are among those that a query takes after the session and the source."""
+    if unknown := parameters.keys() - list(inspect.signature(function).parameters)[2:]:
+        raise ConfigurationError(f"{function.__name__} has no parameter {', '.join(sorted(unknown))}")
+    return parameters
+
+
 @command
-def query(spark, name, source, output=None):
+def query(spark, name, source, output=None, parameters=()):
     """Run a named query, and write its result or show its first rows."""
-    result = QUERIES[name](spark, source)
+    result = QUERIES[name](spark, source, **_checked(QUERIES[name], dict(parameters)))
     if output:
         files.write_parquet(result, f"{output}/{name}")
     else:
@@ -138,9 +162,28 @@ def ingest_wide(spark, store: Store, wide, output, current_year=None, single_lin
 
 
 @command
-def publish(spark, store: ParquetStore, output, as_of=None):
-    """Write the ten market reports and their refresh stamp."""
-    publishing.publish_reports(spark, store, output, as_of).show(truncate=False)
+def publish(spark, store: Source, output, as_of=None, reports=tuple(publishing.REPORTS), parameters=()):
+    """Write the market reports and their refresh stamp, from one state of the store."""
+    selection = {name: {} for name in reports}
+    for name, value in parameters:
+        report, _, parameter = name.partition(".")
+        if report not in selection:
+            raise ConfigurationError(f"{name} doesn't start with the name of a report that is run")
+        selection[report] |= _checked(publishing.REPORTS[report], {parameter: value})
+    publishing.publish_reports(spark, store, output, as_of, selection).show(truncate=False)
+
+
+@command
+def export(spark, store: ParquetStore, output, current_year=None, connections=CONNECTIONS):
+    """Set up the whole schema in the database that the environment names, and copy the store into it."""
+    target = DatabaseStore(spark, Database.from_environment(), connections=connections, tables=STORE_TABLES)
+    exporting.export_store(store, target, output, _year(current_year)).groupBy("table_name", "reason").count().show()
+
+
+@command
+def curate(spark, store: Source, output):
+    """Write the cleaned market table, and the listings that it leaves out."""
+    curating.build_curated_listings(spark, store, output)
 
 
 @command
@@ -245,13 +288,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.name == "store":
         where = parser.add_mutually_exclusive_group(required=True)
         where.add_argument("--store", help="the folder of the store")
-        if parameter.annotation is Store:
+        if parameter.annotation in (Store, Source):
             where.add_argument("--database", action="store_true", help=f"use the database that {URL_VARIABLE} names")
+            parser.add_argument("--connections", default=CONNECTIONS, **OPTIONS["connections"])
+        parser.set_defaults(only_reads=parameter.annotation is Source)
         in_catalog = parameter.annotation is CatalogStore
         parser.add_argument(
             "--namespace", required=in_catalog, help="keep the store as catalog tables in this namespace"
         )
-        parser.add_argument("--buckets", type=int, help="the number of buckets of a new store in the catalog")
+        parser.add_argument("--buckets", type=int, help="the buckets of a new catalog store (default: by input size)")
     elif parameter.name == "inbox":
         parser.add_argument("--inbox", required=True, help="the folder that Parquet files arrive in")
         parser.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
@@ -281,9 +326,12 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str):
     if name != "store":
         return getattr(options, name)
     if options.store is None:
-        return DatabaseStore(spark, Database.from_environment()).create()
+        store = DatabaseStore(spark, Database.from_environment(), connections=options.connections)
+        return store if options.only_reads else store.create(getattr(options, "current_year", None))
     if options.namespace:
-        return CatalogStore(spark, options.namespace, options.store, options.buckets).create()
+        given = [getattr(options, name, None) for name in ("source", "wide", "pages")]
+        buckets = options.buckets or buckets_for(spark, filter(None, given + getattr(options, "deliveries", [])))
+        return CatalogStore(spark, options.namespace, options.store, buckets).create()
     return FolderStore(spark, options.store)
 
 

@@ -12,7 +12,7 @@ from forecourt.operators.frames import union_all
 from forecourt.plans.reports import build_partitioned_fact
 from forecourt.schema import CORE, FACT, FEATURE, LISTING_FEATURE, OF_LISTING, STORE_TABLES, TABLES
 from forecourt.sources.store import ParquetStore, Source, copy_store, open_tables
-from forecourt.workspace import materialize, run_together
+from forecourt.workspace import materialize, observed, run_together
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +39,16 @@ def removed_listings(pages: DataFrame) -> DataFrame:
 def delete_listings(store: ParquetStore, listings: DataFrame) -> dict[str, tuple[int, int]]:
     """Delete the listings from core and every table that refers to it; returns (rows before, deleted) for each.
 
-    Core goes last, so a stop leaves no orphans and a rerun finishes the job. A table that holds
-    none of the listings is not rewritten.
+    Core goes last, so a stop leaves no orphans and a rerun finishes the job. Each table is read
+    once, and counted on its way.
     """
     doomed = materialize(listings.select("listing_id").distinct()).withColumn("doomed", F.lit(True))
 
     def delete(name: str) -> tuple[int, int]:
-        rows = store[name]
-        before, deleted = rows.join(doomed, "listing_id", "left").agg(F.count("*"), F.count("doomed")).first()
-        if deleted:
-            store.replace(name, rows.join(doomed, "listing_id", "left_anti"))
+        marked = store[name].join(doomed, "listing_id", "left")
+        marked, counts = observed(marked, before=F.count("*"), deleted=F.count("doomed"))
+        store.replace(name, marked.where("doomed IS NULL"))
+        before, deleted = counts.get["before"], counts.get["deleted"]
         log.info("%s: %d of %d rows deleted", name, deleted, before)
         return before, deleted
 

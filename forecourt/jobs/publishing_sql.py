@@ -1,5 +1,6 @@
-"""The sizes of the published reports in DuckDB SQL, for the tests to compare with."""
+"""The published reports in DuckDB SQL, for the tests to compare with."""
 
+from forecourt.jobs.exporting_sql import COPIED_TABLES
 from forecourt.plans import reports_sql
 
 REPORTS = {
@@ -24,3 +25,14 @@ PUBLISHED_REPORTS = f"""
         TIMESTAMPTZ '2026-01-15 00:00:00+00' AS refreshed_day, 2026 AS current_year, 1 AS current_month
     FROM ({REPORT_SIZES})
 """
+
+REPORT_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS report, row_number() OVER () AS position, * FROM ({query})" for name, query in REPORTS.items()
+)
+
+DATABASE_REPORT_ROWS = f"""
+    WITH {COPIED_TABLES}
+    SELECT report, position, make, model, year, listings,
+        coalesce(price, avg_price, make_avg_price, avg_price_per_km_excluding_zero_mileage)::DOUBLE AS amount
+    FROM ({REPORT_ROWS})
+"""

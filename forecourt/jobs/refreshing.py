@@ -1,20 +1,21 @@
 """Bring stored prices up to date, which the insert-only loaders never do, and the fact table after them."""
 
 import logging
-from collections import ChainMap
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.clock import AS_OF
 from forecourt.operators.dedupe import keep_last
+from forecourt.operators.frames import of_listings
 from forecourt.operators.listings import Tables, fact_rows
 from forecourt.operators.records import SIGHTING_ORDER, sightings
 from forecourt.operators.table_files import in_range, stored_value
 from forecourt.plans.reports import build_partitioned_fact
 from forecourt.schema import PRICING
 from forecourt.sources import files
-from forecourt.sources.fact import clear_year, read_fact, write_fact, year_band
+from forecourt.sources.fact import band_of, clear_year, has_years, read_fact, write_fact
 from forecourt.sources.store import ParquetStore, Source, copy_store, open_tables
 from forecourt.workspace import materialize, materialize_measured, new_folder, run_together
 
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def pricing_changes(tables: Tables, raw: DataFrame, current_year: int) -> DataFrame:
-    """The pricing rows that each stored listing's latest sighting would add or alter, with their ``action``.
+    """The pricing rows that stored listings' latest sightings would add or alter, with ``action`` and ``old_year``.
 
     A value that is out of range or doesn't fit its stored type becomes null.
     """
@@ -36,7 +37,8 @@ def pricing_changes(tables: Tables, raw: DataFrame, current_year: int) -> DataFr
     stored = tables["pricing"].select("listing_id", F.struct(*values).alias("stored"))
     compared = latest.join(tables["core"].select("listing_id"), "listing_id").join(stored, "listing_id", "left")
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("action")
-    return compared.where(~F.col("stored").eqNullSafe(F.struct(*values))).select(*PRICING.columns, action)
+    differing = compared.where(~F.col("stored").eqNullSafe(F.struct(*values)))
+    return differing.select(*PRICING.columns, action, F.col("stored.year").alias("old_year"))
 
 
 def merged_pricing(pricing: DataFrame, changes: DataFrame) -> DataFrame:
@@ -45,9 +47,15 @@ def merged_pricing(pricing: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_pricing(store: ParquetStore, raw: DataFrame, current_year: int) -> DataFrame:
-    """Merge the latest sightings in ``raw`` into the store's pricing in one step; returns the changes."""
+    """Merge the latest sightings in ``raw`` into the store's pricing, and its fact table if it has one.
+
+    The fact table goes first, so a rerun after a stop finds the same changes again. They are returned.
+    """
     changes, measured = materialize_measured(pricing_changes(store, raw, current_year), rows=F.count("*"))
     if measured["rows"]:
+        if has_years(store.spark, store.fact_path):
+            patch_fact(store.spark, store, changes, store.fact_path)
+            store.register_fact_partitions()
         store.replace(PRICING.name, merged_pricing(store[PRICING.name], changes))
     log.info("%d pricing rows inserted or updated", measured["rows"])
     return changes
@@ -60,6 +68,27 @@ def upsert_latest_pricing(spark: SparkSession, source: Source, current_year: int
     return store[PRICING.name].join(actions, "listing_id", "left").fillna({"action": "unchanged"})
 
 
+def _rewrite_years(rows: DataFrame, fact_path: str, filled: Collection[int], emptied: Collection[int]) -> None:
+    spark = rows.sparkSession
+    if filled:
+        write_fact(rows.where(F.col("year").isin(list(filled))), fact_path, keep_other_years=True)
+    run_together(spark, lambda year: clear_year(spark, fact_path, band_of(year), year), emptied)
+    log.info("%d years rewritten, %d emptied", len(filled), len(emptied))
+
+
+def patch_fact(spark: SparkSession, tables: Tables, changes: DataFrame, fact_path: str) -> list[int]:
+    """Apply ``pricing_changes`` to the years that they touch, which are returned. Doing so twice changes nothing.
+
+    No other year is read, pricing isn't read at all, and vehicle only for the changed listings' makes.
+    """
+    touched = changes.agg(F.array_union(F.collect_set("old_year"), F.collect_set("year"))).first()[0]
+    staying = read_fact(spark, fact_path).where(F.col("year").isin(touched)).join(changes, "listing_id", "left_anti")
+    entering = fact_rows({"pricing": changes, "vehicle": of_listings(tables["vehicle"], changes)})
+    rows, found = materialize_measured(entering.unionByName(staying.drop("year_band")), years=F.collect_set("year"))
+    _rewrite_years(rows, fact_path, found["years"], set(touched).difference(found["years"]))
+    return touched
+
+
 def _fingerprints(fact: DataFrame, name: str) -> DataFrame:
     """Per year a struct of the row count and a sum of row hashes, which any changed value alters."""
     # A hash passes over nulls, so where they stand is hashed too.
@@ -71,33 +100,29 @@ def _fingerprints(fact: DataFrame, name: str) -> DataFrame:
 def refresh_fact(spark: SparkSession, tables: Tables, fact_path: str) -> DataFrame:
     """Rewrite the years of the fact table that no longer agree with ``tables``, and leave the others' files alone.
 
-    What to rewrite follows from the data rather than from a list of changes, so a rerun repairs
+    This compares everything, and so builds a new table, takes in loads and deletes, and repairs
     whatever a stop left. Returns each year with ``rows_before`` and whether it ``changed``.
     """
     wanted = fact_rows(tables)
     current = read_fact(spark, fact_path) if files.exists(spark, fact_path) else wanted.limit(0)
     compared = _fingerprints(current, "before").join(_fingerprints(wanted, "after"), "year", "full")
     years = materialize(compared.withColumn("changed", ~F.col("before").eqNullSafe(F.col("after"))))
-    stale = years.where("changed").select("year", year_band(F.col("year")).alias("band"), "after").collect()
-    if rewritten := [partition.year for partition in stale if partition.after]:
-        write_fact(wanted.where(F.col("year").isin(rewritten)), fact_path, keep_other_years=True)
-    emptied = [partition for partition in stale if not partition.after]
-    run_together(spark, lambda partition: clear_year(spark, fact_path, partition.band, partition.year), emptied)
-    log.info("%d years rewritten, %d emptied", len(rewritten), len(emptied))
+    stale = dict(years.where("changed").select("year", F.isnotnull("after")).collect())
+    filled = {year for year, has_rows in stale.items() if has_rows}
+    _rewrite_years(wanted, fact_path, filled, stale.keys() - filled)
     return years.select("year", F.coalesce("before.rows", F.lit(0)).alias("rows_before"), "changed")
 
 
 def refresh_fact_partitions(spark: SparkSession, source: Source, current_year: int = AS_OF.year) -> DataFrame:
     """Build the fact table, apply the archived records' pricing changes to it, and account for every year."""
     tables, fact_path = open_tables(spark, source), new_folder(spark, "fact")
-    build_partitioned_fact(spark, tables, fact_path)
+    before = materialize(build_partitioned_fact(spark, tables, fact_path).groupBy("year").count())
     changes = materialize(pricing_changes(tables, tables["raw_adverts"], current_year))
-    merged = ChainMap({PRICING.name: merged_pricing(tables[PRICING.name], changes)}, tables)
-    years = refresh_fact(spark, merged, fact_path)
+    changed = F.col("year").isin(patch_fact(spark, tables, changes, fact_path))
     after = read_fact(spark, fact_path).groupBy("year").agg(F.count("*").alias("rows"), F.sum("price").alias("total"))
-    return years.join(after, "year", "left").selectExpr(
+    return before.join(after, "year", "full").withColumn("changed", changed).selectExpr(
         "year",
-        "rows_before",
+        "coalesce(count, 0) AS rows_before",
         "coalesce(rows, 0) AS rows_after",
         "CAST(coalesce(total, 0) AS decimal(38,2)) AS price_sum",
         "changed",

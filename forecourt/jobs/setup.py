@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
 from forecourt.operators.listings import Tables, fact_rows
-from forecourt.schema import BASE_TABLES, FACT, Table
-from forecourt.sources.catalog import VIEWS, CatalogStore
-from forecourt.sources.store import Source, open_tables
+from forecourt.schema import BASE_TABLES, FACT, VIEWS, Table
+from forecourt.sources.catalog import CatalogStore, buckets_for
+from forecourt.sources.store import FolderStore, Source, open_tables
 from forecourt.workspace import new_folder
 
 
@@ -26,7 +26,9 @@ def fill_store(store: CatalogStore, tables: Tables) -> None:
 def set_up_store(
     spark: SparkSession, namespace: str, location: str, tables: Tables, buckets: int | None = None
 ) -> CatalogStore:
-    """Create whatever is absent of the store, and fill it from ``tables``."""
+    """Create whatever is absent of the store, and fill it from ``tables``, whose files size the buckets by default."""
+    if buckets is None and isinstance(tables, FolderStore):
+        buckets = max(buckets_for(spark, tables.folder(table.name).paths()) for table in BASE_TABLES)
     store = CatalogStore(spark, namespace, location, buckets).create()
     fill_store(store, tables)
     return store

@@ -17,14 +17,12 @@ PEERS = ["make", "model", "year"]
 
 
 class Snapshot(dict):
-    """One state of the six tables for many questions, which then share the join of vehicle and pricing.
-
-    A Parquet DataFrame lists its files when it is made, so later changes to the store don't reach it.
-    """
+    """The listing tables for many questions, which then share one join of vehicle and pricing."""
 
     def __init__(self, tables: Tables):
-        super().__init__({table.name: tables[table.name] for table in LISTING_TABLES})
-        self.priced = materialize(priced_listings(dict(self)))
+        super().__init__(tables)
+        vehicles = tables["vehicle"].withColumn("has_vehicle", F.lit(True))
+        self.joined = materialize(tables["pricing"].join(vehicles, "listing_id", "left"))
 
 
 def full_listings(tables: Tables, details: Sequence[str] = DETAIL_TABLES) -> DataFrame:
@@ -36,7 +34,7 @@ def full_listings(tables: Tables, details: Sequence[str] = DETAIL_TABLES) -> Dat
 def priced_listings(tables: Tables) -> DataFrame:
     """Listings in both vehicle and pricing that have a price, be it 0."""
     if isinstance(tables, Snapshot):
-        return tables.priced
+        return tables.joined.where("has_vehicle AND price IS NOT NULL").drop("has_vehicle")
     return tables["vehicle"].join(tables["pricing"].where(F.col("price").isNotNull()), "listing_id")
 
 
@@ -53,16 +51,18 @@ def listing_equipment(tables: Tables) -> DataFrame:
 
 def fact_rows(tables: Tables) -> DataFrame:
     """The rows of the fact table: pricing rows that have a year, with the make where it is known."""
+    if isinstance(tables, Snapshot):
+        return tables.joined.where("year IS NOT NULL").select(*FACT.columns)
     dated = tables["pricing"].where(F.col("year").isNotNull())
     return dated.join(tables["vehicle"], "listing_id", "left").select(*FACT.columns)
 
 
 def stored_listings(tables: Tables) -> DataFrame:
     """One row per listing in any of the six tables, with all their columns."""
-    frames = [tables[table.name] for table in LISTING_TABLES]
-    ids = union_all(frame.select("listing_id") for frame in frames)
-    # Left joins keep the partitioning of the ids, where a chain of full joins would shuffle at every step.
-    return join_all([ids.distinct(), *frames], "left")
+    rows = union_all(tables[table.name] for table in LISTING_TABLES)
+    # A listing has at most one row in each table, so there is nothing to reduce before the shuffle.
+    merged = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns[1:])
+    return rows.repartition("listing_id").groupBy("listing_id").agg(*merged)
 
 
 def stored_values(tables: Tables, listings: DataFrame) -> DataFrame:

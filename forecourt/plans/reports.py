@@ -18,9 +18,9 @@ from forecourt.functions.numbers import exact_mean, mean, rounded_mean
 from forecourt.operators.frames import join_all, of_listings
 from forecourt.operators.listings import DETAIL_TABLES, fact_rows, full_listings, priced_listings
 from forecourt.schema import FULL_COLUMNS
-from forecourt.sources.fact import read_fact, write_fact
-from forecourt.sources.store import Source, open_tables
-from forecourt.workspace import materialize, new_folder
+from forecourt.sources.fact import has_years, read_fact, write_fact
+from forecourt.sources.store import ParquetStore, Source, open_tables
+from forecourt.workspace import materialize, new_folder, scratch_folder
 
 OVERVIEW_COLUMNS = tuple(
     name for name in FULL_COLUMNS if name not in ("engine_size", "drive_type", "interior_material", "sunroof")
@@ -189,9 +189,15 @@ def build_partitioned_fact(spark: SparkSession, source: Source, fact_path: str |
 
 
 def _fact_for_years(spark: SparkSession, source: Source, fact_path: str | None, years: tuple[int, int]) -> DataFrame:
-    if fact_path:
-        return read_fact(spark, fact_path, years)
-    return build_partitioned_fact(spark, source).where(F.col("year").between(*years))
+    """These years of the fact table at ``fact_path``, or of the store's own. Without either, just they are built."""
+    if not fact_path:
+        tables = open_tables(spark, source)
+        if isinstance(tables, ParquetStore) and has_years(spark, tables.fact_path):
+            fact_path = tables.fact_path
+        else:
+            fact_path = scratch_folder(spark)
+            write_fact(fact_rows(tables).where(F.col("year").between(*years)), fact_path)
+    return read_fact(spark, fact_path, years)
 
 
 def make_prices_for_years(
@@ -201,7 +207,7 @@ def make_prices_for_years(
     top: int = 10,
     fact_path: str | None = None,
 ) -> DataFrame:
-    """The dearest makes within ``years``, from the fact table at ``fact_path`` or else a newly built one."""
+    """The dearest makes within ``years``, from the fact table at ``fact_path`` or else the store's."""
     return (
         _fact_for_years(spark, source, fact_path, years)
         .where(F.col("price").isNotNull())
@@ -220,7 +226,7 @@ def segment_summary(
     prices: tuple[int, int] = MID_PRICES,
     fact_path: str | None = None,
 ) -> DataFrame:
-    """Count and mean price of one segment, from the fact table at ``fact_path`` or else a newly built one."""
+    """Count and mean price of one segment, from the fact table at ``fact_path`` or else the store's."""
     segment = _fact_for_years(spark, source, fact_path, years).where(F.col("price").between(*prices))
     return segment.agg(_listings(), mean("price").alias("avg_price"))
 

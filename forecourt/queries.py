@@ -2,7 +2,9 @@
 
 from forecourt.jobs import (
     auditing,
+    curating,
     deleting,
+    exporting,
     features,
     indexing,
     ingesting,
@@ -57,6 +59,9 @@ QUERIES = {
         ingesting.ingest_pages_to_store,
         ingesting.ingest_wide_csv_to_store,
         publishing.publish_market_reports,
+        exporting.export_store_to_database,
+        publishing.publish_database_reports,
+        curating.build_curated_listings,
         deleting.delete_removed_listings,
         deleting.delete_features,
         refreshing.upsert_latest_pricing,

@@ -146,6 +146,24 @@ FULL_COLUMNS = (
     "listing_id", "url", "make", "model", "year", "price", "mileage", "engine_size", "engine_type", "transmission",
     "drive_type", "body_type", "color", "interior_material", "sunroof", "cleared_customs", "condition",
 )
+# The two views, in SQL that Spark and relational databases share. Only names are in lower case.
+VIEWS = {
+    "vw_listings_full": f"""
+        SELECT {", ".join(FULL_COLUMNS)}
+        FROM {{schema}}.core
+        JOIN {{schema}}.pricing USING (listing_id)
+        LEFT JOIN {{schema}}.vehicle USING (listing_id)
+        LEFT JOIN {{schema}}.specs USING (listing_id)
+        LEFT JOIN {{schema}}.appearance USING (listing_id)
+        LEFT JOIN {{schema}}.status USING (listing_id)
+    """,
+    "vw_avg_price_make_year": """
+        SELECT make, year, COUNT(*) AS listings, CAST(SUM(price) AS {double}) / COUNT(*) AS avg_price
+        FROM {schema}.vehicle JOIN {schema}.pricing USING (listing_id)
+        WHERE price IS NOT NULL AND year IS NOT NULL
+        GROUP BY make, year
+    """,
+}
 
 
 # What the crawl and its suppliers deliver.

@@ -3,32 +3,19 @@
 Tables with a listing_id are bucketed on it, so joins between them need no shuffle.
 """
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.errors import ConfigurationError
-from forecourt.schema import FACT, FULL_COLUMNS, STORE_TABLES, TABLES, Table
+from forecourt.schema import FACT, STORE_TABLES, TABLES, VIEWS, Table
 from forecourt.sources import fact, files
 from forecourt.sources.folders import WHOLE, TableFolder
 from forecourt.sources.store import BUCKETS_FOLDER, ParquetStore
 
-VIEWS = {
-    "vw_listings_full": f"""
-        SELECT {", ".join(FULL_COLUMNS)}
-        FROM {{namespace}}.core
-        JOIN {{namespace}}.pricing USING (listing_id)
-        LEFT JOIN {{namespace}}.vehicle USING (listing_id)
-        LEFT JOIN {{namespace}}.specs USING (listing_id)
-        LEFT JOIN {{namespace}}.appearance USING (listing_id)
-        LEFT JOIN {{namespace}}.status USING (listing_id)
-    """,
-    "vw_avg_price_make_year": """
-        SELECT make, year, count(*) AS listings, double(sum(price)) / count(*) AS avg_price
-        FROM {namespace}.vehicle JOIN {namespace}.pricing USING (listing_id)
-        WHERE price IS NOT NULL AND year IS NOT NULL
-        GROUP BY make, year
-    """,
-}
+BYTES_PER_BUCKET = 256 << 20
 
 
 def _quoted(text: str) -> str:
@@ -51,11 +38,17 @@ def constraint_properties(table: Table) -> dict[str, str]:
     return properties
 
 
+def buckets_for(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The buckets for a store whose largest table has the size of the data at ``paths``; one per core at least."""
+    size = sum(files.size(spark, path) for path in paths)
+    return max(math.ceil(size / BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+
+
 class CatalogStore(ParquetStore):
     """The store in ``namespace``, with its files under ``location``.
 
-    ``buckets`` applies to a new location, which remembers it; aim at about 1 GB of the largest
-    table in each. The default is one per core.
+    ``buckets`` applies to a new location, which remembers it. Take it from ``buckets_for``, as
+    the set-up and the commands do with their input.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str, buckets: int | None = None):
@@ -65,7 +58,7 @@ class CatalogStore(ParquetStore):
         recorded = files.children(spark, f"{self.location}/{BUCKETS_FOLDER}")
         if not recorded and any(files.exists(spark, f"{self.location}/{table.dataset}") for table in STORE_TABLES):
             raise ConfigurationError(f"{location} holds a store that isn't in a catalog; copy it to a new location")
-        self.buckets = int(recorded[0]) if recorded else buckets or spark.sparkContext.defaultParallelism
+        self.buckets = int(recorded[0]) if recorded else buckets or buckets_for(spark, [])
         self.fact_path = f"{self.location}/{FACT.dataset}"
 
     def create(self) -> "CatalogStore":
@@ -76,7 +69,7 @@ class CatalogStore(ParquetStore):
             if not self.spark.catalog.tableExists(self._identifier(table.name)):
                 self._create_table(table)
         for name, query in VIEWS.items():
-            body = query.format(namespace=self.namespace)
+            body = query.format(schema=self.namespace, double="DOUBLE")
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._identifier(name)} AS {body}")
         return self
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import small_frame
 from forecourt.schema import FACT
+from forecourt.sources import files
 
 # The ranges of model years, both ends included. Every other year falls into the default range.
 YEAR_BANDS = {"2010s": (2010, 2019), "2020s": (2020, 2029)}
@@ -20,6 +21,11 @@ def year_band(year: Column) -> Column:
     return F.coalesce(*(F.when(year.between(*years), name) for name, years in YEAR_BANDS.items()), F.lit(DEFAULT_BAND))
 
 
+def band_of(year: int) -> str:
+    """``year_band`` for one year."""
+    return next((name for name, (first, last) in YEAR_BANDS.items() if first <= year <= last), DEFAULT_BAND)
+
+
 def write_fact(rows: DataFrame, path: str, keep_other_years: bool = False) -> None:
     """Replace the table, or with ``keep_other_years`` only the years that occur in ``rows``."""
     # Rebalancing merges thin years into one task and splits a crowded year over several.
@@ -34,6 +40,11 @@ def clear_year(spark: SparkSession, path: str, band: str, year: int) -> None:
     nothing.write.mode("overwrite").parquet(f"{path}/year_band={band}/year={year}")
 
 
+def has_years(spark: SparkSession, path: str) -> bool:
+    """Whether a fact table has been written at ``path``."""
+    return any(name.startswith(f"{PARTITIONS[0]}=") for name in files.children(spark, path))
+
+
 def read_fact(spark: SparkSession, path: str, years: tuple[int, int] | None = None) -> DataFrame:
     """The table with its ``year_band``; given ``years``, only the partitions from the first to the last."""
     rows = spark.read.schema(f"{FACT.ddl}, year_band string").parquet(path).select(*FACT.columns, "year_band")

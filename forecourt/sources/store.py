@@ -1,13 +1,13 @@
 """The store: the listing tables behind one interface, so that every job runs on every kind of store."""
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import ConfigurationError, InputError
-from forecourt.schema import ARCHIVE_TABLES, FACT, TABLES
+from forecourt.schema import ARCHIVE_TABLES, FACT, LISTING_TABLES, TABLES
 from forecourt.sources import files
 from forecourt.sources.fact import read_fact
 from forecourt.sources.folders import TableFolder
@@ -28,6 +28,10 @@ class Store(Mapping[str, DataFrame]):
     def insert(self, rows: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables, parents before their children."""
 
+    def frozen(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """The tables as they stand now. A Parquet DataFrame lists its files once, so later changes don't reach it."""
+        return {name: self[name] for name in names}
+
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)
 
@@ -109,6 +113,12 @@ def open_tables(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     return FolderStore(spark, source)
 
 
+def frozen_listings(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """One state of the six listing tables of ``source``."""
+    tables, names = open_tables(spark, source), [table.name for table in LISTING_TABLES]
+    return tables.frozen(names) if isinstance(tables, Store) else {name: tables[name] for name in names}
+
+
 def copy_store(spark: SparkSession, source: Source) -> FolderStore:
     """A copy of ``source`` in the shared folder, for jobs that must leave the original as it is."""
     tables, root = open_tables(spark, source), new_folder(spark, "store")

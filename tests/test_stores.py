@@ -1,10 +1,12 @@
 """Loading and maintaining the three kinds of store: all or nothing, repeatable, and safe to stop."""
 
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from forecourt.errors import ConfigurationError, InputError, IntegrityError
 from forecourt.jobs import auditing, deleting, features, ingesting, loading, refreshing, setup
@@ -12,7 +14,7 @@ from forecourt.operators.constraints import require_valid
 from forecourt.operators.frames import small_frame
 from forecourt.plans import reports, reports_sql
 from forecourt.schema import LISTING, LISTING_TABLES, TABLES
-from forecourt.sources import database
+from forecourt.sources import catalog, database
 from forecourt.sources.catalog import CatalogStore
 from forecourt.sources.store import FolderStore, copy_store, open_tables
 from tests.awkward import detail_html
@@ -91,6 +93,53 @@ def test_a_bad_delivery_changes_nothing_and_later_ones_still_load(store, deliver
     assert sizes(store) == [1, 0, 0, 0, 0, 0]
 
 
+@pytest.fixture
+def reads(monkeypatch):
+    """How often each table of a folder store has been asked for."""
+    counts, read = Counter(), FolderStore.__getitem__
+    monkeypatch.setattr(FolderStore, "__getitem__", lambda store, name: counts.update([name]) or read(store, name))
+    return counts
+
+
+def test_many_deliveries_look_the_store_up_once_and_see_each_other(store, delivery, reads):
+    deliveries = [
+        delivery(core="listing_id,url\n1,a"),
+        delivery(core="listing_id,url\n2,b", pricing="listing_id\n9"),
+        delivery(core="listing_id,url\n3,a\n4,b", pricing="listing_id\n1\n4"),
+        delivery(pricing="listing_id\n1"),
+    ]
+    inserted = [sum(report.inserted.values()) for report in loading.load_deliveries(store, deliveries, YEAR)]
+    assert inserted == [1, 0, 3, 0]
+    assert reads == Counter(["core", *loading.FILES])
+
+
+def test_a_delete_reads_each_table_once(store, reads):
+    put(store, core=[(1, "a"), (2, "b")], vehicle=[(1, "Kia", None)])
+    counts = deleting.delete_listings(store, small_frame(store.spark, [(1,)], "listing_id bigint"))
+    assert (counts["core"], counts["vehicle"], counts["specs"]) == ((2, 1), (1, 1), (0, 0))
+    assert reads == Counter(list(counts))
+
+
+def test_a_fact_table_is_patched_by_an_upsert_and_answers_its_reports(spark, awkward, reads):
+    store = copy_store(spark, awkward)
+    reports.build_partitioned_fact(spark, store, store.fact_path)
+    changes = refreshing.upsert_pricing(store, store["raw_adverts"], YEAR)
+    expected = reports.make_prices_for_years(spark, dict(store)), reports.segment_summary(spark, dict(store))
+    reads.clear()
+    refreshing.patch_fact(spark, store, changes, store.fact_path)
+    with stopping(reports, "write_fact", lambda *_: True):
+        assert_rows(reports.make_prices_for_years(spark, store), expected[0])
+        assert_rows(reports.segment_summary(spark, store), expected[1])
+    assert reads == {"vehicle": 1}
+    assert refreshing.refresh_fact(spark, store, store.fact_path).where("changed").isEmpty()
+
+
+def test_the_buckets_of_a_new_store_follow_the_size_of_its_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "BYTES_PER_BUCKET", 10)
+    (tmp_path / "input").write_bytes(bytes(5001))
+    assert catalog.buckets_for(spark, [f"{tmp_path}/input", f"{tmp_path}/absent"]) == 501
+
+
 def test_customs_default_to_false_only_if_the_column_is_absent(store, delivery):
     loading.load_delivery(store, delivery(core="listing_id,url\n1,a", status="listing_id\n1"), YEAR)
     loading.load_delivery(store, delivery(core="listing_id,url\n2,b", status="listing_id,cleared_customs\n2,"), YEAR)
@@ -274,14 +323,26 @@ class TestDatabase:
             with pytest.raises(IntegrityError):
                 put(store, core=[(1, "a")], **bad)
         assert sizes(store) == [0] * 6
-        catalog = store.spark.read.jdbc(store.database.url, "SYS.SYSTABLES")
-        assert catalog.where("TABLETYPE = 'T'").count() == 6
+        listed = store.spark.read.jdbc(store.database.url, "SYS.SYSTABLES")
+        assert listed.where("TABLETYPE = 'T'").count() == 6
 
     def test_text_comes_back_unchanged(self, store):
         vehicles = [(1, "", None), (-(2**63), "Արագիլ 😀 ", "long " * 20_000)]
         put(store, core=[(1, "a"), (-(2**63), "b")], vehicle=vehicles)
         assert_rows(store["vehicle"], vehicles)
 
+    def test_urls_of_any_length_are_kept_whole_and_unique(self, store):
+        urls = [(1, "u" * 40_000 + "a"), (2, "u" * 40_000 + "b"), (3, "c"), (4, "c ")]
+        put(store, core=urls)
+        with pytest.raises(IntegrityError):
+            put(store, core=[(5, urls[0][1])])
+        assert_rows(store["core"], urls)
+
+    def test_each_connection_reads_its_own_range_of_ids(self, store):
+        put(store, core=[(key, str(key)) for key in range(41)])
+        ranges = store["core"].groupBy(F.spark_partition_id()).agg(F.min("listing_id"), F.max("listing_id"))
+        assert_rows(ranges, [(0, 0, 9), (1, 10, 19), (2, 20, 29), (3, 30, 40)])
+
     def test_rows_doubled_by_a_repeated_task_are_staged_again(self, store, monkeypatch):
         write, calls = DataFrameWriter.jdbc, []
 
