@@ -63,7 +63,7 @@ class Similarity:
         """
         depth = self.root_depth + BRANCH_DEPTH
         places = self.trees * depth
-        signatures = np.full((len(sets), places), np.iinfo(np.uint64).max)
+        signatures = np.full((len(sets), places), np.iinfo(np.uint64).max, np.uint64)
         for signature, shingles in zip(signatures, sets):
             if len(shingles):
                 turn = np.arange(math.ceil(THROWS_PER_VALUE * places / len(shingles)), dtype=np.uint64)[:, None]
