@@ -84,14 +84,19 @@ def _find_pieces(data: np.ndarray, offsets: np.ndarray, width: int, anchor_bytes
 def _excerpts(rows: DataFrame, stretches: Column, width: int) -> DataFrame:
     """The ``bytes`` under each stretch of windows of each ``text``, in rows of bounded length."""
 
-    def cut(stretch: Column) -> Column:
-        def excerpt(start: Column) -> Column:
-            size = F.least(stretch["end"] - start, F.lit(WINDOWS_PER_ROW)) + width - 1
-            return F.struct(start.alias("start"), F.col("text").cast("binary").substr(start + 1, size).alias("bytes"))
+    def starts(stretch: Column) -> Column:
+        every = F.sequence(stretch["start"], stretch["end"] - 1, F.lit(WINDOWS_PER_ROW))
+        return F.transform(every, lambda start: stretch.withField("start", start))
 
-        return F.transform(F.sequence(stretch["start"], stretch["end"] - 1, F.lit(WINDOWS_PER_ROW)), excerpt)
+    def excerpts(data: Column) -> Column:
+        def excerpt(part: Column) -> Column:
+            size = F.least(part["end"] - part["start"], F.lit(WINDOWS_PER_ROW)) + width - 1
+            return F.struct(part["start"].alias("start"), data.substr(part["start"] + 1, size).alias("bytes"))
 
-    return rows.select("doc_id", F.inline(F.flatten(F.transform(stretches, cut))))
+        return F.transform(F.flatten(F.transform(stretches, starts)), excerpt)
+
+    # As a lambda's argument, a text is turned into bytes once rather than once per excerpt.
+    return rows.select("doc_id", F.inline(F.flatten(F.transform(F.array(F.col("text").cast("binary")), excerpts))))
 
 
 def _suspects(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.dedupe import keep_last
 from forecourt.operators.skew import spread
 from forecourt.workspace import materialize_measured
 
@@ -32,7 +31,10 @@ def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     """
     rows = rows.where(F.col(key).isNotNull())
     most = rows.groupBy(key).count().agg(F.max("count")).first()[0]
-    return keep_last(rows, [key], [*content, F.to_json(F.struct("*"))]) if most and most > 1 else rows
+    if not most or most == 1:
+        return rows
+    last = F.max_by(F.struct("*"), F.struct(*content, F.to_json(F.struct("*"))))
+    return rows.groupBy(key).agg(last.alias("row")).select("row.*")
 
 
 def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
