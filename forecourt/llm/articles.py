@@ -6,13 +6,15 @@ element is, that is believed.
 """
 
 import re
-from collections import Counter, defaultdict
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 
 import xxhash
 
-from forecourt.llm.html_tokens import HIDDEN, Text
-from forecourt.llm.wrappers import GROUP, SLOT, Evidence, Pattern, matching_slots
+from forecourt.llm.html_tokens import HIDDEN, Text, tokenize
+from forecourt.llm.wrappers import GROUP, SLOT, Evidence, Layout, Pattern, matching_slots, page_pattern
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog search".split())
@@ -30,21 +32,26 @@ MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 NAME_PART = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+|\d\w*")
 # Elements that are parts of running text rather than places for it.
 PROSE_TAGS = {GROUP, *"p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption".split()}
-LIST_TAGS = frozenset("ul ol dl div section table".split())
+BOX_TAGS = frozenset("ul ol dl div section table".split())
 
 # A slot is part of the template if at least this many pages fill it, all alike.
 TEMPLATE_PAGES = 3
 # What text counts for in the template, in a record, in an element named as content, and under a headline.
 TEMPLATE_WEIGHT, RECORD_WEIGHT, NAMED_WEIGHT, HEADLINE_WEIGHT = 0.001, 0.2, 2.0, 4.0
+# And where the site as a whole has its articles.
+USUAL_WEIGHT = 4.0
 LINK_LIST_SHARE = 0.7
 
+Path = tuple[Pattern, ...]
+
 
 class Slot(NamedTuple):
     """A slot: its number in page order, the elements around it from the outside in, and the site's evidence."""
 
     number: int
-    path: tuple[Pattern, ...]
+    path: Path
     evidence: Evidence
+    in_usual_article: bool
 
     @property
     def is_template(self) -> bool:
@@ -105,103 +112,141 @@ def _without_furniture(slots: list[Slot]) -> list[Slot]:
 
 
 def _is_record(element: Pattern, inside: list[Slot]) -> bool:
-    """Whether the element is one of several alike with fields of their own, as comments are, but no section."""
-    if not element.repeated or element.tag in PROSE_TAGS or element.tag in ("tr", "section"):
+    """Whether the element is one of several with fields of their own, as comments and teasers are, but no section."""
+    if not element.repeated or len(inside) < 2:
         return False
-    return len(inside) > 1 and not any(slot.path[-1].tag in ("h1", "h2", "h3") for slot in inside)
+    tags = {slot.path[-1].tag for slot in inside}
+    if element.tag in PROSE_TAGS or element.tag in ("tr", "section"):
+        return element.tag == "li" and not tags.isdisjoint(["p", "div"])
+    return tags.isdisjoint(["h1"] if element.tag == "article" else ["h1", "h2", "h3"])
+
 
+def _is_paragraph(element: Pattern) -> bool:
+    """Whether the element is a part of running text, or one of a row of plain wrappers around such parts."""
+    only_part = element.parts[0] if len(element.parts) == 1 else None
+    is_wrapper = element.repeated and only_part and only_part.tag in (SLOT, "p") and not only_part.repeated
+    return element.tag in PROSE_TAGS or bool(is_wrapper)
 
-def _holder_path(slot: Slot) -> tuple[Pattern, ...]:
+
+def _holder_path(slot: Slot) -> Path:
     """The path to the nearest element around the slot that is more than a paragraph."""
     path = slot.path
-    while len(path) > 1 and (path[-1].tag in PROSE_TAGS or (path[-1].repeated and path[-1].outline == {(SLOT,)})):
+    while len(path) > 1 and _is_paragraph(path[-1]):
         path = path[:-1]
-    return path
+    return tuple(element for element in path if element.tag != GROUP)
+
+
+def _headed(headlines: list[Slot], slots: list[Slot]) -> set[Pattern]:
+    """The elements that a headline heads: its holder, any article around it, and the next text's holder."""
+    headed, running = set(), [slot for slot in slots if slot.is_running_text]
+    for headline in headlines:
+        following = bisect(running, headline.number, key=lambda slot: slot.number)
+        headed.update(_holder_path(slot)[-1] for slot in (headline, *running[following : following + 1]))
+        headed.update(element for element in headline.path if element.tag == "article")
+    return headed or {element for slot in slots for element in slot.path if element.tag == "article"}
+
+
+def _promise(holder: Path, headed: set[Pattern]) -> float:
+    """What the text of a holder counts for, by where the holder stands."""
+    is_named = any(_words(element) & CONTENT_WORDS for element in holder[-2:])
+    is_within = not headed.isdisjoint(holder[1:-1])
+    return NAMED_WEIGHT**is_named * (HEADLINE_WEIGHT if holder[-1] in headed else NAMED_WEIGHT**is_within)
+
+
+def _continues(best: Path, holder: Path, inside: list[Slot], headed: set[Pattern]) -> bool:
+    """Whether another holder is part of the same article as the ``best``: within it, like it, or just around it."""
+    articles = [element for element in best if element.tag == "article"]
+    if (articles or best)[-1] in holder or any(slot.in_usual_article and not slot.is_headline for slot in inside):
+        return True
+    under_headline = len(best) > 2 and best[-2] in headed
+    is_content = best[-1].tag == "section" or bool(_words(best[-1]) & CONTENT_WORDS - {"article"})
+    if holder == best[:-1]:
+        return (under_headline or is_content) and not articles
+    if holder[:-1] != best[:-1] or holder[-1].label != best[-1].label:
+        return False
+    signs = under_headline, best[-1].label != best[-1].tag, any(slot.is_running_text for slot in inside)
+    return is_content or sum(signs) >= 2
 
 
 def _article_slots(slots: list[Slot]) -> list[Slot]:
-    """The slots in the weightiest holder of running text, in its like siblings, and the headline above them."""
+    """The slots in the weightiest holder of running text, in those that continue it, and the headline above them."""
     records = {element for element, inside in _by_element(slots).items() if _is_record(element, inside)}
     headlines = [slot for slot in slots if slot.is_headline and not slot.is_template and slot.weight]
-    headed = {_holder_path(slot)[-1] for slot in headlines}
-    scores = Counter()
+    headed, holders = _headed(headlines, slots), defaultdict(list)
     for slot in slots:
-        path = _holder_path(slot)
-        weight = slot.weight * (1 if records.isdisjoint(path) else RECORD_WEIGHT)
-        weight *= NAMED_WEIGHT if any(_words(element) & CONTENT_WORDS for element in path[-2:]) else 1
-        weight *= HEADLINE_WEIGHT if path[-1] in headed or any(element.tag == "article" for element in path) else 1
-        scores[path] += weight * (TEMPLATE_WEIGHT if slot.is_headline else 1)
-    path = max(scores, key=scores.get)
-
-    articles = [element for element in path if element.tag == "article"]
-    containers = set(articles[-1:] or path[-1:])
-    for parent, element in zip(path[-3:], path[-3:][1:]):
-        if element.tag == "section" or (element is path[-1] and _words(element) & CONTENT_WORDS - {"article"}):
-            containers.update(part for part in parent.parts if part.label == element.label or part.tag in PROSE_TAGS)
-    if path[-1].label != path[-1].tag:
-        continued = (_holder_path(slot) for slot in slots if slot.is_running_text)
-        containers.update(each[-1] for each in continued if each[:-1] == path[:-1] and each[-1].label == path[-1].label)
-    others = records.difference(path)
-    chosen = [slot for slot in slots if not containers.isdisjoint(slot.path) and others.isdisjoint(slot.path)]
+        holders[_holder_path(slot)].append(slot)
+
+    def worth(slot: Slot) -> float:
+        weight = slot.weight * TEMPLATE_WEIGHT**slot.is_headline * USUAL_WEIGHT**slot.in_usual_article
+        return weight if records.isdisjoint(slot.path) else weight * RECORD_WEIGHT
+
+    def score(holder: Path) -> float:
+        return sum(map(worth, holders[holder])) * _promise(holder, headed)
+
+    best = max(holders, key=score)
+    body = max(holders[best], key=worth)
+    others = records.difference(body.path)
+    parts = (inside for holder, inside in holders.items() if _continues(best, holder, inside, headed))
+    chosen = [slot for inside in parts for slot in inside if others.isdisjoint(slot.path)]
     if not any(slot.is_headline for slot in chosen):
-        above = [slot for slot in headlines if slot.number < chosen[0].number]
-        in_site_header = above and len(above[-1].path) > 1 and _words(above[-1].path[1]) & HEADER_WORDS
-        chosen += [] if in_site_header else above[-1:]
-    return chosen
+        # In the page's header a heading is the site's name, unless it is known to change.
+        titles = [s for s in headlines if s.evidence.pages >= TEMPLATE_PAGES or not _words(s.path[1]) & HEADER_WORDS]
+        chosen += [slot for slot in titles if slot.number < holders[best][0].number][-1:]
+    return _without_inserts(chosen, body)
 
 
-def _without_inserts(slots: list[Slot]) -> list[Slot]:
-    """Drop from an article the lists of links, and the template's own words between its paragraphs."""
-    body, link_lists = max(slots, key=lambda slot: slot.weight), set()
-    for element, inside in _by_element(slots).items():
-        if element.tag in LIST_TAGS and (element not in body.path or not body.weight):
-            linked, chars = sum(slot.evidence.link_chars for slot in inside), sum(s.evidence.chars for s in inside)
-            if linked > LINK_LIST_SHARE * chars:
-                link_lists.add(element)
+def _without_inserts(slots: list[Slot], body: Slot) -> list[Slot]:
+    """Drop from an article the lists of links, the template's own words, and the boxes that open with such words."""
+    boxes = set()
 
     def is_insert(slot: Slot) -> bool:
-        like_body = slot.path[-1].label == body.path[-1].label and _holder_path(slot) == _holder_path(body)
-        return slot.is_template and not body.is_template and not like_body
+        if not slot.is_template or slot.is_headline or body.is_template:
+            return False
+        return slot.path[-1].label != body.path[-1].label or _holder_path(slot) != _holder_path(body)
 
-    return [slot for slot in slots if slot.is_headline or (link_lists.isdisjoint(slot.path) and not is_insert(slot))]
+    for element, inside in _by_element(slots).items():
+        if element.tag in BOX_TAGS and (element not in body.path or not body.weight):
+            linked, chars = sum(slot.evidence.link_chars for slot in inside), sum(s.evidence.chars for s in inside)
+            if linked > LINK_LIST_SHARE * chars or (element.tag in ("div", "section") and is_insert(inside[0])):
+                boxes.add(element)
+    return [slot for slot in slots if slot.is_headline or (boxes.isdisjoint(slot.path) and not is_insert(slot))]
 
 
-def _article(pattern: Pattern, evidence: list[Evidence]) -> list[Slot]:
+def _article(pattern: Pattern, evidence: list[Evidence], usual: Container[Evidence] = ()) -> list[Slot]:
     """The slots of ``pattern`` that are its article, given the evidence for all its slots in order."""
     slots = []
 
-    def collect(path: tuple[Pattern, ...]) -> None:
+    def collect(path: Path) -> None:
         for part in path[-1].parts:
             if part.tag == SLOT:
-                slots.append(Slot(len(slots), path, evidence[len(slots)]))
+                slots.append(Slot(len(slots), path, evidence[len(slots)], evidence[len(slots)] in usual))
             else:
                 collect((*path, part))
 
     collect((pattern,))
     slots = _without_furniture(slots)
-    return slots and _without_inserts(_article_slots(slots))
+    return slots and _article_slots(slots)
 
 
 class Site:
-    """A ``wrapper`` that was inferred from so many ``pages``."""
-
-    def __init__(self, wrapper: Pattern, pages: int):
-        self.wrapper = wrapper
-        self.usual_article = {slot.evidence for slot in _article(wrapper, [slot.filling for slot in wrapper.slots()])}
-        self.pages_without = pages - max((evidence.pages for evidence in self.usual_article), default=0)
-
-    def stands_beside_articles(self, slot: Slot) -> bool:
-        """Whether most pages with this slot must also have the site's usual article."""
-        return slot.evidence.pages >= max(2 * self.pages_without + 1, TEMPLATE_PAGES)
-
-
-def article_text(page: Pattern, texts: list[Text], site: Site | None) -> str:
-    """The article's blocks in page order, one per line. A slot that ``site`` lacks is judged by this page alone.
-
-    On a page that lacks the site's usual article, what stands beside it on other pages doesn't take its place.
-    """
-    known, own = dict(matching_slots(site.wrapper, page)) if site else {}, page.slots()
-    article = _article(page, [known.get(slot) or observe([texts[n] for n in slot.filling]) for slot in own])
-    if site and site.usual_article.isdisjoint(known.values()):
-        article = [slot for slot in article if not site.stands_beside_articles(slot)]
-    return "\n".join(texts[n].text for n in sorted(n for slot in article for n in own[slot.number].filling))
+    """The ``layouts`` of one host, which may be none, and for each the slots that usually hold its article."""
+
+    def __init__(self, layouts: Sequence[Layout] = ()):
+        articles = (_article(wrapper, [slot.filling for slot in wrapper.slots()]) for wrapper, _ in layouts)
+        self.usual = {layout: {slot.evidence for slot in article} for layout, article in zip(layouts, articles)}
+
+    def article_text(self, html: str) -> str:
+        """The article's blocks in page order, one per line. A slot that no wrapper has is judged by this page alone.
+
+        On a page that lacks the usual article, what stands beside it on other pages doesn't take its place.
+        """
+        page, texts = page_pattern(tokenize(html))
+        layout = max(self.usual, key=lambda each: each.fit(page), default=None)
+        known, usual = (dict(matching_slots(layout.wrapper, page)), self.usual[layout]) if layout else ({}, set())
+        own = page.slots()
+        article = _article(page, [known.get(slot) or observe([texts[n] for n in slot.filling]) for slot in own], usual)
+        if usual and usual.isdisjoint(known.values()):
+            # A slot on over twice as many pages as lack the article stands beside it more often than not.
+            lacking = layout.pages - max(evidence.pages for evidence in usual)
+            article = [slot for slot in article if slot.evidence.pages < max(2 * lacking + 1, TEMPLATE_PAGES)]
+        return "\n".join(texts[n].text for n in sorted(n for slot in article for n in own[slot.number].filling))

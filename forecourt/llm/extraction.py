@@ -8,7 +8,7 @@ wrappers in several levels of ever fewer shares, so that a large host is spread
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import xxhash
@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Batches, map_batches, slices
-from forecourt.llm.articles import Site, article_text, observe
+from forecourt.llm.articles import Site, observe
 from forecourt.llm.html_tokens import tokenize
 from forecourt.llm.tables import one_per_id
-from forecourt.llm.wrappers import Evidence, Pattern, absorb, page_pattern, trimmed
+from forecourt.llm.wrappers import Evidence, Layout, Pattern, merge_layouts, page_pattern
 from forecourt.operators.skew import Lookup, spread
 
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?([^/?#:]*)"
 SHARES_PER_LEVEL = (1024, 32, 1)
-WRAPPERS_PER_TASK = 256
+HOSTS_AT_ONCE = 64
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -59,39 +59,50 @@ def _shapes(pages: DataFrame) -> DataFrame:
     return slots.groupBy("host", "share").agg(*(F.max(name).alias(name) for name in ("pages", "pattern")), evidence)
 
 
-def infer_wrappers(pages: DataFrame, max_slots: int = 400) -> DataFrame:
-    """One row per ``host``: its number of ``pages`` with text, and its wrapper as ``expression`` and ``pattern``.
+def _pack(layouts: list[Layout]) -> bytes:
+    return zlib.compress("\n".join(f"{pages} {wrapper.dumps()}" for wrapper, pages in layouts).encode())
+
+
+def _unpack(packed: bytes) -> list[Layout]:
+    lines = (line.split(b" ", 1) for line in zlib.decompress(packed).splitlines())
+    return [Layout(Pattern.loads(wrapper), int(pages)) for pages, wrapper in lines]
+
+
+def _samples(row: dict) -> list[Layout]:
+    """The layouts of an earlier level's row, or the one shape in a row of ``_shapes``."""
+    if "layouts" in row:
+        return _unpack(row["layouts"])
+    pattern = Pattern.loads(zlib.decompress(row["pattern"]))
+    for slot, (_, *evidence) in zip(pattern.slots(), row["evidence"]):
+        slot.filling = Evidence(*evidence)
+    return [Layout(pattern, row["pages"])]
 
-    Every page is aligned, the commonest shapes first. A wrapper remembers the ``max_slots`` slots that most pages
-    fill; text in any other slot is still extracted, but judged by its own page. Pages without a host are left out.
-    """
 
-    def unpack(row: dict) -> Pattern:
-        pattern = Pattern.loads(zlib.decompress(row["pattern"]))
-        for slot, (_, *evidence) in zip(pattern.slots(), row.get("evidence", ())):
-            slot.filling = Evidence(*evidence)
-        return pattern
+def infer_wrappers(pages: DataFrame, max_layouts: int = 16, max_slots: int = 250) -> DataFrame:
+    """One row per ``host``: its ``pages`` with text, and its wrappers as ``expressions`` and packed as ``layouts``.
+
+    Every page is aligned, the commonest shapes first, into at most ``max_layouts`` wrappers. A wrapper remembers
+    the ``max_slots`` slots that most pages fill; text in any other slot is still extracted, but judged by its own
+    page. Pages without a host are left out.
+    """
 
     def align_patterns(batches: Batches) -> Iterator[list]:
-        rows = (row for batch in slices(batches, "pattern", max_rows=256) for row in batch.to_pylist())
+        rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
         merged = []
-        for (host, share), samples in groupby(rows, itemgetter("host", "share")):
-            first = next(samples)
-            wrapper, count = trimmed(unpack(first), max_slots), first["pages"]
-            for sample in samples:
-                absorb(wrapper, unpack(sample))
-                wrapper, count = trimmed(wrapper, max_slots), count + sample["pages"]
-            merged.append((host, share, count, str(wrapper), zlib.compress(wrapper.dumps().encode())))
-            if len(merged) == WRAPPERS_PER_TASK:
+        for (host, share), group in groupby(rows, itemgetter("host", "share")):
+            layouts = merge_layouts(chain.from_iterable(map(_samples, group)), max_layouts, max_slots)
+            wrappers, counts = zip(*layouts)
+            merged.append((host, share, sum(counts), list(map(str, wrappers)), _pack(layouts)))
+            if len(merged) == HOSTS_AT_ONCE:
                 yield list(zip(*merged))
                 merged = []
         yield list(zip(*merged))
 
     patterns = _shapes(_hosted(pages).where("host != ''").select("host", "html"))
     for shares in SHARES_PER_LEVEL:
-        dealt = patterns.drop("expression").withColumns({"origin": F.col("share"), "share": F.col("share") % shares})
+        dealt = patterns.drop("expressions").withColumns({"origin": F.col("share"), "share": F.col("share") % shares})
         ordered = dealt.repartition("host", "share").sortWithinPartitions("host", "share", F.desc("pages"), "origin")
-        schema = "host string, share bigint, pages bigint, expression string, pattern binary"
+        schema = "host string, share bigint, pages bigint, expressions array<string>, layouts binary"
         patterns = map_batches(ordered, align_patterns, schema)
     return patterns.drop("share")
 
@@ -105,15 +116,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     def extract(batches: Batches) -> Iterator[tuple]:
-        @lru_cache(WRAPPERS_PER_TASK)
-        def site_of(packed: bytes | None, count: int | None) -> Site | None:
-            return packed and Site(Pattern.loads(zlib.decompress(packed)), count)
-
-        for batch in slices(batches, "html"):
-            rows = zip(*(batch[name].to_pylist() for name in ("html", "pattern", "pages")))
-            texts = [article_text(*page_pattern(tokenize(html)), site_of(*wrapper)) for html, *wrapper in rows]
+        site_of = lru_cache(1)(lambda packed: Site(_unpack(packed) if packed else ()))
+        for batch in slices(slices(batches, "html"), "layouts"):
+            rows = zip(batch["layouts"].to_pylist(), batch["html"].to_pylist())
+            texts = [site_of(layouts).article_text(html) for layouts, html in rows]
             yield batch["page_id"], batch["url"], texts, list(map(len, texts))
 
-    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "pattern", "pages")
+    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "layouts")
     paired = Lookup(wrappers, ["host"]).join(_hosted(pages), spread_by="page_id", how="left")
-    return map_batches(paired, extract, "page_id bigint, url string, text string, n_chars bigint")
+    by_host = paired.sortWithinPartitions("host")
+    return map_batches(by_host, extract, "page_id bigint, url string, text string, n_chars bigint")

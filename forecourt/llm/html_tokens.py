@@ -36,7 +36,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-SERIAL_NUMBER = re.compile(r"[-_]\d++\b|(?<!\d)\d{3,}+\b")
+# Numbers in class names, except the widths of grid columns, which tell an article's column from a sidebar's.
+SERIAL_NUMBER = re.compile(r"(?<!col|-xs|-sm|-md|-lg|-xl)[-_]\d++\b|(?<!\d)\d{3,}+\b")
 HIDDEN = "hidden"
 # Names of inline elements whose text is left out of the block around them.
 MUTED_NAMES = frozenset([HIDDEN, "ad", "ads", "advert", "advertisement", "sponsored", "sr-only"])

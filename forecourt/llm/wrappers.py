@@ -2,7 +2,8 @@
 
 A page's own stream is the first expression. Aligning it with the next page generalises it wherever they differ:
 differing texts become a slot, a stretch that follows itself becomes a repeated group, and a stretch that only
-one side has becomes an optional one. There are no alternatives, so the alignment needs no backtracking.
+one side has becomes an optional one. There are no alternatives, so the alignment needs no backtracking,
+and a site with several layouts gets a wrapper for each.
 """
 
 import json
@@ -17,6 +18,8 @@ ITEM_TAGS = frozenset("p li dt dd".split())
 MAX_GROUP_PARTS = 4
 # Longer rows of siblings are aligned stretch by stretch, which keeps the time linear.
 ALIGNED_AT_ONCE = 64
+# A page has a wrapper's layout if the wrapper has more than this share of its outline.
+SAME_LAYOUT = 0.5
 
 
 class Evidence(NamedTuple):
@@ -94,6 +97,10 @@ def _repeats(first: Pattern, second: Pattern) -> bool:
     return first.outline == second.outline or (first.tag in ITEM_TAGS and len(first.parts) < ALIGNED_AT_ONCE)
 
 
+def _likeness(first: Pattern, second: Pattern) -> float:
+    return (len(first.outline & second.outline) + 0.1) / (len(first.outline | second.outline) + 0.1)
+
+
 def _fold_square(parts: list[Pattern]) -> None:
     """If the last few ``parts`` repeat those before them, or the group before them, make them one repeated group."""
     for size in range(2, min(MAX_GROUP_PARTS + 1, len(parts))):
@@ -158,8 +165,7 @@ def _best_alignment(left: list[Pattern], right: list[Pattern]) -> Iterator[tuple
         for j, other in reversed(list(enumerate(right))):
             best[i][j] = max(best[i + 1][j], best[i][j + 1])
             if own.label == other.label:
-                likeness = (len(own.outline & other.outline) + 0.1) / (len(own.outline | other.outline) + 0.1)
-                best[i][j] = max(best[i][j], best[i + 1][j + 1] + likeness)
+                best[i][j] = max(best[i][j], best[i + 1][j + 1] + _likeness(own, other))
     i = j = 0
     while i < len(left) or j < len(right):
         skip_left = j == len(right) or (i < len(left) and best[i][j] == best[i + 1][j])
@@ -206,7 +212,7 @@ def matching_slots(wrapper: Pattern, page: Pattern) -> Iterator[tuple[Pattern, E
             yield from matching_slots(known, own)
 
 
-def trimmed(wrapper: Pattern, max_slots: int) -> Pattern:
+def _trimmed(wrapper: Pattern, max_slots: int) -> Pattern:
     """``wrapper`` with only the ``max_slots`` slots that most pages fill."""
     slots = wrapper.slots()
     if len(slots) <= max_slots:
@@ -219,3 +225,28 @@ def trimmed(wrapper: Pattern, max_slots: int) -> Pattern:
         return Pattern(pattern.label, parts, None, pattern.optional, pattern.repeated)
 
     return pruned(wrapper)
+
+
+class Layout(NamedTuple):
+    """A wrapper, and the number of pages that it was inferred from."""
+
+    wrapper: Pattern
+    pages: int
+
+    def fit(self, page: Pattern) -> tuple[float, float]:
+        """The share of the page's outline that the wrapper has, and for ties how little else it has."""
+        return len(self.wrapper.outline & page.outline) / (len(page.outline) or 1), _likeness(self.wrapper, page)
+
+
+def merge_layouts(samples: Iterable[Layout], max_layouts: int, max_slots: int) -> list[Layout]:
+    """Align each sample with the layout that fits it best. While there is room, one that fits none starts its own."""
+    layouts = []
+    for sample in samples:
+        (share, _), place = max(((each.fit(sample.wrapper), n) for n, each in enumerate(layouts)), default=((0, 0), 0))
+        if share <= SAME_LAYOUT and len(layouts) < max_layouts:
+            layouts.append(Layout(_trimmed(sample.wrapper, max_slots), sample.pages))
+        else:
+            wrapper, pages = layouts[place]
+            absorb(wrapper, sample.wrapper)
+            layouts[place] = Layout(_trimmed(wrapper, max_slots), pages + sample.pages)
+    return layouts

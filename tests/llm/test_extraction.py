@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import extraction, queries
-from forecourt.llm.articles import article_text
+from forecourt.llm.articles import Site
 from forecourt.llm.html_tokens import tokenize
 from forecourt.llm.wrappers import absorb, page_pattern
 from forecourt.operators.frames import small_frame
@@ -33,6 +33,15 @@ LAYOUTS = {
     "bare": """{maybe}<div>{menu}</div><div><h1>{title}</h1>{body}</div><div><h3>More</h3><p>{short}</p></div>
         <div>{comments}</div><div><p>{notice}</p></div>""",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{short}</table>""",
+    "split": """<div class=u>{menu}</div><div class=v><h1>{title}</h1>{first}
+        <div class=x>{rest}</div><div class=y>{comments}</div></div><div class=z><p>{other}</p></div>""",
+    "boxed": """<article><h1>{title}</h1>{body}<div class=r><h3>Readers say</h3><ol><li>{short}<p>{other}</ol></div>""",
+    "teasers": """<main><article><h1>{title}</h1>{body}</article><div><article><h2>{short}</h2><p>{other}</article>
+        <article><h2>{short}</h2><p>{long}</article></div></main>""",
+    "hero": """<header>{menu}<h1>{title}</h1></header><div class=row><div class=col-8>{body}</div>
+        <div class=col-4><p>{other}</p>{menu}</div></div>""",
+    "logo": """<div class=t><h1>My site</h1>{menu}</div><div class=m><h2>{title}</h2>{body}</div>
+        <div class=s><h3>About</h3><p>{other}</p></div>""",
     "sections": """<form id=all><div>{menu}</div><div id=main><h1>{title}</h1><section>{first}</section>
         <div class=promo>{other}</div><section>{rest}</section></div><div>{notice}</div></form>""",
 }
@@ -74,7 +83,7 @@ def pages(spark, rows):
 
 
 def alone(page):
-    return article_text(*page_pattern(tokenize(page)), None)
+    return Site().article_text(page)
 
 
 def wrapper_of(*samples):
