@@ -124,7 +124,9 @@ def _suspects(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
             yield flush(found)
 
     windows = F.octet_length("text") - width + 1
-    whole = _excerpts(texts.where(windows > 0), F.array(F.struct(F.lit(0).alias("start"), windows.alias("end"))), width)
+    # In a fixed order, so that a task that runs again after a lost executor sends each row where it went before.
+    texts = texts.where(windows > 0).sortWithinPartitions("doc_id")
+    whole = _excerpts(texts, F.array(F.struct(F.lit(0).alias("start"), windows.alias("end"))), width)
     anchors = map_batches(whole, list_anchors, "key bigint, doc_id bigint, start int, end int, repeated boolean")
     counted = anchors.withColumn("places", F.count("*").over(Window.partitionBy("key")))
     return counted.where(F.col("repeated") | (F.col("places") > 1)).select("doc_id", "start", "end")
