@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import HOUR, period_number, utc_day
+from forecourt.functions.dates import utc_day
 from forecourt.functions.text import strip_to_null
 from forecourt.functions.urls import SITE_URL
 from forecourt.operators import extraction
 from forecourt.operators.dedupe import keep_last
 from forecourt.operators.frames import union_all
 from forecourt.operators.records import dollar_price, kept_listings
-from forecourt.operators.sequences import with_earlier_max
+from forecourt.operators.sequences import time_slice, with_earlier_max
 from forecourt.operators.walks import walk
 from forecourt.sources.files import write_parquet
 from forecourt.sources.store import Source, open_tables
@@ -88,7 +88,7 @@ def card_detail_price_check(spark: SparkSession, source: Source) -> DataFrame:
         "last_card",
         F.col("card"),
         keys=["listing_id"],
-        slice_by=period_number("fetched_at", HOUR),
+        slice_by=time_slice("fetched_at"),
         order=["fetched_at", F.col("card").isNull()],
     )
     return timeline.where(F.col("card").isNull()).selectExpr(

@@ -11,7 +11,7 @@ from forecourt.functions.dates import HOUR, MICROS, period_number
 from forecourt.jobs.ingesting import page_intake
 from forecourt.operators.extraction import detail_fetches, listing_cards, served
 from forecourt.operators.listings import stored_values
-from forecourt.operators.sequences import with_earlier_max
+from forecourt.operators.sequences import time_slice, with_earlier_max
 from forecourt.schema import CRAWL_PAGES
 from forecourt.sources.folders import TableFolder
 from forecourt.sources.store import Source, Store, copy_store
@@ -59,7 +59,7 @@ def _first_fetches(events: DataFrame, within_seconds: int) -> DataFrame:
         "next",
         F.expr("if(is_link, null, struct(until, ~fetch_id AS precedence, fetch_id))"),
         keys=["listing_id"],
-        slice_by=-F.col("period"),
+        slice_by=-time_slice("fetched_at"),
         order=["until", "is_link"],
     )
     in_time = f"until - next.until <= {within_seconds * MICROS}"

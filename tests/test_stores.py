@@ -16,6 +16,7 @@ from forecourt.plans import reports, reports_sql
 from forecourt.schema import LISTING, LISTING_TABLES, TABLES
 from forecourt.sources import catalog, database
 from forecourt.sources.catalog import CatalogStore
+from forecourt.sources.csv_files import read_delivery
 from forecourt.sources.store import FolderStore, copy_store, open_tables
 from tests.awkward import detail_html
 from tests.helpers import Stopped, advert, assert_rows, at, plan_of, run_sql, settings, stopping, tuples, url_of
@@ -113,6 +114,20 @@ def test_many_deliveries_look_the_store_up_once_and_see_each_other(store, delive
     assert reads == Counter(["core", *loading.FILES])
 
 
+def test_all_archived_files_are_restored_by_one_write_in_ordered_parts(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "LINES_PER_PART", 100)
+    write, paths = DataFrameWriter.text, []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, path: paths.append(path) or write(writer, path))
+    lines = open_tables(spark, awkward)["staged_rows"]
+    folders, archived = loading.restore_deliveries(lines, f"{tmp_path}/files"), loading.archived_deliveries(lines)
+    assert len(paths) == 1 and len(folders) == len(archived) and list(tmp_path.glob("files/*/*/part=*2"))
+    restored, original = (
+        rows.where("file_name = 'vehicle'").orderBy("line_id").select("listing_id", "make", "model").fillna("")
+        for rows in (read_delivery(spark, folders[0]), archived[min(archived)])
+    )
+    assert_rows(restored, original, ordered=True)
+
+
 def test_a_delete_reads_each_table_once(store, reads):
     put(store, core=[(1, "a"), (2, "b")], vehicle=[(1, "Kia", None)])
     counts = deleting.delete_listings(store, small_frame(store.spark, [(1,)], "listing_id bigint"))
