@@ -13,7 +13,9 @@ from forecourt.llm.near_duplicates import near_duplicates
 from forecourt.llm.packing import pack, token_pieces
 from forecourt.llm.quality import MIN_QUALITY, fit_quality
 from forecourt.llm.repeats import without_repeats
-from forecourt.llm.tables import join_side, one_per_id, read_table, settle
+from forecourt.llm.tables import join_side, one_per_id, read_table
+from forecourt.sources.files import write_parquet
+from forecourt.workspace import scratch_folder, scratch_scope
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -58,8 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass ``documents`` through all stages. Each result is written as Parquet and read again by the next."""
+    """Pass ``documents`` through all stages. Each result is written as Parquet and read again by the next.
+
+    What a stage wrote on its way is removed as soon as its result stands.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        result = scratch_folder(spark)
+        with scratch_scope(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), result)
     return docs
