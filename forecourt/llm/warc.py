@@ -109,7 +109,8 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 3
 
     The columns are ``archive``, the frame's ``offset`` and ``frame_bytes``, ``headers`` and ``http_headers`` by
     lower-case name, ``payload`` and ``error``. A frame that can't be decoded, or whose headers, length or digests
-    are wrong, has an ``error`` and no content, and doesn't stop the reading. An empty file has no rows.
+    are wrong, has an ``error`` and no content, and doesn't stop the reading. So has one that unpacks to more than
+    ``max_record_bytes``, which guards against compression bombs. An empty file has no rows.
     """
 
     def decode_archives(batches: Batches) -> Iterator[list]:
