@@ -34,7 +34,7 @@ def _windows(texts: DataFrame, widths: list[int], pick: Picker) -> DataFrame:
     """
 
     def list_windows(batches: Batches) -> Iterator[tuple]:
-        tokenize = WordTokens(templates.typed_tokens, REMEMBERED_WORDS)
+        tokenize = WordTokens(templates.typed_tokens, slots=REMEMBERED_WORDS)
         for batch in slices(batches, "text"):
             tokens, offsets = tokenize(batch["text"])
             for is_template, view in ((False, templates.literal(tokens)), (True, templates.template(tokens))):

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from forecourt.errors import ConfigurationError
 from forecourt.llm.arrays import offsets_of
-from forecourt.llm.words import WordTokens
+from forecourt.llm.words import Splitter, WordTokens, spaced_words, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORDS_PER_CALL = 512
@@ -43,12 +43,12 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, n
 class TokenizerFile:
     """A tokenizer's file; a relative ``path`` starts in the folder that ``TOKENIZER_DIR`` names.
 
-    ``by_word`` declares that the tokenizer drops white space and never merges across it, so that a word's ids
-    can be remembered. With ``plain_specials`` the spelling of a special token is ordinary text.
+    ``split`` may cut texts where this tokenizer never merges, so that the ids of the words can be remembered;
+    without it texts are tokenised whole. With ``plain_specials`` the spelling of a special token is ordinary text.
     """
 
     path: str
-    by_word: bool = False
+    split: Splitter | None = None
     plain_specials: bool = False
 
     def definition(self) -> str:
@@ -65,7 +65,7 @@ class TokenizerFile:
     def encoder(self, spark: SparkSession) -> Encoder:
         """An encoder to call inside tasks. It adds no special tokens."""
         shared = spark.sparkContext.broadcast({"definition": self.definition()})
-        by_word, plain_specials = self.by_word, self.plain_specials
+        split, plain_specials = self.split, self.plain_specials
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
@@ -75,12 +75,12 @@ class TokenizerFile:
                 tokenizer.encode_special_tokens = plain_specials
                 tokenizer.no_truncation()
                 tokenizer.no_padding()
-                word_by_word = WordTokens(partial(_encode_words, tokenizer))
-                kept["encoder"] = word_by_word if by_word else partial(_encode_texts, tokenizer)
+                by_word = split and WordTokens(partial(_encode_words, tokenizer), split)
+                kept["encoder"] = by_word or partial(_encode_texts, tokenizer)
             return kept["encoder"](texts)
 
         return encode
 
 
-WORD_BPE = TokenizerFile("word_bpe_49k.json", by_word=True)
-BYTE_BPE = TokenizerFile("byte_bpe_50k.json", plain_specials=True)
+WORD_BPE = TokenizerFile("word_bpe_49k.json", split_words)
+BYTE_BPE = TokenizerFile("byte_bpe_50k.json", spaced_words, plain_specials=True)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from forecourt.llm.arrays import offsets_of, ranges
+from forecourt.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges
 
 
 def _spellings(words: pa.Array) -> np.ndarray:
@@ -55,6 +55,20 @@ def folded_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
+def spaced_words(texts: pa.Array) -> Words:
+    """Cut texts before each space that follows a visible ASCII character. Nothing is dropped."""
+    data, offsets = flat_bytes(texts)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    encoded = pc.dictionary_encode(binary_rows(data, np.diff(borders)).cast(pa.large_string()))
+    return Words(encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), np.searchsorted(borders, offsets))
+
+
+Splitter = Callable[[pa.Array], Words]
+
+
 class WordTokens:
     """Turns texts into tokens word by word, and remembers the tokens of words in a table of fixed size.
 
@@ -62,15 +76,15 @@ class WordTokens:
     is known by a 128-bit digest, and takes the slot that the digest names from whichever word had it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], slots: int = 1 << 21):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple], split: Splitter = split_words, slots: int = 1 << 21):
+        self.encode, self.split = encode, split
         self.digests = np.zeros((slots, 2), np.uint64)
         self.places = np.zeros((slots, 2), np.int32)
         self.tokens, self.used = np.empty(4 * slots, encode([])[0].dtype), 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all ``texts`` end to end, and the offsets between the texts."""
-        words = split_words(texts)
+        words = self.split(texts)
         digests = b"".join(map(xxhash.xxh3_128_digest, _spellings(words.vocabulary)))
         digests = np.frombuffer(digests, np.uint64).reshape(-1, 2)
         slot = (digests[:, 0] % len(self.digests)).view(np.int64)

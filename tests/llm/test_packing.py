@@ -3,6 +3,8 @@
 import math
 import zlib
 from collections import defaultdict
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,15 @@ from forecourt.operators.frames import small_frame
 from tests.llm.corpus import odd_documents, prose
 
 
-def expected_pieces(file, texts, capacity):
+@cache
+def tokenizer_of(file):
     tokenizer = Tokenizer.from_str(file.definition())
     tokenizer.encode_special_tokens = file.plain_specials
-    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    return tokenizer
+
+
+def expected_pieces(file, texts, capacity):
+    encoded = tokenizer_of(file).encode_batch(list(texts.values()), add_special_tokens=False)
     return {
         (doc_id, piece): np.array(ids[start : start + capacity], "<u4").tobytes()
         for doc_id, ids in zip(texts, ([*each.ids, 1] for each in encoded))
@@ -44,6 +51,17 @@ def test_the_bitset_chooses_as_a_scan_of_the_open_bins_does(sizes, open_bins):
         filled[number] += size
 
 
+@pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE], ids=["word ends", "bytes"])
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*" \n\t\xa0\x1c\u0301aBΣé1!'s😀", "  ", "<|endoftext|>"])).map("".join))
+def test_a_split_changes_no_token(file, text):
+    def encode(piece):
+        return tokenizer_of(file).encode(piece, add_special_tokens=False).ids
+
+    words = file.split(pa.array([text]))
+    assert [token for word in words.vocabulary.take(words.ids).to_pylist() for token in encode(word)] == encode(text)
+
+
 def test_a_full_word_table_forgets_without_mixing_words_up():
     def encode(words):
         return np.array([ord(letter) for word in words for letter in word], np.int64), np.array(list(map(len, words)))
@@ -71,7 +89,7 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample):
     assert max(filled.values()) == 4096 and len(filled) <= math.ceil(sum(filled.values()) / 4096) + 1
 
 
-@pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE], ids=["by word", "whole texts"])
+@pytest.mark.parametrize("file", [WORD_BPE, replace(BYTE_BPE, split=None)], ids=["by word", "whole texts"])
 def test_sequences_of_odd_rows_hold_every_token(spark, file):
     docs, texts = odd_documents(spark)
     packed = packing.pack(packing.token_pieces(docs, 100, file), 100, open_bins=16)
