@@ -105,7 +105,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 1024, waves_p
 
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(streams * waves))
     dealt = pieces.select(F.struct("*").alias("row"), (lot % streams).alias("stream"), lot.alias("wave"))
-    arriving = dealt.repartition("stream").sortWithinPartitions(
+    arriving = dealt.repartitionById(streams, F.col("stream").cast("int")).sortWithinPartitions(
         "stream", "wave", F.desc("row.length"), "row.doc_id", "row.piece"
     )
     schema = StructType([dealt.schema["row"], *(StructField(name, LongType()) for name in PLACEMENT)])
