@@ -12,10 +12,12 @@ from forecourt.workspace import materialize_measured
 BROADCAST_BYTES = 16 << 20
 BYTES_PER_ROW = 48
 
-# Once a result is written nothing reads its shuffle files again, so Spark may let them go at once.
 WRITE_SETTINGS = {
+    # Once a result is written nothing reads its shuffle files again, so Spark may let them go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch of texts exists several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
