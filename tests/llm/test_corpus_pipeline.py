@@ -6,7 +6,7 @@ import corpus_pipeline
 from forecourt.operators.frames import small_frame
 from tests.llm.corpus import by_id, documents, odd_documents, prose
 
-ITEM = prose(-1, 30)
+ITEM = prose("item", 30)
 
 
 def write_corpus(spark, folder, docs, labels):
