@@ -147,6 +147,7 @@ FULL_COLUMNS = (
     "drive_type", "body_type", "color", "interior_material", "sunroof", "cleared_customs", "condition",
 )
 # The two views, in SQL that Spark and relational databases share. Only names are in lower case.
+# A make's length is grouped by as well, because some databases ignore trailing spaces when they compare.
 VIEWS = {
     "vw_listings_full": f"""
         SELECT {", ".join(FULL_COLUMNS)}
@@ -161,7 +162,7 @@ VIEWS = {
         SELECT make, year, COUNT(*) AS listings, CAST(SUM(price) AS {double}) / COUNT(*) AS avg_price
         FROM {schema}.vehicle JOIN {schema}.pricing USING (listing_id)
         WHERE price IS NOT NULL AND year IS NOT NULL
-        GROUP BY make, year
+        GROUP BY make, LENGTH(make), year
     """,
 }
 
