@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from forecourt.errors import ConfigurationError
-from forecourt.llm.arrays import offsets_of
-from forecourt.llm.words import Splitter, WordTokens, spaced_words, split_words
+from forecourt.llm.arrays import offsets_of, ranges
+from forecourt.llm.words import Splitter, WordTokens, bare_words, spaced_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORDS_PER_CALL = 512
@@ -30,21 +30,29 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, sizes = [], np.zeros(len(words), np.int64)
-    for start in range(0, len(words), WORDS_PER_CALL):
-        some = words[start : start + WORDS_PER_CALL]
+    """Words of the letters a to z go straight to the tokenizer's model, which takes a third of the time."""
+    is_plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+    others = [word for word, plain in zip(words, is_plain) if not plain]
+    ids, sizes = [], []
+    for tokens in map(tokenizer.model.tokenize, compress(words, is_plain)):
+        ids += [token.id for token in tokens]
+        sizes.append(len(tokens))
+    for some in batched(others, WORDS_PER_CALL):
         encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids += encoded.ids
-        sizes[start : start + len(some)] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-    return np.array(ids, TOKEN_ID), sizes
+        sizes += np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)).tolist()
+    place = np.argsort(np.argsort(np.logical_not(is_plain), kind="stable"))
+    starts, sizes = offsets_of(sizes)[place], np.array(sizes, np.int64)[place]
+    return np.array(ids, TOKEN_ID)[ranges(starts, sizes)], sizes
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
     """A tokenizer's file; a relative ``path`` starts in the folder that ``TOKENIZER_DIR`` names.
 
-    ``split`` may cut texts where this tokenizer never merges, so that the ids of the words can be remembered;
-    without it texts are tokenised whole. With ``plain_specials`` the spelling of a special token is ordinary text.
+    ``split`` may cut texts where this tokenizer never merges, so that the ids of the words can be remembered.
+    It is only for tokenizers that hand a word of the letters a to z to their model as it is; without it texts
+    are tokenised whole. With ``plain_specials`` the spelling of a special token is ordinary text.
     """
 
     path: str
@@ -82,5 +90,5 @@ class TokenizerFile:
         return encode
 
 
-WORD_BPE = TokenizerFile("word_bpe_49k.json", split_words)
+WORD_BPE = TokenizerFile("word_bpe_49k.json", bare_words)
 BYTE_BPE = TokenizerFile("byte_bpe_50k.json", spaced_words, plain_specials=True)

@@ -55,6 +55,20 @@ def folded_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
+def bare_words(texts: pa.Array) -> Words:
+    """``split_words`` with fewer spellings: first capitals lowered, and full stops and commas as words of their own.
+
+    Both happen only between ASCII characters, so that no accent and no special token is affected.
+    """
+    data, offsets = flat_bytes(texts)
+    padded = np.pad(data, 1)
+    before, after = padded[:-2], padded[2:]
+    is_capital = (data - ord("A") < 26) & (before <= ord(" ")) & (after < 128)
+    stops = np.flatnonzero(((data == ord(".")) | (data == ord(","))) & (before - ord("a") < 26))
+    spaced = np.insert(data + is_capital * np.uint8(ord("a") - ord("A")), stops, ord(" "))
+    return split_words(binary_rows(spaced, np.diff(offsets + np.searchsorted(stops, offsets))).cast(pa.string()))
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """Cut texts before each space that follows a visible ASCII character. Nothing is dropped."""
     data, offsets = flat_bytes(texts)
@@ -88,7 +102,7 @@ class WordTokens:
         digests = b"".join(map(xxhash.xxh3_128_digest, _spellings(words.vocabulary)))
         digests = np.frombuffer(digests, np.uint64).reshape(-1, 2)
         slot = (digests[:, 0] % len(self.digests)).view(np.int64)
-        places, differs = self.places[slot], self.digests[slot] != digests
+        places, differs = self.places.take(slot, axis=0), self.digests.take(slot, axis=0) != digests
         unknown = np.flatnonzero(differs[:, 0] | differs[:, 1])
 
         fresh, sizes = self.encode(words.vocabulary.take(unknown).to_pylist())
@@ -103,5 +117,5 @@ class WordTokens:
             tokens = np.concatenate([self.tokens[: self.used], fresh])
             self.digests[:], self.used = 0, 0
 
-        starts, sizes = places[:, 0][words.ids], places[:, 1][words.ids]
-        return tokens[ranges(starts, sizes)], offsets_of(sizes)[words.offsets]
+        starts, sizes = (column.astype(np.int64).take(words.ids) for column in places.T)
+        return tokens.take(ranges(starts, sizes)), offsets_of(sizes)[words.offsets]

@@ -53,7 +53,7 @@ def test_the_bitset_chooses_as_a_scan_of_the_open_bins_does(sizes, open_bins):
 
 @pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE], ids=["word ends", "bytes"])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*" \n\t\xa0\x1c\u0301aBΣé1!'s😀", "  ", "<|endoftext|>"])).map("".join))
+@given(st.lists(st.sampled_from([*" \n\t\xa0\x1c\u0301\u030caJΣé1!.,'s😀", "  ", "<|endoftext|>"])).map("".join))
 def test_a_split_changes_no_token(file, text):
     def encode(piece):
         return tokenizer_of(file).encode(piece, add_special_tokens=False).ids
