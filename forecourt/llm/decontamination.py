@@ -5,12 +5,15 @@ document and item, the matching windows that line up say which value of the docu
 item. A re-parameterised question fills them consistently: where the item names one person twice, so does the
 copy, and where it names two, so does the copy. Windows are also joined as they are spelled, which finds copies
 whose capitals were changed and items that are little but numbers.
+
+A new value may have more or fewer words than the old one. So texts get a second, *joined* reading, in which
+neighbouring placeholders of one kind are one slot. It can't replace the first, as such neighbours may be unrelated.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm import templates
@@ -22,37 +25,46 @@ from forecourt.operators.skew import Lookup
 # Documents emit only the windows whose bit is set in a bitmap of the benchmark's windows, of at most 32 MiB.
 BITS_PER_WINDOW, MAX_BITMAP_BITS = 512, 1 << 28
 REMEMBERED_WORDS = 1 << 19
+SPELLED, TEMPLATE, JOINED = range(3)
 
 # Picks from the windows' hashes and width, and the offsets between the texts, the places of the windows to emit.
 Picker = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
 
+def _views(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each view of some texts: its number, what its windows are compared by, its tokens and their offsets."""
+    yield SPELLED, templates.literal(tokens), tokens, offsets
+    yield TEMPLATE, templates.template(tokens), tokens, offsets
+    tokens, offsets = templates.join_values(tokens, offsets)
+    yield JOINED, templates.template(tokens), tokens, offsets
+
+
 def _windows(texts: DataFrame, widths: list[int], pick: Picker) -> DataFrame:
-    """The picked windows of each (id, text): their ``key``, their ``start`` and their ``tokens``.
+    """The picked windows of each (id, text) in each ``view``: their ``key``, their ``start`` and their ``tokens``.
 
-    A window counts as a template only if it has a placeholder and at least half of it is plain words.
+    A window counts as a template only if at least half of it is plain words.
     """
 
     def list_windows(batches: Batches) -> Iterator[tuple]:
         tokenize = WordTokens(templates.typed_tokens, slots=REMEMBERED_WORDS)
         for batch in slices(batches, "text"):
-            tokens, offsets = tokenize(batch["text"])
-            for is_template, view in ((False, templates.literal(tokens)), (True, templates.template(tokens))):
+            for view, compared, tokens, offsets in _views(*tokenize(batch["text"])):
                 for width in widths:
-                    keys = window_hashes(view, width)
+                    keys = window_hashes(compared, width) ^ np.uint64(view)
                     place = pick(keys, width, offsets)
                     row = np.searchsorted(offsets, place, "right") - 1
                     content = tokens[place[:, None] + np.arange(width)]
                     slots = np.count_nonzero(content & templates.KIND_BITS, axis=1)
-                    valid = place + width <= offsets[row + 1]
-                    if is_template:
-                        valid &= (slots > 0) & (2 * slots <= width)
+                    valid = (place + width <= offsets[row + 1]) & ((view == SPELLED) | (2 * slots <= width))
+                    if view == TEMPLATE:
+                        # Without a placeholder, the spelled window says the same.
+                        valid &= slots > 0
                     place, row = place[valid], row[valid]
                     content = list_rows(content[valid].view(np.int64).ravel(), np.full(len(place), width))
                     where = batch["id"].take(row), place - offsets[row], np.diff(offsets)[row]
-                    yield keys[place].view(np.int64), np.full(len(place), is_template), content, *where
+                    yield keys[place].view(np.int64), np.full(len(place), view), content, *where
 
-    schema = "key bigint, is_template boolean, tokens array<bigint>, id bigint, start int, size int"
+    schema = "key bigint, view int, tokens array<bigint>, id bigint, start int, size int"
     return map_batches(texts.toDF("id", "text"), list_windows, schema)
 
 
@@ -63,7 +75,7 @@ def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFr
         return np.arange(len(keys)) if width == window else offsets[:-1][np.diff(offsets) == width]
 
     windows = _windows(items, list(range(min(min_item_tokens, window), window + 1)), all_or_whole)
-    return windows.drop("is_template").toDF("key", "item_tokens", "item_id", "item_start", "item_size")
+    return windows.drop("view").toDF("key", "item_tokens", "item_id", "item_start", "item_size")
 
 
 def _document_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -86,21 +98,22 @@ def _document_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _passages(hits: DataFrame) -> DataFrame:
-    """Per document, item and shift between them, how many tokens match and how consistently slots are filled."""
+    """Per document, item, reading and shift, how many tokens match and how consistently slots are filled."""
     places = hits.select(
         "doc_id",
         "item_id",
         "item_size",
         "item_start",
-        "is_template",
+        "view",
         (F.col("start") - F.col("item_start")).alias("shift"),
         F.posexplode(F.arrays_zip("item_tokens", "tokens")).alias("step", "pair"),
     )
-    place = F.col("item_start") + F.col("step")
-    filling = F.when(F.col("is_template") & (F.col("pair.item_tokens").bitwiseAND(3) != templates.WORD), F.col("pair"))
-    passages = places.groupBy("doc_id", "item_id", "item_size", "shift").agg(
+    place, is_spelled = F.col("item_start") + F.col("step"), F.col("view") == SPELLED
+    filling = F.when(~is_spelled & (F.col("pair.item_tokens").bitwiseAND(3) != templates.WORD), F.col("pair"))
+    joined = (F.col("view") == JOINED).alias("joined")
+    passages = places.groupBy("doc_id", "item_id", "item_size", joined, "shift").agg(
         F.size(F.collect_set(place)).alias("matched"),
-        F.size(F.collect_set(F.when(~F.col("is_template"), place))).alias("verbatim"),
+        F.size(F.collect_set(F.when(is_spelled, place))).alias("verbatim"),
         F.collect_set(filling).alias("fillings"),
     )
 
@@ -130,7 +143,8 @@ def benchmark_matches(
     phrase to match anything. Items with equal texts are reported as the one with the lowest id.
 
     One row per match: ``doc_id``, ``item_id``, ``start`` (the document's token at which the item would begin),
-    ``matched_tokens``, ``item_tokens``, ``changed_slots`` (distinct replaced values) and ``consistency``.
+    ``matched_tokens``, ``item_tokens``, ``changed_slots`` (distinct replaced values) and ``consistency``. Where the
+    joined reading covers more of an item, its matches are reported, and a value of several words counts as one token.
     """
     items = one_per_id(benchmark.select(F.col("item_id").cast("bigint"), "text"), "item_id", "text")
     items = items.where(F.isnotnull("text")).groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -139,7 +153,10 @@ def benchmark_matches(
 
     enough = F.least(F.lit(min_tokens), F.col("item_size") * min_share)
     as_template = (F.col("matched") >= enough) & (F.col("consistency") >= min_consistency)
-    return passages.where((F.col("verbatim") >= enough) | as_template).select(
+    matches = passages.where((F.col("verbatim") >= enough) | as_template)
+    fuller = F.max_by("joined", F.struct(F.col("matched") / F.col("item_size"), ~F.col("joined")))
+    matches = matches.withColumn("reported", fuller.over(Window.partitionBy("doc_id", "item_id")))
+    return matches.where("joined = reported").select(
         "doc_id",
         "item_id",
         F.col("shift").alias("start"),

@@ -59,6 +59,16 @@ def typed_tokens(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(tokens, np.uint64), np.array(sizes, np.int64)
 
 
+def join_values(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Make one token of each run of numbers, names or units within a text, such as 'twenty five' or 'Mary Ann'."""
+    kinds = tokens & KIND_BITS
+    opens = np.ones(len(tokens) + 1, bool)
+    opens[1:-1] = (kinds[1:] == WORD) | (kinds[1:] != kinds[:-1])
+    opens[offsets] = True
+    firsts = np.flatnonzero(opens[:-1])
+    return np.add.reduceat(literal(tokens), firsts) | kinds[firsts], np.searchsorted(firsts, offsets)
+
+
 def literal(tokens: np.ndarray) -> np.ndarray:
     """The tokens as they are spelled, whatever their kind."""
     return tokens & ~KIND_BITS

@@ -51,6 +51,23 @@ def test_copies_with_other_values_are_caught_and_inconsistent_ones_are_not(spark
     }
 
 
+def test_a_value_may_have_more_or_fewer_words_than_the_one_it_replaces(spark):
+    wordy = QUESTION.format("Mary Ann", "Jean-Luc Moreau", "twenty-five", "two hundred", "miles", "forty five")
+    items = benchmark(spark, [(1, ITEM), (2, wordy)])
+    docs = documents(spark, [f"{prose(1, 30)} {question} {prose(2, 30)}" for question in (ITEM, wordy)])
+    matches = benchmark_matches(docs, items).collect()
+    assert all(row.matched_tokens == row.item_tokens and row.consistency == 1 for row in matches)
+    assert sorted((row.doc_id, row.item_id, row.changed_slots) for row in matches) == [
+        (0, 1, 0), (0, 2, 6), (1, 1, 6), (1, 2, 0)
+    ]
+
+
+def test_a_heading_is_not_taken_for_a_part_of_the_first_name(spark):
+    docs = documents(spark, ["Question: " + QUESTION.format("Priya", "Omar", 3, 20, "miles", 15)])
+    (match,) = benchmark_matches(docs, benchmark(spark, [(1, ITEM)])).collect()
+    assert (match.start, match.matched_tokens, match.consistency) == (1, match.item_tokens, 1)
+
+
 def test_a_match_never_crosses_documents(spark):
     words = prose(1, 14).split()
     docs = documents(spark, [" ".join(words[:7]), " ".join(words[7:]), "so " + " ".join(words)], partitions=1)
