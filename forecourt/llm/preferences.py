@@ -2,6 +2,9 @@
 
 The turns that both begin with are the prompt, which is rendered and tokenised once. What follows on each side is
 its completion, with a mask that is 1 on what the assistant says and on the marker that ends its turn.
+
+Turns are gathered by pair and *section*, a fixed range of turn numbers, so that no conversation outgrows a task.
+The texts are shuffled once. Only pairs of several sections are read a second time, to find where they fork.
 """
 
 from collections.abc import Iterator
@@ -10,12 +13,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import Batches, list_rows, map_batches, slices
-from forecourt.llm.tables import join_side, settle
+from forecourt.llm.arrays import Batches, list_rows, map_batches, offsets_of, ranges, slices
+from forecourt.llm.tables import settle_measured
 from forecourt.llm.tokenizing import BYTE_BPE, Encoder, TokenizerFile
+from forecourt.operators.skew import HEAVY_ROWS, Lookup
 
 SIDES = ("chosen", "rejected")
 EXAMPLE_SCHEMA = (
@@ -49,36 +54,54 @@ class ChatTemplate:
 def _tokenize(conversations: pa.Array, encode: Encoder, start_id: int, trained_role: str) -> list[pa.Array]:
     """The ids and the mask of each array of turns. A turn's parts are tokenised apart, so the mask is exact."""
     turns = conversations.flatten()
-    roles = turns.field("role").to_pylist()
-    headings = {role: [start_id, *encode(pa.array([f"{role}\n"]))[0].tolist()] for role in set(roles)}
-    line_feed = encode(pa.array(["\n"]))[0].tolist()
-    said, offsets = encode(turns.field("text"))
-    ids, masks = [], []
-    for role, start, end in zip(roles, offsets, offsets[1:]):
-        spoken = [*said[start:end].tolist(), start_id + 1]
-        ids.append(headings[role] + spoken + line_feed)
-        masks.append([0] * len(headings[role]) + [role == trained_role] * len(spoken) + [0] * len(line_feed))
+    roles = pc.dictionary_encode(turns.field("role"))
+    said, said_offsets = encode(turns.field("text"))
+    lines, line_offsets = encode(pa.array(["\n", *(f"{role}\n" for role in roles.dictionary.to_pylist())]))
+    stock = np.concatenate([[start_id, start_id + 1], lines, said]).astype(np.int32)
+    stock_sizes = np.concatenate([[1, 1], np.diff(line_offsets), np.diff(said_offsets)])
+
+    # A turn is five entries of the stock: the start marker, its role's line, its text, the end marker, a line feed.
+    role, text = 3 + roles.indices.to_numpy(), 3 + len(roles.dictionary) + np.arange(len(turns))
+    entries = np.column_stack(np.broadcast_arrays(0, role, text, 1, 2))
+    sizes = stock_sizes[entries]
+    ids = stock[ranges(offsets_of(stock_sizes)[entries].ravel(), sizes.ravel())]
+    is_trained = pc.equal(turns.field("role"), trained_role).to_numpy(zero_copy_only=False)
+    mask = np.repeat(np.outer(is_trained, np.array([0, 0, 1, 1, 0], np.int8)), sizes.ravel())
     borders = conversations.offsets.to_numpy()
-    sizes = np.diff(np.cumsum([0, *map(len, ids)])[borders - borders[0]])
-    return [list_rows(np.fromiter(chain.from_iterable(part), np.int32), sizes) for part in (ids, masks)]
+    lengths = np.diff(offsets_of(sizes.sum(axis=1))[borders - borders[0]])
+    return [list_rows(ids, lengths), list_rows(mask, lengths)]
+
+
+def _side_by_side(turns: DataFrame) -> DataFrame:
+    """One row per pair and turn number: what each side says, and that number as ``fork`` if they differ."""
+    said = F.struct("turn", "text", "role")
+    sides = (F.max(F.when(F.col("side") == side, said)).alias(side) for side in SIDES)
+    aligned = turns.groupBy("pair_id", "section", "turn").agg(*sides)
+    return aligned.withColumn("fork", F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
 
 
 def split_at_fork(turns: DataFrame, section_turns: int = 1024) -> DataFrame:
     """Per ``pair_id`` and ``section``, the arrays of turns ``prompt``, ``chosen`` and ``rejected``."""
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turns = turns.where(F.isnotnull("pair_id") & F.isnotnull("turn") & F.col("side").isin(*SIDES))
-    said = F.struct("turn", text.alias("text"), role.alias("role"))
-    aligned = turns.groupBy("pair_id", "turn").agg(*(F.max(F.when(F.col("side") == s, said)).alias(s) for s in SIDES))
-    sections = aligned.groupBy("pair_id", F.floor(F.col("turn") / section_turns).alias("section")).agg(
-        F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("fork"),
-        *(F.array_sort(F.collect_list(side)).alias(side) for side in SIDES),
+    turns = turns.fillna({"role": "unknown", "text": ""}).withColumn("section", F.floor(F.col("turn") / section_turns))
+    pairs = turns.groupBy("pair_id", "section").count().groupBy("pair_id")
+    pairs = pairs.agg((F.count("*") > 1).alias("is_long"), (F.max("count") > HEAVY_ROWS).alias("is_crowded"))
+    unusual, found = settle_measured(
+        pairs.where("is_long OR is_crowded"), long=F.count_if("is_long"), crowded=F.count_if("is_crowded")
     )
-    sections = settle(sections)
-    forks = sections.groupBy("pair_id").agg(F.min("fork").alias("first_fork"), F.count("*").alias("sections"))
-    sections = sections.join(join_side(forks.where("sections > 1")), "pair_id", "left")
+
+    # Where repeated turns crowd a section, a shuffle of their own reduces them before they meet in one task.
+    gathered = turns if found["crowded"] else turns.repartition("pair_id", "section")
+    sides = (F.array_sort(F.collect_list(side)).alias(side) for side in SIDES)
+    sections = _side_by_side(gathered).groupBy("pair_id", "section").agg(F.min("fork").alias("fork"), *sides)
+    if found["long"]:
+        long_turns = Lookup(unusual.where("is_long").select("pair_id"), ["pair_id"]).join(turns, spread_by="turn")
+        forks = _side_by_side(long_turns).groupBy("pair_id").agg(F.min("fork").alias("first_fork"))
+        sections = Lookup(forks, ["pair_id"]).join(sections, spread_by="section", how="left")
+        sections = sections.withColumn("fork", F.coalesce("first_fork", "fork"))
 
     def is_shared(turn: Column) -> Column:
-        return F.coalesce(turn["turn"] < F.coalesce("first_fork", "fork"), F.lit(True))
+        return F.coalesce(turn["turn"] < F.col("fork"), F.lit(True))
 
     completions = (F.filter(side, lambda turn: ~is_shared(turn)).alias(side) for side in SIDES)
     return sections.select("pair_id", "section", F.filter("chosen", is_shared).alias("prompt"), *completions)

@@ -7,6 +7,8 @@ from tokenizers import Tokenizer
 from forecourt.llm.preferences import format_preferences
 from forecourt.llm.tokenizing import BYTE_BPE
 from forecourt.operators.frames import small_frame
+from forecourt.operators.skew import HEAVY_ROWS
+from forecourt.workspace import materialize
 from tests.llm.corpus import by_id, prose
 
 TOKENIZER = Tokenizer.from_str(BYTE_BPE.definition())
@@ -73,5 +75,14 @@ def test_the_sections_of_a_long_pair_add_up_to_it(spark, without_broadcasts):
         assert "".join(row[part] for row in rows) == rendered(conversation)
 
 
+def test_texts_are_shuffled_once_unless_repeated_turns_crowd_a_section(spark):
+    pairs = {1: (OPENING + [("assistant", "4")], OPENING + [("assistant", "5")])}
+    retries = [(1, "rejected", 4, "assistant", f"0.{number}") for number in range(HEAVY_ROWS)]
+    plain, crowded = (format_preferences(materialize(turns(spark, pairs, more))) for more in ((), retries))
+    plans = (each._jdf.queryExecution().executedPlan().toString() for each in (plain, crowded))
+    assert [plan.count("Exchange") for plan in plans] == [1, 2]
+    assert plain.collect() == crowded.collect()
+
+
 def test_no_pairs(spark):
     assert format_preferences(turns(spark, {})).isEmpty()
