@@ -21,8 +21,8 @@ from forecourt.operators.inserts import Incoming, held_by, with_holders
 from forecourt.operators.listings import stored_values
 from forecourt.operators.records import FAILURE_COLUMNS, failure_of, judge_records
 from forecourt.operators.skew import join_groups
-from forecourt.operators.table_files import clean_values, conform
-from forecourt.operators.wide import as_cells, normalize_wide, retype_cells
+from forecourt.operators.table_files import clean_retyped, conform
+from forecourt.operators.wide import normalize_wide, retype_cells
 from forecourt.schema import LISTING, LISTING_TABLES
 from forecourt.sources.csv_files import read_wide_csv
 from forecourt.sources.files import write_parquet
@@ -88,7 +88,7 @@ def _intake(store: Store, candidates: DataFrame, origin: str, current_year: int)
 def page_intake(store: Store, pages: DataFrame, current_year: int) -> Intake:
     """Extract and clean the detail pages. Of a listing's storable records the lowest fetch_id wins."""
     records = judge_records(extract_records(pages)).withColumn("listing_id", listing_id_of("url"))
-    typed = conform(clean_values(as_cells(retype_cells(as_cells(records))), current_year), current_year)
+    typed = conform(clean_retyped(retype_cells(records), current_year), current_year)
     failure = F.coalesce(
         F.when(F.col("field").isNotNull(), F.struct(*FAILURE_COLUMNS)),
         F.when(F.col("listing_id").isNull(), failure_of("url", "no_listing_id")),
@@ -102,7 +102,7 @@ def page_intake(store: Store, pages: DataFrame, current_year: int) -> Intake:
 def wide_intake(store: Store, lines: DataFrame, current_year: int) -> Intake:
     """Normalise and clean wide lines. A listing's first line decides, even if it can't be stored."""
     lines, read = observed(lines, lines=F.count("*"))
-    typed = conform(clean_values(as_cells(normalize_wide(lines)), current_year), current_year)
+    typed = conform(clean_retyped(normalize_wide(lines), current_year), current_year)
     intake = _intake(store, typed.withColumnRenamed("misfit", "failure"), "listing_id", current_year)
     return Intake(intake.listings, intake.quarantined, read.get | intake.stages, intake.additions)
 

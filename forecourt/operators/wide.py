@@ -20,15 +20,12 @@ TRUE_WORDS = ("true", "1", "yes", "y", "այո")
 FALSE_WORDS = ("false", "0", "no", "n", "ոչ")
 
 
-def as_cells(rows: DataFrame) -> DataFrame:
-    """``rows`` with its typed advert fields turned back into the text that a CSV file would hold."""
-    typed = [(name, kind) for name, kind in rows.dtypes if name in FIELDS and kind != "string"]
-    return rows.withColumns({name: as_cell(F.col(name), kind) for name, kind in typed})
-
-
 @cache
-def _retyped(name: str, true_words: tuple[str, ...]) -> Column:
-    cell, kind = cell_value(F.col(name)), LISTING.columns[name]
+def _retyped(name: str, given_kind: str, true_words: tuple[str, ...]) -> Column:
+    kind = LISTING.columns[name]
+    if given_kind != "string":
+        return F.col(name) if kind in ("boolean", "int") else as_cell(F.col(name), given_kind)
+    cell = cell_value(F.col(name))
     if kind == "string":
         return strip_to_null(cell)
     if kind == "boolean":
@@ -37,9 +34,14 @@ def _retyped(name: str, true_words: tuple[str, ...]) -> Column:
 
 
 def retype_cells(cells: DataFrame, true_words: Sequence[str] = TRUE_WORDS) -> DataFrame:
-    """Read the 19 text fields forgivingly: units are ignored and whatever can't be read becomes null."""
-    retyped = cells.withColumns({name: _retyped(name, tuple(true_words)) for name in FIELDS})
-    return retyped.withColumns({name: round_half_even(F.col(name)) for name in ("year", "mileage")})
+    """Read the 19 text fields forgivingly: units are ignored and whatever can't be read becomes null.
+
+    A field that is typed already, as in a cleaned record, keeps its value and is not parsed again.
+    """
+    kinds = dict(cells.dtypes)
+    retyped = cells.withColumns({name: _retyped(name, kinds[name], tuple(true_words)) for name in FIELDS})
+    written = (name for name in ("year", "mileage") if kinds[name] == "string")
+    return retyped.withColumns({name: round_half_even(F.col(name)) for name in written})
 
 
 def normalize_wide(lines: DataFrame, true_words: Sequence[str] = TRUE_WORDS) -> DataFrame:
