@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.decontamination import benchmark_matches
 from forecourt.llm.near_duplicates import near_duplicates
 from forecourt.llm.packing import pack, token_pieces
-from forecourt.llm.quality import MIN_QUALITY, fit_quality
+from forecourt.llm.quality import fit_quality
 from forecourt.llm.repeats import without_repeats
 from forecourt.llm.tables import join_side, one_per_id, read_table
 from forecourt.sources.files import write_parquet
@@ -25,8 +25,7 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that learns from ``labels``. If no document has a label, all stay."""
-    scores = fit_quality(docs, read_table(spark, sf_dir, "labels")).score(docs)
-    return _without(docs, scores.where(F.col("score") < MIN_QUALITY))
+    return fit_quality(docs, read_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

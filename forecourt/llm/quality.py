@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import Batches, binary_rows, flat_bytes, list_rows, map_batches, slices
 from forecourt.llm.attention import AttentionNetwork, train
 from forecourt.llm.passages import SHAPE_SIZE, Bags, encode_passages
-from forecourt.llm.tables import texts_of
+from forecourt.llm.tables import one_per_id, texts_of
 from forecourt.operators.frames import small_frame
+from forecourt.operators.skew import spread
 
 # Documents that score below this are rejected. Losing a good one is taken to be worse than keeping a bad one.
 MIN_QUALITY = 0.3
@@ -44,6 +45,23 @@ class QualityModel:
 
         return map_batches(texts_of(docs), score_bags, "doc_id bigint, score double, attention array<float>")
 
+    def accepted(self, docs: DataFrame, min_score: float = MIN_QUALITY) -> DataFrame:
+        """The documents, with all their columns unchanged, that ``score`` gives at least ``min_score``.
+
+        They are filtered where they are read, so however many are rejected, no text is shuffled.
+        """
+        network, passage_words = self.network, self.passage_words
+
+        @F.arrow_udf("double")
+        def score_texts(texts: pa.Array) -> pa.Array:
+            batches = slices([pa.record_batch({"text": texts.fill_null("")})], "text")
+            scores = [network.forward(encode_passages(batch["text"], passage_words)).scores for batch in batches]
+            return pa.array(np.concatenate([[], *scores]))
+
+        # As a filter that can't be moved, it runs after small inputs have been spread over the cores.
+        score = score_texts.asNondeterministic()("text")
+        return spread(one_per_id(docs, "doc_id", "text")).where(score >= min_score)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a small Parquet table."""
         settings = {"centre": self.network.centre, "scale": self.network.scale, "passage_words": self.passage_words}

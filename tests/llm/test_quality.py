@@ -75,6 +75,16 @@ def test_odd_rows_and_odd_labels_give_one_model_however_they_are_partitioned(spa
     assert 0 <= scores[0][0] == pytest.approx(scores[0][2]) and scores[0][0] < 0.1 and 0.9 < scores[0][8] <= 1
 
 
+def test_the_filter_keeps_whole_rows_of_just_the_documents_that_score_enough(spark):
+    docs, texts = odd_documents(spark)
+    model = fit_quality(docs, labels(spark, [(0, 0), (1, 0), (5, 1), (6, 0), (8, 1)]), steps=100)
+    wanted = {key for key, row in by_id(model.score(docs)).items() if row["score"] >= 0.3}
+    accepted = model.accepted(docs)
+    assert accepted.dtypes == docs.dtypes and {5, 8} <= wanted < set(texts)
+    assert {key: row["text"] for key, row in by_id(accepted).items()} == {key: texts[key] for key in wanted}
+    assert by_id(model.accepted(docs, min_score=0))[0]["text"] is None
+
+
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, [prose(1, 9), None])
     assert [row["score"] for row in by_id(fit_quality(docs, labels(spark, [])).score(docs)).values()] == [0.5, 0.5]
