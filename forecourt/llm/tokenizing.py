@@ -1,6 +1,7 @@
 """Published tokenizers, read once from their JSON file and sent to the executors."""
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,22 @@ TOKEN_ID = np.dtype("<u4")
 
 # Takes texts and returns all their token ids end to end, and the offsets between the texts.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Takes a word and returns it as the tokenizer would hand it to its model, or None if that takes more work.
+Shortcut = Callable[[str], str | None]
+
+# Latin and Cyrillic letters, after at most one space.
+LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſА-я]+")
+# A byte-level vocabulary spells each byte as its Latin-1 character, and the unprintable ones in turn from U+0100.
+UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLINGS = [chr(0x100 + UNPRINTABLE_BYTES.index(n) if n in UNPRINTABLE_BYTES else n) for n in range(256)]
+
+
+def _lower_case_word(word: str) -> str | None:
+    return word if word.isascii() and word.isalpha() and word.islower() else None
+
+
+def _byte_level_word(word: str) -> str | None:
+    return word.encode().decode("latin-1").translate(BYTE_SPELLINGS) if LETTERS.fullmatch(word) else None
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,12 +46,13 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(list(map(len, ids)))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Words of the letters a to z go straight to the tokenizer's model, which takes a third of the time."""
-    is_plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+def _encode_words(tokenizer: Tokenizer, shortcut: Shortcut | None, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Words with a ``shortcut`` go straight to the tokenizer's model, which takes a third of the time."""
+    spelled = list(map(shortcut, words)) if shortcut else [None] * len(words)
+    is_plain = list(map(bool, spelled))
     others = [word for word, plain in zip(words, is_plain) if not plain]
     ids, sizes = [], []
-    for tokens in map(tokenizer.model.tokenize, compress(words, is_plain)):
+    for tokens in map(tokenizer.model.tokenize, compress(spelled, is_plain)):
         ids += [token.id for token in tokens]
         sizes.append(len(tokens))
     for some in batched(others, WORDS_PER_CALL):
@@ -50,13 +68,14 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, n
 class TokenizerFile:
     """A tokenizer's file; a relative ``path`` starts in the folder that ``TOKENIZER_DIR`` names.
 
-    ``split`` may cut texts where this tokenizer never merges, so that the ids of the words can be remembered.
-    It is only for tokenizers that hand a word of the letters a to z to their model as it is; without it texts
-    are tokenised whole. With ``plain_specials`` the spelling of a special token is ordinary text.
+    ``split`` may cut texts where this tokenizer never merges, so that the ids of the words can be remembered;
+    without it texts are tokenised whole. ``shortcut`` spares simple words the tokenizer's own preparation. With
+    ``plain_specials`` the spelling of a special token is ordinary text.
     """
 
     path: str
     split: Splitter | None = None
+    shortcut: Shortcut | None = None
     plain_specials: bool = False
 
     def definition(self) -> str:
@@ -73,7 +92,7 @@ class TokenizerFile:
     def encoder(self, spark: SparkSession) -> Encoder:
         """An encoder to call inside tasks. It adds no special tokens."""
         shared = spark.sparkContext.broadcast({"definition": self.definition()})
-        split, plain_specials = self.split, self.plain_specials
+        split, shortcut, plain_specials = self.split, self.shortcut, self.plain_specials
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
@@ -83,12 +102,12 @@ class TokenizerFile:
                 tokenizer.encode_special_tokens = plain_specials
                 tokenizer.no_truncation()
                 tokenizer.no_padding()
-                by_word = split and WordTokens(partial(_encode_words, tokenizer), split)
+                by_word = split and WordTokens(partial(_encode_words, tokenizer, shortcut), split)
                 kept["encoder"] = by_word or partial(_encode_texts, tokenizer)
             return kept["encoder"](texts)
 
         return encode
 
 
-WORD_BPE = TokenizerFile("word_bpe_49k.json", bare_words)
-BYTE_BPE = TokenizerFile("byte_bpe_50k.json", spaced_words, plain_specials=True)
+WORD_BPE = TokenizerFile("word_bpe_49k.json", bare_words, _lower_case_word)
+BYTE_BPE = TokenizerFile("byte_bpe_50k.json", spaced_words, _byte_level_word, plain_specials=True)

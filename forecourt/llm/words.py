@@ -70,10 +70,18 @@ def bare_words(texts: pa.Array) -> Words:
 
 
 def spaced_words(texts: pa.Array) -> Words:
-    """Cut texts before each space that follows a visible ASCII character. Nothing is dropped."""
+    """Cut texts where a byte-level tokenizer does. Nothing is dropped.
+
+    That is before a space that follows a visible ASCII character, before a full stop or comma that follows a
+    letter from a to z, and after a line feed between two visible ASCII characters.
+    """
     data, offsets = flat_bytes(texts)
+    visible, is_stop = data - ord("!") <= ord("~") - ord("!"), (data == ord(".")) | (data == ord(","))
     is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_border[1:-1] = (visible[:-1] & (data[1:] == ord(" "))) | ((data[:-1] - ord("a") < 26) & is_stop[1:])
+    is_border[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    # No character of two bytes from U+00C0 on is white space, so a space after one starts a word too.
+    is_border[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF) & (data[2:] == ord(" "))
     is_border[offsets] = True
     borders = np.flatnonzero(is_border)
     encoded = pc.dictionary_encode(binary_rows(data, np.diff(borders)).cast(pa.large_string()))

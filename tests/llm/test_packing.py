@@ -51,6 +51,17 @@ def test_the_bitset_chooses_as_a_scan_of_the_open_bins_does(sizes, open_bins):
         filled[number] += size
 
 
+@pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE], ids=["word ends", "bytes"])
+def test_a_shortcut_changes_no_token(file):
+    tokenizer = tokenizer_of(file)
+    words = [f"{before}{chr(code)}b" for code in range(0x500) for before in ("", " ", " a")]
+    spelled = {word: spelling for word in words if (spelling := file.shortcut(word))}
+    assert len(spelled) >= 26
+    for word, spelling in spelled.items():
+        ids = [token.id for token in tokenizer.model.tokenize(spelling)]
+        assert ids == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE], ids=["word ends", "bytes"])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*" \n\t\xa0\x1c\u0301\u030caJΣé1!.,'s😀", "  ", "<|endoftext|>"])).map("".join))
