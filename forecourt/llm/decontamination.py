@@ -4,7 +4,8 @@ Items and documents are turned into templates, and the hashes of all their windo
 document and item, the matching windows that line up say which value of the document fills which slot of the
 item. A re-parameterised question fills them consistently: where the item names one person twice, so does the
 copy, and where it names two, so does the copy. Windows are also joined as they are spelled, which finds copies
-whose capitals were changed and items that are little but numbers.
+whose capitals were changed and items that are nothing but numbers. Every window counts, however many placeholders
+it has: whether there are enough plain words to tell a copy from a coincidence is asked of the whole passage.
 
 A new value may have more or fewer words than the old one. So texts get a second, *joined* reading, in which
 neighbouring placeholders of one kind are one slot. It can't replace the first, as such neighbours may be unrelated.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import templates
 from forecourt.llm.arrays import Batches, list_rows, map_batches, slices, window_hashes
-from forecourt.llm.tables import one_per_id, texts_of
+from forecourt.llm.tables import one_per_id, settle, texts_of
 from forecourt.llm.words import WordTokens
 from forecourt.operators.skew import Lookup
 
@@ -40,25 +41,22 @@ def _views(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.nd
 
 
 def _windows(texts: DataFrame, widths: list[int], pick: Picker) -> DataFrame:
-    """The picked windows of each (id, text) in each ``view``: their ``key``, their ``start`` and their ``tokens``.
-
-    A window counts as a template only if at least half of it is plain words.
-    """
+    """The picked windows of each (id, text) in each ``view``: their ``key``, their ``start`` and their ``tokens``."""
 
     def list_windows(batches: Batches) -> Iterator[tuple]:
         tokenize = WordTokens(templates.typed_tokens, slots=REMEMBERED_WORDS)
         for batch in slices(batches, "text"):
             for view, compared, tokens, offsets in _views(*tokenize(batch["text"])):
                 for width in widths:
-                    keys = window_hashes(compared, width) ^ np.uint64(view)
+                    # In a run of equal placeholders, windows of different widths have the same hash.
+                    keys = window_hashes(compared, width) ^ np.uint64(width << 2 | view)
                     place = pick(keys, width, offsets)
                     row = np.searchsorted(offsets, place, "right") - 1
                     content = tokens[place[:, None] + np.arange(width)]
-                    slots = np.count_nonzero(content & templates.KIND_BITS, axis=1)
-                    valid = (place + width <= offsets[row + 1]) & ((view == SPELLED) | (2 * slots <= width))
+                    valid = place + width <= offsets[row + 1]
                     if view == TEMPLATE:
                         # Without a placeholder, the spelled window says the same.
-                        valid &= slots > 0
+                        valid &= (content & templates.KIND_BITS).any(axis=1)
                     place, row = place[valid], row[valid]
                     content = list_rows(content[valid].view(np.int64).ravel(), np.full(len(place), width))
                     where = batch["id"].take(row), place - offsets[row], np.diff(offsets)[row]
@@ -75,7 +73,7 @@ def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFr
         return np.arange(len(keys)) if width == window else offsets[:-1][np.diff(offsets) == width]
 
     windows = _windows(items, list(range(min(min_item_tokens, window), window + 1)), all_or_whole)
-    return windows.drop("view").toDF("key", "item_tokens", "item_id", "item_start", "item_size")
+    return windows.toDF("key", "item_view", "item_tokens", "item_id", "item_start", "item_size")
 
 
 def _document_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -97,8 +95,32 @@ def _document_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     return _windows(texts, sorted(widths), in_bitmap).withColumnRenamed("id", "doc_id")
 
 
+def _is_plain(token: Column) -> Column:
+    return token.bitwiseAND(int(templates.KIND_BITS)) == templates.WORD
+
+
+def _hits(index: Lookup, windows: DataFrame) -> DataFrame:
+    """The documents' ``windows``, each beside the equal windows of the items.
+
+    Windows of placeholders alone would pair every place in a table of figures with every such place in the items.
+    A passage needs a plain word, so they are looked up only where another window has lined up document and item.
+    """
+
+    def is_bare(view: str, tokens: str) -> Column:
+        return (F.col(view) != SPELLED) & ~F.exists(tokens, _is_plain)
+
+    bare_items, bare = index.table.where(is_bare("item_view", "item_tokens")), is_bare("view", "tokens")
+    if bare_items.isEmpty():
+        return index.join(windows, spread_by="doc_id")
+    windows = settle(windows)
+    hits = index.join(windows.where(~bare), spread_by="doc_id")
+    shifts = hits.select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+    expected = shifts.join(bare_items, "item_id").withColumn("start", F.col("shift") + F.col("item_start"))
+    return hits.unionByName(expected.drop("shift").join(windows.where(bare), ["doc_id", "start", "key"]))
+
+
 def _passages(hits: DataFrame) -> DataFrame:
-    """Per document, item, reading and shift, how many tokens match and how consistently slots are filled."""
+    """Per document, item, reading and shift, the tokens and plain words that match, and the slots' consistency."""
     places = hits.select(
         "doc_id",
         "item_id",
@@ -109,11 +131,13 @@ def _passages(hits: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip("item_tokens", "tokens")).alias("step", "pair"),
     )
     place, is_spelled = F.col("item_start") + F.col("step"), F.col("view") == SPELLED
-    filling = F.when(~is_spelled & (F.col("pair.item_tokens").bitwiseAND(3) != templates.WORD), F.col("pair"))
+    is_plain = _is_plain(F.col("pair.item_tokens"))
+    filling = F.when(~is_spelled & ~is_plain, F.col("pair"))
     joined = (F.col("view") == JOINED).alias("joined")
     passages = places.groupBy("doc_id", "item_id", "item_size", joined, "shift").agg(
         F.size(F.collect_set(place)).alias("matched"),
         F.size(F.collect_set(F.when(is_spelled, place))).alias("verbatim"),
+        F.size(F.collect_set(F.when(is_plain, place))).alias("plain"),
         F.collect_set(filling).alias("fillings"),
     )
 
@@ -139,8 +163,10 @@ def benchmark_matches(
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` tokens of the item, or ``min_share`` of it:
     either as they are spelled, or as templates whose slots are filled with at least ``min_consistency``, where 1
-    means one to one. Items under ``min_item_tokens`` tokens, null and empty ones among them, are too common a
-    phrase to match anything. Items with equal texts are reported as the one with the lowest id.
+    means one to one. Placeholders alone fit any list of figures or names, so a passage that matches as a template
+    must hold half a window of plain words, or else be all of an item that fills a window and has a plain word.
+    Items under ``min_item_tokens`` tokens, null and empty ones among them, are too common a phrase to match
+    anything. Items with equal texts are reported as the one with the lowest id.
 
     One row per match: ``doc_id``, ``item_id``, ``start`` (the document's token at which the item would begin),
     ``matched_tokens``, ``item_tokens``, ``changed_slots`` (distinct replaced values) and ``consistency``. Where the
@@ -149,10 +175,12 @@ def benchmark_matches(
     items = one_per_id(benchmark.select(F.col("item_id").cast("bigint"), "text"), "item_id", "text")
     items = items.where(F.isnotnull("text")).groupBy("text").agg(F.min("item_id").alias("item_id"))
     index = Lookup(_item_windows(items.select("item_id", "text"), window, min_item_tokens), ["key"])
-    passages = _passages(index.join(_document_windows(texts_of(docs), index.table), spread_by="doc_id"))
+    passages = _passages(_hits(index, _document_windows(texts_of(docs), index.table)))
 
     enough = F.least(F.lit(min_tokens), F.col("item_size") * min_share)
-    as_template = (F.col("matched") >= enough) & (F.col("consistency") >= min_consistency)
+    is_whole = F.col("matched") >= F.greatest("item_size", F.lit(window))
+    is_worded = (2 * F.col("plain") >= F.least("item_size", F.lit(window))) | (is_whole & (F.col("plain") > 0))
+    as_template = is_worded & (F.col("matched") >= enough) & (F.col("consistency") >= min_consistency)
     matches = passages.where((F.col("verbatim") >= enough) | as_template)
     fuller = F.max_by("joined", F.struct(F.col("matched") / F.col("item_size"), ~F.col("joined")))
     matches = matches.withColumn("reported", fuller.over(Window.partitionBy("doc_id", "item_id")))

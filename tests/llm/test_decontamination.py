@@ -62,6 +62,27 @@ def test_a_value_may_have_more_or_fewer_words_than_the_one_it_replaces(spark):
     ]
 
 
+def test_questions_dense_in_names_numbers_and_units_are_matched_whole(spark, without_broadcasts):
+    paid = "{} paid ${} for {} kg, {} paid ${} for {} kg and {} paid ${} for {} kg. Who paid most?"
+    mean, total = "What is the mean of" + " {}," * 30, "What is" + " {} +" * 9
+    items = paid.format("Tom", 12, 3, "Ann", 20, 5, "Bob", 28, 7), mean.format(*range(30)), total.format(*range(9))
+    copies = [
+        paid.format("Raj", 15, 4, "Eve", 33, 6, "Lee", 41, 9),
+        paid.format("Mary Ann", "twenty-five", 4, "Eve", 33, 6, "Jean-Luc", 41, 9),
+        mean.format(*range(100, 130)),
+        total.format(*range(100, 109)),
+    ]
+    others = [
+        paid.format("Raj", 4, 4, "Raj", 4, 4, "Raj", 4, 4),
+        " ".join(map(str, range(100, 200))),
+        "a table of " + " ".join(map(str, range(100, 200))),
+    ]
+    docs = documents(spark, [f"{prose(1, 30)} so {insert} so {prose(2, 30)}" for insert in copies + others])
+    matches = benchmark_matches(docs, benchmark(spark, list(enumerate(items)))).collect()
+    assert sorted((row.doc_id, row.item_id) for row in matches) == [(0, 0), (1, 0), (2, 1), (3, 2)]
+    assert all(row.matched_tokens == row.item_tokens and row.consistency == 1 for row in matches)
+
+
 def test_a_heading_is_not_taken_for_a_part_of_the_first_name(spark):
     docs = documents(spark, ["Question: " + QUESTION.format("Priya", "Omar", 3, 20, "miles", 15)])
     (match,) = benchmark_matches(docs, benchmark(spark, [(1, ITEM)])).collect()
