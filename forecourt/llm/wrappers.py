@@ -7,17 +7,23 @@ and a site with several layouts gets a wrapper for each.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
+import numpy as np
+
 from forecourt.llm.html_tokens import Text, Token
 
 SLOT, GROUP = "#text", "("
 # Neighbours with one of these tags repeat each other whatever they hold. Others must be built alike.
 ITEM_TAGS = frozenset("p li dt dd".split())
+MAX_ITEM_PARTS = 64
 MAX_GROUP_PARTS = 4
-# Longer rows of siblings are aligned stretch by stretch, which keeps the time linear.
-ALIGNED_AT_ONCE = 64
+# An alignment that needs a larger table is split at a point on its best path, which keeps the memory linear.
+TABLE_CELLS = 1024
 # A page has a wrapper's layout if the wrapper has more than this share of its outline.
 SAME_LAYOUT = 0.5
 
@@ -94,11 +100,12 @@ def _group(parts: list[Pattern]) -> Pattern:
 def _repeats(first: Pattern, second: Pattern) -> bool:
     if first.label != second.label:
         return False
-    return first.outline == second.outline or (first.tag in ITEM_TAGS and len(first.parts) < ALIGNED_AT_ONCE)
+    return first.outline == second.outline or (first.tag in ITEM_TAGS and len(first.parts) < MAX_ITEM_PARTS)
 
 
 def _likeness(first: Pattern, second: Pattern) -> float:
-    return (len(first.outline & second.outline) + 0.1) / (len(first.outline | second.outline) + 0.1)
+    shared = len(first.outline & second.outline)
+    return (shared + 0.1) / (len(first.outline) + len(second.outline) - shared + 0.1)
 
 
 def _fold_square(parts: list[Pattern]) -> None:
@@ -148,7 +155,8 @@ def page_pattern(tokens: Iterable[Token]) -> tuple[Pattern, list[Text]]:
 
 def _grouped_like(parts: list[Pattern], others: list[Pattern]) -> list[Pattern]:
     """``parts`` with each stretch made a group that occurs once here and is a group among ``others``."""
-    for labels in ([part.label for part in other.parts] for other in others if other.tag == GROUP):
+    groups = {other.label: [part.label for part in other.parts] for other in others if other.tag == GROUP}
+    for labels in groups.values():
         regrouped = []
         for part in parts:
             regrouped.append(part)
@@ -158,8 +166,7 @@ def _grouped_like(parts: list[Pattern], others: list[Pattern]) -> list[Pattern]:
     return parts
 
 
-def _best_alignment(left: list[Pattern], right: list[Pattern]) -> Iterator[tuple[Pattern | None, Pattern | None]]:
-    """The common subsequence of labels whose pairs are built most alike, and the parts between its pairs."""
+def _pairs_by_table(left: list[Pattern], right: list[Pattern]) -> Iterator[tuple[Pattern, Pattern]]:
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, own in reversed(list(enumerate(left))):
         for j, other in reversed(list(enumerate(right))):
@@ -167,11 +174,56 @@ def _best_alignment(left: list[Pattern], right: list[Pattern]) -> Iterator[tuple
             if own.label == other.label:
                 best[i][j] = max(best[i][j], best[i + 1][j + 1] + _likeness(own, other))
     i = j = 0
-    while i < len(left) or j < len(right):
-        skip_left = j == len(right) or (i < len(left) and best[i][j] == best[i + 1][j])
-        skip_right = not skip_left and (i == len(left) or best[i][j] == best[i][j + 1])
-        yield None if skip_right else left[i], None if skip_left else right[j]
-        i, j = i + (not skip_right), j + (not skip_left)
+    while i < len(left) and j < len(right):
+        if best[i][j] == best[i + 1][j]:
+            i += 1
+        elif best[i][j] == best[i][j + 1]:
+            j += 1
+        else:
+            yield left[i], right[j]
+            i, j = i + 1, j + 1
+
+
+def _prefix_scores(left: list[Pattern], right: list[Pattern]) -> np.ndarray:
+    """What the best pairs of ``left`` with each prefix of ``right`` are worth."""
+    builds = defaultdict(lambda: defaultdict(list))
+    for place, other in enumerate(right):
+        builds[other.label][frozenset(other.outline)].append(place)
+
+    @lru_cache(64)
+    def gains(own: Pattern) -> np.ndarray:
+        row = np.zeros(len(right))
+        for places in builds[own.label].values():
+            row[places] = _likeness(own, right[places[0]])
+        return row
+
+    best, alike = np.zeros(len(right) + 1), {}
+    for own in left:
+        paired = best[:-1] + gains(alike.setdefault((own.label, frozenset(own.outline)), own))
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], paired))
+    return best
+
+
+def _alike_at_start(left: list[Pattern], right: list[Pattern]) -> list[tuple[Pattern, Pattern]]:
+    return list(takewhile(lambda pair: pair[0].label == pair[1].label and _likeness(*pair) == 1, zip(left, right)))
+
+
+def _best_pairs(left: list[Pattern], right: list[Pattern]) -> Iterator[tuple[Pattern, Pattern]]:
+    """The common subsequence of labels whose pairs are built most alike (Hirschberg, 1975), in no set order."""
+    shared = {part.label for part in left} & {part.label for part in right}
+    left, right = ([part for part in row if part.label in shared] for row in (left, right))
+    for _ in ("end", "start"):
+        left, right = left[::-1], right[::-1]
+        anchors = _alike_at_start(left, right)
+        yield from anchors
+        left, right = left[len(anchors) :], right[len(anchors) :]
+    if len(left) < 2 or len(left) * len(right) <= TABLE_CELLS:
+        yield from _pairs_by_table(left, right)
+        return
+    head, tail = left[: len(left) // 2], left[len(left) // 2 :]
+    split = np.argmax(_prefix_scores(head, right) + _prefix_scores(tail[::-1], right[::-1])[::-1])
+    yield from _best_pairs(head, right[:split])
+    yield from _best_pairs(tail, right[split:])
 
 
 def _align(left: list[Pattern], right: list[Pattern]) -> Iterator[tuple[Pattern | None, Pattern | None]]:
@@ -179,9 +231,14 @@ def _align(left: list[Pattern], right: list[Pattern]) -> Iterator[tuple[Pattern
     if len(left) == len(right) and all(map(_repeats, left, right)):
         yield from zip(left, right)
         return
-    for start in range(0, max(len(left), len(right)), ALIGNED_AT_ONCE):
-        own, other = left[start : start + ALIGNED_AT_ONCE], right[start : start + ALIGNED_AT_ONCE]
-        yield from _best_alignment(_grouped_like(own, other), _grouped_like(other, own))
+    left, right = _grouped_like(left, right), _grouped_like(right, left)
+    partners, rest = dict(_best_pairs(left, right)), iter(right)
+    for own in left:
+        partner = partners.get(own)
+        while partner and (other := next(rest)) is not partner:
+            yield None, other
+        yield own, partner
+    yield from ((None, other) for other in rest)
 
 
 def absorb(wrapper: Pattern, sample: Pattern) -> None:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from forecourt.llm import extraction, queries
 from forecourt.llm.articles import Site
 from forecourt.llm.html_tokens import tokenize
-from forecourt.llm.wrappers import absorb, page_pattern
+from forecourt.llm.wrappers import absorb, matching_slots, page_pattern
 from forecourt.operators.frames import small_frame
 from tests.llm.corpus import by_id, prose
 
@@ -47,7 +47,7 @@ LAYOUTS = {
 }
 
 
-def site_page(layout, key):
+def site_page(layout, key, max_blocks=8):
     """A page in a layout, and its main text."""
     dice = random.Random(key)
 
@@ -55,7 +55,7 @@ def site_page(layout, key):
         return prose(dice.random(), count)
 
     blocks, lines = [], [words(5)]
-    for kind in ["p", *dice.choices(["p", "p", "h2", "ul", "blockquote"], k=dice.randrange(8)), "p"]:
+    for kind in ["p", *dice.choices(["p", "p", "h2", "ul", "blockquote"], k=dice.randrange(max_blocks)), "p"]:
         own = [words(4 if kind == "h2" else 25) for _ in range(3 if kind == "ul" else 1)]
         inner = "".join(f"<li>{line}" for line in own) if kind == "ul" else own[0]
         blocks.append(f"<{kind}>" + re.sub(r" (\w+) ", r"\n <a href='/x'>\1</a> ", inner, count=1) + f"</{kind}>")
@@ -128,6 +128,19 @@ def test_articles_of_sites_with_and_without_telling_markup(spark, without_broadc
     assert [(key, made[key % 1000][0]) for key, row in found.items() if row["text"] != made[key % 1000][2]] == []
 
 
+def test_the_template_behind_long_and_varied_articles_stays_out(spark):
+    made = [site_page("opaque", key, max_blocks=8 if key % 2 else 300) for key in range(60)]
+    table = pages(spark, [(key, "http://a.example/", page) for key, (page, _) in enumerate(made)])
+    found = by_id(extraction.extract_main_text(table), "page_id")
+    assert [key for key, (_, text) in enumerate(made) if found[key]["text"] != text] == []
+
+
+def test_a_row_is_matched_wherever_its_parts_stand_in_a_longer_one():
+    row = [f"<div class=c{number}x>text</div>" for number in range(97)] * 5
+    wrapper, page = (page_pattern(tokenize("".join(parts)))[0] for parts in (row, row[7:-7:3]))
+    assert len(list(matching_slots(wrapper, page))) == len(page.slots())
+
+
 def test_only_the_wrapper_tells_the_words_of_a_template_from_an_article(spark):
     rows = [(key, "//a.example/", f"<div class=a>{NOTICE}</div><div class=b>story {key}</div>") for key in range(4)]
     assert alone(rows[0][2]) == NOTICE
