@@ -21,10 +21,13 @@ from forecourt.llm.html_tokens import tokenize
 from forecourt.llm.tables import one_per_id
 from forecourt.llm.wrappers import Evidence, Layout, Pattern, merge_layouts, page_pattern
 from forecourt.operators.skew import Lookup, spread
+from forecourt.workspace import materialize_measured
 
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?([^/?#:]*)"
 SHARES_PER_LEVEL = (1024, 32, 1)
 HOSTS_AT_ONCE = 64
+# A host's large wrappers are copied once for so many of its pages.
+PAGES_PER_COPY = 1024
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -81,18 +84,19 @@ def _samples(row: dict) -> list[Layout]:
 def infer_wrappers(pages: DataFrame, max_layouts: int = 16, max_slots: int = 250) -> DataFrame:
     """One row per ``host``: its ``pages`` with text, and its wrappers as ``expressions`` and packed as ``layouts``.
 
-    Every page is aligned, the commonest shapes first, into at most ``max_layouts`` wrappers. A wrapper remembers
-    the ``max_slots`` slots that most pages fill; text in any other slot is still extracted, but judged by its own
-    page. Pages without a host are left out.
+    Every page is aligned, the commonest shapes first, into at most ``max_layouts`` wrappers, which keep the evidence
+    of all their slots. ``max_slots`` never changes a text: a host with more slots ``is_large``, and its pages are
+    brought to its wrappers instead of each getting a copy. Pages without a host are left out.
     """
 
     def align_patterns(batches: Batches) -> Iterator[list]:
         rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
         merged = []
         for (host, share), group in groupby(rows, itemgetter("host", "share")):
-            layouts = merge_layouts(chain.from_iterable(map(_samples, group)), max_layouts, max_slots)
+            layouts = merge_layouts(chain.from_iterable(map(_samples, group)), max_layouts)
             wrappers, counts = zip(*layouts)
-            merged.append((host, share, sum(counts), list(map(str, wrappers)), _pack(layouts)))
+            is_large = sum(len(wrapper.slots()) for wrapper in wrappers) > max_slots
+            merged.append((host, share, sum(counts), list(map(str, wrappers)), _pack(layouts), is_large))
             if len(merged) == HOSTS_AT_ONCE:
                 yield list(zip(*merged))
                 merged = []
@@ -102,11 +106,25 @@ def infer_wrappers(pages: DataFrame, max_layouts: int = 16, max_slots: int = 250
     for shares in SHARES_PER_LEVEL:
         dealt = patterns.drop("expressions").withColumns({"origin": F.col("share"), "share": F.col("share") % shares})
         ordered = dealt.repartition("host", "share").sortWithinPartitions("host", "share", F.desc("pages"), "origin")
-        schema = "host string, share bigint, pages bigint, expressions array<string>, layouts binary"
+        schema = "host string, share bigint, pages bigint, expressions array<string>, layouts binary, is_large boolean"
         patterns = map_batches(ordered, align_patterns, schema)
     return patterns.drop("share")
 
 
+def _with_small_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The pages by host, each with its ``layouts``, which are empty if it has none."""
+    paired = Lookup(wrappers.select("host", "layouts"), ["host"]).join(pages, spread_by="page_id", how="left")
+    return paired.withColumn("layouts", F.coalesce("layouts", F.lit(b""))).sortWithinPartitions("host")
+
+
+def _behind_large_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each host's pages in as many shares as it has ``copies``, each led by one row with the ``layouts``."""
+    leaders = wrappers.select("host", "layouts", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("share"))
+    shares = pages.withColumn("share", F.pmod(F.xxhash64("page_id"), "copies"))
+    rows = shares.unionByName(leaders, allowMissingColumns=True)
+    return rows.repartition("host", "share").sortWithinPartitions("host", "share", F.isnull("layouts"))
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """The article of each page (``page_id``, ``url``, ``html``), by ``wrappers`` or else by those of these pages.
 
@@ -116,13 +134,26 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     def extract(batches: Batches) -> Iterator[tuple]:
-        site_of = lru_cache(1)(lambda packed: Site(_unpack(packed) if packed else ()))
+        site, site_of = Site(), lru_cache(1)(lambda packed: Site(_unpack(packed) if packed else ()))
         for batch in slices(slices(batches, "html"), "layouts"):
-            rows = zip(batch["layouts"].to_pylist(), batch["html"].to_pylist())
-            texts = [site_of(layouts).article_text(html) for layouts, html in rows]
-            yield batch["page_id"], batch["url"], texts, list(map(len, texts))
-
-    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "layouts")
-    paired = Lookup(wrappers, ["host"]).join(_hosted(pages), spread_by="page_id", how="left")
-    by_host = paired.sortWithinPartitions("host")
-    return map_batches(by_host, extract, "page_id bigint, url string, text string, n_chars bigint")
+            texts = []
+            for layouts, html in zip(batch["layouts"].to_pylist(), batch["html"].to_pylist()):
+                site = site if layouts is None else site_of(layouts)
+                if html is not None:
+                    texts.append(site.article_text(html))
+            names = batch.select(["page_id", "url"]).filter(batch["html"].is_valid())
+            yield *names.columns, texts, list(map(len, texts))
+
+    def articles(rows: DataFrame) -> DataFrame:
+        return map_batches(rows, extract, "page_id bigint, url string, text string, n_chars bigint")
+
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    copies = F.when(F.col("is_large"), F.ceil(F.col("pages") / PAGES_PER_COPY)).alias("copies")
+    wrappers, measured = materialize_measured(wrappers.select("host", "layouts", copies), large=F.count("copies"))
+    if not measured.get("large"):
+        return articles(_with_small_wrappers(_hosted(pages), wrappers))
+    is_large = F.isnotnull("copies")
+    large_hosts = Lookup(wrappers.where(is_large).select("host", "copies"), ["host"])
+    hosted = large_hosts.join(_hosted(pages), spread_by="page_id", how="left")
+    of_small = articles(_with_small_wrappers(hosted.where(~is_large), wrappers.where(~is_large)))
+    return of_small.unionByName(articles(_behind_large_wrappers(hosted.where(is_large), wrappers.where(is_large))))

@@ -269,21 +269,6 @@ def matching_slots(wrapper: Pattern, page: Pattern) -> Iterator[tuple[Pattern, E
             yield from matching_slots(known, own)
 
 
-def _trimmed(wrapper: Pattern, max_slots: int) -> Pattern:
-    """``wrapper`` with only the ``max_slots`` slots that most pages fill."""
-    slots = wrapper.slots()
-    if len(slots) <= max_slots:
-        return wrapper
-    kept = set(sorted(slots, key=lambda slot: -slot.filling.pages)[:max_slots])
-
-    def pruned(pattern: Pattern) -> Pattern:
-        parts = (part if part.tag == SLOT else pruned(part) for part in pattern.parts)
-        parts = [part for part in parts if part.parts or part in kept]
-        return Pattern(pattern.label, parts, None, pattern.optional, pattern.repeated)
-
-    return pruned(wrapper)
-
-
 class Layout(NamedTuple):
     """A wrapper, and the number of pages that it was inferred from."""
 
@@ -295,15 +280,15 @@ class Layout(NamedTuple):
         return len(self.wrapper.outline & page.outline) / (len(page.outline) or 1), _likeness(self.wrapper, page)
 
 
-def merge_layouts(samples: Iterable[Layout], max_layouts: int, max_slots: int) -> list[Layout]:
+def merge_layouts(samples: Iterable[Layout], max_layouts: int) -> list[Layout]:
     """Align each sample with the layout that fits it best. While there is room, one that fits none starts its own."""
     layouts = []
     for sample in samples:
         (share, _), place = max(((each.fit(sample.wrapper), n) for n, each in enumerate(layouts)), default=((0, 0), 0))
         if share <= SAME_LAYOUT and len(layouts) < max_layouts:
-            layouts.append(Layout(_trimmed(sample.wrapper, max_slots), sample.pages))
+            layouts.append(sample)
         else:
             wrapper, pages = layouts[place]
             absorb(wrapper, sample.wrapper)
-            layouts[place] = Layout(_trimmed(wrapper, max_slots), pages + sample.pages)
+            layouts[place] = Layout(wrapper, pages + sample.pages)
     return layouts

@@ -155,13 +155,26 @@ def test_a_page_without_an_article_gets_no_teaser_in_its_place(spark):
     assert [row.text for row in sorted(extraction.extract_main_text(pages(spark, rows)).collect())] == stories
 
 
-def test_text_in_slots_that_a_wrapper_forgot_is_still_extracted(spark):
+def test_the_pages_of_a_large_wrapper_are_extracted(spark):
     made = [site_page("semantic", key) for key in range(10)]
     table = pages(spark, [(key, "http://a.example/", page) for key, (page, _) in enumerate(made)])
     found = by_id(extraction.extract_main_text(table, extraction.infer_wrappers(table, max_slots=2)), "page_id")
     assert [found[key]["text"] for key in range(10)] == [text for _, text in made]
 
 
+@pytest.mark.parametrize("max_slots", [2, 250])
+def test_the_size_of_a_wrapper_changes_no_text(spark, without_broadcasts, monkeypatch, max_slots):
+    monkeypatch.setattr(extraction, "PAGES_PER_COPY", 4)
+    menu = "".join(f"<div class=m{number}x><a href=/>item</a></div>" for number in range(300))
+    page = f"<div>{menu}</div><div class=a>{NOTICE}</div><div class=b>"
+    made = [("//menu.example/", f"{page}story {key}", f"story {key}") for key in range(10)]
+    made += [("//opaque.example/", *site_page("opaque", key)) for key in range(20)]
+    made += [(None, "<p>no url", "no url"), ("//menu.example/", None, "")]
+    table = pages(spark, [(key, url, page) for key, (url, page, _) in enumerate(made)])
+    found = extraction.extract_main_text(table, extraction.infer_wrappers(table, max_slots=max_slots))
+    assert [row.text for row in sorted(found.collect())] == [text for *_, text in made]
+
+
 def test_the_sample(spark, sample):
     found = by_id(queries.main_texts(spark, sample), "page_id")
     for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():
