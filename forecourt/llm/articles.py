@@ -8,12 +8,12 @@ element is, that is believed.
 import re
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterator, Sequence
 from typing import NamedTuple
 
 import xxhash
 
-from forecourt.llm.html_tokens import HIDDEN, Text, tokenize
+from forecourt.llm.html_tokens import HIDDEN, Text, Token, tokenize
 from forecourt.llm.wrappers import GROUP, SLOT, Evidence, Layout, Pattern, matching_slots, page_pattern
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
@@ -41,6 +41,8 @@ TEMPLATE_WEIGHT, RECORD_WEIGHT, NAMED_WEIGHT, HEADLINE_WEIGHT = 0.001, 0.2, 2.0,
 # And where the site as a whole has its articles.
 USUAL_WEIGHT = 4.0
 LINK_LIST_SHARE = 0.7
+# An element with so many levels both around and within it, as unclosed tags leave behind, counts only by its names.
+EDGE_LEVELS = 64
 
 Path = tuple[Pattern, ...]
 
@@ -89,6 +91,43 @@ def _words(element: Pattern) -> set[str]:
     return {part.lower().rstrip("0123456789") for part in NAME_PART.findall(MODIFIER.sub("", element.label))}
 
 
+def _meanings(label: str) -> set[str]:
+    """The tag of an element, and those of its names that say what it is."""
+    element = Pattern(label, [])
+    names = _words(element) & (FURNITURE_WORDS | HEADER_WORDS | CONTENT_WORDS)
+    return {f"<{element.tag}>", *names, *{HIDDEN}.intersection(label.split())}
+
+
+def _without_idle_levels(tokens: list[Token]) -> Iterator[Token]:
+    """Dissolve the elements midway down a deep nest that mean nothing new there. Meanings are few, so few stay."""
+    heights, opened = [0] * len(tokens), []
+    for place, token in enumerate(tokens):
+        if isinstance(token, str):
+            opened.append(place)
+        elif token is None:
+            height = heights[opened.pop()] + 1
+            if opened:
+                heights[opened[-1]] = max(heights[opened[-1]], height)
+    levels = [(True, frozenset())]
+    for token, height in zip(tokens, heights):
+        is_kept, said = True, levels[-1][1]
+        if isinstance(token, str):
+            if len(levels) > EDGE_LEVELS and height >= EDGE_LEVELS:
+                new = _meanings(token) - said
+                is_kept, said = bool(new), said | new
+            levels.append((is_kept, said))
+        elif token is None:
+            is_kept, _ = levels.pop()
+        if is_kept:
+            yield token
+
+
+def parse_page(html: str) -> tuple[Pattern, list[Text]]:
+    """The expression of a page of any depth, and the texts that its slots number."""
+    tokens = list(tokenize(html))
+    return page_pattern(_without_idle_levels(tokens) if len(tokens) > 4 * EDGE_LEVELS else tokens)
+
+
 def _by_element(slots: list[Slot]) -> dict[Pattern, list[Slot]]:
     inside = defaultdict(list)
     for slot in slots:
@@ -240,7 +279,7 @@ class Site:
 
         On a page that lacks the usual article, what stands beside it on other pages doesn't take its place.
         """
-        page, texts = page_pattern(tokenize(html))
+        page, texts = parse_page(html)
         layout = max(self.usual, key=lambda each: each.fit(page), default=None)
         known, usual = (dict(matching_slots(layout.wrapper, page)), self.usual[layout]) if layout else ({}, set())
         own = page.slots()

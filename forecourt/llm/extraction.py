@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Batches, map_batches, slices
-from forecourt.llm.articles import Site, observe
-from forecourt.llm.html_tokens import tokenize
+from forecourt.llm.articles import Site, observe, parse_page
 from forecourt.llm.tables import one_per_id
-from forecourt.llm.wrappers import Evidence, Layout, Pattern, merge_layouts, page_pattern
+from forecourt.llm.wrappers import Evidence, Layout, Pattern, merge_layouts
 from forecourt.operators.skew import Lookup, spread
 from forecourt.workspace import materialize_measured
 
@@ -43,7 +42,7 @@ def _shapes(pages: DataFrame) -> DataFrame:
         for batch in slices(batches, "html"):
             shapes = {}
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                pattern, texts = page_pattern(tokenize(html))
+                pattern, texts = parse_page(html)
                 seen = [observe([texts[number] for number in slot.filling]) for slot in pattern.slots()]
                 key = host, pattern.dumps(fillings=False).encode()
                 shapes[key] = [old + new for old, new in zip(shapes[key], seen)] if key in shapes else seen

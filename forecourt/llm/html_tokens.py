@@ -21,8 +21,6 @@ BREAK_TAGS = frozenset("br hr html head body thead tbody tfoot".split())
 # The open elements that an opening tag ends, innermost first. Any block tag ends a paragraph.
 IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 IMPLIED_ENDS["tr"] = ("td", "th", "tr")
-# Deeper elements only break the text into blocks, as in browsers.
-MAX_DEPTH = 64
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 MARKUP = re.compile(
@@ -95,8 +93,7 @@ def tokenize(html: str) -> Iterator[Token]:
 
     def close() -> Iterator[None]:
         counts[open_tags.pop()] -= 1
-        if len(open_tags) < MAX_DEPTH:
-            yield None
+        yield None
 
     for text, closes, tag, attributes in _blocks(html):
         if text:
@@ -111,8 +108,7 @@ def tokenize(html: str) -> Iterator[Token]:
         for ended in ("p", *IMPLIED_ENDS.get(tag, ())):
             if open_tags and open_tags[-1] == ended:
                 yield from close()
-        if len(open_tags) < MAX_DEPTH:
-            yield _label(tag, attributes) if attributes else tag
+        yield _label(tag, attributes) if attributes else tag
         open_tags.append(tag)
         counts[tag] += 1
     while open_tags:

@@ -175,6 +175,15 @@ def test_the_size_of_a_wrapper_changes_no_text(spark, without_broadcasts, monkey
     assert [row.text for row in sorted(found.collect())] == [text for *_, text in made]
 
 
+def test_furniture_stays_out_however_deep_it_lies(spark):
+    made = [(f"//{layout}.example/", *site_page(layout, key)) for layout in ("classes", "opaque") for key in range(6)]
+    made = [(url, "<div>" * 3000 + page, text) for url, page, text in made]
+    nested = "<section class=comments>" + "<div>reply " * 200 + "</section><nav>home</nav><p>story</p><footer>legal"
+    made += [(None, "<div>" * depth + nested, "story") for depth in (64, 3000)]
+    found = extraction.extract_main_text(pages(spark, [(key, url, page) for key, (url, page, _) in enumerate(made)]))
+    assert [row.text for row in sorted(found.collect())] == [text for *_, text in made]
+
+
 def test_the_sample(spark, sample):
     found = by_id(queries.main_texts(spark, sample), "page_id")
     for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():
