@@ -15,7 +15,11 @@ FANOUT = 16
 # Bounds are worked out in floating point and loosened by this share of the vectors' lengths. Scores are exact.
 SLACK = 1e-6
 EXACT_IN_DOUBLES = 2.0**52
+EXACT_IN_LONGS = 2.0**62
 NO_SCORE = np.iinfo(np.int64).min + 1
+# Stands for any score from here down, which does no harm unless it is among a query's best.
+TOO_LOW = NO_SCORE + 1
+OVERFLOW = "An inner product with vector %d overflows 64 bits"
 
 
 class Page(NamedTuple):
@@ -101,11 +105,12 @@ class Search:
             # The triangle inequality bounds each entry by stored distances alone, before anything is computed.
             needed = np.abs(to_parent[:, None] - page.parent_distances) - page.radii <= self.reach[active, None]
             active, entries = active[needed.any(axis=1)], np.flatnonzero(needed.any(axis=0))
-            scores = (self.factors[active] @ page.vectors[entries].T).astype(np.int64)
-            self.computed += scores.size
+            self.computed += len(active) * len(entries)
             if page.is_leaf:
-                self._offer(active, page.targets[entries], scores)
+                ids = page.targets[entries]
+                self._offer(active, ids, self._exact_scores(active, ids, page.vectors[entries]))
                 continue
+            scores = self.factors[active].astype(np.float64, copy=False) @ page.vectors[entries].T
             for entry, distance in zip(entries, self._distances(active, scores.T)):
                 bound = distance - page.radii[entry]
                 if (near := bound <= self.reach[active]).any():
@@ -116,6 +121,19 @@ class Search:
     def _distances(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(self.base[queries] - 2.0 * scores, 0))
 
+    def _exact_scores(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The queries' scores in a leaf. Those that may have wrapped around are redone in unbounded integers."""
+        scores = (self.factors[queries] @ vectors.T).astype(np.int64)
+        if (self.base[queries] >= EXACT_IN_LONGS).any():
+            bounds = np.sqrt(np.outer(_squares(self.queries[queries]), _squares(vectors)))
+            for row, column in zip(*np.nonzero(bounds >= EXACT_IN_LONGS)):
+                if self.own_ids is None or self.own_ids[queries[row]] != ids[column]:
+                    score = self.queries[queries[row]].astype(object) @ vectors[column].astype(object)
+                    if score >= 2**63:
+                        raise OverflowError(OVERFLOW % ids[column])
+                    scores[row, column] = max(score, TOO_LOW)
+        return scores
+
     def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Merge a leaf's scores into the queries' results, ties to the lower id, and narrow their reach."""
         if self.own_ids is not None:

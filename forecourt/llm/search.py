@@ -14,27 +14,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import owners, ranges
-from forecourt.llm.metric_trees import NO_SCORE, Page, Search, build_tree, travelling_groups
+from forecourt.llm.metric_trees import NO_SCORE, OVERFLOW, TOO_LOW, Page, Search, build_tree, travelling_groups
 from forecourt.llm.tables import one_per_id, settle, settle_measured
 
 PAGE_SCHEMA = (
     "shard bigint, page bigint, is_leaf boolean, targets array<bigint>, vectors array<bigint>, "
     "lifts array<double>, radii array<double>, parent_distances array<double>"
 )
-# Below this squared length, inner products fit 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, which is ``floor(scale * x)`` for each component ``x`` of ``embedding``.
 
-    Embeddings that are null, hold a null or non-finite component, or are too long for 64-bit scores are left out.
+    Embeddings that are null or hold a null or non-finite component are left out. A component that doesn't fit
+    64 bits once it is scaled is an error.
     """
+
+    def integer(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        error = F.format_string("A scaled component of vector %d overflows 64 bits", "vec_id")
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled)).otherwise(F.raise_error(error))
+
     rows = one_per_id(embeddings.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # The sum is null with any null, and infinite or NaN, which is above every number, with any such component.
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_LENGTH
-    return rows.where(usable).select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    # NaN is above every number, and a null component makes the condition null.
+    usable = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    return rows.where(usable).select("vec_id", F.transform("embedding", integer).alias("vector"))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -80,7 +84,7 @@ class MetricIndex:
         """The ``k`` highest inner products, or all if there are fewer, for each row of ``quantize``'s result.
 
         One row per hit: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the lower ``vec_id``.
-        Of two vectors of unequal length the shorter is filled up with zeros.
+        Of two vectors of unequal length the shorter is filled up with zeros. A hit whose score overflows is an error.
         """
 
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
@@ -104,4 +108,6 @@ class MetricIndex:
         hits = trees.cogroup(asked.groupBy("shard", "block"))
         hits = hits.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        fits = (F.col("rank") > k) | (F.col("score") > TOO_LOW)
+        return best.where(F.isnull(F.assert_true(fits, F.format_string(OVERFLOW, "vec_id"))))

@@ -4,6 +4,7 @@ import math
 from operator import mul
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,7 +53,7 @@ def test_bounds_avoid_most_inner_products_among_clusters():
 def test_odd_vectors_over_many_shards_and_blocks(spark):
     usable = dict(enumerate(np.random.default_rng(1).normal(size=(120, 4)).tolist()))
     usable |= {key: [0.5, -0.5, 2.0, 0.0] for key in range(200, 260)} | {-1: [], -2: [3.0], -3: [-0.001] * 6}
-    unusable = {300: None, 301: [1.0, None], 302: [math.nan, 1.0], 303: [-math.inf], 304: [1e30], None: [1.0]}
+    unusable = {300: None, 301: [1.0, None], 302: [math.nan, 1.0], 303: [-math.inf], None: [1.0]}
     rows = [(key, vector, "clash") for key, vector in [*usable.items(), *unusable.items(), (5, usable[5])]]
     vectors = quantize(small_frame(spark, rows, "vec_id bigint, embedding array<double>, shard string"))
     found = MetricIndex.build(vectors, shard_rows=40, page_size=4).top_k(vectors, block_rows=50)
@@ -60,6 +61,25 @@ def test_odd_vectors_over_many_shards_and_blocks(spark):
     assert_rows(found, brute_force(integers, usable, 5))
 
 
+def long_vectors(spark, embeddings):
+    return quantize(small_frame(spark, list(enumerate(embeddings)), "vec_id bigint, embedding array<double>"))
+
+
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    embeddings = [*np.random.default_rng(2).normal(size=(30, 2)).tolist(), [9e6, 1.0], [0.5, 1e12], [0.0, -1e12]]
+    vectors = long_vectors(spark, embeddings)
+    integers = {key: [math.floor(256 * x) for x in vector] for key, vector in enumerate(embeddings)}
+    found = MetricIndex.build(vectors, shard_rows=20, page_size=4).top_k(vectors)
+    assert sorted(map(tuple, found.collect())) == brute_force(integers, integers, 5)
+
+
+@pytest.mark.parametrize("embeddings", [[[1e30], [1.0]], [[1e9], [1e9]], [[1e9], [-1e9]]])
+def test_an_overflow_is_an_error(spark, embeddings):
+    vectors = long_vectors(spark, embeddings)
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        MetricIndex.build(vectors).top_k(vectors).collect()
+
+
 def test_fewer_vectors_than_asked_for(spark):
     vectors = quantize(small_frame(spark, [(1, [1.0]), (2, [-1.0])], "vec_id bigint, embedding array<float>"))
     assert_rows(MetricIndex.build(vectors).top_k(vectors), [(1, 1, 2, -65536), (2, 1, 1, -65536)])
