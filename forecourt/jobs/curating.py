@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.frames import join_all, shuffled
 from forecourt.operators.listings import Tables, full_listings
 from forecourt.operators.skew import Lookup
 from forecourt.plans.names import make_spelling_map
@@ -26,7 +27,7 @@ def curate(spark: SparkSession, tables: Tables) -> DataFrame:
     unified = {**tables, "vehicle": materialize(vehicles)}
 
     outliers = materialize(price_outliers(spark, unified).select("listing_id", "side"))
-    believable = unified | {"pricing": tables["pricing"].join(outliers, "listing_id", "left_anti")}
+    believable = unified | {"pricing": tables["pricing"].join(shuffled(outliers), "listing_id", "left_anti")}
     reposts = repost_clusters(spark, believable).where("cluster_id < listing_id")
     outcome = (
         F.when(F.expr("coalesce(price <= 0, true)"), "unpriced")
@@ -34,7 +35,7 @@ def curate(spark: SparkSession, tables: Tables) -> DataFrame:
         .when(F.isnotnull("cluster_id"), "repost")
         .otherwise("kept")
     )
-    judged = full_listings(unified).join(outliers, "listing_id", "left").join(reposts, "listing_id", "left")
+    judged = join_all([full_listings(unified), shuffled(outliers), shuffled(reposts)], "left")
     kept_id = F.when(outcome == "kept", F.col("listing_id")).otherwise(F.col("cluster_id"))
     return judged.select(*FULL_COLUMNS, outcome.alias("outcome"), kept_id.alias("kept_id"))
 
