@@ -12,6 +12,7 @@ from forecourt.learning.decisions import decide, fit_decisions
 from forecourt.learning.evaluation import area_under_curve, report
 from forecourt.learning.features import Description, car_names, described_listings, folded, with_held_out
 from forecourt.operators.dedupe import keep_first
+from forecourt.operators.frames import shuffled
 from forecourt.operators.records import SIGHTING_ORDER, sightings
 from forecourt.operators.skew import spread
 from forecourt.sources.files import write_parquet
@@ -37,7 +38,7 @@ def impute_body_type(spark: SparkSession, source: Source, output: str | None = N
     listings = described_listings(open_tables(spark, source))
     training = listings.where("NOT held_out AND body_type != ''")
     model = write_parquet(fit_decisions(training, "body_type", BODY_CONTEXTS, doubt), f"{output}/model")
-    predicted = decide(listings, model, BODY_CONTEXTS).withColumnRenamed("decision", "predicted_body_type")
+    predicted = shuffled(decide(listings, model, BODY_CONTEXTS).withColumnRenamed("decision", "predicted_body_type"))
     scored = materialize(listings.select("listing_id", "held_out", "body_type").join(predicted, "listing_id", "left"))
     commonest = training.groupBy("body_type").count().agg(F.expr("min_by(body_type, struct(-count, body_type))"))
     accuracy = scored.where("held_out AND body_type != ''").withColumn("baseline", commonest.scalar()).agg(

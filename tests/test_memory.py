@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.jobs import curating
+from forecourt.learning import classification
 from tests.helpers import plan_of, url_of, write_tables
 
 IDS = range(1, 41)
@@ -50,3 +51,7 @@ def assert_no_listings_broadcast(result, written_plans):
 
 def test_curating_broadcasts_no_listings(spark, market, written_plans):
     assert_no_listings_broadcast(curating.build_curated_listings(spark, market), written_plans)
+
+
+def test_imputing_body_types_broadcasts_no_listings(spark, market, written_plans):
+    assert_no_listings_broadcast(classification.impute_body_type(spark, market), written_plans)
