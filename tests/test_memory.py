@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.jobs import curating
-from forecourt.learning import classification
+from forecourt.learning import classification, regression
 from tests.helpers import plan_of, url_of, write_tables
 
 IDS = range(1, 41)
@@ -55,3 +55,7 @@ def test_curating_broadcasts_no_listings(spark, market, written_plans):
 
 def test_imputing_body_types_broadcasts_no_listings(spark, market, written_plans):
     assert_no_listings_broadcast(classification.impute_body_type(spark, market), written_plans)
+
+
+def test_imputing_mileages_broadcasts_no_listings(spark, market, written_plans):
+    assert_no_listings_broadcast(regression.impute_mileage(spark, market), written_plans)
