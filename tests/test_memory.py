@@ -59,3 +59,7 @@ def test_imputing_body_types_broadcasts_no_listings(spark, market, written_plans
 
 def test_imputing_mileages_broadcasts_no_listings(spark, market, written_plans):
     assert_no_listings_broadcast(regression.impute_mileage(spark, market), written_plans)
+
+
+def test_learning_price_ranges_broadcasts_no_listings(spark, market, written_plans):
+    assert_no_listings_broadcast(regression.learn_price_range(spark, market), written_plans)
