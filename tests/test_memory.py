@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt.jobs import curating
 from forecourt.learning import classification, regression
+from forecourt.plans import reports
 from tests.helpers import plan_of, url_of, write_tables
 
 IDS = range(1, 41)
@@ -63,3 +64,8 @@ def test_imputing_mileages_broadcasts_no_listings(spark, market, written_plans):
 
 def test_learning_price_ranges_broadcasts_no_listings(spark, market, written_plans):
     assert_no_listings_broadcast(regression.learn_price_range(spark, market), written_plans)
+
+
+def test_the_dashboard_view_broadcasts_no_listings(spark, market, written_plans):
+    assert_no_listings_broadcast(reports.listings_full(spark, market), written_plans)
+    assert_no_listings_broadcast(spark.table("listings_full"), written_plans)
