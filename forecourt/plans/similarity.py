@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import cents
 from forecourt.operators.components import connected_components
+from forecourt.operators.frames import shuffled
 from forecourt.operators.listings import PEERS, full_listings, priced_listings
 from forecourt.operators.neighbours import nearest_neighbours
 from forecourt.operators.skew import join_groups
@@ -43,7 +44,7 @@ def _linked_cells(cells: DataFrame, within_km: int, min_percent: int) -> DataFra
         abs(a.mileage - b.mileage) <= {within_km}
         AND 100 * least(a.high, b.high) >= {min_percent} * greatest(a.low, b.low)
     ))"""
-    return reaching.join(cells, CELL).where(is_linked).selectExpr(
+    return reaching.join(shuffled(cells), CELL).where(is_linked).selectExpr(
         "left",
         "cell_id AS right",
         f"left_strip div {STRIPS_PER_TILE} AS left_tile",
@@ -86,7 +87,7 @@ def repost_clusters(spark: SparkSession, source: Source, within_km: int = 1000,
     )
     components = connected_components(_linked_cells(cells, within_km, min_percent)).toDF("cell_id", "component")
     labelled = materialize(
-        cells.join(components, "cell_id", "left").select(
+        cells.join(shuffled(components), "cell_id", "left").select(
             *CELL, "cars", F.coalesce("component", "cell_id").alias("cluster_id")
         )
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt.jobs import curating
 from forecourt.learning import classification, regression
-from forecourt.plans import reports
+from forecourt.operators import skew
+from forecourt.plans import reports, similarity
 from tests.helpers import plan_of, url_of, write_tables
 
 IDS = range(1, 41)
@@ -69,3 +70,19 @@ def test_learning_price_ranges_broadcasts_no_listings(spark, market, written_pla
 def test_the_dashboard_view_broadcasts_no_listings(spark, market, written_plans):
     assert_no_listings_broadcast(reports.listings_full(spark, market), written_plans)
     assert_no_listings_broadcast(spark.table("listings_full"), written_plans)
+
+
+def test_clustering_reposts_broadcasts_neither_listings_nor_all_cells(spark, market, written_plans):
+    assert_no_listings_broadcast(similarity.repost_clusters(spark, market), written_plans)
+    assert not {"car", "cell_id"} & broadcast_keys(*written_plans)
+
+
+@pytest.mark.parametrize("heavy_rows", [3, 1000])
+@pytest.mark.parametrize(("limit", "expected"), [(10, {"key"}), (9, set())])
+def test_a_summary_is_broadcast_only_while_its_groups_are_few(spark, monkeypatch, heavy_rows, limit, expected):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", heavy_rows)
+    monkeypatch.setattr(skew, "BROADCAST_GROUPS", limit)
+    rows = spark.range(100).selectExpr("id", "id % 10 AS key")
+    joined = skew.join_groups(rows, rows.groupBy("key").count(), ["key"], size="count", spread_by="id", how="left")
+    assert broadcast_keys(plan_of(joined)) == expected
+    assert sorted((row.id, row["count"]) for row in joined.collect()) == [(n, 10) for n in range(100)]
