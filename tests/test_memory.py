@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.jobs import curating
-from forecourt.learning import classification, regression
+from forecourt.learning import classification, regression, suspicion
 from forecourt.operators import skew
 from forecourt.plans import reports, similarity
 from tests.helpers import plan_of, url_of, write_tables
@@ -86,3 +86,7 @@ def test_a_summary_is_broadcast_only_while_its_groups_are_few(spark, monkeypatch
     joined = skew.join_groups(rows, rows.groupBy("key").count(), ["key"], size="count", spread_by="id", how="left")
     assert broadcast_keys(plan_of(joined)) == expected
     assert sorted((row.id, row["count"]) for row in joined.collect()) == [(n, 10) for n in range(100)]
+
+
+def test_scoring_suspicion_broadcasts_neither_listings_nor_equipment(spark, market, written_plans):
+    assert_no_listings_broadcast(suspicion.score_suspicious_listings(spark, market), written_plans)
