@@ -90,3 +90,7 @@ def test_a_summary_is_broadcast_only_while_its_groups_are_few(spark, monkeypatch
 
 def test_scoring_suspicion_broadcasts_neither_listings_nor_equipment(spark, market, written_plans):
     assert_no_listings_broadcast(suspicion.score_suspicious_listings(spark, market), written_plans)
+
+
+def test_learning_prices_broadcasts_neither_listings_nor_equipment(spark, market, written_plans):
+    assert_no_listings_broadcast(regression.learn_asking_price(spark, market), written_plans)
