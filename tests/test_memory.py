@@ -9,10 +9,16 @@ from pyspark.sql import DataFrameWriter
 from forecourt.jobs import curating
 from forecourt.learning import classification, regression, suspicion
 from forecourt.operators import skew
-from forecourt.plans import reports, similarity
-from tests.helpers import plan_of, url_of, write_tables
+from forecourt.plans import deliveries, reports, similarity
+from tests.helpers import MONDAY, assert_rows, plan_of, url_of, write_tables
 
 IDS = range(1, 41)
+DAY = MONDAY.date()
+LINES = [
+    {"file_name": "vehicle", "listing_id": "1", "make": "Kia", "model": "Ceed"},
+    {"file_name": "core", "listing_id": "41", "url": url_of(41)},
+    {"file_name": "core", "listing_id": "42", "url": url_of(2)},
+]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +32,7 @@ def market(tmp_path_factory):
         appearance=[{"listing_id": n, "body_type": "Sedan"} for n in IDS],
         status=[{"listing_id": n, "cleared_customs": True} for n in IDS],
         listing_feature=[{"listing_id": n, "feature_id": 1} for n in IDS],
+        staged_rows=[{"line_id": n, "delivered_on": DAY, **line} for n, line in enumerate(LINES)],
     )
 
 
@@ -94,3 +101,19 @@ def test_scoring_suspicion_broadcasts_neither_listings_nor_equipment(spark, mark
 
 def test_learning_prices_broadcasts_neither_listings_nor_equipment(spark, market, written_plans):
     assert_no_listings_broadcast(regression.learn_asking_price(spark, market), written_plans)
+
+
+def test_stored_tables_are_narrowed_to_the_delivered_listings_before_they_are_sorted(spark, market, as_if_large):
+    changes = deliveries.ignored_changes(spark, market)
+    steps = re.findall(r"- (Sort|\w+Join) ", plan_of(changes))
+    assert steps == ["SortMergeJoin", "Sort", "Sort", "ShuffledHashJoin"] * 6
+    assert_rows(changes, [(DAY, "make", 1, 0, 0, 0), (DAY, "model", 1, 1, 0, 0)])
+
+
+@pytest.mark.parametrize("count", [200, 400])
+def test_more_ids_take_more_tasks_instead_of_larger_ones(spark, as_if_large, monkeypatch, count):
+    monkeypatch.setattr(skew, "IDS_PER_TASK", 20)
+    rows = spark.range(2000).selectExpr("nullif(id div 2, 0) AS id")
+    found = skew.with_id_among(rows, spark.range(count).selectExpr("nullif(id div 2, 0) AS id"), count)
+    assert found.rdd.getNumPartitions() == count // 20
+    assert_rows(found, [(n,) for n in range(1, count // 2)] * 2)
