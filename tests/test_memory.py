@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from forecourt.jobs import curating
+from forecourt.jobs import curating, loading
 from forecourt.learning import classification, regression, suspicion
 from forecourt.operators import skew
 from forecourt.plans import deliveries, reports, similarity
@@ -117,3 +117,14 @@ def test_more_ids_take_more_tasks_instead_of_larger_ones(spark, as_if_large, mon
     found = skew.with_id_among(rows, spark.range(count).selectExpr("nullif(id div 2, 0) AS id"), count)
     assert found.rdd.getNumPartitions() == count // 20
     assert_rows(found, [(n,) for n in range(1, count // 2)] * 2)
+
+
+def assert_store_not_sorted(written_plans):
+    lookups = [plan for plan in written_plans if "listing_core.parquet" in plan]
+    assert len(lookups) == 2 and not any(") Sort" in plan for plan in lookups)
+
+
+def test_loading_with_quarantine_sorts_no_stored_keys(spark, market, as_if_large, written_plans):
+    outcomes = loading.load_with_quarantine(spark, market).select("listing_id", "outcome")
+    assert_rows(outcomes, [(1, "known"), (41, "inserted"), (42, "url_taken")])
+    assert_store_not_sorted(written_plans)
