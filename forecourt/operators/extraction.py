@@ -30,6 +30,8 @@ NEXT_IN_ENGLISH = "Next"
 NEXT_IN_ARMENIAN = "Հաջ"
 # The label that stands beside each attribute on a detail page.
 LABELS = {name: name.replace("_", " ").title() for name in FIELDS if name not in ("url", "price")}
+# Pages and their results take many times their Arrow size as Python objects, so only this many are unpacked at once.
+PAGES_AT_ONCE = 128
 
 
 def served(pages: DataFrame, kind: str) -> DataFrame:
@@ -50,7 +52,8 @@ def _read_pages(pages: DataFrame, read: Callable[[Page, str], Iterable[dict]], c
     added_in_arrow = to_arrow_schema(added)
 
     def read_batches(batches):
-        for batch in batches:
+        slices = (whole.slice(at, PAGES_AT_ONCE) for whole in batches for at in range(0, len(whole), PAGES_AT_ONCE))
+        for batch in slices:
             origins, results = [], []
             for index, (html, url) in enumerate(zip(batch["html"].to_pylist(), batch["page_url"].to_pylist())):
                 for result in read(Page(html), url):

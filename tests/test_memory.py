@@ -1,6 +1,7 @@
 """Nothing that grows with the tables is broadcast, or held whole by a task. All rows are made up for the tests."""
 
 import re
+import tracemalloc
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt.jobs import curating, loading
 from forecourt.learning import classification, regression, suspicion
-from forecourt.operators import skew
+from forecourt.operators import extraction, skew
 from forecourt.plans import deliveries, reports, similarity
 from tests.helpers import MONDAY, assert_rows, plan_of, url_of, write_tables
 
@@ -128,3 +129,25 @@ def test_loading_with_quarantine_sorts_no_stored_keys(spark, market, as_if_large
     outcomes = loading.load_with_quarantine(spark, market).select("listing_id", "outcome")
     assert_rows(outcomes, [(1, "known"), (41, "inserted"), (42, "url_taken")])
     assert_store_not_sorted(written_plans)
+
+
+def test_the_page_reader_needs_no_more_memory_for_a_larger_batch(spark, monkeypatch):
+    html = '<div class="dl"><div class="gl">' + '<a href="/item/1"><div class="p">$9,400</div></a>' * 3
+    columns = "id AS fetch_id", "now() AS fetched_at", "'index' AS page_kind", "200 AS http_status", "'/' AS url"
+    peaks, cards = [], []
+
+    def measured(pages, read, schema):
+        batches = pages.toArrow().combine_chunks().to_batches()
+        next(read(batches))
+        tracemalloc.start()
+        try:
+            cards.append(sum(map(len, read(batches))))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", measured)
+    for count in (500, 4000):
+        extraction.extract_cards(spark.range(count).selectExpr(*columns, f"'{html}' AS html"), "")
+    assert cards == [1500, 12_000] and peaks[1] < 2 * peaks[0]
