@@ -151,3 +151,9 @@ def test_the_page_reader_needs_no_more_memory_for_a_larger_batch(spark, monkeypa
     for count in (500, 4000):
         extraction.extract_cards(spark.range(count).selectExpr(*columns, f"'{html}' AS html"), "")
     assert cards == [1500, 12_000] and peaks[1] < 2 * peaks[0]
+
+
+def test_counting_loaded_rows_sorts_no_stored_keys(spark, market, as_if_large, written_plans):
+    audit = loading.load_row_counts(spark, market).where("rows_read > 0")
+    assert_rows(audit, [(DAY, "core", 2, 2, 1, 41, True), (DAY, "vehicle", 1, 1, 0, 40, True)])
+    assert_store_not_sorted(written_plans)
