@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt.jobs import curating, loading
 from forecourt.learning import classification, regression, suspicion
-from forecourt.operators import extraction, skew
+from forecourt.operators import extraction, quantiles, skew
 from forecourt.plans import deliveries, reports, similarity
 from tests.helpers import MONDAY, assert_rows, plan_of, url_of, write_tables
 
@@ -157,3 +157,10 @@ def test_counting_loaded_rows_sorts_no_stored_keys(spark, market, as_if_large, w
     audit = loading.load_row_counts(spark, market).where("rows_read > 0")
     assert_rows(audit, [(DAY, "core", 2, 2, 1, 41, True), (DAY, "vehicle", 1, 1, 0, 40, True)])
     assert_store_not_sorted(written_plans)
+
+
+def test_exact_quantiles_broadcast_no_histogram(spark):
+    errors = spark.range(202).selectExpr("id % 2 AS gaps", "id * 10000 AS error")
+    ends = quantiles.exact_quantiles(errors, ["gaps"], "error", {"low": 0.1, "high": 0.9})
+    assert not broadcast_keys(plan_of(ends))
+    assert_rows(ends, [(0, 101, 200_000.0, 1_800_000.0), (1, 101, 210_000.0, 1_810_000.0)])
