@@ -6,11 +6,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from forecourt.jobs import curating, loading
 from forecourt.learning import classification, regression, suspicion
-from forecourt.operators import extraction, quantiles, skew
+from forecourt.operators import extraction, quantiles, skew, table_files
 from forecourt.plans import deliveries, reports, similarity
+from forecourt.schema import OWNER
 from tests.helpers import MONDAY, assert_rows, plan_of, url_of, write_tables
 
 IDS = range(1, 41)
@@ -164,3 +166,20 @@ def test_exact_quantiles_broadcast_no_histogram(spark):
     ends = quantiles.exact_quantiles(errors, ["gaps"], "error", {"low": 0.1, "high": 0.9})
     assert not broadcast_keys(plan_of(ends))
     assert_rows(ends, [(0, 101, 200_000.0, 1_800_000.0), (1, 101, 210_000.0, 1_810_000.0)])
+
+
+@pytest.mark.parametrize(("count", "copies"), [(1000, 2), (3000, 2), (3000, 1500)])
+def test_more_delivered_lines_take_more_sorts_instead_of_larger_ones(spark, monkeypatch, count, copies):
+    sizes, keep_first = [], table_files.keep_first
+
+    def measured(rows, *arguments):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return keep_first(rows, *arguments)
+
+    monkeypatch.setattr(skew, "ROWS_PER_SORT", 100)
+    monkeypatch.setattr(table_files, "keep_first", measured)
+    keys = "id AS line_id", "'vehicle' AS file_name", f"string(id div {copies}) AS listing_id"
+    lines = spark.range(count, numPartitions=1).selectExpr(*keys, *(f"string(id) AS {name}" for name in OWNER))
+    first = table_files.first_lines(lines, DAY.year).select("listing_id", "model", "lines")
+    assert_rows(first, [(n, str(n * copies), copies) for n in range(count // copies)])
+    assert sum(sizes) == count and max(sizes) < 200
