@@ -183,3 +183,10 @@ def test_more_delivered_lines_take_more_sorts_instead_of_larger_ones(spark, monk
     first = table_files.first_lines(lines, DAY.year).select("listing_id", "model", "lines")
     assert_rows(first, [(n, str(n * copies), copies) for n in range(count // copies)])
     assert sum(sizes) == count and max(sizes) < 200
+
+
+def test_no_task_of_a_load_holds_all_known_or_admitted_keys(spark, market, monkeypatch, written_plans):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    audit = loading.load_row_counts(spark, market).where("rows_read > 0")
+    assert_rows(audit, [(DAY, "core", 2, 2, 1, 41, True), (DAY, "vehicle", 1, 1, 0, 40, True)])
+    assert not broadcast_keys(*written_plans)
