@@ -5,22 +5,43 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import shuffled, union_all
 from forecourt.operators.listings import Tables, fact_rows
-from forecourt.schema import BASE_TABLES, FACT, VIEWS, Table
+from forecourt.schema import BASE_TABLES, FACT, TABLES, VIEWS
 from forecourt.sources.catalog import CatalogStore, buckets_for
 from forecourt.sources.store import FolderStore, Source, open_tables
 from forecourt.workspace import new_folder
 
 
-def fill_store(store: CatalogStore, tables: Tables) -> None:
-    """Copy in the rows of ``tables`` whose keys the store lacks, and then the fact rows that it lacks."""
+def _complete_tables(offered: Tables, stored: Tables) -> set[str]:
+    """The names of the ``stored`` tables that have been filled and hold every key of the ``offered`` ones."""
+
+    def absent_keys(name: str) -> DataFrame:
+        key = list(TABLES[name].key)
+        return offered[name].select(key).join(shuffled(stored[name]), key, "left_anti")
+
+    filled = [name for name in offered if stored[name].inputFiles()]
+    if not filled:
+        return set()
+    gaps = union_all(absent_keys(name).select(F.lit(name).alias("table_name")) for name in filled)
+    return set(filled) - {row.table_name for row in gaps.distinct().collect()}
+
 
-    def lacking(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.join(store[table.name], list(table.key), "left_anti")
+def _copy_lacking(store: CatalogStore, offered: Tables) -> None:
+    """Insert the ``offered`` rows whose keys the store lacks. Of a table that lacks none, only the keys are read."""
+    stored = store.frozen(list(offered))
+    complete = _complete_tables(offered, stored)
 
-    store.insert({table.name: lacking(table, tables[table.name]) for table in BASE_TABLES})
-    store.append(FACT.name, lacking(FACT, fact_rows(store)))
+    def lacking(name: str) -> DataFrame:
+        return offered[name].join(stored[name], list(TABLES[name].key), "left_anti")
+
+    store.insert({name: lacking(name) for name in offered if name not in complete})
+
+
+def fill_store(store: CatalogStore, tables: Tables) -> None:
+    """Copy in the rows of ``tables`` whose keys the store lacks, and then the fact rows that it lacks."""
+    _copy_lacking(store, {table.name: tables[table.name] for table in BASE_TABLES})
+    _copy_lacking(store, {FACT.name: fact_rows(store)})
 
 
 def set_up_store(

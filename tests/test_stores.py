@@ -13,7 +13,7 @@ from forecourt.jobs import auditing, deleting, features, ingesting, loading, ref
 from forecourt.operators.constraints import require_valid
 from forecourt.operators.frames import small_frame
 from forecourt.plans import reports, reports_sql
-from forecourt.schema import LISTING, LISTING_TABLES, TABLES
+from forecourt.schema import BASE_TABLES, LISTING, LISTING_TABLES, TABLES
 from forecourt.sources import catalog, database
 from forecourt.sources.catalog import CatalogStore
 from forecourt.sources.csv_files import read_delivery
@@ -331,6 +331,43 @@ def test_the_catalog_store_joins_without_a_shuffle_and_can_be_registered_again(s
         put(FolderStore(spark, tmp_path), core=[(1, "a")])
 
 
+@pytest.mark.parametrize("store", ["catalog"], indirect=True)
+class TestFillingAgain:
+    def test_a_complete_store_reads_only_keys_and_writes_nothing(self, store, awkward):
+        source = open_tables(store.spark, awkward)
+        setup.fill_store(store, source)
+
+        def only_keys_readable(table):
+            others = {name: kind for name, kind in table.columns.items() if name not in table.key}
+            unreadable = {name: F.raise_error(f"{name} was read").cast(kind) for name, kind in others.items()}
+            return source[table.name].withColumns(unreadable)
+
+        with stopping(CatalogStore, "append", lambda *_: True):
+            setup.fill_store(store, {table.name: only_keys_readable(table) for table in BASE_TABLES})
+
+    def test_gaps_are_filled_and_stored_rows_stay(self, store, tables):
+        first, second = (1, Decimal(5), 2001, 1), (2, Decimal(7), 2002, 2)
+        core = [(1, "a"), (2, "b")]
+        setup.fill_store(store, open_tables(store.spark, tables(core=core, pricing=[first], listing_feature=[(1, 1)])))
+        put(store, pricing=[second], vehicle=[(1, "Kia", None), (3, "Kia", None)])
+        vehicles = [(1, "BMW", None), (2, "BMW", None)]
+        source = tables(core=core, pricing=[first, second], vehicle=vehicles, listing_feature=[(1, 2)])
+        setup.fill_store(store, open_tables(store.spark, source))
+        assert_rows(store["core"], core)
+        assert_rows(store["vehicle"], [(1, "Kia", None), (2, "BMW", None), (3, "Kia", None)])
+        assert_rows(store["listing_feature"], [(1, 1), (1, 2)])
+        assert_rows(store["listing_fact_part"].select("listing_id", "make"), [(1, None), (2, "BMW")])
+
+    def test_repeated_keys_count_as_stored_and_null_keys_never_do(self, store, tables):
+        core, bridge = [(1, "a"), (1, "a"), (1, None), (None, "b")], [(1, 1), (1, None)]
+        source = tables(core=core, vehicle=[(1, "", None)] * 2, listing_feature=bridge)
+        for _ in range(2):
+            setup.fill_store(store, open_tables(store.spark, source))
+        assert_rows(store["core"], [*core, (None, "b")])
+        assert_rows(store["listing_feature"], [*bridge, (1, None)])
+        assert sizes(store) == [5, 0, 2, 0, 0, 0]
+
+
 @pytest.mark.parametrize("store", ["database"], indirect=True)
 class TestDatabase:
     def test_its_constraints_roll_back_every_table(self, store):
