comparable_prices: compare uncrowded kinds of car in one shuffle

Symptom: Setting each listing against similar cars shuffled about eighteen times the size of its input.
Evidence: On 1.6 million listings the plan had 8 exchanges and shuffled 359 MB. Vehicles and prices were joined twice, and every listing paid for the summary, strip copies and join back that only a crowded make, model and year needs.
Fix: Keep the joined listings once and count their kinds. A kind that fits a task gets its running totals from one window; crowded kinds keep the strips and the salted join.
Effect: at 1 GB of input CPU 452 -> 374 s, shuffle 3.23 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 1568 -> 1308 s, shuffle 18.27 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 5.16 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 470 -> 319 MB; with hot keys, at 1 GB of input CPU 476 -> 335 s, shuffle 3.34 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.83 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 319 MB.

@@ -54,6 +54,16 @@ def join_groups(
     return _join_salted(rows, groups.where(only), keys, shards_of_key, spread_by, how)
 
 
+def has_heavy_key(rows: DataFrame, keys: Sequence[str], total: int) -> Column:
+    """Whether a row's key holds too many of the ``total`` ``rows`` for one task. Fewer than ``MAX_SHARDS`` keys do.
+
+    Keys are counted by their hash, so a light one may be taken for heavy, but all rows of a key get the same answer.
+    """
+    key_hash = F.xxhash64(*keys)
+    heavy = rows.groupBy(key_hash).count().where(F.col("count") > max(HEAVY_ROWS, total / MAX_SHARDS))
+    return key_hash.isin([row[0] for row in heavy.collect()])
+
+
 class Lookup:
     """A fixed table that many rows, or a stream, are joined to.
 

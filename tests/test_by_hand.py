@@ -3,7 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from forecourt.jobs import curating, scraping
+from forecourt.operators import skew
 from forecourt.plans import deliveries, history, pricing, quality, reports
 from forecourt.schema import FULL_COLUMNS
 from tests.helpers import advert, assert_rows, at, url_of
@@ -71,6 +74,24 @@ def test_comparable_prices(spark, tables):
     )
 
 
+@pytest.mark.parametrize("heavy_rows", [1, 3, 100])
+def test_comparable_prices_of_odd_rows_whether_or_not_their_kind_is_crowded(spark, tables, monkeypatch, heavy_rows):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", heavy_rows)
+    rows = cars(
+        *(("A", price, 2010, km) for price, km in [(10, 40_000), (40, 50_000), (70, 50_001)]),
+        *(("", price, 2010, km) for price, km in [(2, 2**31 - 1), (8, 2**31 - 10_001), (5, -(2**31))]),
+        *[(None, 1, 2010, 0), ("A", None, 2010, 40_000), ("A", 0, 2010, 40_000), ("A", 1, None, 0), ("A", 1, 2010)],
+    )
+    # Listing 0 is priced twice, and each table has a row without an id.
+    rows["pricing"] += [rows["pricing"][0], (None, Decimal(1), 2010, 40_000)]
+    rows["vehicle"] += [(None, "A", "M")]
+    repeated = [(0, 2, 25.0, 0.4)] * 2
+    assert_rows(
+        pricing.comparable_prices(spark, tables(**rows)).drop("price"),
+        [*repeated, (1, 3, 30.0, 4 / 3), (2, 1, 40.0, 1.75), (3, 1, 8.0, 0.25), (4, 1, 2.0, 4.0), (5, 0, None, None)],
+    )
+
+
 def test_price_history_puts_late_records_in_place(spark, tables):
     source = tables(raw_adverts=seen((1, 0, "$5"), (1, 3, "$5"), (1, 1, "$5"), (1, 2, "$4")))
     assert_rows(
